@@ -3,13 +3,12 @@
 All of it, including the corrupted payloads, is made up for the tests.
 """
 
-import json
 import random
 from datetime import datetime
 from pathlib import Path
 
-from tests.support import message, moment, write_data_dir
-from tonelake.feeds import FEEDS, Feed
+from tests.support import dump_line, message, moment, write_data_dir
+from tonelake.feeds import FEEDS, LISTENS, Feed
 from tonelake.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms
 
 MIDNIGHT = epoch_ms(datetime(2025, 11, 1))
@@ -138,4 +137,11 @@ def write_awkward_data(folder: Path, seed: int) -> str:
         {"file_path": path, "size_bytes": rng.choice(sizes), "modified_at": moment(MIDNIGHT + n)}
         for n, path in enumerate(_PATHS)
     ]
-    return write_data_dir(folder, topic_messages=awkward_messages(seed), lake_files=files, **tables)
+    messages = awkward_messages(seed)
+    listens = [sent for sent in messages if sent["topic"] == LISTENS.topic]
+    dumped = [dump_line(sent["msg_key"], sent["msg_value"]) for sent in listens]
+    tables["listen_archive"] = [
+        {"dump_id": n % 3, "line_no": n, "csv_line": line}
+        for n, line in enumerate(["key,value", *dumped, max(dumped, key=len)[:-9]])
+    ]
+    return write_data_dir(folder, topic_messages=messages, lake_files=files, **tables)

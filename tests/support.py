@@ -1,5 +1,7 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
 import json
 import math
 from collections import Counter
@@ -67,6 +69,13 @@ def message(topic: str, payload: dict | bytes | None, arrival_ms: float = NOON,
     } | columns
 
 
+def dump_line(key: bytes | None, value: bytes | None) -> str:
+    """A line of an old dump, in which bytes were written as Python literals."""
+    text = io.StringIO()
+    csv.writer(text, lineterminator="").writerow([key, value])
+    return text.getvalue()
+
+
 def frame(spark, table: str, records: list[dict]) -> DataFrame:
     """Records as a frame with a table's schema; columns that a record lacks are null."""
     return spark.createDataFrame(pa.Table.from_pylist(records, SCHEMAS[table]))

@@ -1,4 +1,4 @@
-"""Reading old topic dumps, whose CSV cells hold Python bytes literals such as `b'caf\\xc3\\xa9'`."""
+"""Reading old dumps, whose CSV cells hold Python bytes literals such as `b'caf\\xc3\\xa9'`."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

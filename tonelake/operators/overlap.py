@@ -45,9 +45,9 @@ def top_overlaps(
         pairs = _complete(_contenders(pairs, broad, count), broad)
 
     best = _best(pairs, F.col("shared"), count)
-    named = lookup(best, sets.select("id", F.col("name").alias(name)), ["id"])
+    named = lookup(best, sets.select("id", "name"), ["id"])
     named = lookup(named, sets.select("id", "name").toDF("other_id", "other"), ["other_id"])
-    return named.select(name, "match_rank", "other", "shared", "jaccard")
+    return named.select(F.col("name").alias(name), "match_rank", "other", "shared", "jaccard")
 
 
 def _jaccard(shared: Column) -> Column:

@@ -1,7 +1,5 @@
 """Audits of a lake's files: what is there, what it weighs and where it is fragmented."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +13,13 @@ from tonelake.storage.lake import Lake
 from tonelake.storage.layout import TARGET_FILE_BYTES
 from tonelake.storage.versioned import VersionedTable
 
-log = logging.getLogger(__name__)
-
 
 def take_inventory(lake: Lake) -> DataFrame:
     """List everything under a lake's root, keep the listing in `_inventory`, and return it."""
     listing = list_tree(lake.spark, lake.root)
     table = VersionedTable(lake.spark, lake.path("_inventory"), listing.schema)
     table.replace(listing.hint("rebalance"))
-    stored = table.read()
-    if stored.isEmpty():
-        log.warning("there are no files or directories under %s", lake.root)
-    return stored
+    return table.read()
 
 
 def summarise_directories(listing: DataFrame) -> DataFrame:
@@ -50,11 +43,13 @@ def summarise_directories(listing: DataFrame) -> DataFrame:
 def lake_inventory(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land all feeds, list what the storage then holds, and summarise each data directory.
 
-    The stored listing has every entry; the summary leaves out checkpoints and hidden names.
+    The stored listing has every entry. The summary leaves out checkpoints, hidden names and
+    directories with no data below them.
     """
     listing = take_inventory(land_recorded(spark, data_dir, lake_root, *FEEDS))
     is_checkpoint = F.substring_index("path", "/", 1) == "checkpoints"
-    return summarise_directories(listing.where(~is_checkpoint & ~is_hidden("path")))
+    directories = summarise_directories(listing.where(~is_checkpoint & ~is_hidden("path")))
+    return directories.where(F.col("n_files") > 0)
 
 
 def lake_usage_by_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from tonelake.feeds import LISTENS
 from tonelake.functions.events import is_timed_with
 from tonelake.functions.numbers import floor_div
 from tonelake.functions.times import DAY_MS, HOUR_MS, epoch_ms, utc_date
+from tonelake.operators.joins import lookup
+from tonelake.operators.rows import number_rows
 from tonelake.plans.models import DEFAULT_CUTOFF, SEED
 from tonelake.sources.tables import read_feed
 from tonelake.storage.scratch import materialize
@@ -25,14 +27,18 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster listeners into five segments by how their plays spread over the UTC day.
 
     k-means runs on each user's shares of six four-hour blocks, so heavy users weigh no more.
+    With no more than five different habits, each is a segment.
     """
     listens = read_feed(spark, data_dir, LISTENS).where(is_timed_with("userid"))
     block = floor_div(F.col("ts") % DAY_MS, BLOCK_HOURS * HOUR_MS) * BLOCK_HOURS
     blocks = {f"share_{hour:02d}": block == hour for hour in range(0, 24, BLOCK_HOURS)}
     shares = [(F.count_if(within) / F.count("*")).alias(name) for name, within in blocks.items()]
     users = materialize(listens.groupBy("userid").agg(*shares))
-    if users.isEmpty():
-        return users.select("userid", F.lit(0).alias("segment"), *blocks)
+    habits = users.select(*blocks).distinct()
+    if len(habits.take(SEGMENTS + 1)) <= SEGMENTS:
+        numbered = lookup(users, number_rows(habits, list(blocks), "number"), list(blocks))
+        segment = (F.col("number") - 1).cast("int").alias("segment")
+        return numbered.select("userid", segment, *blocks)
     points = users.withColumn("features", array_to_vector(F.array(*blocks)))
     model = KMeans(k=SEGMENTS, seed=SEED, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).select("userid", "segment", *blocks)

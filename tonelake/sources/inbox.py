@@ -22,12 +22,13 @@ def deliver(messages: DataFrame, inbox: str) -> None:
 
 
 def paced_source(messages: DataFrame, batches: int) -> FileSource:
-    """A source that replays messages in at least so many batches, earlier arrivals first."""
-    spark = messages.sparkSession
+    """A source that replays messages in at least so many even batches, earlier arrivals first."""
+    spark, arrival = messages.sparkSession, F.col("broker_time")
+    shares = [step / batches for step in range(batches)]
+    starts = messages.agg(F.percentile_approx(arrival_ms(), shares)).first()[0] or [0] * batches
+    reached = [arrival >= F.timestamp_millis(F.lit(start)) for start in starts[1:]]
+
     inbox = new_inbox(spark)
-    first, last = messages.agg(F.min(arrival_ms()), F.max(arrival_ms())).fillna(0).first()
-    cuts = [first + (last + 1 - first) * step // batches for step in range(batches + 1)]
-    for start, end in pairwise(F.timestamp_millis(F.lit(cut)) for cut in cuts):
-        arrival = F.col("broker_time")
-        deliver(messages.where((arrival >= start) & (arrival < end)), inbox)
+    for has_begun, is_over in pairwise([F.lit(True), *reached, F.lit(False)]):
+        deliver(messages.where(has_begun & ~is_over), inbox)
     return FileSource(inbox, max_files_per_batch=FileSystem(spark).count(inbox) // batches)

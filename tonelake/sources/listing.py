@@ -4,6 +4,8 @@ Spark's file index lists into the memory of one process and hides empty folders,
 bookkeeping. An inventory has to show those, and has to work for a lake of any size.
 """
 
+import logging
+import math
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -20,6 +22,9 @@ from tonelake.storage.scratch import materialize
 FILE = "File"
 DIRECTORY = "Directory"
 LISTING_SCHEMA = "kind string, path string, size_bytes bigint"
+FOLDERS_PER_TASK = 500
+
+log = logging.getLogger(__name__)
 
 
 class UnreachableRoot(OSError):
@@ -33,14 +38,18 @@ def list_tree(spark: SparkSession, root: str, max_depth: int | None = None) -> D
     No file is opened. Executors reach the storage through Arrow's file systems.
     """
     list_children = _child_lister(_reach(spark, root))
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    levels = []
-    while True:
-        levels.append(materialize(folders.mapInArrow(list_children, LISTING_SCHEMA)))
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    levels = [materialize(top.mapInArrow(list_children, LISTING_SCHEMA))]
+    if levels[0].isEmpty():
+        log.warning("there are no files or directories under %s", root)
+    while len(levels) != max_depth:
         folders = levels[-1].where(F.col("kind") == DIRECTORY).select("path")
-        if len(levels) == max_depth or not (count := folders.count()):
-            return union_all(levels)
-        folders = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
+        tasks = math.ceil(folders.count() / FOLDERS_PER_TASK)
+        if not tasks:
+            break
+        children = folders.repartition(tasks, "path").mapInArrow(list_children, LISTING_SCHEMA)
+        levels.append(materialize(children))
+    return union_all(levels)
 
 
 def _reach(spark: SparkSession, root: str) -> str:

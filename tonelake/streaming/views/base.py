@@ -13,13 +13,12 @@ from tonelake.streaming.app import StreamApp, run_streams
 
 
 class LiveView(ABC):
-    """A table in the application's lake that is kept up to date from some feeds."""
+    """A table that is kept up to date from some feeds. Subclasses are built from their lake."""
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[Feed, ...]]
 
-    def __init__(self, app: StreamApp, table: VersionedTable | KeyedTable):
-        self.app = app
+    def __init__(self, table: VersionedTable | KeyedTable):
         self.table = table
 
     @abstractmethod
@@ -34,10 +33,17 @@ class LiveView(ABC):
         """The view as it is now."""
         return self.table.read()
 
-    def start(self) -> StreamingQuery:
-        """Start the stream, or resume it from its checkpoint."""
+    def start(self, app: StreamApp, history_dir: str | None = None) -> StreamingQuery:
+        """Start the stream, or resume it from its checkpoint.
+
+        A view that builds on past events reads them from `history_dir`, by default the lake.
+        """
+        self.load_history(app.lake.spark, history_dir or app.lake.root)
         topics = [feed.topic for feed in self.feeds]
-        return self.app.subscribe(f"views/{self.name}", topics, self.sink, self.table)
+        return app.subscribe(f"views/{self.name}", topics, self.sink, self.table)
+
+    def load_history(self, spark: SparkSession, history_dir: str) -> None:
+        """Take in past events, unless an earlier start has. Most views need none."""
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """The writer that applies each batch of new or changed rows."""
@@ -51,14 +57,10 @@ class LiveView(ABC):
         else:
             self.apply(batch, batch_id)
 
-    @classmethod
-    def open(cls, app: StreamApp, data_dir: str) -> "LiveView":
-        """The view, given the data folder that holds any stored events it builds on."""
-        return cls(app)
-
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, lake_root: str | None) -> DataFrame:
         """Run the view over a data folder's recorded messages and return its final state."""
-        view = cls.open(StreamApp.replaying(spark, data_dir, lake_root), data_dir)
-        run_streams([view.start()])
+        app = StreamApp.replaying(spark, data_dir, lake_root)
+        view = cls(app.lake)
+        run_streams([view.start(app, data_dir)])
         return view.read()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tonelake.feeds import LISTENS
 from tonelake.functions.events import has, is_timed_with
@@ -10,8 +9,8 @@ from tonelake.functions.payload import decode_fields
 from tonelake.operators.joins import lookup, not_stored
 from tonelake.sources.tables import read_feed
 from tonelake.storage.keyed import KeyedTable
+from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import cached
-from tonelake.streaming.app import StreamApp
 from tonelake.streaming.views.base import LiveView
 
 _PAIR = ["userid", "artist"]
@@ -32,19 +31,14 @@ class ArtistDiscoveries(LiveView):
     name = "artist_discoveries"
     feeds = (LISTENS,)
 
-    def __init__(self, app: StreamApp, history: DataFrame):
-        super().__init__(app, KeyedTable(app.lake.table(self.name, _SCHEMA), _earliest))
-        self._history = history
-        self._heard = app.lake.table(f"{self.name}_history", "userid bigint, artist string")
+    def __init__(self, lake: Lake):
+        super().__init__(KeyedTable(lake.table(self.name, _SCHEMA), _earliest))
+        self._heard = lake.table(f"{self.name}_history", "userid bigint, artist string")
 
-    @classmethod
-    def open(cls, app: StreamApp, data_dir: str) -> "ArtistDiscoveries":
-        return cls(app, read_feed(app.lake.spark, data_dir, LISTENS))
-
-    def start(self) -> StreamingQuery:
+    def load_history(self, spark: SparkSession, history_dir: str) -> None:
         if not self._heard.exists():
-            self._heard.replace(self._history.where(has("userid")).select(*_PAIR).distinct())
-        return super().start()
+            listens = read_feed(spark, history_dir, LISTENS)
+            self._heard.replace(listens.where(has("userid")).select(*_PAIR).distinct())
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode_fields(messages, LISTENS, *_PAIR, "ts").where(is_timed_with(*_PAIR))

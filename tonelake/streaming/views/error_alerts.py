@@ -7,8 +7,8 @@ from tonelake.feeds import PAGE_VIEWS
 from tonelake.functions.events import has, is_server_error
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import HOUR_MS, MINUTE_MS, is_near_arrival, period_start
+from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import cached
-from tonelake.streaming.app import StreamApp
 from tonelake.streaming.views.base import LiveView
 
 WINDOW_MS = 10 * MINUTE_MS
@@ -30,8 +30,8 @@ class ErrorAlerts(LiveView):
     name = "error_alerts"
     feeds = (PAGE_VIEWS,)
 
-    def __init__(self, app: StreamApp):
-        super().__init__(app, app.lake.table(self.name, _SCHEMA))
+    def __init__(self, lake: Lake):
+        super().__init__(lake.table(self.name, _SCHEMA))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         views = decode_fields(messages, PAGE_VIEWS, "ts", "status", keep=["broker_time"])

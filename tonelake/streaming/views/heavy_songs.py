@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonelake.feeds import LISTENS
 from tonelake.functions.events import SONG, has
 from tonelake.functions.payload import decode_fields
-from tonelake.streaming.app import StreamApp
+from tonelake.storage.lake import Lake
 from tonelake.streaming.views.base import LiveView
 
 COUNTERS = 2_000
@@ -23,8 +23,8 @@ class HeavySongs(LiveView):
     name = "heavy_songs"
     feeds = (LISTENS,)
 
-    def __init__(self, app: StreamApp, counters: int = COUNTERS):
-        super().__init__(app, app.lake.table(self.name, "artist string, song string, plays bigint"))
+    def __init__(self, lake: Lake, counters: int = COUNTERS):
+        super().__init__(lake.table(self.name, "artist string, song string, plays bigint"))
         self._counters = counters
 
     def prepare(self, messages: DataFrame) -> DataFrame:

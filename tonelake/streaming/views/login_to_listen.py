@@ -11,8 +11,8 @@ from tonelake.operators.joins import lookup
 from tonelake.operators.rows import union_all
 from tonelake.operators.sequences import Running, with_running
 from tonelake.storage.keyed import KeyedTable
+from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import cached
-from tonelake.streaming.app import StreamApp
 from tonelake.streaming.views.base import LiveView
 
 PATIENCE_MS = 10 * MINUTE_MS
@@ -58,10 +58,10 @@ class LoginToListen(LiveView):
     name = "login_to_listen"
     feeds = (LOGINS, LISTENS)
 
-    def __init__(self, app: StreamApp):
-        matches = app.lake.table(self.name, _MATCH_SCHEMA, ["login_date"])
-        super().__init__(app, KeyedTable(matches, _most_complete))
-        self._log = app.lake.table(f"{self.name}_events", _EVENT_SCHEMA, ["event_date"])
+    def __init__(self, lake: Lake):
+        matches = lake.table(self.name, _MATCH_SCHEMA, ["login_date"])
+        super().__init__(KeyedTable(matches, _most_complete))
+        self._log = lake.table(f"{self.name}_events", _EVENT_SCHEMA, ["event_date"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         attempts, listens = (

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tonelake.feeds import PAGE_VIEWS
 from tonelake.functions.events import has, is_timed_with
 from tonelake.functions.payload import decode_fields
 from tonelake.sources.tables import read_feed
 from tonelake.storage.keyed import KeyedTable
-from tonelake.streaming.app import StreamApp
+from tonelake.storage.lake import Lake
+from tonelake.storage.layout import no_rows
 from tonelake.streaming.views.base import LiveView
 
 PROFILE_FIELDS = ["firstname", "lastname", "gender", "level", "city", "state", "registration"]
@@ -45,19 +45,13 @@ class UserProfiles(LiveView):
     name = "user_profiles"
     feeds = (PAGE_VIEWS,)
 
-    def __init__(self, app: StreamApp, history: DataFrame):
-        self._seed = _profiles(history)
-        table = app.lake.table(self.name, self._seed.schema)
-        super().__init__(app, KeyedTable(table, _newest_values))
+    def __init__(self, lake: Lake):
+        schema = _profiles(no_rows(lake.spark, PAGE_VIEWS.history_schema)).schema
+        super().__init__(KeyedTable(lake.table(self.name, schema), _newest_values))
 
-    @classmethod
-    def open(cls, app: StreamApp, data_dir: str) -> "UserProfiles":
-        return cls(app, read_feed(app.lake.spark, data_dir, PAGE_VIEWS))
-
-    def start(self) -> StreamingQuery:
+    def load_history(self, spark: SparkSession, history_dir: str) -> None:
         if not self.table.has_batches():
-            self.table.upsert(self._seed)
-        return super().start()
+            self.table.upsert(_profiles(read_feed(spark, history_dir, PAGE_VIEWS)))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode_fields(messages, PAGE_VIEWS, "userid", "ts", *PROFILE_FIELDS)

@@ -9,7 +9,7 @@ from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import HOUR_MS, is_near_arrival, time_columns, utc_date
 from tonelake.operators.rows import top_per_group
 from tonelake.storage.keyed import KeyedTable
-from tonelake.streaming.app import StreamApp
+from tonelake.storage.lake import Lake
 from tonelake.streaming.views.base import LiveView
 
 CHART_LENGTH = 5
@@ -31,9 +31,9 @@ class TrendingArtists(LiveView):
     name = "trending_artists"
     feeds = (LISTENS,)
 
-    def __init__(self, app: StreamApp):
-        counts = app.lake.table(self.name, _SCHEMA, ["window_date"])
-        super().__init__(app, KeyedTable(counts, _add_up))
+    def __init__(self, lake: Lake):
+        counts = lake.table(self.name, _SCHEMA, ["window_date"])
+        super().__init__(KeyedTable(counts, _add_up))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         listens = decode_fields(messages, LISTENS, "ts", "artist", keep=["broker_time"])

@@ -9,8 +9,8 @@ from tonelake.functions.numbers import fingerprint
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import utc_date
 from tonelake.operators.joins import not_stored
+from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import cached
-from tonelake.streaming.app import StreamApp
 from tonelake.streaming.views.base import LiveView
 
 _IDENTITY = ["ts", "sessionid", "event_hash"]
@@ -26,10 +26,10 @@ class UniqueListens(LiveView):
     name = "unique_listens"
     feeds = (LISTENS,)
 
-    def __init__(self, app: StreamApp):
+    def __init__(self, lake: Lake):
         schema = StructType(list(LISTENS.history_schema)).add("event_hash", "long")
-        table = app.lake.table(self.name, schema.add("event_date", "date"), ["event_date"])
-        super().__init__(app, table)
+        table = lake.table(self.name, schema.add("event_date", "date"), ["event_date"])
+        super().__init__(table)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode_fields(messages, LISTENS).where(has("ts"))

@@ -9,6 +9,7 @@ from tonelake.functions.events import has, is_timed_with, total_listen_seconds
 from tonelake.operators.rows import first_per_group
 from tonelake.sources.tables import follow_feed
 from tonelake.storage.keyed import KeyedTable
+from tonelake.storage.lake import Lake
 from tonelake.streaming.app import StreamApp
 from tonelake.streaming.views.base import LiveView
 
@@ -29,16 +30,12 @@ class UserTotals(LiveView):
     name = "user_totals"
     feeds = (LISTENS,)
 
-    def __init__(self, app: StreamApp, listens: DataFrame):
-        super().__init__(app, KeyedTable(app.lake.table(self.name, _SCHEMA), _newest))
-        self._listens = listens
+    def __init__(self, lake: Lake):
+        super().__init__(KeyedTable(lake.table(self.name, _SCHEMA), _newest))
 
-    @classmethod
-    def open(cls, app: StreamApp, data_dir: str) -> "UserTotals":
-        return cls(app, follow_feed(app.lake.spark, data_dir, LISTENS))
-
-    def start(self) -> StreamingQuery:
-        return self.app.start(f"views/{self.name}", self.sink(self._listens), self.table)
+    def start(self, app: StreamApp, history_dir: str | None = None) -> StreamingQuery:
+        listens = follow_feed(app.lake.spark, history_dir or app.lake.root, LISTENS)
+        return app.start(f"views/{self.name}", self.sink(listens), self.table)
 
     def prepare(self, listens: DataFrame) -> DataFrame:
         play = F.struct(*(F.col(name).alias(f"last_{name}") for name in ("ts", "artist", "song")))

@@ -8,8 +8,8 @@ from tonelake.functions.events import SONG_PAGE, has
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import DAY_MS, MINUTE_MS, is_near_arrival, utc_date
 from tonelake.operators.sequences import merge_spans
+from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import cached
-from tonelake.streaming.app import StreamApp
 from tonelake.streaming.views.base import LiveView
 
 IDLE_MS = 30 * MINUTE_MS
@@ -34,8 +34,8 @@ class UserVisits(LiveView):
     name = "user_visits"
     feeds = (PAGE_VIEWS,)
 
-    def __init__(self, app: StreamApp):
-        super().__init__(app, app.lake.table(self.name, _SCHEMA, ["end_date"]))
+    def __init__(self, lake: Lake):
+        super().__init__(lake.table(self.name, _SCHEMA, ["end_date"]))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         views = decode_fields(messages, PAGE_VIEWS, "ts", "userid", "page", keep=["broker_time"])
