@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
 from tonelake.feeds import Feed
-from tonelake.functions.text import utf8_text
 from tonelake.functions.times import time_columns
 
 _REJECTED = StructField("_rejected_payload", StringType())
@@ -20,7 +19,8 @@ _JSON_OPTIONS = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord":
 
 
 def _parse(fields: Sequence[StructField]) -> Column:
-    return F.from_json(utf8_text("msg_value"), StructType(list(fields)), _JSON_OPTIONS)
+    # The parser reads invalid UTF-8 as U+FFFD itself; repairing the text first only costs time.
+    return F.from_json(F.col("msg_value").cast("string"), StructType(list(fields)), _JSON_OPTIONS)
 
 
 def _parse_into_columns(fields: Sequence[StructField]) -> Column:

@@ -1,12 +1,15 @@
 """What the order of plays within sessions says about songs."""
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonelake.feeds import LISTENS
 from tonelake.functions.events import SONG
-from tonelake.functions.numbers import ColumnOrName
+from tonelake.functions.vectors import add, dot, unit
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import number_rows
 from tonelake.operators.sequences import with_next
@@ -16,6 +19,7 @@ from tonelake.plans.reports.playback import session_plays
 from tonelake.session import task_count
 from tonelake.sources.tables import read_feed
 from tonelake.storage.lake import Lake
+from tonelake.storage.layout import no_rows
 from tonelake.storage.scratch import materialize
 
 DIMENSIONS = 32
@@ -44,32 +48,31 @@ def song_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return songs.join(page_rank(songs, edges), "node").select(*SONG, "score")
 
 
-def _dot(left: ColumnOrName, right: ColumnOrName) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
 def embed_songs(listens: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """A unit `vector` per song, from factorising the matrix of which songs follow each other.
 
-    The factors stay distributed, so the catalogue need not fit on one machine. A song that was
-    never played next to another has a vector of zeros.
+    Most songs have few plays to learn from, so each is pulled halfway toward the mean of its
+    artist. If no song of an artist was ever played next to another, their vectors are zero.
     """
     songs, edges = song_graph(listens)
-    zeros = F.array_repeat(F.lit(0.0).cast("float"), dimensions)
-    if edges.isEmpty():
-        return songs.select(*SONG, "plays", zeros.alias("vector"))
+    own = F.ifnull("own", F.array_repeat(F.lit(0.0), dimensions))
+    songs = songs.join(_factorise(edges, dimensions), "node", "left").withColumn("own", own)
+    mean = vector_to_array(Summarizer.mean(array_to_vector("own"), F.col("plays").cast("double")))
+    artists = songs.groupBy("artist").agg(mean.alias("typical"))
+    vector = unit(add("own", unit("typical"))).cast("array<float>")
+    return lookup(songs, artists, ["artist"]).select(*SONG, "plays", vector.alias("vector"))
 
+
+def _factorise(edges: DataFrame, dimensions: int) -> DataFrame:
+    """Each linked `node`'s `own` direction. ALS keeps the factors spread over the cluster."""
+    if edges.isEmpty():
+        return no_rows(edges.sparkSession, StructType.fromDDL("node bigint, own array<double>"))
     both_ways = edges.union(edges.select("target", "source", "weight")).groupBy("source", "target")
     affinity = both_ways.agg(F.log1p(F.sum("weight"))).toDF("user", "item", "rating")
-    als = ALS(rank=dimensions, implicitPrefs=True, alpha=20, regParam=0.5, maxIter=6, seed=SEED)
-    model = als.setNumBlocks(task_count(listens.sparkSession)).fit(affinity)
-
-    length = F.sqrt(_dot("features", "features")).alias("length")
-    factors = model.itemFactors.select(F.col("id").alias("node"), "features", length)
-    unit = F.transform("features", lambda value: (value / F.col("length")).cast("float"))
-    vector = F.when(F.col("length") > 0, unit).otherwise(zeros)
-    return songs.join(factors, "node", "left").select(*SONG, "plays", vector.alias("vector"))
+    als = ALS(rank=dimensions, implicitPrefs=True, alpha=5, regParam=0.1, maxIter=6, seed=SEED)
+    model = als.setNumBlocks(task_count(edges.sparkSession)).fit(affinity)
+    factors = model.userFactors.toDF("node", "a").join(model.itemFactors.toDF("node", "b"), "node")
+    return materialize(factors.select("node", unit(add(unit("a"), unit("b"))).alias("own")))
 
 
 def nearest_songs(vectors: DataFrame, artist: str, song: str, count: int = 10) -> DataFrame:
@@ -78,7 +81,7 @@ def nearest_songs(vectors: DataFrame, artist: str, song: str, count: int = 10) -
     seed = vectors.where(is_seed).first()
     if seed is None:
         raise LookupError(f"there is no vector for {song!r} by {artist!r}")
-    similarity = _dot("vector", F.lit(seed.vector)).alias("similarity")
+    similarity = dot("vector", F.lit(seed.vector)).alias("similarity")
     others = vectors.where(~is_seed).select(*SONG, similarity)
     return others.orderBy(F.desc("similarity"), *SONG).limit(count)
 

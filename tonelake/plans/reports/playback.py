@@ -51,8 +51,9 @@ def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = distinct_events(timed, start.alias("start"), (start + F.ceil("duration")).alias("end"))
 
     # A change of 0 at the top of each hour lets an hour see the plays that began before it.
-    hours = F.sequence(floor_div("start", _HOUR_SECONDS), floor_div("end", _HOUR_SECONDS))
-    seconds = F.concat(F.array("start", "end"), F.transform(hours, lambda h: h * _HOUR_SECONDS))
+    next_hour = (floor_div("start", _HOUR_SECONDS) + 1) * _HOUR_SECONDS
+    ends, tops = F.array("start", "end"), F.sequence(next_hour, "end", F.lit(_HOUR_SECONDS))
+    seconds = F.when(next_hour < F.col("end"), F.concat(ends, tops)).otherwise(ends)
     marks = plays.select(F.posexplode(seconds).alias("mark", "second"))
     change = F.when(F.col("mark") == 0, 1).when(F.col("mark") == 1, -1).otherwise(0)
     changes = marks.groupBy("second").agg(F.sum(change).alias("change"))
