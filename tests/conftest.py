@@ -34,5 +34,5 @@ def test_data() -> Path:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    """An empty lake."""
-    return Lake(spark, str(tmp_path / "lake"))
+    """An empty lake, under a name that needs escaping in a URI."""
+    return Lake(spark, str(tmp_path / "the lake"))

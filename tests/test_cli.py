@@ -1,5 +1,7 @@
 """The command line, from raw messages to reports."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import NOON, Broker, message, rows, write_data_dir
@@ -97,4 +99,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == all_jobs().keys()
-    assert all(purpose.endswith(".") for purpose in listed.values())
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    for name, purpose in listed.items():
+        assert purpose.endswith(".")
+        assert f"`{name}`" in documented

@@ -6,6 +6,7 @@ The damaged dump line is made up for these tests.
 import json
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ from tonelake.plans.maintenance import compaction
 from tonelake.plans.maintenance.backfill import backfill
 from tonelake.plans.maintenance.compaction import CompactionMismatch, compact, partition_sizes
 from tonelake.plans.maintenance.erasure import erase_users
+from tonelake.plans.maintenance.leftovers import unused_files
 from tonelake.plans.maintenance.merging import MergedListens
 from tonelake.plans.maintenance.recovery import DAMAGED_SCHEMA, recover
 from tonelake.plans.maintenance.refreshing import DailyArtistPlays
+from tonelake.storage.landed import WrongLayout
 from tonelake.storage.versioned import VersionedTable
 from tonelake.streaming.ingest import land_feeds
 
@@ -92,7 +95,7 @@ def test_a_batch_that_lands_during_compaction_is_kept(fragmented, land, monkeypa
         commit(*args, **kwargs)
 
     monkeypatch.setattr(VersionedTable, "commit", land_then_commit)
-    compact(fragmented, where=F.col("hour") == 12)
+    compact(fragmented, since=date(2025, 10, 28))
     assert fragmented.read().count() == n_rows + 1
     assert files_per_hour(fragmented) == {12: 2, 13: 1, None: 3}
 
@@ -121,6 +124,59 @@ def test_a_compaction_that_stops_or_miscounts_leaves_the_table_as_it_was(fragmen
     assert fragmented.read().count() == len(before)
 
 
+def test_a_compaction_gives_way_to_a_backfill_that_overtook_it(spark, fragmented, monkeypatch):
+    deal = compaction._deal_into_files
+
+    def backfill_then_deal(*args):
+        backfill(frame(spark, LISTENS.topic, [past_listen(NOON, "past")]), fragmented)
+        return deal(*args)
+
+    monkeypatch.setattr(compaction, "_deal_into_files", backfill_then_deal)
+    with pytest.raises(FileExistsError):
+        compact(fragmented)
+    assert rows(fragmented.read().where("hour = 12").select("artist")) == [("past",)]
+
+
+def test_a_flat_table_is_compacted_whole_and_never_mixed_with_partitions(spark, lake, tmp_path):
+    broker = Broker(lake, tmp_path / "inbox")
+    for times in ([NOON, NOON + HOUR_MS], [NOON]):
+        broker.send(*(message(LISTENS.topic, {"ts": ts}) for ts in times))
+        land_feeds(broker.app, [LISTENS], partition_by=())
+    table = lake.landed(LISTENS)
+    before = rows(table.read())
+    compact(table)
+    assert (rows(table.read()), len(table.read().inputFiles())) == (before, 1)
+    with pytest.raises(WrongLayout):
+        land_feeds(broker.app, [LISTENS])
+    with pytest.raises(WrongLayout):
+        backfill(frame(spark, LISTENS.topic, [past_listen(NOON)]), table)
+    with pytest.raises(WrongLayout):
+        compact(table, since=date(2025, 10, 28))
+
+
+def test_tables_read_the_same_without_the_files_listed_as_unused(spark, lake, fragmented, land):
+    numbers = lake.table("numbers", "id bigint, part int", ["part"])
+    numbers.replace(spark.range(4).withColumn("part", F.col("id") % 2))
+    numbers.replace_partitions(spark.range(9, 10).withColumn("part", F.lit(1)), {"part=1"})
+    plain = lake.table("plain", "id bigint")
+    for size in (1, 2):
+        plain.replace(spark.range(size, numPartitions=1))
+    base = plain.current()
+    running = plain.write(base, spark.range(7, 8))
+    compact(fragmented)
+    land(NOON + 2)
+    before = [rows(table.read()) for table in (numbers, fragmented)]
+
+    unused = unused_files(lake).collect()
+    reasons = Counter(row.reason for row in unused if row.path.endswith(".parquet"))
+    assert reasons == {"outdated": 2, "superseded": 6}
+    for row in unused:
+        Path(lake.path(row.path)).unlink()
+    plain.commit(base, running, ())
+    assert [rows(table.read()) for table in (numbers, fragmented)] == before
+    assert rows(plain.read()) == [(0,), (1,), (7,)]
+
+
 def test_a_backfill_replaces_its_hours_only_and_can_be_repeated(spark, lake, land):
     land(NOON, NOON + HOUR_MS)
     table = lake.landed(LISTENS)

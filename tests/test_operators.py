@@ -10,10 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, physical_plan, rows
 from tonelake.operators.components import component_roots
-from tonelake.operators.joins import lookup, not_stored
-from tonelake.operators.minhash import bucket_mates, similar_sets
+from tonelake.operators.joins import concerning, lookup, not_stored
+from tonelake.operators.minhash import bucket_mates, similar_sets, split_crowds
 from tonelake.operators.overlap import top_overlaps
 from tonelake.operators.rows import counted_events, number_rows
 from tonelake.operators.sequences import (
@@ -92,6 +92,14 @@ def test_joins_match_null_with_null(spark):
     assert rows(not_stored(arrivals, stored, ["key"])) == [(2,)]
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
+def test_arrivals_are_broadcast_only_up_to_a_counted_size(spark, limit, is_broadcast):
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = concerning(spark.range(1000), spark.range(998, 1001), ["id"], limit)
+        assert ("Broadcast" in physical_plan(found)) == is_broadcast
+        assert rows(found) == [(998,), (999,)]
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(11)
     chain = rng.sample(range(100), 100)
@@ -103,11 +111,13 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert_same_rows(component_roots(spark.createDataFrame(edges, "a bigint, b bigint")), expected)
 
 
-def test_page_rank_with_a_cycle_a_dead_end_and_an_isolated_node(spark):
+@pytest.mark.parametrize("hub_edges", [100, 1], ids=["no hubs", "split hubs"])
+def test_page_rank_with_a_cycle_a_dead_end_and_an_isolated_node(spark, hub_edges):
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (1, 3, 2), (3, 4, 1), (4, 3, 5), (5, 0, 1)]
     graph = spark.createDataFrame(edges, "source bigint, target bigint, weight bigint")
     expected = list(brute_force.page_rank(list(range(7)), edges).items())
-    assert_same_rows(page_rank(spark.range(7).toDF("node"), graph), expected, tolerance=1e-7)
+    scores = page_rank(spark.range(7).toDF("node"), graph, hub_edges=hub_edges)
+    assert_same_rows(scores, expected, tolerance=1e-7)
 
 
 @pytest.mark.parametrize("direct_edges", [100, 0], ids=["direct", "iterated"])
@@ -152,6 +162,24 @@ def test_tiles_give_each_pair_of_a_bucket_once(spark):
     assert_same_rows(bucket_mates(buckets, tile_rows=5), expected)
 
 
+def test_a_crowd_that_shares_only_hits_is_split_and_a_crowd_of_lookalikes_is_not(spark):
+    hits = {1, 2, 3, 4, 5}
+    fans = {owner: hits | set(range(owner * 10, owner * 10 + 5)) for owner in range(10, 40)}
+    fans[40] = fans[10] - {100} | {999}
+    ring = {owner: set(range(1000, 1020)) - {owner + 950} for owner in range(50, 62)}
+    entries = [(1, owner, 10) for owner in fans] + [(2, owner, 19) for owner in ring]
+    pairs = [(owner, item) for owner, held in (fans | ring).items() for item in held]
+    split = split_crowds(
+        spark.createDataFrame(entries, "bucket bigint, owner int, size int"),
+        spark.createDataFrame(pairs, "owner int, item bigint"),
+        threshold=0.6,
+        crowd_size=10,
+    )
+    once_per_rare_item = [(10, 40)] * len(fans[10] & fans[40] - hits)
+    mates = bucket_mates(split).select("left", "right")
+    assert rows(mates) == [*once_per_rare_item, *combinations(ring, 2)]
+
+
 def test_similar_sets_are_exact_nearly_complete_and_include_all_equal_ones(spark):
     rng = random.Random(2)
     sets = {}

@@ -59,12 +59,13 @@ def test_a_write_that_fails_or_is_not_committed_changes_nothing(table, numbers):
     table.append(numbers((1, MONDAY)))
     with pytest.raises(PySparkException, match="stopped halfway"):
         table.replace(numbers((2, MONDAY)).where(F.raise_error("stopped halfway").isNull()))
-    table.write(numbers((3, MONDAY)))
+    table.write(table.current(), numbers((3, MONDAY)))
     assert rows(table.read()) == [(1, MONDAY)]
 
 
 def test_the_slower_of_two_writers_fails(table, numbers):
-    base, slow = table.current(), table.write(numbers((1, MONDAY)))
+    base = table.current()
+    slow = table.write(base, numbers((1, MONDAY)))
     table.append(numbers((2, MONDAY)))
     with pytest.raises(FileExistsError):
         table.commit(base, slow, ())

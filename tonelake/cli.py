@@ -14,12 +14,13 @@ from tonelake.catalog import all_jobs, all_views
 from tonelake.feeds import FEEDS
 from tonelake.plans.maintenance.backfill import backfill
 from tonelake.plans.maintenance.compaction import compact
+from tonelake.plans.maintenance.leftovers import unused_files
 from tonelake.session import build_session
 from tonelake.sources.listing import UnreachableRoot, list_tree
 from tonelake.sources.messages import FileSource, KafkaSource, MessageSource
 from tonelake.sources.tables import read_feed
 from tonelake.storage.lake import Lake
-from tonelake.storage.landed import LandedTable
+from tonelake.storage.landed import LandedTable, WrongLayout
 from tonelake.streaming.app import CATCH_UP, EVERY_MINUTE, LostCheckpoint, StreamApp, run_streams
 from tonelake.streaming.archive import LosslessArchive, TextArchive
 from tonelake.streaming.ingest import land_feeds, start_unified_landing
@@ -113,7 +114,12 @@ def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a landed table's small files into large ones."""
-    compact(_table(spark, args), F.col("date") >= str(args.since) if args.since else None)
+    compact(_table(spark, args), args.since)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the files that no table reads any more; nothing is deleted."""
+    return unused_files(Lake(spark, args.lake))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -198,6 +204,7 @@ def build_parser() -> ArgumentParser:
     add("view", choices=all_views())
 
     command("progress", _progress, _lake_options, _result_options)
+    command("unused", _unused, _lake_options, _result_options)
 
     add = command("inventory", _inventory, _lake_options, _result_options).add_argument
     add("--depth", type=int, help="default: all depths")
@@ -233,7 +240,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.handler(SparkSession.getActiveSession() or build_session(), args)
-    except (UsageError, UnreachableRoot, LostCheckpoint) as error:
+    except (UsageError, UnreachableRoot, LostCheckpoint, WrongLayout) as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

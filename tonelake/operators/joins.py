@@ -1,10 +1,13 @@
-"""Joins shaped so that Spark can broadcast or split them by their measured size."""
+"""Joins shaped so that they are broadcast or split by their measured size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At eight bytes a key, this is 32 MB of data.
+BROADCAST_KEYS = 4_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on one key to a table with few rows per key. Null matches null.
@@ -18,11 +21,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def not_stored(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The arrivals whose keys are missing from a much larger table. Null matches null.
+def concerning(
+    stored: DataFrame,
+    arrivals: DataFrame,
+    keys: Sequence[str],
+    broadcast_keys: int = BROADCAST_KEYS,
+) -> DataFrame:
+    """The rows of a large table whose keys occur among the arrivals, and very rarely another.
 
-    An anti join alone would shuffle the whole table. Cutting it down to the arrivals' keys first
-    lets Spark scan it against a broadcast whenever the arrivals, cached or staged, are small.
+    The arrivals are counted, so they should be cached. If they are few enough, hashes of their
+    keys are broadcast and the table is only scanned; otherwise it is shuffled.
     """
-    found = lookup(stored.select(*keys), arrivals.select(*keys), keys, "semi")
+    key_hash = F.xxhash64(*keys)
+    wanted = arrivals.select(key_hash.alias("_key_hash"))
+    wanted = F.broadcast(wanted) if arrivals.count() <= broadcast_keys else wanted.distinct()
+    return stored.join(wanted, key_hash == F.col("_key_hash"), "semi")
+
+
+def not_stored(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The arrivals, cached, whose keys are missing from a much larger table. Null matches null."""
+    found = concerning(stored.select(*keys), arrivals, keys)
     return lookup(arrivals, found.distinct(), keys, "anti")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tonelake.functions.numbers import ceil_div, fingerprint
 from tonelake.operators.joins import lookup
+from tonelake.operators.sequences import Running, with_running
 from tonelake.storage.scratch import materialize
 
 HASHES_PER_BAND = 5
@@ -73,6 +74,36 @@ def bucket_mates(entries: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     return pairs.toDF("left", "left_size", "right", "right_size")
 
 
+def split_crowds(
+    entries: DataFrame, items: DataFrame, threshold: float, crowd_size: int = TILE_ROWS
+) -> DataFrame:
+    """Split crowded buckets by their owners' rarest items, where that leaves fewer pairs.
+
+    A few hits can draw many otherwise different sets into one bucket. But sets that reach the
+    threshold share at least that fraction of their items, so the rarest item they share has that
+    fraction at or above its own popularity. Splitting by such items parts no similar pair.
+    """
+    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    crowds = crowds.where(F.col("crowd") > crowd_size)
+    if crowds.isEmpty():
+        return entries
+    crowded = materialize(lookup(entries, crowds, ["bucket"]))
+
+    held = lookup(items, crowded.select("owner", "size").distinct(), ["owner"])
+    held = materialize(lookup(held, items.groupBy("item").count(), ["item"]))
+    as_common = {"as_common": Running.sum(F.lit(1))}
+    ranked = with_running(held, ["owner"], "count", as_common, slice_width=1, descending=True)
+    rare = ranked.where(F.col("as_common") / F.col("size") >= threshold).select("owner", "item")
+
+    split = materialize(lookup(rare, crowded, ["owner"]))
+    parts = split.groupBy("bucket", "crowd", "item").count().groupBy("bucket", "crowd")
+    gains = parts.agg(F.sum(F.pow("count", 2)).alias("work")).where("work < pow(crowd, 2)")
+    gains = materialize(gains.select("bucket"))
+    finer = lookup(split, gains, ["bucket"], "semi")
+    finer = finer.withColumn("bucket", F.xxhash64("bucket", "item")).select(entries.columns)
+    return lookup(entries, gains, ["bucket"], "anti").unionByName(finer)
+
+
 def _with_representative(items: DataFrame, min_size: int) -> DataFrame:
     """Each large enough `owner` with its `size` and `kind`, the least owner of an equal set."""
     digests = [F.bit_xor(fingerprint("item", seed=seed)).alias(f"digest{seed}") for seed in (0, 1)]
@@ -92,7 +123,7 @@ def _candidates(
     banded = lookup(items, kinds, ["owner"]).withColumn("band", bands)
     buckets = banded.groupBy("owner", "size", "band").agg(F.xxhash64(*minima).alias("bucket"))
 
-    pairs = bucket_mates(materialize(buckets.drop("band")))
+    pairs = bucket_mates(split_crowds(materialize(buckets.drop("band")), items, threshold))
     size_ratio = F.least("left_size", "right_size") / F.greatest("left_size", "right_size")
     return pairs.where(size_ratio >= threshold).distinct()
 

@@ -19,7 +19,7 @@ from tonelake.operators.sequences import Running, with_running
 from tonelake.session import task_count
 from tonelake.storage.scratch import materialize
 
-NARROW_LIMIT = 400
+NARROW_LIMIT = 1_000
 _DEGREE_SLICE = 16
 _PAIR = ["id", "size", "other_id", "other_size"]
 

@@ -1,70 +1,92 @@
 """Random walks on weighted graphs: where they spend their time, and where they end up."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonelake.functions.numbers import ceil_div
 from tonelake.operators.joins import lookup
+from tonelake.operators.rows import union_all
+from tonelake.session import session_defaults
 from tonelake.storage.scratch import cached, materialize
 
 STEPS_PER_CHECKPOINT = 8
 MAX_CHECKPOINTS = 2_000
 
-# A chain with at most this many transitions is a model of a few megabytes, whatever amount of
-# data it was counted from, and is solved directly.
+# A node with more outgoing edges than this has them spread over several tasks.
+HUB_EDGES = 200_000
+
+# A chain with at most this many transitions is a small model, whatever amount of data it was
+# counted from, and is solved directly.
 DIRECT_SOLVE_EDGES = 4_000
 
+# All steps have one plan, which is worth neither planning nor compiling again.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+_STEP = """
+    SELECT /*+ SHUFFLE_HASH(senders) */
+        target AS node, max(pieces) AS pieces, sum(inflow + share * value) AS value
+    FROM {{flows}}
+    JOIN (SELECT node AS source, {piece} AS piece, value FROM ({values})) AS senders USING ({keys})
+    GROUP BY target
+"""
+
 
 class NotConverged(RuntimeError):
     """An iteration was still moving at its last allowed step."""
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-7,
+    hub_edges: int = HUB_EDGES,
 ) -> DataFrame:
     """The weighted PageRank `score` of each `node`, from edges (`source`, `target`, `weight`).
 
     Random jumps and the scores of nodes without outgoing edges are spread evenly. The iteration
     ends when no score moves by more than `tolerance` of itself between two checkpoints.
     """
-    moves = _shares(edges).withColumn("share", F.col("share") * damping)
-    passed_on = moves.groupBy(F.col("source").alias("node")).agg(F.sum("share").alias("kept"))
-    leaks = nodes.select("node").join(passed_on, "node", "left")
-    leaks = materialize(leaks.select("node", (1 - F.zeroifnull("kept")).alias("leak")))
+    value = F.col("value")
+    jumping = F.when(F.col("exits") > 0, 1 - damping).otherwise(1.0) * value
+    measures = [F.max(F.abs(1 - F.col("before") / value)), F.avg(jumping), F.sum(value)]
 
-    with cached(_flows(leaks, moves)) as flows:
-        state = leaks.withColumns({"value": F.lit(1.0), "before": F.lit(0.0)})
+    moves = _shares(edges).withColumn("share", F.col("share") * damping)
+    with _iteration(nodes.withColumn("inflow", F.lit(1.0)), moves, hub_edges) as (state, advance):
         for _ in range(MAX_CHECKPOINTS):
-            change, jump, total = state.agg(
-                F.max(F.abs(1 - F.col("before") / F.col("value"))),
-                F.avg(F.col("leak") * F.col("value")),
-                F.sum("value"),
-            ).first()
+            change, jump, total = state.agg(*measures).first()
             if change is None or change <= tolerance:
-                return state.select("node", (F.col("value") / F.lit(total)).alias("score"))
-            state = _advance(state, flows, F.lit(jump))
+                return state.select("node", (value / F.lit(total)).alias("score"))
+            # Scaled so that what jumps to each node equals its inflow, which speeds up convergence.
+            state = advance(state.withColumn("value", value / jump))
     raise NotConverged("PageRank did not settle")
 
 
 def reach_probability(
-    edges: DataFrame, goal, tolerance: float = 1e-12, direct_edges: int = DIRECT_SOLVE_EDGES
+    edges: DataFrame, goal: str, tolerance: float = 1e-12, direct_edges: int = DIRECT_SOLVE_EDGES
 ) -> DataFrame:
     """For each `node` with outgoing edges, the `probability` that a walk from it gets to `goal`.
 
-    Edges are (`source`, `target`, `weight`), and a null target ends the walk. From every node
-    the end or the goal must be within reach. `edges` is read several times.
+    Edges are (`source`, `target`, `weight`), and a null target ends the walk. `edges` is read
+    several times.
     """
     nodes = edges.select(F.col("source").alias("node")).distinct()
     moves = _shares(edges).where((F.col("source") != goal) & F.col("target").isNotNull())
-    few_moves = moves.select("source", "target", "share").take(direct_edges + 1)
+    few_moves = moves.take(direct_edges + 1)
     if len(few_moves) > direct_edges:
         return _iterate_reach(nodes, moves, goal, tolerance)
-    schema = nodes.withColumn("probability", F.lit(0.0)).schema
-    solved = edges.sparkSession.createDataFrame(_solve_reach(few_moves, goal), schema)
+    solved = edges.sparkSession.createDataFrame(_solve_reach(few_moves, goal))
     return nodes.join(solved, "node", "left").fillna({"probability": 0.0})
 
 
-def _solve_reach(moves: list, goal) -> list[tuple]:
+def _solve_reach(moves: list, goal: str) -> pa.Table:
     """Solve the linear system over the nodes that have a path to the goal."""
     index = {goal: 0}
     while found := {source for source, target, _ in moves if target in index} - index.keys():
@@ -73,18 +95,17 @@ def _solve_reach(moves: list, goal) -> list[tuple]:
     for source, target, share in moves:
         if target in index:
             system[index[source], index[target]] -= share
-    at_goal = np.eye(1, len(index))[0]
-    return list(zip(index, np.linalg.solve(system, at_goal).clip(0, 1).tolist()))
+    chances = np.linalg.solve(system, np.eye(1, len(index))[0])
+    return pa.table({"node": list(index), "probability": chances.clip(0, 1)})
 
 
-def _iterate_reach(nodes: DataFrame, moves: DataFrame, goal, tolerance: float) -> DataFrame:
+def _iterate_reach(nodes: DataFrame, moves: DataFrame, goal: str, tolerance: float) -> DataFrame:
     """Let the chance of success flow backwards from the goal until it stops growing."""
     backwards = moves.select("target", "source", "share").toDF("source", "target", "share")
     at_goal = (F.col("node") == goal).cast("double")
-    with cached(_flows(nodes, backwards)) as flows:
-        state = nodes.withColumn("value", at_goal)
+    with _iteration(nodes.withColumn("inflow", at_goal), backwards, HUB_EDGES) as (state, advance):
         for _ in range(MAX_CHECKPOINTS):
-            state = _advance(state, flows, at_goal)
+            state = advance(state)
             if state.where(F.col("value") - F.col("before") > tolerance).isEmpty():
                 return state.select("node", F.col("value").alias("probability"))
     raise NotConverged("the reach probabilities did not settle")
@@ -97,19 +118,41 @@ def _shares(edges: DataFrame) -> DataFrame:
     return lookup(edges, totals, ["source"]).select("source", "target", share.alias("share"))
 
 
-def _flows(nodes: DataFrame, moves: DataFrame) -> DataFrame:
-    """The moves, partitioned once for all steps. Empty loops keep nodes that nothing enters."""
-    loops = nodes.select("node", "node", F.lit(0.0)).toDF("source", "target", "share")
-    return materialize(moves.unionByName(loops)).repartition("source")
+@contextmanager
+def _iteration(
+    nodes: DataFrame, moves: DataFrame, hub_edges: int
+) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
+    """A first state, and a function that applies `value = inflow + incoming shares` several times.
 
-
-def _advance(state: DataFrame, flows: DataFrame, inflow: Column) -> DataFrame:
-    """Apply `value = inflow + incoming shares` several times; `before` is the starting value."""
-    values = state.select("node", "value")
-    incoming = F.sum(F.col("share") * F.col("value")).alias("incoming")
+    A state has each node's `value`, the value `before` those steps and its number of `exits`. The
+    moves are partitioned and cached once, so a step shuffles only partial sums. If there are hubs,
+    their moves are cut into pieces and a step also sends each value to its pieces.
+    """
+    spark = nodes.sparkSession
+    exits = moves.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("exits"))
+    nodes = nodes.select("node", "inflow").join(exits, "node", "left").fillna({"exits": 0})
+    nodes = materialize(nodes.withColumn("pieces", ceil_div(F.col("exits") + 1, hub_edges)))
+
+    hubs = nodes.where(F.col("pieces") > 1).select(F.col("node").alias("source"), "pieces")
+    keys, piece = ["source"], "0"
+    if not hubs.isEmpty():
+        keys, piece = ["source", "piece"], "explode(sequence(0, pieces - 1))"
+        own_piece = F.pmod(F.xxhash64("target"), F.col("pieces"))
+        moves = lookup(moves, hubs, ["source"], "left").withColumn("piece", own_piece)
+
+    # A loop without a share brings each node its inflow and keeps it if nothing else enters it.
+    loops = nodes.select("node", "node", "inflow", "pieces")
+    flows = union_all([moves.drop("pieces"), loops.toDF("source", "target", "inflow", "pieces")])
+    flows = materialize(flows.fillna(0)).repartition(*keys)
+
+    steps = "SELECT node, pieces, value FROM {state}"
     for _ in range(STEPS_PER_CHECKPOINT):
-        sources = values.toDF("source", "value").hint("shuffle_hash")
-        sums = flows.join(sources, "source").groupBy(F.col("target").alias("node")).agg(incoming)
-        values = sums.select("node", (inflow + F.col("incoming")).alias("value"))
-    start = state.drop("before").withColumnRenamed("value", "before")
-    return materialize(start.join(values.hint("shuffle_hash"), "node"))
+        steps = _STEP.format(values=steps, piece=piece, keys=", ".join(keys))
+
+    def advance(state: DataFrame) -> DataFrame:
+        values = spark.sql(steps, state=state, flows=flows).drop("pieces").hint("shuffle_hash")
+        start = state.drop("before").withColumnRenamed("value", "before")
+        return materialize(start.join(values, "node"))
+
+    with session_defaults(spark, _STEP_SETTINGS), cached(flows):
+        yield nodes.withColumns({"value": F.col("inflow"), "before": F.lit(0.0)}), advance

@@ -1,5 +1,5 @@
 """Complete jobs, by area. Each takes a session and a data folder and returns a DataFrame.
 
-A job that stores tables also takes `lake_root`; without it, it writes to a new lake in the
-session's shared scratch folder.
+A job that maintains tables also takes `lake_root`, and goes on from the state that it finds there.
+Without one it writes to a new lake in the session's shared scratch folder, as rehearsals always do.
 """

@@ -1,5 +1,7 @@
 """Audits of the raw messages: what producers send, and what gets lost, late or doubled."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from tonelake.functions.times import (
     DAY_MS,
     HOUR_MS,
     MINUTE_MS,
+    WEEK_MS,
     arrival_date,
     arrival_ms,
     is_valid_time,
+    with_event_time,
 )
 from tonelake.operators.rows import top_per_group
 from tonelake.operators.sequences import Running, with_next, with_running
@@ -43,10 +47,17 @@ def _message_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_latest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the 20 newest messages of each topic as text, in a repeatable order."""
-    newest_first = [F.desc("broker_time"), "msg_partition", F.desc("msg_offset")]
+    """Show the 20 newest messages of each topic as text, in a repeatable order.
+
+    A first pass over the arrival times alone finds how far back the preview reaches, so that the
+    second can skip the payloads of everything older.
+    """
     messages = read_messages(spark, data_dir)
-    return top_per_group(messages, ["topic"], newest_first, PREVIEW_MESSAGES, "row_no").select(
+    order = [F.desc("broker_time"), "msg_partition", F.desc("msg_offset")]
+    newest = partial(top_per_group, keys=["topic"], count=PREVIEW_MESSAGES, rank="row_no")
+    since_ms = newest(messages, order=order[:1]).agg(F.min(arrival_ms())).first()[0]
+    recent = messages.where(F.col("broker_time") >= F.timestamp_millis(F.lit(since_ms or 0)))
+    return newest(recent, order=order).select(
         "topic",
         "row_no",
         "msg_partition",
@@ -79,18 +90,34 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every topic partition for missing offsets, which point to lost messages."""
-    messages = read_messages(spark, data_dir).select(*POSITION, F.length("msg_value").alias("size"))
-    linked = with_next(messages, _PARTITION, ["msg_offset"], OFFSETS_PER_SLICE)
-    missing = F.zeroifnull(F.col("next.msg_offset") - F.col("msg_offset") - 1)
-    return linked.groupBy(*_PARTITION).agg(
-        F.count("*").alias("n_messages"),
-        F.zeroifnull(F.sum("size")).alias("n_bytes"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.count_if(missing > 0).alias("n_gaps"),
-        F.sum(missing).alias("n_missing"),
-        F.max(missing).alias("longest_gap"),
+    """Check every topic partition for missing offsets, which point to lost messages.
+
+    Offsets are packed into words of 64 bits before they are shuffled. A gap is then a run of zeros
+    within a word, or the distance from one word's last offset to the next word's first.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("msg_offset", F.lit(64)))
+    messages = read_messages(spark, data_dir)
+    words = messages.groupBy(*_PARTITION, F.shiftright("msg_offset", 6).alias("word")).agg(
+        F.bit_or(bit).alias("bits"),
+        F.sum(F.length("msg_value")).alias("n_bytes"),
+        F.min("msg_offset").alias("first"),
+        F.max("msg_offset").alias("last"),
+    )
+    zero_runs = F.regexp_extract_all(F.bin("bits"), F.lit("0+(?=1)"), 0)
+    to_next_word = F.zeroifnull(F.col("next.first") - F.col("last") - 1)
+    missing = F.array_append(F.transform(zero_runs, F.length), to_next_word)
+    linked = with_next(words, _PARTITION, ["first"], 64 * OFFSETS_PER_SLICE)
+    partitions = linked.withColumn("missing", missing).groupBy(*_PARTITION)
+
+    n_messages = F.sum(F.bit_count("bits"))
+    return partitions.agg(
+        n_messages.alias("n_messages"),
+        F.zeroifnull(F.sum("n_bytes")).alias("n_bytes"),
+        F.min("first").alias("first_offset"),
+        F.max("last").alias("last_offset"),
+        F.sum(F.size(F.array_remove("missing", 0))).alias("n_gaps"),
+        (F.max("last") - F.min("first") + 1 - n_messages).alias("n_missing"),
+        F.max(F.array_max("missing")).alias("longest_gap"),
     )
 
 
@@ -142,3 +169,28 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_messages"),
         *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
     )
+
+
+def suspect_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the event times that lie over a week from their arrival, per feed and likely fault.
+
+    Such messages land in stray partitions, each a folder with tiny files; `n_partitions` counts
+    them. Times `in_seconds` or `in_microseconds` fit once rescaled, so they can be repaired.
+    """
+    ts, earliest, latest = F.col("ts"), arrival_ms() - WEEK_MS, arrival_ms() + WEEK_MS
+    fault = (
+        F.when(ts.isNull(), "missing")
+        .when(ts.between(earliest / 1000, latest / 1000), "in_seconds")
+        .when(ts.between(earliest * 1000, latest * 1000), "in_microseconds")
+        .when(ts <= 0, "unset_clock")
+        .when(ts < earliest, "far_past")
+        .otherwise("far_future")
+    )
+    times = with_event_time(_message_times(spark, data_dir))
+    suspects = times.where(ts.isNull() | ~ts.between(earliest, latest))
+    return suspects.groupBy("topic", fault.alias("fault")).agg(
+        F.count("*").alias("n_messages"),
+        F.count_distinct("date", "hour").alias("n_partitions"),
+        F.min("broker_time").alias("first_seen"),
+        F.max("broker_time").alias("last_seen"),
+    )

@@ -8,7 +8,7 @@ from tonelake.functions.times import with_event_time
 from tonelake.operators.joins import lookup
 from tonelake.sources.tables import read_feed
 from tonelake.storage.lake import Lake
-from tonelake.storage.landed import LandedTable
+from tonelake.storage.landed import LandedTable, WrongLayout
 from tonelake.storage.layout import cluster_for_write
 
 
@@ -17,12 +17,14 @@ def backfill(events: DataFrame, table: LandedTable) -> None:
 
     An id too wide for the table becomes null, as it does in the stream.
     """
+    base, keys = table.version(), table.partition_by
+    if not keys:
+        raise WrongLayout(f"{table.path} is flat, so it has no hours to replace")
     timed = with_event_time(events)
     rows = timed.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in table.schema))
-    keys = table.partition_by
     files = table.read_with_files().select(*keys, "file_name").distinct()
     replaced = lookup(files, rows.select(*keys).distinct(), keys, "semi")
-    table.rewrite(cluster_for_write(rows, keys), replaced)
+    table.rewrite(base, cluster_for_write(rows, keys), replaced)
 
 
 def backfill_listen_history(

@@ -1,6 +1,8 @@
 """Rewriting the many small files that a stream leaves into few large ones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonelake.feeds import LISTENS
@@ -8,7 +10,7 @@ from tonelake.functions.numbers import ceil_div
 from tonelake.operators.joins import lookup
 from tonelake.plans.ingestion.rehearsals import paced_app
 from tonelake.session import task_count
-from tonelake.storage.landed import LandedTable
+from tonelake.storage.landed import LandedTable, WrongLayout
 from tonelake.storage.layout import TARGET_FILE_BYTES, partition_name
 from tonelake.storage.scratch import materialize
 from tonelake.streaming.ingest import land_feeds
@@ -29,15 +31,17 @@ def partition_sizes(rows_with_files: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def compact(
-    table: LandedTable, where: Column | None = None, target_bytes: int = TARGET_FILE_BYTES
+    table: LandedTable, since: date | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Rewrite the fragmented partitions into files of about `target_bytes`.
 
-    `where` narrows the work by partition columns. Row counts are compared before the new files
+    `since` is the first day to look at. Row counts are compared before the new files
     take over, all in one step. Returns `partition_sizes` as they were before.
     """
-    keys = table.partition_by
-    rows = table.read_with_files().where(F.lit(True) if where is None else where)
+    base, keys = table.version(), table.partition_by
+    if since and "date" not in keys:
+        raise WrongLayout(f"{table.path} has no days to choose from")
+    rows = table.read_with_files().where(F.col("date") >= str(since) if since else F.lit(True))
     before = materialize(partition_sizes(rows, keys))
     wanted = before.withColumn("n_wanted", ceil_div("n_bytes", target_bytes))
     plan = wanted.where(F.col("n_files") > F.col("n_wanted"))
@@ -53,21 +57,24 @@ def compact(
             raise CompactionMismatch(f"{table.path} was left as it is: {wrong.asDict()}")
 
     old = rows.where(partition_name(keys).isin(*fragmented))
-    tasks = max(*fragmented.values(), task_count(table.spark))
-    old_files = old.select("file_name").distinct()
-    table.rewrite(_deal_into_files(old, plan, keys, tasks), old_files, check)
+    dealt = _deal_into_files(old, plan, keys, max(fragmented.values()))
+    table.rewrite(base, dealt, old.select("file_name").distinct(), check)
     return before
 
 
-def _deal_into_files(rows: DataFrame, plan: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+def _deal_into_files(rows: DataFrame, plan: DataFrame, keys: list[str], most: int) -> DataFrame:
     """Spread each partition evenly over `n_wanted` tasks, each of which then writes one file.
 
     Rows are dealt by where they were stored, which is the same when a task is retried and differs
     even between equal rows.
     """
+    origin = F.xxhash64("file_name", "row_index")
+    if not keys:
+        return rows.repartition(most, origin)
+    tasks = max(most, task_count(rows.sparkSession))
     first_task = F.sum("n_wanted").over(Window.orderBy(partition_name(keys))).alias("first_task")
     planned = lookup(rows, plan.select(*keys, "n_wanted", first_task), keys)
-    share = F.pmod(F.xxhash64("file_name", "row_index"), F.col("n_wanted"))
+    share = F.pmod(origin, F.col("n_wanted"))
     return planned.repartitionById(tasks, ((F.col("first_task") + share) % tasks).cast("int"))
 
 

@@ -1,6 +1,7 @@
 """Copies of the feeds without any trace of users who cancelled their account."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tonelake.functions.events import CANCEL_PAGE, has
 from tonelake.functions.times import utc_date
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import union_all
+from tonelake.session import side_by_side
 from tonelake.sources.tables import read_feeds
 from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import stage
@@ -35,12 +37,13 @@ def erase_users(
     owners = [users, sessions.select(F.col("sessionid").alias("guest_session")).distinct()]
     erased = stage(union_all(owners))
     guest_session = F.when(F.isnull("userid"), F.col("sessionid"))
-    kept = {}
-    for name, events in feeds.items():
-        owned = events.withColumn("guest_session", guest_session)
+
+    def publish(name: str) -> DataFrame:
+        owned = feeds[name].withColumn("guest_session", guest_session)
         others = lookup(owned, erased, erased.columns, "anti").drop("guest_session")
-        kept[name] = lake.publish(f"erased/{name}", others)
+        return lake.publish(f"erased/{name}", others)
 
+    kept = dict(zip(feeds, side_by_side(lake.spark, (partial(publish, name) for name in feeds))))
     remaining = union_all(events.select("userid") for events in kept.values())
     if left_over := lookup(remaining, users, ["userid"], "semi").count():
         raise ErasureIncomplete(f"{left_over} rows of erased users remain")

@@ -11,7 +11,7 @@ from tonelake.operators.joins import not_stored
 from tonelake.operators.rows import first_per_group
 from tonelake.sources.tables import read_dump_lines, read_feed
 from tonelake.storage.lake import Lake
-from tonelake.storage.scratch import materialize, stage
+from tonelake.storage.scratch import cached, materialize
 from tonelake.storage.versioned import VersionedTable
 
 HEADER = "key,value"
@@ -40,8 +40,8 @@ def recover(lines: DataFrame, listens: VersionedTable, damaged: VersionedTable)
     parsed = materialize(parse_dump_lines(lines))
     damaged.replace(parsed.where(has("damaged_line")))
     dumped = decode_fields(parsed, LISTENS, keep=_LINE).where(has(*EVENT_KEY))
-    candidates = stage(first_per_group(dumped, EVENT_KEY, _LINE))
-    missing = materialize(not_stored(candidates, listens.read(), EVENT_KEY))
+    with cached(first_per_group(dumped, EVENT_KEY, _LINE)) as candidates:
+        missing = materialize(not_stored(candidates, listens.read(), EVENT_KEY))
     listens.append(missing)
     return missing
 

@@ -1,5 +1,6 @@
 """The song catalogue and the star schema of listens."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tonelake.functions.text import name_key
 from tonelake.functions.times import is_valid_time
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import distinct_events
+from tonelake.session import side_by_side
 from tonelake.sources.tables import read_feed
 from tonelake.storage.lake import Lake
 
@@ -68,8 +70,10 @@ def listen_star_schema(
     """Split the listens into facts with song and place dimensions, and join the three back."""
     lake = Lake(spark, lake_root)
     listens = read_feed(spark, data_dir, LISTENS).where(is_valid_time())
-    songs, song_id = publish_dimension(lake, listens, "song", SONG)
-    places, place_id = publish_dimension(lake, listens, "place", PLACE)
+    dimension = partial(publish_dimension, lake, listens)
+    (songs, song_id), (places, place_id) = side_by_side(
+        spark, [partial(dimension, "song", SONG), partial(dimension, "place", PLACE)]
+    )
     facts = lake.publish("star/listens", distinct_events(listens, *_MEASURES, song_id, place_id))
     joined = lookup(lookup(facts, songs, ["song_id"]), places, ["place_id"])
     return joined.select(*_MEASURES, "song_id", *SONG, "place_id", *PLACE)

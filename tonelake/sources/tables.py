@@ -23,8 +23,8 @@ def _export(data_dir: str, name: str) -> str:
 
 
 def _landed(spark: SparkSession, data_dir: str, feed: Feed) -> LandedTable | None:
-    table = Lake(spark, data_dir).landed(feed)
-    return table if FileSystem(spark).exists(table.path) else None
+    lake = Lake(spark, data_dir)
+    return lake.landed(feed) if FileSystem(spark).exists(lake.landing_path(feed.table)) else None
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -39,9 +39,9 @@ class FileSystem:
         paths = [match.getPath().toString() for match in self._glob(f"{folder}/{pattern}")]
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
-    def count(self, folder: str) -> int:
-        """The number of a folder's entries that are not hidden; 0 if it is missing."""
-        return len(self._glob(f"{folder}/{_VISIBLE}"))
+    def count(self, folder: str, pattern: str = _VISIBLE) -> int:
+        """How many of a folder's entries match a glob, by default all that are not hidden."""
+        return len(self._glob(f"{folder}/{pattern}"))
 
     def last(self, folder: str) -> str | None:
         """The path of the entry that sorts last in a folder, hidden ones aside."""

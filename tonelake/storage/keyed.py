@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tonelake.storage.versioned import VersionedTable
+from tonelake.storage.versioned import MAX_WRITES, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class KeyedTable:
 
     table: VersionedTable
     merge: Callable[[DataFrame], DataFrame]
-    max_writes: int = 30
+    max_writes: int = MAX_WRITES
 
     def has_batches(self) -> bool:
         """Whether a stream has written to the table."""
@@ -33,10 +33,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge in rows that have one row per key."""
         self.table.append(rows, batch_id)
-        writes = self.table.current().partitions()
-        crowded = {partition for partition, count in writes.items() if count > self.max_writes}
-        if crowded:
-            self.table.replace_partitions(self.merge(self.table.read(crowded)), crowded)
+        self.table.consolidate(self.merge, self.max_writes)
 
     def read(self) -> DataFrame:
         """One row per key. Partitions that are merged already are read without a shuffle."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tonelake.feeds import Feed
-from tonelake.storage.landed import LandedTable
+from tonelake.storage.landed import BY_HOUR, LandedTable, is_flat
 from tonelake.storage.scratch import scratch_path
 from tonelake.storage.versioned import VersionedTable
 
@@ -29,9 +29,15 @@ class Lake:
         """Where a stream keeps its read position and state."""
         return self.path(f"checkpoints/{stream}")
 
+    def landing_path(self, table: str) -> str:
+        """The folder of a landed table."""
+        return self.path(f"bronze/events/{table}")
+
     def landed(self, feed: Feed) -> LandedTable:
-        """The table in which a feed lands."""
-        return LandedTable(self.spark, self.path(f"bronze/events/{feed.table}"), feed.landed_schema)
+        """The table in which a feed has landed, flat or by hour as it is found."""
+        path = self.landing_path(feed.table)
+        partition_by = () if is_flat(self.spark, path) else BY_HOUR
+        return LandedTable(self.spark, path, feed.landed_schema, partition_by)
 
     def table(
         self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,15 @@ def has_sink_batches(spark: SparkSession, path: str) -> bool:
     return FileSystem(spark).count(f"{path}/_spark_metadata") > 0
 
 
+def is_flat(spark: SparkSession, path: str) -> bool:
+    """Whether data files lie directly in a table's folder."""
+    return FileSystem(spark).count(path, "part-*") > 0
+
+
+class WrongLayout(ValueError):
+    """A table is stored flat where partitions are expected, or the reverse."""
+
+
 class LandedTable:
     """Parquet appended by Spark's exactly-once file sink, by default under `date=D/hour=H`.
 
@@ -50,6 +60,7 @@ class LandedTable:
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
         """A writer that appends every event, however late, to the partition of its own time."""
+        self._check_layout()
         clustered = cluster_for_write(events.select(*self.schema.names), self.partition_by)
         writer = clustered.writeStream.format("parquet").outputMode("append")
         return writer.partitionBy(*self.partition_by).option("path", self.path)
@@ -79,8 +90,13 @@ class LandedTable:
         scans = [s.select("*", *(f"_metadata.{c}" for c in origin.names)) for s in self._scans()]
         return union_all([no_rows(self.spark, StructType([*self.schema, *origin])), *scans])
 
+    def version(self) -> Version:
+        """The state of the rewrites, to be taken before reading the rows for the next one."""
+        return self._rewrites.current()
+
     def rewrite(
         self,
+        base: Version,
         rows: DataFrame,
         old_files: DataFrame,
         check: Callable[[DataFrame], None] | None = None,
@@ -89,10 +105,10 @@ class LandedTable:
 
         `old_files` has the `file_name` of each file those partitions had when the caller read
         them; files that the stream has added since stay. `check` gets the newly written rows and
-        can raise to leave the table as it was.
+        can raise to leave the table as it was. It is an error if `base` is no longer current.
         """
-        base = self._rewrites.current()
-        write = self._rewrites.write(rows)
+        self._check_layout()
+        write = self._rewrites.write(base, rows)
         if check:
             check(self._rewrites.scan([write]))
         lists = base.notes.get("superseded", [])
@@ -101,8 +117,14 @@ class LandedTable:
             old_files.select("file_name").write.parquet(f"{self._rewrites.path}/{lists[-1]}")
         self._rewrites.commit(base, write, write.partitions, superseded=lists)
 
+    def _check_layout(self) -> None:
+        if self.partition_by and is_flat(self.spark, self.path):
+            raise WrongLayout(f"{self.path} is stored flat, not partitioned")
+        if not self.partition_by and FileSystem(self.spark).count(self.path, "*=*"):
+            raise WrongLayout(f"{self.path} is stored partitioned, not flat")
+
     def _scans(self) -> list[DataFrame]:
-        version = self._rewrites.current()
+        version = self.version()
         scans = [self._rewrites.scan(version.writes)] if version.writes else []
         if paths := self._streamed_paths(version):
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -116,7 +138,8 @@ class LandedTable:
         lists = [f"{self._rewrites.path}/{name}" for name in version.notes.get("superseded", [])]
         if not lists:
             return [self.path]
-        committed = self.spark.read.format("binaryFile").load(self.path)
-        named = committed.select("path", F.substring_index("path", "/", -1).alias("file_name"))
-        superseded = self.spark.read.schema("file_name string").parquet(*lists)
-        return [row.path for row in named.join(superseded, "file_name", "anti").collect()]
+        # Only file names are gathered here, which Spark holds anyway to plan any scan of the table.
+        committed = self.spark.read.schema(self.schema).parquet(self.path).inputFiles()
+        names = self.spark.read.schema("file_name string").parquet(*lists).collect()
+        superseded = {row.file_name for row in names}
+        return [unquote(uri) for uri in committed if uri.rpartition("/")[2] not in superseded]

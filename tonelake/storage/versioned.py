@@ -25,6 +25,9 @@ from tonelake.storage.layout import (
     partition_name,
 )
 
+# The most folders that `consolidate` leaves a partition in.
+MAX_WRITES = 30
+
 # The name of the only partition of a table without partition columns.
 _WHOLE_TABLE = ""
 
@@ -61,6 +64,15 @@ class Version:
         return batch_id is not None and self.batch_id is not None and batch_id <= self.batch_id
 
 
+def latest_version(files: FileSystem, table_path: str) -> Version:
+    """The latest committed version of a table; an empty one before its first commit."""
+    latest = files.last(f"{table_path}/_commits")
+    if latest is None:
+        return Version()
+    record = json.loads(files.read_text(latest))
+    return Version(**{**record, "writes": [Write(**write) for write in record["writes"]]})
+
+
 class VersionedTable:
     """A table with a declared schema, optionally partitioned by date or integer columns.
 
@@ -81,12 +93,8 @@ class VersionedTable:
         self._files = FileSystem(spark)
 
     def current(self) -> Version:
-        """The latest committed version; an empty one before the first commit."""
-        latest = self._files.last(f"{self.path}/_commits")
-        if latest is None:
-            return Version()
-        record = json.loads(self._files.read_text(latest))
-        return Version(**{**record, "writes": [Write(**write) for write in record["writes"]]})
+        """The version that readers see now."""
+        return latest_version(self._files, self.path)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -129,13 +137,13 @@ class VersionedTable:
         """Add rows."""
         base = self.current()
         if not base.includes(batch_id):
-            self.commit(base, self.write(self._clustered(rows)), (), batch_id)
+            self.commit(base, self.write(base, self._clustered(rows)), (), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows the whole table."""
         base = self.current()
         if not base.includes(batch_id):
-            self.commit(base, self.write(self._clustered(rows)), base.partitions(), batch_id)
+            self.commit(base, self.write(base, self._clustered(rows)), base.partitions(), batch_id)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None
@@ -143,11 +151,21 @@ class VersionedTable:
         """Drop the named partitions and add rows, in one step; other partitions stay."""
         base = self.current()
         if not base.includes(batch_id):
-            self.commit(base, self.write(self._clustered(rows)), partitions, batch_id)
+            self.commit(base, self.write(base, self._clustered(rows)), partitions, batch_id)
 
-    def write(self, rows: DataFrame) -> Write:
-        """Write rows, arranged as they come, to a new folder that no reader sees yet."""
-        folder = f"write=w{uuid4().hex[:16]}"
+    def consolidate(
+        self,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_writes: int = MAX_WRITES,
+    ) -> None:
+        """Rewrite, through `merge`, the partitions that appends have spread over many folders."""
+        writes = self.current().partitions()
+        if crowded := {partition for partition, count in writes.items() if count > max_writes}:
+            self.replace_partitions(merge(self.read(crowded)), crowded)
+
+    def write(self, base: Version, rows: DataFrame) -> Write:
+        """Write rows, arranged as they come, to a new folder for the version after `base`."""
+        folder = f"write=v{base.number + 1}-{uuid4().hex[:12]}"
         path = f"{self.path}/{folder}"
         writer = conform(rows, self.schema).write
         if not self.partition_by:

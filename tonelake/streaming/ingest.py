@@ -25,7 +25,8 @@ def landing_table(
     lake: Lake, feed: Feed, keep: Sequence[str] = (), partition_by: Sequence[str] = BY_HOUR
 ) -> LandedTable:
     """A feed's table, with the message columns in `keep` ahead of the payload's fields."""
-    return LandedTable(lake.spark, lake.landed(feed).path, _with_kept(feed, keep), partition_by)
+    path = lake.landing_path(feed.table)
+    return LandedTable(lake.spark, path, _with_kept(feed, keep), partition_by)
 
 
 def start_landing(
@@ -45,8 +46,7 @@ def land_feeds(
 
 def activity_table(lake: Lake) -> LandedTable:
     """The one table for all feeds, in which each row carries its message's position."""
-    path = lake.path(f"bronze/events/{ACTIVITY_TABLE}")
-    return LandedTable(lake.spark, path, _with_kept(LISTENS, POSITION))
+    return LandedTable(lake.spark, lake.landing_path(ACTIVITY_TABLE), _with_kept(LISTENS, POSITION))
 
 
 def start_unified_landing(app: StreamApp) -> StreamingQuery:

@@ -8,12 +8,13 @@ from operator import and_
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonelake.feeds import COMPACT_LISTENS, Feed
 from tonelake.functions.payload import decode
 from tonelake.functions.times import MINUTE_MS, arrival_ms, period_start
 from tonelake.storage.lake import Lake
+from tonelake.storage.landed import LandedTable
 from tonelake.storage.scratch import cached
 from tonelake.storage.versioned import VersionedTable
 from tonelake.streaming.app import BatchAction, Output, StreamApp
@@ -69,21 +70,26 @@ def start_monitor(
         counts = [F.count("*").alias("n_rows"), F.count_if(is_blank).alias("n_blank")]
         with cached(batch.groupBy(minute).agg(*counts)) as minutes:
             n_rows = minutes.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
-            table.append(minutes.withColumn("batch_id", F.lit(batch_id)).coalesce(1), batch_id)
+            table.append(minutes.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        table.consolidate()
         on_report(BatchReport(batch_id, n_rows, batch.drop("broker_time").take(PREVIEW_ROWS)))
 
     return for_each_batch(app, f"monitor/{feed.table}", feed, report, table)
 
 
-def tail_table(lake: Lake, feed: Feed = COMPACT_LISTENS) -> VersionedTable:
+def tail_table(lake: Lake, feed: Feed = COMPACT_LISTENS) -> LandedTable:
     """The decoded messages that a tail has captured."""
-    return lake.table(f"tail/{feed.table}", feed.schema)
+    return LandedTable(lake.spark, lake.path(f"tail/{feed.table}"), feed.schema, partition_by=())
 
 
 def start_tail(app: StreamApp, feed: Feed = COMPACT_LISTENS) -> StreamingQuery:
     """Capture a feed's decoded messages; with a source that starts at `latest`, only new ones."""
     table = tail_table(app.lake, feed)
-    return for_each_batch(app, f"tail/{feed.table}", feed, table.append, table)
+
+    def sink(messages: DataFrame) -> DataStreamWriter:
+        return table.sink(decode(messages, feed.schema))
+
+    return app.subscribe(f"tail/{feed.table}", [feed.topic], sink, table)
 
 
 def receipts_table(lake: Lake) -> VersionedTable:
@@ -107,5 +113,6 @@ def start_receipts(app: StreamApp) -> StreamingQuery:
             F.zeroifnull(F.sum(F.length("msg_value"))).alias("n_bytes"),
         )
         table.append(receipts.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        table.consolidate()
 
     return app.on_batches("receipts", None, record, table)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonelake.feeds import LISTENS
 from tonelake.functions.events import has, is_timed_with
 from tonelake.functions.payload import decode_fields
-from tonelake.operators.joins import lookup, not_stored
+from tonelake.operators.joins import concerning, lookup
 from tonelake.sources.tables import read_feed
 from tonelake.storage.keyed import KeyedTable
 from tonelake.storage.lake import Lake
@@ -44,15 +44,11 @@ class ArtistDiscoveries(LiveView):
         return decode_fields(messages, LISTENS, *_PAIR, "ts").where(is_timed_with(*_PAIR))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        heard = self._heard.read()
         with cached(batch.groupBy(*_PAIR).agg(F.min("ts").alias("first_ts"))) as pairs:
-            # Counting fills the cache, which tells the planner how small the batch really is.
-            if not pairs.count():
-                return
-            new_users = not_stored(pairs.select("userid").distinct(), heard, ["userid"])
-            flags = new_users.withColumn("is_new_user", F.lit(True))
-            discoveries = lookup(not_stored(pairs, heard, _PAIR), flags, ["userid"], "left")
-            self.table.upsert(discoveries.fillna({"is_new_user": False}), batch_id)
+            heard = concerning(self._heard.read(), pairs, ["userid"])
+            known = heard.select("userid", F.lit(False).alias("is_new_user")).distinct()
+            discoveries = lookup(lookup(pairs, heard, _PAIR, "anti"), known, ["userid"], "left")
+            self.table.upsert(discoveries.fillna({"is_new_user": True}), batch_id)
 
 
 def stream_artist_discoveries(

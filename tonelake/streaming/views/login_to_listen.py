@@ -7,7 +7,7 @@ from tonelake.feeds import LISTENS, LOGINS
 from tonelake.functions.events import is_timed_with
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import MINUTE_MS, utc_date
-from tonelake.operators.joins import lookup
+from tonelake.operators.joins import concerning
 from tonelake.operators.rows import union_all
 from tonelake.operators.sequences import Running, with_running
 from tonelake.storage.keyed import KeyedTable
@@ -78,9 +78,9 @@ class LoginToListen(LiveView):
             near = [utc_date(F.col("ts") + shift) for shift in (-PATIENCE_MS, PATIENCE_MS)]
             dates = events.select(F.explode(F.array(*near)).alias("event_date"))
             logged = self._log.read(self._log.partitions_of(dates))
-            sessions = lookup(logged, events.select(*_SESSION).distinct(), _SESSION, "semi")
-            matches = match_logins(sessions.distinct())
+            matches = match_logins(concerning(logged, events, _SESSION).distinct())
             self.table.upsert(matches.withColumn("login_date", utc_date("login_ts")), batch_id)
+        self._log.consolidate()
 
     def read(self) -> DataFrame:
         return self.table.read().drop("login_date")

@@ -39,6 +39,7 @@ class UniqueListens(LiveView):
         with cached(batch.distinct().withColumns(marks)) as events:
             stored = self.table.read(self.table.partitions_of(events))
             self.table.append(not_stored(events, stored, _IDENTITY), batch_id)
+        self.table.consolidate()
 
     def read(self) -> DataFrame:
         return self.table.read().drop("event_hash")
