@@ -89,6 +89,13 @@ def test_the_forecast_beats_the_flat_mean(spark, large):
     assert np.abs(forecast - actual).mean() <= 0.75 * np.abs(flat - actual).mean()
 
 
+def test_the_forecast_ignores_an_outage(spark, tmp_path):
+    hours = [hour for hour in range(-504, 0) if not -40 <= hour < -30]
+    plays = [{"ts": CUTOFF + hour * HOUR_MS} for hour in hours for _ in range(12 + hour % 24)]
+    result = rows(forecast_hourly_listens(spark, write_data_dir(tmp_path, listen_events=plays)))
+    assert [row[2] for row in result] == pytest.approx([12 + hour % 24 for hour in range(168)])
+
+
 def test_song_vectors_know_which_songs_will_follow_each_other(spark, large):
     listens = read_feed(spark, large, LISTENS)
     past = listens.where(F.col("ts") < CUTOFF)

@@ -5,6 +5,7 @@ The corrupted payloads are made up for these tests.
 
 import csv
 import json
+import os
 import time
 from dataclasses import replace
 from itertools import product
@@ -152,6 +153,15 @@ def test_latest_skips_the_backlog_only_at_the_first_start(lake, tmp_path):
     assert landed_times(lake) == [4, 5, 6]
 
 
+def test_a_file_with_an_old_date_is_still_read(broker, lake):
+    for ts in (1, 2):
+        broker.send(listen(ts))
+        if ts == 2:
+            os.utime(max(broker.folder.iterdir()), (86_400, 86_400))
+        land_feeds(broker.app, [LISTENS])
+    assert landed_times(lake) == [1, 2]
+
+
 def test_a_flat_table_keeps_date_and_hour_inside_its_files(broker, lake, spark):
     for ts in (NOON, NOON + HOUR_MS):
         broker.send(listen(ts))
@@ -162,11 +172,16 @@ def test_a_flat_table_keeps_date_and_hour_inside_its_files(broker, lake, spark):
     assert rows(stored) == [("2025-10-28", 12), ("2025-10-28", 13)]
 
 
-def test_a_busy_hour_is_written_by_several_tasks_and_a_quiet_one_by_one(broker, lake, spark):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_busy_hour_is_written_by_several_tasks(broker, lake, spark, adaptive):
     for file in range(6):
         busy = [listen(NOON + n, song=f"{hash((file, n))}") for n in range(2000)]
         broker.send(*busy, listen(NOON - HOUR_MS))
-    with session_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+    settings = {
+        "spark.sql.adaptive.enabled": adaptive,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with session_defaults(spark, settings):
         land_feeds(broker.app, [LISTENS])
     hours = [file.parent.name for file in data_files(lake.landed(LISTENS).path)]
     assert hours.count("hour=12") >= 3
@@ -239,6 +254,14 @@ def test_the_lossless_archive_restores_every_byte(broker, lake, spark):
     assert_same_rows(archive.restore(), sent)
 
 
+def test_the_lossless_archive_keeps_any_topic_name(broker, lake, spark):
+    sent = [message(topic, b"x") for topic in ("", " a+b%20", 'two\nlines,"é"', "topic")]
+    broker.send(*sent)
+    archive = LosslessArchive(lake)
+    run_streams([archive.start(broker.app)])
+    assert_same_rows(archive.restore(), frame(spark, "topic_messages", sent))
+
+
 def test_an_archive_can_be_replayed_into_a_new_lake(broker, lake, spark, tmp_path):
     broker.send(listen(NOON), listen(None), message("stray", b"ping"))
     archive = LosslessArchive(lake)

@@ -12,7 +12,7 @@ the one with the lower number is therefore always the better match.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonelake.functions.numbers import fingerprint
+from tonelake.functions.numbers import ceil_div, fingerprint
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import number_rows, top_per_group, union_all
 from tonelake.operators.sequences import Running, with_running
@@ -21,6 +21,7 @@ from tonelake.storage.scratch import materialize
 
 NARROW_LIMIT = 1_000
 _DEGREE_SLICE = 16
+_TEAM_SIZE = 500
 _PAIR = ["id", "size", "other_id", "other_size"]
 
 
@@ -126,7 +127,11 @@ def _linked_by_broad_only(broad: DataFrame, floors: DataFrame, count: int) -> Da
     seekers = lookup(tails, floors, ["id"]).where(F.col("tail") / F.col("size") >= F.col("floor"))
     sought = top_per_group(tails, ["member", *measures], ["id"], count + 1, "place")
 
-    met = lookup(seekers, _as_other(sought, "tail"), ["member"])
+    # A member's seekers are dealt into teams of bounded size, each of which meets all the sought.
+    seekers = seekers.withColumn("team", F.pmod(F.xxhash64("id"), ceil_div("degree", _TEAM_SIZE)))
+    teams = F.explode(F.sequence(F.lit(0), ceil_div("other_degree", _TEAM_SIZE) - 1))
+    sought = _as_other(sought, "tail", "degree").withColumn("team", teams)
+    met = seekers.join(sought.hint("merge"), ["member", "team"])
     can_reach_floor = _jaccard(F.least("tail", "other_tail")) >= F.col("floor")
     return met.where((F.col("id") != F.col("other_id")) & can_reach_floor).select(*_PAIR)
 

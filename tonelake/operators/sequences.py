@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tonelake.functions.numbers import ColumnOrName, floor_div
 from tonelake.functions.times import MINUTE_MS
-from tonelake.operators.joins import lookup
 
 TIME_SLICE_MS = 30 * MINUTE_MS
 
@@ -140,11 +139,19 @@ def exact_medians(
     """Each key's `median` of an integer value, from one row per value with its frequency.
 
     For an even count it is the mean of the middle two. Spark's own `median` would hold all of a
-    key's values in the memory of one task.
+    key's values in one task; here only the slices that hold the middle are sorted at all.
     """
-    totals = histogram.groupBy(*keys).agg(F.sum(weight).alias("_total"))
-    ranked = with_running(histogram, keys, value, {"_through": Running.sum(weight)}, slice_width)
-    through = F.col("_through")
-    in_middle = F.col("_total").between(2 * (through - F.col(weight)), 2 * through)
-    middle = lookup(ranked, totals, keys).where(in_middle)
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+
+    def holds_middle(count: str) -> Column:
+        return F.col("_total").between(2 * F.col("_before"), 2 * (F.col("_before") + F.col(count)))
+
+    sliced = histogram.withColumn("_slice", floor_div(value, slice_width))
+    slices = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_count"))
+    key = Window.partitionBy(*keys)
+    earlier = F.sum("_count").over(key.orderBy("_slice")) - F.col("_count")
+    placed = slices.withColumns({"_total": F.sum("_count").over(key), "_before": earlier})
+
+    near = sliced.join(placed.where(holds_middle("_count")), [*keys, "_slice"])
+    through = F.sum(weight).over(Window.partitionBy(*keys, "_slice").orderBy(value))
+    ranked = near.withColumn("_before", F.col("_before") + through - F.col(weight))
+    return ranked.where(holds_middle(weight)).groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -4,13 +4,13 @@ from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tonelake.feeds import LISTENS
 from tonelake.functions.events import is_timed_with
 from tonelake.functions.numbers import floor_div
-from tonelake.functions.times import DAY_MS, HOUR_MS, epoch_ms, utc_date
+from tonelake.functions.times import DAY_MS, HOUR_MS, WEEK_MS, epoch_ms, utc_date
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import number_rows
 from tonelake.plans.models import DEFAULT_CUTOFF, SEED
@@ -44,34 +44,43 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(points).select("userid", "segment", *blocks)
 
 
+def _hourly_plays(listens: DataFrame, cutoff_ms: int) -> DataFrame:
+    """The `plays` of each `hour`, counted from the cutoff, in the weeks around it."""
+    first = -HISTORY_WEEKS * WEEK_HOURS
+    in_range = F.col("ts").between(cutoff_ms + first * HOUR_MS, cutoff_ms + WEEK_MS - 1)
+    hour = floor_div(F.when(in_range, F.col("ts")) - cutoff_ms, HOUR_MS).alias("hour")
+    counts = listens.where(in_range).groupBy(hour).agg(F.count("*").alias("plays"))
+    hours = listens.sparkSession.range(first, WEEK_HOURS).toDF("hour")
+    return hours.join(counts, "hour", "left").fillna(0)
+
+
 def forecast_hourly_listens(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Forecast the plays of each hour in the week from the cutoff, beside the actual count.
 
     The forecast is the mean of that hour of day over the last three weeks, recent weeks weighing
-    more, times a factor for weekdays or weekends. Spark counts the plays; the model then works on
-    the 672 hourly counts.
+    more, times a factor for weekdays or weekends. An hour with under a tenth of its typical plays
+    is taken for an outage of the feed and is not learned from.
     """
-    cutoff_ms, first_hour = epoch_ms(cutoff), -HISTORY_WEEKS * WEEK_HOURS
-    start_ms = cutoff_ms + F.col("id") * HOUR_MS
-    in_range = F.col("ts").between(
-        cutoff_ms + first_hour * HOUR_MS, cutoff_ms + WEEK_HOURS * HOUR_MS - 1
-    )
-    hour = floor_div(F.when(in_range, F.col("ts")) - cutoff_ms, HOUR_MS).alias("id")
-    counts = read_feed(spark, data_dir, LISTENS).where(in_range).groupBy(hour).count()
-    hours = spark.range(first_hour, WEEK_HOURS).join(counts, "id", "left").fillna(0)
-
-    weight = F.when(F.col("id") < 0, floor_div(F.col("id") - first_hour, WEEK_HOURS) + 1)
-    same_hour = Window.partitionBy(F.pmod("id", F.lit(24)))
+    hour, plays, weight = F.col("hour"), F.col("plays"), F.col("weight")
+    start_ms = epoch_ms(cutoff) + hour * HOUR_MS
+    same_time = Window.partitionBy(F.pmod(hour, F.lit(24)))
     same_kind_of_day = Window.partitionBy(F.weekday(utc_date(start_ms)) >= 5)
-    observed = F.sum(weight * F.col("count"))
-    usual = hours.withColumn("usual", observed.over(same_hour) / F.sum(weight).over(same_hour))
-    expected = F.sum(weight * F.col("usual"))
-    factor = F.try_divide(observed.over(same_kind_of_day), expected.over(same_kind_of_day))
-    forecast = usual.withColumn("forecast_plays", F.col("usual") * F.zeroifnull(factor))
-    return forecast.where(F.col("id") >= 0).select(
-        F.timestamp_millis(start_ms).alias("hour_start"),
-        F.col("count").alias("actual_plays"),
-        "forecast_plays",
+
+    def weighted_ratio(top: Column, bottom: Column, group: WindowSpec) -> Column:
+        sums = [F.sum(weight * side).over(group) for side in (top, bottom)]
+        return F.zeroifnull(F.try_divide(*sums))
+
+    is_outage = (plays + 1) * 10 < F.median(F.when(hour < 0, plays)).over(same_time)
+    recency = floor_div(hour, WEEK_HOURS) + HISTORY_WEEKS + 1
+    forecast = F.col("usual") * weighted_ratio(plays, F.col("usual"), same_kind_of_day)
+    return (
+        _hourly_plays(read_feed(spark, data_dir, LISTENS), epoch_ms(cutoff))
+        .withColumn("weight", F.when((hour < 0) & ~is_outage, recency))
+        .withColumn("usual", weighted_ratio(plays, F.lit(1), same_time))
+        .withColumn("forecast_plays", forecast)
+        .where(hour >= 0)
+        .select(F.timestamp_millis(start_ms), plays, "forecast_plays")
+        .toDF("hour_start", "actual_plays", "forecast_plays")
     )

@@ -6,6 +6,7 @@ from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MESSAGE_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, broker_time timestamp, "
@@ -109,9 +110,13 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return records.select(*_KAFKA_COLUMNS).toDF(*_KAFKA_COLUMNS.values())
 
 
-def stream_parquet(spark: SparkSession, path: str, schema, **options) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, **options: int
+) -> DataFrame:
     """Stream a Parquet folder or a single Parquet file."""
     # The file source takes a single file only when it is spelled as a glob.
     parent, separator, name = path.rstrip("/").rpartition("/")
     location = f"{parent}{separator}{{{name}}}" if name.endswith(".parquet") else path
-    return spark.readStream.schema(schema).options(**options).parquet(location)
+    # By default a file dated a week before the newest, as after a restore, would be ignored.
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
+    return reader.parquet(location)

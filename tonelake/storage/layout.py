@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SALTS = 4
 
 # A write that touches many folders is bound by opening files, not by bytes, so it should stay
 # spread over the cores even when it is small.
@@ -18,8 +19,11 @@ def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     """Bring the rows of each folder together, so that it gets few files.
 
     A live batch falls almost entirely into one hour. Rebalancing, unlike repartitioning, splits
-    such a partition over as many tasks as its measured size calls for.
+    such a partition over as many tasks as its measured size calls for. It needs adaptive
+    execution; without that, each folder is spread over a fixed few tasks.
     """
+    if partition_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false":
+        return rows.repartition(*partition_by, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
     return rows.hint("rebalance", *partition_by)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tonelake.functions.text import utf8_text
-from tonelake.sources.messages import POSITION
 from tonelake.storage.lake import Lake
 from tonelake.storage.landed import has_sink_batches
 from tonelake.streaming.app import StreamApp
@@ -84,13 +83,15 @@ class LosslessArchive(CsvArchive):
         super().__init__(lake, "lossless", topics)
 
     def cells(self, messages: DataFrame) -> DataFrame:
-        """Bytes as Base64 behind a mark, which keeps zero bytes apart from null."""
+        """One line per message. Bytes are Base64 behind a mark that tells empty from null."""
 
         def encoded(name: str) -> Column:
             return F.concat(F.lit(_BYTES_MARK), F.replace(F.base64(name), F.lit("\r\n")))
 
         return messages.select(
-            *POSITION,
+            F.url_encode("topic").alias("topic"),
+            "msg_partition",
+            "msg_offset",
             F.unix_micros("broker_time").alias("broker_time_us"),
             "timestamp_type",
             encoded("msg_key").alias("key"),
@@ -115,7 +116,9 @@ class LosslessArchive(CsvArchive):
 
         rows = reader.schema(self._SCHEMA).options(**_CSV_DIALECT).csv(self.path)
         return rows.select(
-            *POSITION,
+            F.url_decode(F.ifnull("topic", F.lit(""))).alias("topic"),
+            "msg_partition",
+            "msg_offset",
             F.timestamp_micros("broker_time_us").alias("broker_time"),
             "timestamp_type",
             decoded("key").alias("msg_key"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonelake.feeds import LISTENS
 from tonelake.functions.events import has
 from tonelake.functions.payload import decode_fields
-from tonelake.functions.times import HOUR_MS, is_near_arrival, time_columns, utc_date
+from tonelake.functions.times import HOUR_MS, is_near_arrival, utc_date
 from tonelake.operators.rows import top_per_group
 from tonelake.storage.keyed import KeyedTable
 from tonelake.storage.lake import Lake
@@ -40,7 +40,7 @@ class TrendingArtists(LiveView):
         return listens.where(has("artist") & is_near_arrival(STALE_AFTER_MS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        window = F.window(time_columns()["event_time"], "1 hour", "15 minutes")
+        window = F.window(F.timestamp_millis("ts"), "1 hour", "15 minutes")
         counts = batch.groupBy(window, "artist").agg(F.count("*").alias("plays"))
         start = F.col("window.start")
         placed = {"window_start": start, "window_date": utc_date(F.unix_millis(start))}
