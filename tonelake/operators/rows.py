@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonelake.functions.numbers import ColumnOrName, fingerprint
-from tonelake.storage.scratch import materialize
+from tonelake.storage.scratch import stage
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,13 +54,16 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     """Number all rows from 1 in the given order, without sorting them in a single task.
 
     Each range of the sort numbers its own rows and is then shifted by the sizes of the ranges
-    before it. Only that table of shifts, one row per task, is broadcast.
+    before it. Only those sizes, one per task, are gathered. The result is a stored table.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     tags = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    tagged = materialize(ranges.withColumns(tags))
-    sizes = tagged.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.orderBy("_range"))
-    shifts = sizes.select("_range", (rows_so_far - F.col("last")).alias("_shift"))
-    number = F.col("_serial") + F.col("_shift")
-    return tagged.join(F.broadcast(shifts), "_range").select(*rows.columns, number.alias(name))
+    tagged = stage(ranges.withColumns(tags))
+    sizes = sorted(tagged.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect())
+
+    shifts, rows_so_far = np.zeros(sizes[-1][0] + 1 if sizes else 1, np.int64), 0
+    for range_id, size, last_serial in sizes:
+        rows_so_far += size
+        shifts[range_id] = rows_so_far - last_serial
+    number = F.col("_serial") + F.get(F.lit(shifts), "_range")
+    return tagged.select(*rows.columns, number.alias(name))

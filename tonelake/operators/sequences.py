@@ -89,13 +89,15 @@ def with_running(
     measures: dict[str, Running],
     slice_width: int = TIME_SLICE_MS,
     descending: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """Add aggregates over the key's rows up to this one, ties included.
+    """Add aggregates over the key's rows up to this one and its ties, or if `strict`, before them.
 
     `rows` is read twice, so materialize it if it is costly.
     """
     direction = F.desc if descending else F.asc
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(direction(order))
+    in_slice = in_slice.rangeBetween(Window.unboundedPreceding, -1 if strict else 0)
     by_slice = Window.partitionBy(*keys).orderBy(direction("_slice"))
     earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
 

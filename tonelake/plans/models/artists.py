@@ -15,7 +15,7 @@ from tonelake.operators.rows import number_rows, top_per_group, union_all
 from tonelake.plans.models import DEFAULT_CUTOFF
 from tonelake.session import task_count
 from tonelake.sources.tables import read_feed
-from tonelake.storage.scratch import materialize
+from tonelake.storage.scratch import materialize, stage
 
 SIMILAR_ARTISTS = 5
 NEIGHBOURS = 15
@@ -85,7 +85,7 @@ def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = max(FREQUENT_MIN_SESSIONS, -(-n_baskets // FREQUENT_ONE_IN))
 
     frequent = heard.groupBy("artist").count().where(F.col("count") >= needed).select("artist")
-    sessions = lookup(heard, frequent, ["artist"], "semi").groupBy("sessionid")
+    sessions = lookup(heard, stage(frequent), ["artist"], "semi").groupBy("sessionid")
     baskets = sessions.agg(F.collect_list("artist").alias("items")).select("items")
     baskets = materialize(baskets.where(F.size("items") > 1))
     n_mixed = baskets.count()

@@ -28,12 +28,13 @@ DIMENSIONS = 32
 def song_graph(listens: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The songs, each with a `node` number and its `plays`, and the edges between them.
 
-    An edge's `weight` counts how often `target` was played right after a different `source`.
-    Songs are numbered by artist and title, which is also the order of simultaneous plays.
+    An edge's `weight` counts how often `target` was played right after a different `source`;
+    here a repeated row counts once. Songs are numbered by artist and title, which is also the
+    order of simultaneous plays.
     """
-    plays = materialize(session_plays(listens))
+    plays = session_plays(listens)
     songs = number_rows(plays.groupBy(*SONG).agg(F.count("*").alias("plays")), SONG, "node")
-    numbered = lookup(plays, songs, SONG).select("sessionid", "ts", "node")
+    numbered = lookup(plays, songs, SONG).select("sessionid", "ts", "node").distinct()
     steps = with_next(numbered, ["sessionid"], ["ts", "node"]).select("node", "next.node")
     moves = steps.toDF("source", "target").where(F.col("source") != F.col("target"))
     return songs, materialize(moves.groupBy("source", "target").agg(F.count("*").alias("weight")))

@@ -7,9 +7,8 @@ from tonelake.feeds import LISTENS
 from tonelake.functions.events import SONG, is_timed_with, plausible_duration
 from tonelake.functions.numbers import floor_div
 from tonelake.functions.times import SECOND_MS, is_valid_time
-from tonelake.operators.joins import lookup
 from tonelake.operators.rows import distinct_events
-from tonelake.operators.sequences import Running, with_next, with_running
+from tonelake.operators.sequences import Running, with_running
 from tonelake.sources.tables import read_feed
 
 SKIP_WITHIN_MS = 30 * SECOND_MS
@@ -17,9 +16,8 @@ _HOUR_SECONDS = 3600
 
 
 def session_plays(listens: DataFrame) -> DataFrame:
-    """The distinct plays of each session: `sessionid`, `ts`, `artist` and `song`, none null."""
-    complete = listens.where(is_timed_with("sessionid", *SONG))
-    return complete.select("sessionid", "ts", *SONG).distinct()
+    """The listens' `sessionid`, `ts`, `artist` and `song`, where all are given and valid."""
+    return listens.where(is_timed_with("sessionid", *SONG)).select("sessionid", "ts", *SONG)
 
 
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +25,11 @@ def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A session's last play says nothing either way and is left out of the rate.
     """
-    plays = session_plays(read_feed(spark, data_dir, LISTENS))
-    instants = with_next(plays.select("sessionid", "ts").distinct(), ["sessionid"], ["ts"])
-    heard_ms = F.col("next.ts") - F.col("ts")
-    songs = lookup(plays, instants, ["sessionid", "ts"]).groupBy(*SONG)
-    counts = songs.agg(
+    plays = session_plays(read_feed(spark, data_dir, LISTENS)).distinct()
+    soonest = {"next_ts": Running.min("ts")}
+    followed = with_running(plays, ["sessionid"], "ts", soonest, descending=True, strict=True)
+    heard_ms = F.col("next_ts") - F.col("ts")
+    counts = followed.groupBy(*SONG).agg(
         F.count("*").alias("plays"),
         F.count(heard_ms).alias("n_followed"),
         F.count_if(heard_ms < SKIP_WITHIN_MS).alias("n_skipped"),

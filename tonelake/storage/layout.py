@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -35,10 +35,13 @@ def partition_name(partition_by: Sequence[str]) -> Column:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the columns of a schema, in its order and with its types."""
-    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    return rows.selectExpr(*(_as_field(f"`{field.name}`", field) for field in schema))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer recognises as empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).selectExpr(*(_as_field("NULL", field) for field in schema)).limit(0)
+
+
+def _as_field(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
