@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from tests.support import physical_plan, rows
 from tonelake.catalog import all_jobs
 from tonelake.feeds import LISTENS
 from tonelake.functions.events import is_timed_with
@@ -45,18 +46,27 @@ def skewed(spark):
         yield ids.select(key, (F.col("id") * MINUTE_MS / 10).cast("long").alias("ts"))
 
 
-def largest_task_share(rows) -> float:
+def largest_task_share(events) -> float:
     """The largest share of the rows with key 0 that any one task produced."""
-    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
+    tasks = events.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
     counts = [row[1] for row in tasks.collect()]
     assert sum(counts) == 20_000
     return max(counts) / sum(counts)
 
 
-def test_ordered_operators_spread_a_hot_key(skewed):
-    assert largest_task_share(with_next(skewed, ["key"], ["ts"])) < 0.2
-    totals = with_running(skewed, ["key"], "ts", {"so_far": Running.sum(F.lit(1))})
+@pytest.mark.parametrize("squeeze", [1, 600], ids=["over days", "within ten minutes"])
+def test_ordered_operators_spread_a_hot_key_and_stay_exact(skewed, squeeze):
+    events = skewed.withColumn("ts", F.expr(f"ts div {squeeze}"))
+    plain = Window.partitionBy("key").orderBy("ts")
+
+    linked = with_next(events, ["key"], ["ts"])
+    assert largest_task_share(linked) < 0.2
+    expected = events.withColumn("next", F.lead("ts").over(plain))
+    assert rows(linked.withColumn("next", F.col("next.ts"))) == rows(expected)
+
+    totals = with_running(events, ["key"], "ts", {"so_far": Running.sum(F.lit(1))})
     assert largest_task_share(totals.where("so_far > 0")) < 0.2
+    assert rows(totals) == rows(events.withColumn("so_far", F.count("*").over(plain)))
 
 
 def test_a_lookup_between_two_aggregations_is_split_at_the_hot_key(spark, skewed):

@@ -2,8 +2,11 @@
 
 A plain window sends all rows of a busy account or session to a single task. These operators cut
 each key into slices of its ordering column, work within the slices, and pass only a summary of
-each slice through the per-key window. Results do not depend on the width of the slices.
-Keys and ordering columns must not be null.
+each slice through the per-key window. Results do not depend on how the slices fall.
+
+By default the ordering column holds milliseconds and is cut into half hours, crowded ones more
+finely. A fixed `slice_width` is for columns whose density is known, such as offsets. Keys and
+ordering columns must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,13 +16,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonelake.functions.numbers import ColumnOrName, floor_div
-from tonelake.functions.times import MINUTE_MS
+from tonelake.functions.times import MINUTE_MS, SECOND_MS
 
 TIME_SLICE_MS = 30 * MINUTE_MS
 
+# A half hour in which one key has more rows than this is cut into five-second slices.
+CROWDED_ROWS = 10_000
+FINE_SLICE_MS = 5 * SECOND_MS
+
+# The bound on the broadcast list of those half hours. Any beyond it has under 1/50,000 of the rows.
+MAX_CUT_SLICES = 50_000
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: str, width: int | None) -> DataFrame:
+    """Add `_slice`, which never falls as the ordering column rises within a key."""
+    if width:
+        return rows.withColumn("_slice", floor_div(order, width))
+    half_hour = [*keys, "_half_hour"]
+    coarse = rows.withColumn("_half_hour", floor_div(order, TIME_SLICE_MS))
+    sizes = coarse.groupBy(*half_hour).agg(F.count("*").alias("_rows"))
+    crowded = sizes.where(F.col("_rows") > CROWDED_ROWS).orderBy(F.desc("_rows"), *half_hour)
+    measured = coarse.join(F.broadcast(crowded.limit(MAX_CUT_SLICES)), half_hour, "left")
+    own_width = F.when(F.isnull("_rows"), TIME_SLICE_MS).otherwise(FINE_SLICE_MS)
+    return measured.select(*rows.columns, (F.col(order) - F.pmod(order, own_width)).alias("_slice"))
+
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int = TIME_SLICE_MS
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int | None = None
 ) -> DataFrame:
     """Add `next`, a struct of the `order` columns of the key's following row, null at its end.
 
@@ -29,7 +52,7 @@ def with_next(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int = TIME_SLICE_MS
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int | None = None
 ) -> DataFrame:
     """Add `previous`, the mirror image of `with_next`."""
     return _with_neighbour(rows, keys, order, slice_width, "previous", F.desc)
@@ -39,7 +62,7 @@ def _with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slice_width: int,
+    slice_width: int | None,
     name: str,
     direction: Callable[[str], Column],
 ) -> DataFrame:
@@ -48,7 +71,7 @@ def _with_neighbour(
     in_key = Window.partitionBy(*keys).orderBy(*ordering)
     neighbour = F.lead(F.struct(*order))
 
-    linked = rows.withColumn("_slice", floor_div(order[0], slice_width)).withColumns(
+    linked = _sliced(rows, keys, order[0], slice_width).withColumns(
         {"_near": neighbour.over(in_slice), "_place": F.row_number().over(in_slice)}
     )
     ends_slice = F.col("_near").isNull()
@@ -87,13 +110,13 @@ def with_running(
     keys: Sequence[str],
     order: str,
     measures: dict[str, Running],
-    slice_width: int = TIME_SLICE_MS,
+    slice_width: int | None = None,
     descending: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Add aggregates over the key's rows up to this one and its ties, or if `strict`, before them.
 
-    `rows` is read twice, so materialize it if it is costly.
+    `rows` is read several times, so it should be stored or end in a shuffle, which Spark reuses.
     """
     direction = F.desc if descending else F.asc
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(direction(order))
@@ -109,7 +132,7 @@ def with_running(
         partials[name] = measure.aggregate(measure.value).over(in_slice)
         results.append(measure.combine(F.col(carry), F.col(name)).alias(name))
 
-    sliced = rows.withColumn("_slice", floor_div(order, slice_width))
+    sliced = _sliced(rows, keys, order, slice_width)
     carried = sliced.groupBy(*keys, "_slice").agg(*totals).select(*keys, "_slice", *carries)
     joined = sliced.withColumns(partials).join(carried, [*keys, "_slice"])
     return joined.select(*rows.columns, *results)

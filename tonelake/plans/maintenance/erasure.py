@@ -31,7 +31,8 @@ def erase_users(
     """
     users = stage(users.select("userid").where(has("userid")).distinct())
     visits = union_all(events.select("userid", "sessionid") for events in feeds.values())
-    sessions = lookup(visits.where(has("userid", "sessionid")), users, ["userid"], "semi")
+    visits = visits.where(has("userid", "sessionid")).distinct()
+    sessions = lookup(visits, users, ["userid"], "semi")
 
     # A row belongs to its user or else to its session, so one join per feed decides on all rows.
     owners = [users, sessions.select(F.col("sessionid").alias("guest_session")).distinct()]

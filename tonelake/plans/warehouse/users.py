@@ -8,7 +8,7 @@ from tonelake.functions.events import LEVELS, is_timed_with, total_listen_second
 from tonelake.functions.text import clean_label
 from tonelake.functions.times import utc_date
 from tonelake.operators.rows import distinct_events, union_all
-from tonelake.operators.sequences import Running, with_next, with_previous, with_running
+from tonelake.operators.sequences import Running, with_previous, with_running
 from tonelake.sources.tables import read_feed
 from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import materialize
@@ -55,15 +55,20 @@ def level_periods(events: DataFrame) -> DataFrame:
 
     compared = with_previous(observations, ["userid"], ["ts", "is_paid"])
     changes = compared.where(~F.col("is_paid").eqNullSafe(F.col("previous.is_paid")))
-    starts = with_next(materialize(changes.drop("previous")), ["userid"], ["ts"])
-    periods = with_running(starts, ["userid"], "ts", {"version_no": Running.sum(F.lit(1))})
+    changes = materialize(changes.drop("previous"))
+
+    numbering = {"version_no": Running.sum(F.lit(1))}
+    starts = materialize(with_running(changes, ["userid"], "ts", numbering))
+    version = ["userid", "version_no"]
+    ends = starts.select("userid", F.col("version_no") - 1, "ts").toDF(*version, "to_ts")
+    periods = starts.join(ends, version, "left")
     return periods.select(
         "userid",
         F.col("version_no").cast("int"),
         F.when(F.col("is_paid"), "paid").otherwise("free").alias("level"),
         F.col("ts").alias("from_ts"),
-        F.col("next.ts").alias("to_ts"),
-        F.isnull("next").alias("is_current"),
+        "to_ts",
+        F.isnull("to_ts").alias("is_current"),
     )
 
 

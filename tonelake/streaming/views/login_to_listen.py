@@ -78,8 +78,9 @@ class LoginToListen(LiveView):
             near = [utc_date(F.col("ts") + shift) for shift in (-PATIENCE_MS, PATIENCE_MS)]
             dates = events.select(F.explode(F.array(*near)).alias("event_date"))
             logged = self._log.read(self._log.partitions_of(dates))
-            matches = match_logins(concerning(logged, events, _SESSION).distinct())
-            self.table.upsert(matches.withColumn("login_date", utc_date("login_ts")), batch_id)
+            with cached(concerning(logged, events, _SESSION).distinct()) as sessions:
+                matches = match_logins(sessions).withColumn("login_date", utc_date("login_ts"))
+                self.table.upsert(matches, batch_id)
         self._log.consolidate()
 
     def read(self) -> DataFrame:
