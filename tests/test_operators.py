@@ -11,19 +11,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, rows
+from tonelake.operators import sequences
 from tonelake.operators.components import component_roots
 from tonelake.operators.joins import concerning, lookup, not_stored
 from tonelake.operators.minhash import bucket_mates, similar_sets, split_crowds
 from tonelake.operators.overlap import top_overlaps
 from tonelake.operators.rows import counted_events, number_rows
-from tonelake.operators.sequences import (
-    Running,
-    exact_medians,
-    merge_spans,
-    with_next,
-    with_previous,
-    with_running,
-)
+from tonelake.operators.sequences import Running, Sequences, exact_medians, merge_spans
 from tonelake.operators.walks import page_rank, reach_probability
 from tonelake.session import session_defaults
 
@@ -38,22 +32,32 @@ def series(spark):
     return spark.createDataFrame([*records, ("lone", 0, 0, None)], schema)
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
-def test_neighbours_do_not_depend_on_the_slices(series, width):
-    order, plain = ["at", "tie"], Window.partitionBy("key").orderBy("at", "tie")
-    for operator, function in ((with_next, F.lead), (with_previous, F.lag)):
-        expected = series.select("*", function(F.struct(*order)).over(plain))
-        actual = operator(series, ["key"], order, width)
-        assert Counter(actual.collect()) == Counter(expected.collect())
+@pytest.fixture(params=[1, 7, 1000, "measured"])
+def ordered(request, series, monkeypatch) -> Sequences:
+    """The series in slices of a fixed width, or doubled and with whole, cut and finely cut keys."""
+    if request.param != "measured":
+        return Sequences.in_slices(series, ["key"], "at", request.param)
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", 120)
+    monkeypatch.setattr(sequences, "TIME_SLICE_MS", 195)
+    monkeypatch.setattr(sequences, "FINE_SLICE_MS", 5)
+    return Sequences.in_time(series.union(series), ["key"], "at")
 
 
-@pytest.mark.parametrize(("width", "descending"), [(1, False), (7, False), (7, True), (1000, True)])
-def test_running_aggregates_do_not_depend_on_the_slices(series, width, descending):
+def test_neighbours_do_not_depend_on_the_slices(series, ordered):
+    plain = Window.partitionBy("key").orderBy("at", "tie")
+    for operator, function in ((ordered.with_next, F.lead), (ordered.with_previous, F.lag)):
+        expected = series.select("*", function(F.struct("at", "tie")).over(plain))
+        assert Counter(operator("tie").collect()) == Counter(expected.collect())
+
+
+@pytest.mark.parametrize(("descending", "strict"), [(False, False), (True, False), (True, True)])
+def test_running_aggregates_do_not_depend_on_the_slices(series, ordered, descending, strict):
     plain = Window.partitionBy("key").orderBy(F.desc("at") if descending else "at")
+    plain = plain.rangeBetween(Window.unboundedPreceding, -1 if strict else 0)
     expected = series.select("*", *(f("value").over(plain) for f in (F.max, F.min)))
     expected = expected.withColumn("total", F.zeroifnull(F.sum("value").over(plain)))
     measures = {"a": Running.max("value"), "b": Running.min("value"), "c": Running.sum("value")}
-    assert_same_rows(with_running(series, ["key"], "at", measures, width, descending), expected)
+    assert_same_rows(ordered.with_running(measures, descending, strict), expected)
 
 
 def test_spans_merge_up_to_the_gap_and_through_long_spans(spark):

@@ -14,7 +14,7 @@ from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import MINUTE_MS
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import distinct_events
-from tonelake.operators.sequences import Running, with_next, with_running
+from tonelake.operators.sequences import Running, Sequences
 from tonelake.session import session_defaults
 from tonelake.sources.tables import read_feed, read_messages
 from tonelake.streaming.app import StreamApp, run_streams
@@ -59,12 +59,12 @@ def test_ordered_operators_spread_a_hot_key_and_stay_exact(skewed, squeeze):
     events = skewed.withColumn("ts", F.expr(f"ts div {squeeze}"))
     plain = Window.partitionBy("key").orderBy("ts")
 
-    linked = with_next(events, ["key"], ["ts"])
+    linked = Sequences.in_time(events, ["key"]).with_next()
     assert largest_task_share(linked) < 0.2
     expected = events.withColumn("next", F.lead("ts").over(plain))
     assert rows(linked.withColumn("next", F.col("next.ts"))) == rows(expected)
 
-    totals = with_running(events, ["key"], "ts", {"so_far": Running.sum(F.lit(1))})
+    totals = Sequences.in_time(events, ["key"]).with_running({"so_far": Running.sum(F.lit(1))})
     assert largest_task_share(totals.where("so_far > 0")) < 0.2
     assert rows(totals) == rows(events.withColumn("so_far", F.count("*").over(plain)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tonelake.functions.numbers import ceil_div, fingerprint
 from tonelake.operators.joins import lookup
-from tonelake.operators.sequences import Running, with_running
+from tonelake.operators.sequences import Running, Sequences
 from tonelake.storage.scratch import materialize
 
 HASHES_PER_BAND = 5
@@ -91,8 +91,8 @@ def split_crowds(
 
     held = lookup(items, crowded.select("owner", "size").distinct(), ["owner"])
     held = materialize(lookup(held, items.groupBy("item").count(), ["item"]))
-    as_common = {"as_common": Running.sum(F.lit(1))}
-    ranked = with_running(held, ["owner"], "count", as_common, slice_width=1, descending=True)
+    by_popularity = Sequences.in_slices(held, ["owner"], "count", width=1)
+    ranked = by_popularity.with_running({"as_common": Running.sum(F.lit(1))}, descending=True)
     rare = ranked.where(F.col("as_common") / F.col("size") >= threshold).select("owner", "item")
 
     split = materialize(lookup(rare, crowded, ["owner"]))

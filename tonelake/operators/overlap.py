@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tonelake.functions.numbers import ceil_div, fingerprint
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import number_rows, top_per_group, union_all
-from tonelake.operators.sequences import Running, with_running
+from tonelake.operators.sequences import Running, Sequences
 from tonelake.session import task_count
 from tonelake.storage.scratch import materialize
 
@@ -122,8 +122,8 @@ def _linked_by_broad_only(broad: DataFrame, floors: DataFrame, count: int) -> Da
     measures = {"tail": Running.sum(F.lit(1))} | {
         f"hash{seed}": Running(fingerprint("member", seed=seed), F.bit_xor, xor) for seed in (0, 1)
     }
-    tails = with_running(broad, ["id"], "degree", measures, _DEGREE_SLICE, descending=True)
-    tails = tails.where(F.col("tail") >= 2)
+    by_degree = Sequences.in_slices(broad, ["id"], "degree", _DEGREE_SLICE)
+    tails = by_degree.with_running(measures, descending=True).where(F.col("tail") >= 2)
     seekers = lookup(tails, floors, ["id"]).where(F.col("tail") / F.col("size") >= F.col("floor"))
     sought = top_per_group(tails, ["member", *measures], ["id"], count + 1, "place")
 

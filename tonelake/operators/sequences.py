@@ -1,84 +1,29 @@
-"""Ordered work within a key, without gathering the key in one task.
+"""Ordered work within a key, without gathering a large key in one task.
 
 A plain window sends all rows of a busy account or session to a single task. These operators cut
-each key into slices of its ordering column, work within the slices, and pass only a summary of
+such a key into slices of its ordering column, work within the slices, and pass only a summary of
 each slice through the per-key window. Results do not depend on how the slices fall.
 
-By default the ordering column holds milliseconds and is cut into half hours, crowded ones more
-finely. A fixed `slice_width` is for columns whose density is known, such as offsets. Keys and
-ordering columns must not be null.
+Keys and ordering columns must not be null.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tonelake.functions.numbers import ColumnOrName, floor_div
 from tonelake.functions.times import MINUTE_MS, SECOND_MS
 
-TIME_SLICE_MS = 30 * MINUTE_MS
-
-# A half hour in which one key has more rows than this is cut into five-second slices.
+# A key with more rows than this is cut into half hours, and such a half hour into five seconds.
 CROWDED_ROWS = 10_000
+TIME_SLICE_MS = 30 * MINUTE_MS
 FINE_SLICE_MS = 5 * SECOND_MS
 
-# The bound on the broadcast list of those half hours. Any beyond it has under 1/50,000 of the rows.
-MAX_CUT_SLICES = 50_000
-
-
-def _sliced(rows: DataFrame, keys: Sequence[str], order: str, width: int | None) -> DataFrame:
-    """Add `_slice`, which never falls as the ordering column rises within a key."""
-    if width:
-        return rows.withColumn("_slice", floor_div(order, width))
-    half_hour = [*keys, "_half_hour"]
-    coarse = rows.withColumn("_half_hour", floor_div(order, TIME_SLICE_MS))
-    sizes = coarse.groupBy(*half_hour).agg(F.count("*").alias("_rows"))
-    crowded = sizes.where(F.col("_rows") > CROWDED_ROWS).orderBy(F.desc("_rows"), *half_hour)
-    measured = coarse.join(F.broadcast(crowded.limit(MAX_CUT_SLICES)), half_hour, "left")
-    own_width = F.when(F.isnull("_rows"), TIME_SLICE_MS).otherwise(FINE_SLICE_MS)
-    return measured.select(*rows.columns, (F.col(order) - F.pmod(order, own_width)).alias("_slice"))
-
-
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int | None = None
-) -> DataFrame:
-    """Add `next`, a struct of the `order` columns of the key's following row, null at its end.
-
-    Rows must be distinct on keys and order, and the first ordering column must be an integer.
-    """
-    return _with_neighbour(rows, keys, order, slice_width, "next", F.asc)
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_width: int | None = None
-) -> DataFrame:
-    """Add `previous`, the mirror image of `with_next`."""
-    return _with_neighbour(rows, keys, order, slice_width, "previous", F.desc)
-
-
-def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_width: int | None,
-    name: str,
-    direction: Callable[[str], Column],
-) -> DataFrame:
-    ordering = [direction(column) for column in order]
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*ordering)
-    in_key = Window.partitionBy(*keys).orderBy(*ordering)
-    neighbour = F.lead(F.struct(*order))
-
-    linked = _sliced(rows, keys, order[0], slice_width).withColumns(
-        {"_near": neighbour.over(in_slice), "_place": F.row_number().over(in_slice)}
-    )
-    ends_slice = F.col("_near").isNull()
-    inner = linked.where(~ends_slice).withColumn(name, F.col("_near"))
-    edges = linked.where(ends_slice | (F.col("_place") == 1))
-    seams = edges.withColumn(name, neighbour.over(in_key)).where(ends_slice)
-    return inner.unionByName(seams).select(*rows.columns, name)
+# The bound on a broadcast list of crowded groups. One that is left off it has under 1/50,000 of
+# the rows, and is worked through whole.
+MAX_CROWDED = 50_000
 
 
 @dataclass(frozen=True)
@@ -105,37 +50,115 @@ class Running:
         return cls(value, F.min, F.least)
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    measures: dict[str, Running],
-    slice_width: int | None = None,
-    descending: bool = False,
-    strict: bool = False,
-) -> DataFrame:
-    """Add aggregates over the key's rows up to this one and its ties, or if `strict`, before them.
+@dataclass(frozen=True)
+class Sequences:
+    """Each key's rows in the order of an integer column; built by `in_time` or `in_slices`.
 
-    `rows` is read several times, so it should be stored or end in a shuffle, which Spark reuses.
+    `sliced` rows have a `_slice` that never falls as the order rises within their key. `whole`
+    rows belong to keys that have been counted and are small enough for a plain window.
     """
-    direction = F.desc if descending else F.asc
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(direction(order))
-    in_slice = in_slice.rangeBetween(Window.unboundedPreceding, -1 if strict else 0)
-    by_slice = Window.partitionBy(*keys).orderBy(direction("_slice"))
-    earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-
-    totals, carries, partials, results = [], [], {}, []
-    for name, measure in measures.items():
-        carry = f"_{name}_before"
-        totals.append(measure.aggregate(measure.value).alias(name))
-        carries.append(measure.aggregate(name).over(earlier_slices).alias(carry))
-        partials[name] = measure.aggregate(measure.value).over(in_slice)
-        results.append(measure.combine(F.col(carry), F.col(name)).alias(name))
-
-    sliced = _sliced(rows, keys, order, slice_width)
-    carried = sliced.groupBy(*keys, "_slice").agg(*totals).select(*keys, "_slice", *carries)
-    joined = sliced.withColumns(partials).join(carried, [*keys, "_slice"])
-    return joined.select(*rows.columns, *results)
+
+    keys: list[str]
+    order: str
+    sliced: DataFrame
+    whole: DataFrame | None = None
+
+    @classmethod
+    def in_time(cls, events: DataFrame, keys: Sequence[str], order: str = "ts") -> "Sequences":
+        """Order events by a time in milliseconds; equal rows count once.
+
+        Only crowded keys are sliced, so the others take a single shuffle. `events` is read three
+        times and should be a scan or a stored result.
+        """
+        keys = list(keys)
+        crowded = _crowded(events, keys)
+        busy, quiet = (events.join(crowded, keys, how) for how in ("semi", "anti"))
+        sliced = _with_time_slice(busy.select(events.columns).distinct(), keys, order)
+        return cls(keys, order, sliced, quiet.repartition(*keys).distinct())
+
+    @classmethod
+    def in_slices(cls, rows: DataFrame, keys: Sequence[str], order: str, width: int) -> "Sequences":
+        """Order rows by a column of known density, such as an offset, cut at a fixed width.
+
+        `rows` is read twice, so it should be stored or end in a shuffle, which Spark reuses.
+        """
+        # A nullable slice would get a null check on one of the two reads, and end that reuse.
+        number = F.ifnull(floor_div(order, width), F.lit(0))
+        return cls(list(keys), order, rows.withColumn("_slice", number))
+
+    def with_next(self, *tie_breakers: str) -> DataFrame:
+        """Add `next`, a struct of the order and tie breakers of the key's following row.
+
+        It is null at the key's end. No two rows of a key may agree in all these columns.
+        """
+        return self._with_neighbour("next", [self.order, *tie_breakers], F.asc)
+
+    def with_previous(self, *tie_breakers: str) -> DataFrame:
+        """Add `previous`, the mirror image of `with_next`."""
+        return self._with_neighbour("previous", [self.order, *tie_breakers], F.desc)
+
+    def with_running(
+        self, measures: dict[str, Running], descending: bool = False, strict: bool = False
+    ) -> DataFrame:
+        """Add aggregates over the key's rows through this one's ties, or if `strict`, before."""
+        direction, last = F.desc if descending else F.asc, -1 if strict else 0
+        slice_key = [*self.keys, "_slice"]
+
+        def results(group: list[str], carry: Callable[[str], Column]) -> dict[str, Column]:
+            in_order = Window.partitionBy(*group).orderBy(direction(self.order))
+            so_far = in_order.rangeBetween(Window.unboundedPreceding, last)
+            return {
+                name: measure.combine(carry(name), measure.aggregate(measure.value).over(so_far))
+                for name, measure in measures.items()
+            }
+
+        earlier = _earlier(Window.partitionBy(*self.keys).orderBy(direction("_slice")))
+        totals = [m.aggregate(m.value).alias(name) for name, m in measures.items()]
+        carries = {name: m.aggregate(name).over(earlier) for name, m in measures.items()}
+        carried = self.sliced.groupBy(*slice_key).agg(*totals).withColumns(carries)
+        stitched = self.sliced.join(carried, slice_key).withColumns(results(slice_key, F.col))
+        return self._joined_by_whole(stitched, results(self.keys, lambda _: F.lit(None)))
+
+    def _with_neighbour(
+        self, name: str, order: list[str], direction: Callable[[str], Column]
+    ) -> DataFrame:
+        ordering = [direction(column) for column in order]
+        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*ordering)
+        in_key = Window.partitionBy(*self.keys).orderBy(*ordering)
+        neighbour = F.lead(F.struct(*order))
+
+        linked = self.sliced.withColumns(
+            {"_near": neighbour.over(in_slice), "_place": F.row_number().over(in_slice)}
+        )
+        ends_slice = F.col("_near").isNull()
+        inner = linked.where(~ends_slice).withColumn(name, F.col("_near"))
+        edges = linked.where(ends_slice | (F.col("_place") == 1))
+        seams = edges.withColumn(name, neighbour.over(in_key)).where(ends_slice)
+        return self._joined_by_whole(inner.unionByName(seams), {name: neighbour.over(in_key)})
+
+    def _joined_by_whole(self, stitched: DataFrame, plain: dict[str, Column]) -> DataFrame:
+        """The result for the sliced keys, and below it the whole keys with their plain windows."""
+        result = stitched.select(*self.sliced.columns, *plain).drop("_slice")
+        return result if self.whole is None else result.unionByName(self.whole.withColumns(plain))
+
+
+def _earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _crowded(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups that are too large for one task, with their `_rows`, ready to broadcast."""
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
+    largest = sizes.where(F.col("_rows") > CROWDED_ROWS).orderBy(F.desc("_rows"), *group)
+    return F.broadcast(largest.limit(MAX_CROWDED))
+
+
+def _with_time_slice(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    half_hour = [*keys, "_half_hour"]
+    coarse = rows.withColumn("_half_hour", floor_div(order, TIME_SLICE_MS))
+    measured = coarse.join(_crowded(coarse, half_hour), half_hour, "left")
+    width = F.when(F.isnull("_rows"), TIME_SLICE_MS).otherwise(FINE_SLICE_MS)
+    return measured.select(*rows.columns, (F.col(order) - F.pmod(order, width)).alias("_slice"))
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int, *counts: str) -> DataFrame:
@@ -152,7 +175,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int, *counts: str
     slots = spans.groupBy(*keys, floor_div("start_ts", gap_ms).alias("_slot")).agg(*merged)
 
     in_order = Window.partitionBy(*keys).orderBy("_slot")
-    reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("end_ts").over(_earlier(in_order))
     marked = slots.withColumn("_breaks", F.col("start_ts") - reached > gap_ms)
     numbered = marked.withColumn("_run", F.count_if("_breaks").over(in_order))
     return numbered.groupBy(*keys, "_run").agg(*merged).drop("_run")

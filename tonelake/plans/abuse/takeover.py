@@ -7,7 +7,7 @@ from tonelake.feeds import LOGINS, PAGE_VIEWS
 from tonelake.functions.events import great_circle_km, is_on_globe, is_timed_with
 from tonelake.functions.numbers import floor_div
 from tonelake.functions.times import MINUTE_MS, utc_date
-from tonelake.operators.sequences import merge_spans, with_previous
+from tonelake.operators.sequences import Sequences, merge_spans
 from tonelake.sources.tables import read_feed
 
 BURST_GAP_MS = 5 * MINUTE_MS
@@ -46,8 +46,8 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     has_fix = is_on_globe() & ((F.col("lat") != 0) | (F.col("lon") != 0))
     views = read_feed(spark, data_dir, PAGE_VIEWS).where(is_timed_with("userid") & has_fix)
-    order = ["ts", "lat", "lon"]
-    trips = with_previous(views.select("userid", *order).distinct(), ["userid"], order)
+    sightings = Sequences.in_time(views.select("userid", "ts", "lat", "lon"), ["userid"])
+    trips = sightings.with_previous("lat", "lon")
     km = great_circle_km(F.col("previous.lat"), F.col("previous.lon"), F.col("lat"), F.col("lon"))
     jumps = trips.where((F.col("ts") - F.col("previous.ts") <= JUMP_WITHIN_MS) & (km > JUMP_KM))
     days = jumps.groupBy("userid", utc_date().alias("event_date"))

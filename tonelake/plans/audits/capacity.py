@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonelake.functions.text import utf8_text
-from tonelake.operators.sequences import Running, with_running
+from tonelake.operators.sequences import Running, Sequences
 from tonelake.sources.tables import read_messages
 
 RETENTION_SECONDS = 600
@@ -51,7 +51,7 @@ def topic_retention_peaks(
         "second", F.col("second") + F.when(sign < 0, retention_seconds).otherwise(0)
     )
     held = {f"held_{name}": Running.sum(sign * F.col(name)) for name in ("messages", "bytes")}
-    levels = with_running(changes, ["topic"], "second", held, slice_width=3600)
+    levels = Sequences.in_slices(changes, ["topic"], "second", width=3600).with_running(held)
     first_peak = F.min(F.struct(-F.col("held_bytes"), "second"))["second"]
     return levels.groupBy("topic").agg(
         F.max("held_messages").alias("peak_messages"),

@@ -19,7 +19,7 @@ from tonelake.functions.times import (
     with_event_time,
 )
 from tonelake.operators.rows import top_per_group
-from tonelake.operators.sequences import Running, with_next, with_running
+from tonelake.operators.sequences import Running, Sequences
 from tonelake.sources.messages import POSITION
 from tonelake.sources.tables import read_messages
 from tonelake.storage.scratch import materialize
@@ -106,7 +106,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     zero_runs = F.regexp_extract_all(F.bin("bits"), F.lit("0+(?=1)"), 0)
     to_next_word = F.zeroifnull(F.col("next.first") - F.col("last") - 1)
     missing = F.array_append(F.transform(zero_runs, F.length), to_next_word)
-    linked = with_next(words, _PARTITION, ["first"], 64 * OFFSETS_PER_SLICE)
+    linked = Sequences.in_slices(words, _PARTITION, "first", 64 * OFFSETS_PER_SLICE).with_next()
     partitions = linked.withColumn("missing", missing).groupBy(*_PARTITION)
 
     n_messages = F.sum(F.bit_count("bits"))
@@ -130,8 +130,8 @@ def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     timed_ts = F.when(F.col("ts").between(0, arrival_ms()), F.col("ts")).alias("ts")
     day = arrival_date().alias("arrival_date")
     times = materialize(_message_times(spark, data_dir).select(*POSITION, day, timed_ts))
-    newest = {"newest": Running.max("ts")}
-    marked = with_running(times, _PARTITION, "msg_offset", newest, OFFSETS_PER_SLICE)
+    logs = Sequences.in_slices(times, _PARTITION, "msg_offset", OFFSETS_PER_SLICE)
+    marked = logs.with_running({"newest": Running.max("ts")})
 
     lag = F.col("newest") - F.col("ts")
     return marked.groupBy("topic", "arrival_date").agg(

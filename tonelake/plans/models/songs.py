@@ -12,7 +12,7 @@ from tonelake.functions.events import SONG
 from tonelake.functions.vectors import add, dot, unit
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import number_rows
-from tonelake.operators.sequences import with_next
+from tonelake.operators.sequences import Sequences
 from tonelake.operators.walks import page_rank
 from tonelake.plans.models import SEED
 from tonelake.plans.reports.playback import session_plays
@@ -20,7 +20,7 @@ from tonelake.session import task_count
 from tonelake.sources.tables import read_feed
 from tonelake.storage.lake import Lake
 from tonelake.storage.layout import no_rows
-from tonelake.storage.scratch import materialize
+from tonelake.storage.scratch import materialize, stage
 
 DIMENSIONS = 32
 
@@ -34,8 +34,8 @@ def song_graph(listens: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     plays = session_plays(listens)
     songs = number_rows(plays.groupBy(*SONG).agg(F.count("*").alias("plays")), SONG, "node")
-    numbered = lookup(plays, songs, SONG).select("sessionid", "ts", "node").distinct()
-    steps = with_next(numbered, ["sessionid"], ["ts", "node"]).select("node", "next.node")
+    numbered = stage(lookup(plays, songs, SONG).select("sessionid", "ts", "node"))
+    steps = Sequences.in_time(numbered, ["sessionid"]).with_next("node").select("node", "next.node")
     moves = steps.toDF("source", "target").where(F.col("source") != F.col("target"))
     return songs, materialize(moves.groupBy("source", "target").agg(F.count("*").alias("weight")))
 

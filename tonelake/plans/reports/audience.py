@@ -30,14 +30,19 @@ def listening_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     scope = F.lit(["city", "state", "total"])[levels_totalled].alias("scope")
     region = ["scope", "state", "city"]
 
-    totals = plays.rollup("state", "city").agg(
+    # Subtotals triple the rows, so they are taken from each city's sums rather than from the plays.
+    visitors = plays.groupBy("state", "city", "userid").agg(
+        F.count("*").alias("plays"), total_listen_seconds().alias("seconds")
+    )
+    totals = visitors.rollup("state", "city").agg(
         scope,
-        F.count("*").alias("plays"),
+        F.sum("plays").alias("plays"),
         F.count_distinct("userid").alias("listeners"),
-        (total_listen_seconds() / 3600).alias("listen_hours"),
+        (F.sum("seconds") / 3600).alias("listen_hours"),
     )
-    by_artist = [["artist", "state", "city"], ["artist", "state"], ["artist"]]
-    artists = plays.groupingSets(by_artist, *by_artist[0]).agg(scope, F.count("*").alias("count"))
+    sets = [["artist", "state", "city"], ["artist", "state"], ["artist"]]
+    local = plays.groupBy(*sets[0]).count()
+    artists = local.groupingSets(sets, *sets[0]).agg(scope, F.sum("count").alias("count"))
     leaders = artists.groupBy(*region).agg(_top_artist())
     report = lookup(totals, leaders, region)
     return report.select(*region, "plays", "listeners", "listen_hours", "top_artist")

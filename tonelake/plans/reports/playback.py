@@ -8,7 +8,7 @@ from tonelake.functions.events import SONG, is_timed_with, plausible_duration
 from tonelake.functions.numbers import floor_div
 from tonelake.functions.times import SECOND_MS, is_valid_time
 from tonelake.operators.rows import distinct_events
-from tonelake.operators.sequences import Running, with_running
+from tonelake.operators.sequences import Running, Sequences
 from tonelake.sources.tables import read_feed
 
 SKIP_WITHIN_MS = 30 * SECOND_MS
@@ -25,9 +25,8 @@ def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A session's last play says nothing either way and is left out of the rate.
     """
-    plays = session_plays(read_feed(spark, data_dir, LISTENS)).distinct()
-    soonest = {"next_ts": Running.min("ts")}
-    followed = with_running(plays, ["sessionid"], "ts", soonest, descending=True, strict=True)
+    plays = Sequences.in_time(session_plays(read_feed(spark, data_dir, LISTENS)), ["sessionid"])
+    followed = plays.with_running({"next_ts": Running.min("ts")}, descending=True, strict=True)
     heard_ms = F.col("next_ts") - F.col("ts")
     counts = followed.groupBy(*SONG).agg(
         F.count("*").alias("plays"),
@@ -56,7 +55,8 @@ def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     change = F.when(F.col("mark") == 0, 1).when(F.col("mark") == 1, -1).otherwise(0)
     changes = marks.groupBy("second").agg(F.sum(change).alias("change"))
 
-    load = with_running(changes, [], "second", {"playing": Running.sum("change")}, _HOUR_SECONDS)
+    timeline = Sequences.in_slices(changes, [], "second", _HOUR_SECONDS)
+    load = timeline.with_running({"playing": Running.sum("change")})
     hour_start = F.timestamp_seconds(floor_div("second", _HOUR_SECONDS) * _HOUR_SECONDS)
     first_peak = F.min(F.struct(-F.col("playing"), "second"))["second"]
     busy_hours = load.where(F.col("playing") > 0).groupBy(hour_start.alias("hour_start"))

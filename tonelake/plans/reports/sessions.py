@@ -7,7 +7,7 @@ from tonelake.feeds import LISTENS, PAGE_VIEWS
 from tonelake.functions.events import UPGRADE_PAGE, has, is_timed_with
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import distinct_events
-from tonelake.operators.sequences import exact_medians, with_next
+from tonelake.operators.sequences import Sequences, exact_medians
 from tonelake.operators.walks import reach_probability
 from tonelake.sources.tables import read_feed
 from tonelake.storage.scratch import materialize
@@ -22,8 +22,8 @@ def page_moves(page_views: DataFrame) -> DataFrame:
     The last two are null for a session's last step.
     """
     complete = page_views.where(is_timed_with("sessionid", *_STEP_ORDER))
-    steps = complete.select("sessionid", *_STEP_ORDER).distinct()
-    return with_next(steps, ["sessionid"], _STEP_ORDER).select(
+    steps = Sequences.in_time(complete.select("sessionid", *_STEP_ORDER), ["sessionid"])
+    return steps.with_next("iteminsession", "page").select(
         F.col("page").alias("from_page"),
         F.col("next.page").alias("to_page"),
         (F.col("next.ts") - F.col("ts")).alias("gap_ms"),

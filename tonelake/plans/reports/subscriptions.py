@@ -19,7 +19,7 @@ from tonelake.functions.text import clean_label
 from tonelake.functions.times import utc_date
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import union_all
-from tonelake.operators.sequences import Running, with_running
+from tonelake.operators.sequences import Running, Sequences
 from tonelake.sources.tables import read_feed
 
 
@@ -86,8 +86,8 @@ def listens_with_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     # Time and level packed into one number, whose maximum is the change that counts.
     packed = (F.col("ts") * 2 + (F.col("level") == "paid").cast("int")).alias("change")
     changes = changes.where(F.col("level").isin(LEVELS)).select("userid", "ts", packed)
-    timeline = union_all([listens, changes]).distinct()
-    carried = with_running(timeline, ["userid"], "ts", {"latest": Running.max("change")})
+    timeline = Sequences.in_time(union_all([listens, changes]), ["userid"])
+    carried = timeline.with_running({"latest": Running.max("change")})
 
     change_level = F.get(F.lit(LEVELS), (F.col("latest") % 2).cast("int"))
     return carried.where(F.isnull("change")).select(

@@ -7,11 +7,12 @@ from tonelake.feeds import LISTENS, LOGINS, PAGE_VIEWS, STATUS_CHANGES, Feed
 from tonelake.functions.events import LEVELS, is_timed_with, total_listen_seconds
 from tonelake.functions.text import clean_label
 from tonelake.functions.times import utc_date
+from tonelake.operators.joins import lookup
 from tonelake.operators.rows import distinct_events, union_all
-from tonelake.operators.sequences import Running, with_previous, with_running
+from tonelake.operators.sequences import Running, Sequences
 from tonelake.sources.tables import read_feed
 from tonelake.storage.lake import Lake
-from tonelake.storage.scratch import materialize
+from tonelake.storage.scratch import stage
 
 
 def user_daily_activity(
@@ -44,21 +45,35 @@ def user_daily_activity(
     return Lake(spark, lake_root).publish("user_daily_activity", days, ["event_date"])
 
 
+def _level_observations(events: DataFrame) -> DataFrame:
+    """Whether a user `is_paid`, at each `ts` at which that can have changed.
+
+    On most days a user has one level only, and the day's first instant stands for all of it.
+    """
+    level, user_day = clean_label("level"), ["userid", "day"]
+    stated = events.where(is_timed_with("userid") & level.isin(LEVELS)).select(
+        "userid", "ts", utc_date().alias("day"), (level == "paid").alias("is_paid")
+    )
+    any_paid = F.bool_or("is_paid").alias("is_paid")
+    is_mixed = (F.bool_or("is_paid") != F.bool_and("is_paid")).alias("is_mixed")
+    days = stage(stated.groupBy(*user_day).agg(F.min("ts").alias("ts"), any_paid, is_mixed))
+
+    in_detail = lookup(stated, days.where("is_mixed").select(*user_day), user_day, "semi")
+    instants = in_detail.groupBy("userid", "ts").agg(any_paid)
+    return instants.unionByName(days.where(~F.col("is_mixed")).select(instants.columns))
+
+
 def level_periods(events: DataFrame) -> DataFrame:
     """Each user's runs of one level, from events with `userid`, `ts` and `level`.
 
     Where both levels are seen at the same instant, paid wins.
     """
-    stated = events.where(is_timed_with("userid")).withColumn("level", clean_label("level"))
-    instants = stated.where(F.col("level").isin(LEVELS)).groupBy("userid", "ts")
-    observations = instants.agg(F.bool_or(F.col("level") == "paid").alias("is_paid"))
-
-    compared = with_previous(observations, ["userid"], ["ts", "is_paid"])
-    changes = compared.where(~F.col("is_paid").eqNullSafe(F.col("previous.is_paid")))
-    changes = materialize(changes.drop("previous"))
+    observations = Sequences.in_time(stage(_level_observations(events)), ["userid"])
+    is_change = ~F.col("is_paid").eqNullSafe(F.col("previous.is_paid"))
+    changes = stage(observations.with_previous("is_paid").where(is_change).drop("previous"))
 
     numbering = {"version_no": Running.sum(F.lit(1))}
-    starts = materialize(with_running(changes, ["userid"], "ts", numbering))
+    starts = stage(Sequences.in_time(changes, ["userid"]).with_running(numbering))
     version = ["userid", "version_no"]
     ends = starts.select("userid", F.col("version_no") - 1, "ts").toDF(*version, "to_ts")
     periods = starts.join(ends, version, "left")

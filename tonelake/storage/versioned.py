@@ -91,9 +91,17 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self._files = FileSystem(spark)
+        self._committed: Version | None = None
 
     def current(self) -> Version:
-        """The version that readers see now."""
+        """The version that readers see now.
+
+        A stream adds a commit every minute, so a writer does not list them all again while its
+        own last commit is still there and has no successor.
+        """
+        own = self._committed
+        if own and self._has_commit(own.number) and not self._has_commit(own.number + 1):
+            return own
         return latest_version(self._files, self.path)
 
     def exists(self) -> bool:
@@ -193,8 +201,14 @@ class VersionedTable:
             batch_id=base.batch_id if batch_id is None else batch_id,
             notes=base.notes | notes,
         )
-        path = f"{self.path}/_commits/{version.number:012d}.json"
-        self._files.create_text(path, json.dumps(asdict(version)))
+        self._files.create_text(self._commit_path(version.number), json.dumps(asdict(version)))
+        self._committed = version
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
+
+    def _has_commit(self, number: int) -> bool:
+        return self._files.exists(self._commit_path(number))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return cluster_for_write(rows, self.partition_by) if self.partition_by else rows

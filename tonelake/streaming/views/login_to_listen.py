@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tonelake.feeds import LISTENS, LOGINS
 from tonelake.functions.events import is_timed_with
+from tonelake.functions.numbers import floor_div
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import MINUTE_MS, utc_date
-from tonelake.operators.joins import concerning
+from tonelake.operators.joins import concerning, lookup
 from tonelake.operators.rows import union_all
-from tonelake.operators.sequences import Running, with_running
+from tonelake.operators.sequences import Running, Sequences
 from tonelake.storage.keyed import KeyedTable
 from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import cached
@@ -24,17 +25,27 @@ _MATCH_SCHEMA = (
 )
 
 
+def near_logins(events: DataFrame) -> DataFrame:
+    """The distinct logins, and the listens in the same or the next ten-minute slot as one."""
+    slot, place = floor_div("ts", PATIENCE_MS), [*_SESSION, "slot"]
+    watched = events.where("is_login").withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    near = lookup(events.withColumn("slot", slot), watched.select(*place).distinct(), place, "semi")
+    return near.select(*_SESSION, "ts", "is_login").distinct()
+
+
 def match_logins(events: DataFrame) -> DataFrame:
     """For each login among distinct events, its session's listens of the next ten minutes.
 
     A range join would pair every login of a busy session with its every listen. Instead, the
-    listens still to come are counted at both ends of the ten minutes and subtracted.
+    listens still to come are counted at both ends of the ten minutes and subtracted. Times are
+    distinct milliseconds, which bounds the rows in a minute of even the busiest session.
     """
     ends = F.explode(F.array(F.col("ts"), F.col("ts") + PATIENCE_MS + 1)).alias("at")
     probes = events.where("is_login").select(*_SESSION, F.col("ts").alias("login_ts"), ends)
     listens = events.where(~F.col("is_login")).select(*_SESSION, "ts", F.col("ts").alias("at"))
     ahead = {"to_come": Running.sum(F.isnotnull("ts").cast("int")), "next_ts": Running.min("ts")}
-    timeline = with_running(union_all([probes, listens]), _SESSION, "at", ahead, descending=True)
+    sessions = Sequences.in_slices(union_all([probes, listens]), _SESSION, "at", MINUTE_MS)
+    timeline = sessions.with_running(ahead, descending=True)
 
     n_listens = F.max("to_come") - F.min("to_come")
     wait = F.when(n_listens > 0, F.min("next_ts") - F.col("login_ts"))
@@ -64,13 +75,13 @@ class LoginToListen(LiveView):
         self._log = lake.table(f"{self.name}_events", _EVENT_SCHEMA, ["event_date"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        attempts, listens = (
-            decode_fields(messages.where(F.col("topic") == f.topic), f, *_SESSION, "ts", "success")
-            for f in self.feeds
-        )
-        logins = attempts.where("success").withColumn("is_login", F.lit(True))
-        events = logins.unionByName(listens.withColumn("is_login", F.lit(False)))
-        return events.where(is_timed_with(*_SESSION)).drop("success")
+        # Both topics are decoded in one pass as listens, but logins declare 32-bit ids.
+        events = decode_fields(messages, LISTENS, *_SESSION, "ts", "success", keep=["topic"])
+        user_fits, session_fits = (F.col(name).try_cast("int").isNotNull() for name in _SESSION)
+        is_login = F.col("topic") == LOGINS.topic
+        counts = ~is_login | (F.col("success") & user_fits & session_fits)
+        timed = events.where(counts & is_timed_with(*_SESSION))
+        return timed.select(*_SESSION, "ts", is_login.alias("is_login"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as events:
@@ -78,7 +89,7 @@ class LoginToListen(LiveView):
             near = [utc_date(F.col("ts") + shift) for shift in (-PATIENCE_MS, PATIENCE_MS)]
             dates = events.select(F.explode(F.array(*near)).alias("event_date"))
             logged = self._log.read(self._log.partitions_of(dates))
-            with cached(concerning(logged, events, _SESSION).distinct()) as sessions:
+            with cached(near_logins(concerning(logged, events, _SESSION))) as sessions:
                 matches = match_logins(sessions).withColumn("login_date", utc_date("login_ts"))
                 self.table.upsert(matches, batch_id)
         self._log.consolidate()

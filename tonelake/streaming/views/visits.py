@@ -8,39 +8,45 @@ from tonelake.functions.events import SONG_PAGE, has
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import DAY_MS, MINUTE_MS, is_near_arrival, utc_date
 from tonelake.operators.sequences import merge_spans
+from tonelake.storage.keyed import KeyedTable
 from tonelake.storage.lake import Lake
-from tonelake.storage.scratch import cached
 from tonelake.streaming.views.base import LiveView
 
 IDLE_MS = 30 * MINUTE_MS
 STALE_AFTER_MS = DAY_MS
 _SCHEMA = (
     "userid bigint, start_ts bigint, end_ts bigint, page_views bigint, song_requests bigint, "
-    "end_date date"
+    "event_date date"
 )
 
 
-def _merge(visits: DataFrame) -> DataFrame:
-    return merge_spans(visits, ["userid"], IDLE_MS, "page_views", "song_requests")
+def _merge(spans: DataFrame, *keys: str) -> DataFrame:
+    return merge_spans(spans, keys, IDLE_MS, "page_views", "song_requests")
+
+
+def _merge_within_days(spans: DataFrame) -> DataFrame:
+    return _merge(spans, "userid", "event_date")
 
 
 class UserVisits(LiveView):
     """Visits, open ones included. A late page view can lengthen a visit or join two.
 
-    The table is partitioned by the day on which a visit ends so far. Visits that ended well
-    before a batch's earliest page view cannot change, and their days are not opened.
+    The table holds visits cut at midnight, so each day merges on its own and a batch reads
+    nothing that is stored. The few pieces near midnight are joined when the view is read.
     """
 
     name = "user_visits"
     feeds = (PAGE_VIEWS,)
 
     def __init__(self, lake: Lake):
-        super().__init__(lake.table(self.name, _SCHEMA, ["end_date"]))
+        pieces = lake.table(self.name, _SCHEMA, ["event_date"])
+        super().__init__(KeyedTable(pieces, _merge_within_days))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         views = decode_fields(messages, PAGE_VIEWS, "ts", "userid", "page", keep=["broker_time"])
         return views.where(has("userid") & is_near_arrival(STALE_AFTER_MS)).select(
             "userid",
+            utc_date().alias("event_date"),
             F.col("ts").alias("start_ts"),
             F.col("ts").alias("end_ts"),
             F.lit(1).alias("page_views"),
@@ -48,21 +54,14 @@ class UserVisits(LiveView):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_merge(batch)) as pieces:
-            n_pieces, first_day = pieces.agg(
-                F.count("*"), utc_date(F.greatest(F.min("start_ts") - IDLE_MS, F.lit(0)))
-            ).first()
-            if not n_pieces:
-                return
-            days = {p for p in self.table.current().partitions() if p >= f"end_date={first_day}"}
-            visits = pieces
-            if days:
-                visits = _merge(self.table.read(days).drop("end_date").unionByName(pieces))
-            dated = visits.withColumn("end_date", utc_date("end_ts"))
-            self.table.replace_partitions(dated, days, batch_id)
+        self.table.upsert(_merge_within_days(batch), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("end_date")
+        start, end = (F.pmod(name, F.lit(DAY_MS)) for name in ("start_ts", "end_ts"))
+        near_midnight = (start < IDLE_MS) | (end + IDLE_MS >= DAY_MS)
+        pieces = self.table.read().drop("event_date")
+        overnight = _merge(pieces.where(near_midnight), "userid")
+        return pieces.where(~near_midnight).unionByName(overnight)
 
 
 def stream_user_visits(
