@@ -53,6 +53,8 @@ _BROKEN_PAYLOADS = [
     b'{"ts": 1, "page": "Ho',
     b"\xff\r\n",
     b'{"ts": 1.5, "userId": 7}',
+    b'{"ts": "2025-11-01T00:00:01.5Z", "userId": "", "status": "200", "lat": "-1.5e1"}',
+    b'{"ts": "2025-02-30T00:00:00Z", "sessionId": "3000000000"}',
     b'{"ts": 5, "userId": "7", "zip": 2134, "success": "true", "duration": "NaN"}',
     b' {"ts": 5,\r\n "city": "A\xff?", "TS": 6, "more": {"ts": 7}, "tags": []}\n',
 ]
@@ -68,6 +70,11 @@ _PATHS = [
     "/bronze/t/date=é 1/a.parquet",
     "/bronze/t/date=é 1/b.parquet",
     "/bronze/t/date=é 1/c.parquet",
+    "/bronze/t/date=2025-10-31/hour=23/a.parquet",
+    "/bronze/t/date=2025-10-31/hour=3/a.parquet",
+    "/bronze/t/date=2025-10-31/hour=3/b.parquet",
+    "/bronze/t/date=2025-11-02/hour=0/a.parquet",
+    "/bronze/t/date=2025-13-01/hour=0/a.parquet",
     "/bronze//a.parquet",
     "//a/b",
     "relative/a",

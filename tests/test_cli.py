@@ -71,6 +71,15 @@ def test_an_archive_is_a_source(broker, lake):
     assert lake.landed(LISTENS).read().count() == 1
 
 
+def test_verifying_lists_the_hours_that_differ_from_the_archive(broker, result_of):
+    broker.send(play(NOON))
+    assert main(["verify"]) == 1
+    assert catch_up(broker, "archive") == 0
+    assert rows(result_of("verify")) == [(LISTENS.topic, "2025-10-28", 12, 1, 0, False)]
+    assert catch_up(broker, "ingest") == 0
+    assert rows(result_of("verify")) == []
+
+
 def test_the_monitor_logs_only_what_arrives_after_its_first_start(broker, caplog):
     for size in (5, 2):
         broker.send(*(play(NOON) for _ in range(size)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from tonelake.plans.audits.files import summarise_directories
 from tonelake.sources.listing import UnreachableRoot, list_tree
+from tonelake.storage.filesystem import FileSystem
 from tonelake.storage.keyed import KeyedTable
 from tonelake.storage.scratch import scratch_path, shared_folder
 
@@ -72,6 +73,15 @@ def test_the_slower_of_two_writers_fails(table, numbers):
     assert rows(table.read()) == [(2, MONDAY)]
 
 
+def test_a_writer_lists_no_commits_until_another_has_taken_over(lake, table, numbers, monkeypatch):
+    table.append(numbers((1, MONDAY)))
+    with monkeypatch.context() as without_listing:
+        without_listing.delattr(FileSystem, "last")
+        table.append(numbers((2, MONDAY)))
+    lake.table("numbers", SCHEMA, ["day"]).append(numbers((3, MONDAY)))
+    assert rows(table.read()) == [(1, MONDAY), (2, MONDAY), (3, MONDAY)]
+
+
 def test_upserts_read_the_same_before_and_after_they_are_merged_for_good(table, numbers):
     totals = KeyedTable(table, lambda r: r.groupBy("day").agg(F.sum("n").alias("n")), max_writes=2)
     totals.upsert(numbers((1, MONDAY), (5, TUESDAY)), 0)

@@ -77,6 +77,17 @@ def test_a_late_page_view_joins_two_visits_across_midnight(broker):
     assert rows(joined) == [(1, MIDNIGHT - 20 * MINUTE_MS, MIDNIGHT + 40 * MINUTE_MS, 3, 3)]
 
 
+def test_a_visit_of_several_days_is_one_row_and_a_batch_rewrites_nothing(broker):
+    def view_at(ts: int) -> dict:
+        return message(PAGE_VIEWS.topic, {"ts": ts, "userId": 1}, ts)
+
+    times = range(NOON, NOON + 3 * DAY_MS + 1, 30 * MINUTE_MS)
+    earlier = feed_and_crash(broker, UserVisits, [*map(view_at, times[::2])]).read().inputFiles()
+    visits = feed_and_crash(broker, UserVisits, [*map(view_at, times[1::2])]).read()
+    assert rows(visits) == [(1, times[0], times[-1], len(times), 0)]
+    assert set(earlier) < set(visits.inputFiles())
+
+
 def test_a_login_is_matched_with_listens_that_arrived_before_and_long_after_it(broker):
     login_ts = MIDNIGHT - MINUTE_MS
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tonelake.catalog import all_jobs, all_views
 from tonelake.feeds import FEEDS
+from tonelake.plans.audits.completeness import compare_with_messages
 from tonelake.plans.maintenance.backfill import backfill
 from tonelake.plans.maintenance.compaction import compact
 from tonelake.plans.maintenance.leftovers import unused_files
@@ -112,6 +113,16 @@ def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     return list_tree(spark, args.lake, args.depth).orderBy("path")
 
 
+def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the hours in which the landed feeds differ from the lake's lossless archive."""
+    lake = Lake(spark, args.lake)
+    archive = LosslessArchive(lake)
+    if not archive.has_batches():
+        raise UsageError(f"there is no archive at {archive.path} to compare with")
+    hours = compare_with_messages(lake, archive.restore())
+    return hours.where(~F.col("is_complete")).orderBy("topic", "date", "hour")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a landed table's small files into large ones."""
     compact(_table(spark, args), args.since)
@@ -204,6 +215,7 @@ def build_parser() -> ArgumentParser:
     add("view", choices=all_views())
 
     command("progress", _progress, _lake_options, _result_options)
+    command("verify", _verify, _lake_options, _result_options)
     command("unused", _unused, _lake_options, _result_options)
 
     add = command("inventory", _inventory, _lake_options, _result_options).add_argument

@@ -23,6 +23,9 @@ UPGRADE_PAGE = "Submit Upgrade"
 DOWNGRADE_PAGE = "Submit Downgrade"
 CANCEL_PAGE = "Submit Cancel"
 
+# The pages with which a listener reacts to the song that is playing.
+REACTION_PAGES = {"likes": "Thumbs Up", "dislikes": "Thumbs Down", "saves": "Add to Playlist"}
+
 
 def has(*names: str) -> Column:
     """Whether none of the named columns is null."""

@@ -1,11 +1,12 @@
 """Audits of a lake's files: what is there, what it weighs and where it is fragmented."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonelake.feeds import FEEDS
 from tonelake.functions.numbers import ceil_div
 from tonelake.functions.paths import is_hidden, parent_path, path_prefixes
+from tonelake.functions.times import HOUR_MS
 from tonelake.plans.ingestion.landing import land_recorded
 from tonelake.sources.listing import DIRECTORY, FILE, list_tree
 from tonelake.sources.tables import read_file_export
@@ -13,6 +14,9 @@ from tonelake.storage.lake import Lake
 from tonelake.storage.layout import TARGET_FILE_BYTES
 from tonelake.storage.versioned import VersionedTable
 
+# The table, the date and the hour in the path of a partition's folder.
+_HOUR_FOLDER = r"([^/]+)/date=(\d{4}-\d\d-\d\d)/hour=(\d\d?)\z"
+
 
 def take_inventory(lake: Lake) -> DataFrame:
     """List everything under a lake's root, keep the listing in `_inventory`, and return it."""
@@ -73,12 +77,18 @@ def lake_usage_by_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.groupBy("directory", depth.alias("depth")).agg(*totals)
 
 
+def _data_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported files that readers of the landed tables open, each with its `directory`."""
+    path = F.col("file_path")
+    is_data = path.startswith("/bronze/") & path.endswith(".parquet") & ~is_hidden(path)
+    files = read_file_export(spark, data_dir).where(is_data)
+    return files.withColumn("directory", parent_path(path))
+
+
 def small_file_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find folders with more data files than their bytes call for, and what compaction saves."""
-    path, total_bytes = F.col("file_path"), F.sum("size_bytes")
-    is_data = path.startswith("/bronze/") & path.endswith(".parquet") & ~is_hidden(path)
-    data_files = read_file_export(spark, data_dir).where(is_data)
-    folders = data_files.groupBy(parent_path(path).alias("directory")).agg(
+    total_bytes, data_files = F.sum("size_bytes"), _data_files(spark, data_dir)
+    folders = data_files.groupBy("directory").agg(
         F.count("*").alias("n_files"),
         F.count_if(F.col("size_bytes") == 0).alias("n_empty"),
         total_bytes.alias("total_bytes"),
@@ -86,3 +96,21 @@ def small_file_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     saved = F.col("n_files") - F.col("target_files")
     return folders.withColumn("files_saved", saved).where(saved > 0)
+
+
+def partition_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long after its hour a partition gets its last file, to choose when to compact.
+
+    `hours_after` is rounded up. `settled_share` is the share of the table's hourly partitions
+    that late events no longer added to after so many hours.
+    """
+    table, date, hour = (F.regexp_extract("directory", _HOUR_FOLDER, n) for n in (1, 2, 3))
+    end_hour = F.unix_date(date.try_cast("date")) * 24 + hour.try_cast("long") + 1
+    last_write = F.max(F.unix_millis("modified_at")).alias("last_ms")
+    folders = _data_files(spark, data_dir).groupBy("directory").agg(last_write)
+    wait = F.greatest(ceil_div("last_ms", HOUR_MS) - end_hour, F.lit(0)).alias("hours_after")
+    waits = folders.where(end_hour.isNotNull()).groupBy(table.alias("table_name"), wait)
+
+    whole_table, partitions = Window.partitionBy("table_name"), F.sum("n_partitions")
+    share = partitions.over(whole_table.orderBy("hours_after")) / partitions.over(whole_table)
+    return waits.agg(F.count("*").alias("n_partitions")).withColumn("settled_share", share)

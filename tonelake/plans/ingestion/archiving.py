@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonelake.feeds import LISTENS
+from tonelake.plans.ingestion.landing import all_landed_events
 from tonelake.sources.messages import POSITION
-from tonelake.streaming.app import StreamApp, run_streams
+from tonelake.storage.lake import Lake
+from tonelake.streaming.app import CATCH_UP, StreamApp, run_streams
 from tonelake.streaming.archive import LosslessArchive, TextArchive
+from tonelake.streaming.ingest import land_feeds
 
 
 def archive_listens_csv(
@@ -36,3 +39,23 @@ def archive_topics_lossless(
         F.length("msg_value").alias("value_bytes"),
         F.sha2("msg_value", 256).alias("value_sha256"),
     )
+
+
+def rebuild_from_archive(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Rehearse the loss of a lake: land all feeds anew from its archive, and count each day's rows.
+
+    The archive is brought up to date first. The rebuilt lake is a new one in the scratch folder.
+    """
+    app = StreamApp.replaying(spark, data_dir, lake_root)
+    archive = LosslessArchive(app.lake)
+    run_streams([archive.start(app)])
+    rebuilt = Lake(spark)
+    land_feeds(StreamApp(archive, rebuilt, CATCH_UP))
+    days = all_landed_events(rebuilt).groupBy("topic", "date")
+    return days.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("userId").alias("n_users"),
+        F.max("event_time").alias("last_time"),
+    )

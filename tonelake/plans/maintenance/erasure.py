@@ -45,9 +45,9 @@ def erase_users(
         return lake.publish(f"erased/{name}", others)
 
     kept = dict(zip(feeds, side_by_side(lake.spark, (partial(publish, name) for name in feeds))))
-    remaining = union_all(events.select("userid") for events in kept.values())
+    remaining = union_all(events.select("userid") for events in kept.values()).distinct()
     if left_over := lookup(remaining, users, ["userid"], "semi").count():
-        raise ErasureIncomplete(f"{left_over} rows of erased users remain")
+        raise ErasureIncomplete(f"rows of {left_over} erased users remain")
     return kept
 
 

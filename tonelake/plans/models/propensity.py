@@ -18,6 +18,7 @@ from tonelake.functions.events import (
     CANCEL_PAGE,
     LEVELS,
     OFFER_PAGE,
+    REACTION_PAGES,
     UPGRADE_PAGE,
     is_timed_with,
 )
@@ -34,9 +35,7 @@ _SIGNAL_PAGES = {
     "adverts": ADVERT_PAGE,
     "offers": OFFER_PAGE,
     "cancellations": CANCEL_PAGE,
-    "likes": "Thumbs Up",
-    "dislikes": "Thumbs Down",
-    "saves": "Add to Playlist",
+    **REACTION_PAGES,
 }
 
 

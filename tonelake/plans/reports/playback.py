@@ -1,13 +1,13 @@
-"""How songs are played: skipping, and how many run at once."""
+"""How songs are played: skipping, reactions, and how many run at once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonelake.feeds import LISTENS
-from tonelake.functions.events import SONG, is_timed_with, plausible_duration
+from tonelake.feeds import LISTENS, PAGE_VIEWS
+from tonelake.functions.events import REACTION_PAGES, SONG, has, is_timed_with, plausible_duration
 from tonelake.functions.numbers import floor_div
 from tonelake.functions.times import SECOND_MS, is_valid_time
-from tonelake.operators.rows import distinct_events
+from tonelake.operators.rows import distinct_events, union_all
 from tonelake.operators.sequences import Running, Sequences
 from tonelake.sources.tables import read_feed
 
@@ -36,6 +36,27 @@ def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("skip_rate", F.try_divide("n_skipped", "n_followed"))
 
 
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each like, dislike and save to the song that last started in its session.
+
+    These requests do not name a song. One that comes before the session's first play is left out,
+    and of songs that start together the last by artist and title is credited. `approval` is the
+    likes' share of likes and dislikes.
+    """
+    plays = session_plays(read_feed(spark, data_dir, LISTENS))
+    views = read_feed(spark, data_dir, PAGE_VIEWS).where(is_timed_with("sessionid"))
+    page = F.col("page")
+    reactions = views.where(page.isin(*REACTION_PAGES.values())).select("sessionid", "ts", "page")
+    last_play = Running.max(F.when(page.isNull(), F.struct("ts", *SONG)))
+    sessions = Sequences.in_time(union_all([plays, reactions]), ["sessionid"])
+    credited = sessions.with_running({"playing": last_play}).where(has("playing"))
+    songs = credited.groupBy(*(F.ifnull(name, f"playing.{name}").alias(name) for name in SONG)).agg(
+        F.count_if(page.isNull()).alias("plays"),
+        *(F.count_if(page == title).alias(name) for name, title in REACTION_PAGES.items()),
+    )
+    return songs.withColumn("approval", F.try_divide("likes", F.col("likes") + F.col("dislikes")))
+
+
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most songs playing at once in each hour, and when, for capacity planning.
 

@@ -1,13 +1,14 @@
-"""How many users are active, and how many come back."""
+"""How many users are active, how many come back, and how long they keep paying."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonelake.feeds import LISTENS, PAGE_VIEWS
+from tonelake.feeds import LISTENS, PAGE_VIEWS, STATUS_CHANGES
 from tonelake.functions.events import has, is_timed_with
 from tonelake.functions.numbers import floor_div
-from tonelake.functions.times import utc_date, week_start
+from tonelake.functions.times import DAY_MS, utc_date, week_start
 from tonelake.operators.rows import union_all
+from tonelake.plans.warehouse.users import level_periods
 from tonelake.sources.tables import read_feed
 
 ROLLING_DAYS = (1, 7, 28)
@@ -60,3 +61,25 @@ def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFra
         "active_users",
         (F.col("active_users") / cohort_users).alias("retention"),
     ).where(F.col("week_no") >= 0)
+
+
+def paid_period_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the share of upgrades that are still paid at the end of each day since the upgrade.
+
+    This is the Kaplan-Meier curve: a period that is still open counts as far as its user was last
+    seen. Periods that began before a user's first event have no known length and are left out.
+    """
+    events = union_all(read_feed(spark, data_dir, feed) for feed in (PAGE_VIEWS, STATUS_CHANGES))
+    upgrades = level_periods(events).where((F.col("level") == "paid") & (F.col("version_no") > 1))
+    users = events.where(is_timed_with("userid")).groupBy("userid").agg(F.max("ts").alias("to_ts"))
+    still_open = upgrades.where("is_current").drop("to_ts").join(users, "userid")
+    periods = upgrades.where(~F.col("is_current")).unionByName(still_open)
+
+    day_no = floor_div(F.col("to_ts") - F.col("from_ts"), DAY_MS).alias("day_no")
+    days = periods.groupBy(day_no).agg(
+        F.count_if(~F.col("is_current")).alias("n_ended"), F.count_if("is_current").alias("n_open")
+    )
+    at_risk = F.sum(F.col("n_ended") + F.col("n_open")).over(Window.orderBy(F.desc("day_no")))
+    risks = days.select("day_no", at_risk.alias("n_at_risk"), "n_ended", "n_open")
+    survival = F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(Window.orderBy("day_no"))
+    return risks.withColumn("survival", survival)

@@ -31,7 +31,7 @@ def land_validated(app: StreamApp, feeds: Sequence[Feed] = FEEDS) -> None:
 
     def streams() -> Iterator[StreamingQuery]:
         yield from (_start_sound(app, feed) for feed in feeds)
-        yield _start_rejected(app, feeds)
+        yield start_quarantine(app, feeds)
 
     run_streams(streams())
 
@@ -46,7 +46,8 @@ def _start_sound(app: StreamApp, feed: Feed) -> StreamingQuery:
     return app.subscribe(f"bronze/{feed.topic}", [feed.topic], sink, table)
 
 
-def _start_rejected(app: StreamApp, feeds: Sequence[Feed]) -> StreamingQuery:
+def start_quarantine(app: StreamApp, feeds: Sequence[Feed] = FEEDS) -> StreamingQuery:
+    """Start the one stream that keeps the rejected messages of all the feeds."""
     table = quarantine_table(app.lake)
 
     def sink(messages: DataFrame) -> DataStreamWriter:
