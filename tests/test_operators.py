@@ -32,32 +32,42 @@ def series(spark):
     return spark.createDataFrame([*records, ("lone", 0, 0, None)], schema)
 
 
-@pytest.fixture(params=[1, 7, 1000, "measured"])
-def ordered(request, series, monkeypatch) -> Sequences:
-    """The series in slices of a fixed width, or doubled and with whole, cut and finely cut keys."""
-    if request.param != "measured":
-        return Sequences.in_slices(series, ["key"], "at", request.param)
-    monkeypatch.setattr(sequences, "CROWDED_ROWS", 120)
-    monkeypatch.setattr(sequences, "TIME_SLICE_MS", 195)
-    monkeypatch.setattr(sequences, "FINE_SLICE_MS", 5)
-    return Sequences.in_time(series.union(series), ["key"], "at")
-
-
-def test_neighbours_do_not_depend_on_the_slices(series, ordered):
-    plain = Window.partitionBy("key").orderBy("at", "tie")
+@pytest.fixture(params=[1, 7, 1000, "whole keys", "even ranges"])
+def in_order(request, monkeypatch):
+    """Orders rows by `at`: in slices of a fixed width, or doubled and cut as their sizes say."""
+    if request.param == "even ranges":
+        monkeypatch.setattr(sequences, "CROWDED_ROWS", 0)
+    if isinstance(request.param, str):
+        return lambda rows: Sequences.of(rows.union(rows), "key", "at")
+    return lambda rows: Sequences.in_slices(rows, ["key"], "at", request.param)
+
+
+def assert_neighbours(ordered: Sequences, rows) -> None:
+    plain = Window.partitionBy("key").orderBy(*ordered.order)
     for operator, function in ((ordered.with_next, F.lead), (ordered.with_previous, F.lag)):
-        expected = series.select("*", function(F.struct("at", "tie")).over(plain))
-        assert Counter(operator("tie").collect()) == Counter(expected.collect())
+        expected = rows.select("*", function(F.struct(*ordered.order)).over(plain))
+        assert Counter(operator().collect()) == Counter(expected.collect())
+
+
+def test_neighbours_do_not_depend_on_the_slices(series, in_order):
+    untied = series.withColumn("at", F.expr("at * 3 + tie"))
+    assert_neighbours(in_order(untied), untied)
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 100, 1000])
+def test_neighbours_follow_the_tie_breaker_across_slices(series, monkeypatch, crowded_rows):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", crowded_rows)
+    assert_neighbours(Sequences.of(series, "key", "at", "tie"), series)
 
 
 @pytest.mark.parametrize(("descending", "strict"), [(False, False), (True, False), (True, True)])
-def test_running_aggregates_do_not_depend_on_the_slices(series, ordered, descending, strict):
+def test_running_aggregates_do_not_depend_on_the_slices(series, in_order, descending, strict):
     plain = Window.partitionBy("key").orderBy(F.desc("at") if descending else "at")
     plain = plain.rangeBetween(Window.unboundedPreceding, -1 if strict else 0)
     expected = series.select("*", *(f("value").over(plain) for f in (F.max, F.min)))
     expected = expected.withColumn("total", F.zeroifnull(F.sum("value").over(plain)))
     measures = {"a": Running.max("value"), "b": Running.min("value"), "c": Running.sum("value")}
-    assert_same_rows(ordered.with_running(measures, descending, strict), expected)
+    assert_same_rows(in_order(series).with_running(measures, descending, strict), expected)
 
 
 def test_spans_merge_up_to_the_gap_and_through_long_spans(spark):

@@ -59,16 +59,24 @@ def test_ordered_operators_spread_a_hot_key_and_stay_exact(skewed, squeeze):
     events = skewed.withColumn("ts", F.expr(f"ts div {squeeze}"))
     plain = Window.partitionBy("key").orderBy("ts")
 
-    linked = Sequences.in_time(events, ["key"]).with_next()
+    linked = Sequences.of(events, "key", "ts").with_next()
     assert largest_task_share(linked) < 0.2
     expected = events.withColumn("next", F.lead("ts").over(plain))
     assert rows(linked.withColumn("next", F.col("next.ts"))) == rows(expected)
 
-    totals = Sequences.in_time(events, ["key"]).with_running({"so_far": Running.sum(F.lit(1))})
+    totals = Sequences.of(events, "key", "ts").with_running({"so_far": Running.sum(F.lit(1))})
     assert largest_task_share(totals.where("so_far > 0")) < 0.2
     assert rows(totals) == rows(events.withColumn("so_far", F.count("*").over(plain)))
 
 
+def test_a_hot_key_whose_clock_stands_still_is_spread_too(skewed):
+    events = skewed.select("key", F.lit(0).alias("ts"), F.col("ts").alias("item"))
+    linked = Sequences.of(events, "key", "ts", "item").with_next()
+    assert largest_task_share(linked.where(~F.col("next.item").eqNullSafe(-1))) < 0.2
+    following = F.lead("item").over(Window.partitionBy("key").orderBy("item"))
+    assert rows(linked.select("item", "next.item")) == rows(events.select("item", following))
+
+
 def test_a_lookup_between_two_aggregations_is_split_at_the_hot_key(spark, skewed):
     force = "spark.sql.adaptive.forceOptimizeSkewedJoin"
     spark.conf.set(force, "false")

@@ -17,11 +17,12 @@ from tonelake.operators.joins import lookup
 from tonelake.operators.rows import number_rows, top_per_group, union_all
 from tonelake.operators.sequences import Running, Sequences
 from tonelake.session import task_count
-from tonelake.storage.scratch import materialize
+from tonelake.storage.scratch import materialize, stage
 
 NARROW_LIMIT = 1_000
 _DEGREE_SLICE = 16
 _TEAM_SIZE = 500
+_HEATS_PER_MATCH = 4
 _PAIR = ["id", "size", "other_id", "other_size"]
 
 
@@ -40,10 +41,13 @@ def top_overlaps(
     degrees = edges.groupBy("member").agg(F.count("*").alias("degree"))
     edges = materialize(lookup(lookup(edges, sets, ["name"]), degrees, ["member"]).drop("name"))
 
-    pairs = _count_narrow(edges.where(F.col("degree") <= narrow_limit))
+    counted = _count_narrow(edges.where(F.col("degree") <= narrow_limit))
     broad = edges.where(F.col("degree") > narrow_limit)
-    if not broad.isEmpty():
-        pairs = _complete(_contenders(pairs, broad, count), broad)
+    if broad.isEmpty():
+        pairs = _both_ways(counted)
+    else:
+        broad = stage(broad)
+        pairs = _complete(_contenders(_both_ways(stage(counted)), broad, count), broad)
 
     best = _best(pairs, F.col("shared"), count)
     named = lookup(best, sets.select("id", "name"), ["id"])
@@ -66,17 +70,21 @@ def _as_other(edges: DataFrame, *extra: str) -> DataFrame:
 
 
 def _count_narrow(narrow: DataFrame) -> DataFrame:
-    """The narrow members `shared` by two sets, counted one way and returned both ways."""
+    """The narrow members `shared` by two sets, once for each pair."""
     spread = narrow.repartition(task_count(narrow.sparkSession), "member")
-    held = F.sort_array(F.collect_list(F.struct("id", "size"))).alias("sets")
-    lists = spread.groupBy("member").agg(held)
-    firsts = lists.select("sets", F.posexplode("sets").alias("place", "first"))
-    later = F.slice("sets", F.col("place") + 2, F.size("sets"))
-    halves = firsts.select("first.*", F.inline(later)).toDF(*_PAIR)
-    counted = halves.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    lists = spread.groupBy("member").agg(F.collect_list(F.struct("id", "size")).alias("sets"))
+    firsts = lists.select("sets", F.inline("sets"))
+    halves = firsts.select("id", "size", F.inline("sets")).toDF(*_PAIR).where("id < other_id")
+    return halves.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
-    mirrored = [F.col(old).alias(new) for old, new in zip(_PAIR[2:] + _PAIR[:2], _PAIR)]
-    return counted.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared")
+
+def _both_ways(counted: DataFrame) -> DataFrame:
+    sides = counted.withColumn("is_mirrored", F.explode(F.lit([False, True])))
+    ends = {
+        name: F.when(F.col("is_mirrored"), F.col(opposite)).otherwise(F.col(name))
+        for name, opposite in zip(_PAIR, _PAIR[2:] + _PAIR[:2])
+    }
+    return sides.withColumns(ends).drop("is_mirrored")
 
 
 def _contenders(counted: DataFrame, broad: DataFrame, count: int) -> DataFrame:
@@ -88,26 +96,32 @@ def _contenders(counted: DataFrame, broad: DataFrame, count: int) -> DataFrame:
     # If one broad member is all that links a set to others, the smallest of those are the best.
     smallest = _as_other(top_per_group(broad, ["member"], ["id"], count + 1, "place"))
     seeds = lookup(broad, smallest, ["member"]).where(F.col("id") != F.col("other_id"))
-    known = materialize(
-        union_all([counted, seeds.select(*_PAIR, F.lit(1).alias("seeded"))])
-        .groupBy(*_PAIR)
-        .agg(F.zeroifnull(F.max("shared")).alias("shared"), F.count("seeded").alias("seeded"))
-    )
-    assured = _best(known, F.col("shared") + F.col("seeded"), count)
-    floor = F.zeroifnull(F.max(F.when(F.col("match_rank") == count, F.col("jaccard"))))
+    known = counted.unionByName(seeds.select(*_PAIR, F.lit(0).alias("shared")))
     n_broad = broad.groupBy("id").agg(F.count("*").alias("broad"))
-    limits = assured.groupBy("id").agg(floor.alias("floor")).join(n_broad, "id", "left")
-    limits = materialize(limits.fillna({"broad": 0}))
+    limits = stage(_floors(known, count).join(n_broad, "id", "left").fillna({"broad": 0}))
 
-    bounded = lookup(known, limits, ["id"])
-    bounded = lookup(bounded, n_broad.toDF("other_id", "other_broad"), ["other_id"], "left")
-    at_most = F.col("shared") + F.least("broad", F.zeroifnull("other_broad"))
+    other_limits = limits.select("id", "broad").toDF("other_id", "other_broad")
+    bounded = lookup(lookup(known, limits, ["id"]), other_limits, ["other_id"])
+    at_most = F.col("shared") + F.least("broad", "other_broad")
     hopeful = bounded.where(_jaccard(at_most) >= F.col("floor")).select(*_PAIR, "shared")
     hidden = _linked_by_broad_only(broad, limits.select("id", "floor"), count)
     shared = F.zeroifnull(F.max("shared")).alias("shared")
     return materialize(union_all([hopeful, hidden]).groupBy(*_PAIR).agg(shared))
 
 
+def _floors(known: DataFrame, count: int) -> DataFrame:
+    """For each set, a similarity that `count` others are sure to reach; 0 if too few are known.
+
+    Its partners are dealt into a few heats and only the winners are ranked, which takes an
+    aggregation where the true ranking would sort all pairs.
+    """
+    heat = F.pmod("other_id", F.lit(_HEATS_PER_MATCH * count))
+    assured = _jaccard(F.greatest("shared", F.lit(1)))
+    winners = known.groupBy("id", heat).agg(F.max(assured).alias("best"))
+    ranking = F.sort_array(F.collect_list("best"), asc=False)
+    return winners.groupBy("id").agg(F.zeroifnull(F.get(ranking, count - 1)).alias("floor"))
+
+
 def _linked_by_broad_only(broad: DataFrame, floors: DataFrame, count: int) -> DataFrame:
     """Contenders that share several broad members and nothing else.
 

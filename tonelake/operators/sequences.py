@@ -1,7 +1,7 @@
 """Ordered work within a key, without gathering a large key in one task.
 
 A plain window sends all rows of a busy account or session to a single task. These operators cut
-such a key into slices of its ordering column, work within the slices, and pass only a summary of
+such a key into consecutive slices, work within the slices, and pass only a summary of
 each slice through the per-key window. Results do not depend on how the slices fall.
 
 Keys and ordering columns must not be null.
@@ -14,16 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tonelake.functions.numbers import ColumnOrName, floor_div
-from tonelake.functions.times import MINUTE_MS, SECOND_MS
+from tonelake.operators.rows import union_all
+from tonelake.session import task_count
+from tonelake.storage.scratch import stage
 
-# A key with more rows than this is cut into half hours, and such a half hour into five seconds.
+# A key with no more rows than this is not worth cutting, whatever share of the input it has.
 CROWDED_ROWS = 10_000
-TIME_SLICE_MS = 30 * MINUTE_MS
-FINE_SLICE_MS = 5 * SECOND_MS
-
-# The bound on a broadcast list of crowded groups. One that is left off it has under 1/50,000 of
-# the rows, and is worked through whole.
-MAX_CROWDED = 50_000
 
 
 @dataclass(frozen=True)
@@ -52,113 +48,123 @@ class Running:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Each key's rows in the order of an integer column; built by `in_time` or `in_slices`.
+    """Each key's rows in the order of some columns; built by `of` or `in_slices`.
 
-    `sliced` rows have a `_slice` that never falls as the order rises within their key. `whole`
-    rows belong to keys that have been counted and are small enough for a plain window.
+    `whole` rows belong to keys that have been counted and are small enough for a plain window.
+    `sliced` rows have a `_slice` that never falls as the order rises within their key. With
+    `tasks`, it is the number of the task that is to get the row.
     """
 
     keys: list[str]
-    order: str
-    sliced: DataFrame
+    order: list[str]
     whole: DataFrame | None = None
+    sliced: DataFrame | None = None
+    tasks: int | None = None
 
     @classmethod
-    def in_time(cls, events: DataFrame, keys: Sequence[str], order: str = "ts") -> "Sequences":
-        """Order events by a time in milliseconds; equal rows count once.
+    def of(cls, events: DataFrame, key: str, *order: str) -> "Sequences":
+        """Order events of any distribution; equal rows count once.
 
-        Only crowded keys are sliced, so the others take a single shuffle. `events` is read three
-        times and should be a scan or a stored result.
+        A key with more than one task's share of the rows is cut into even ranges, also where many
+        rows share a time. All other keys take a single shuffle. `events` is counted first, so it
+        should be a scan or a stored result.
         """
-        keys = list(keys)
-        crowded = _crowded(events, keys)
-        busy, quiet = (events.join(crowded, keys, how) for how in ("semi", "anti"))
-        sliced = _with_time_slice(busy.select(events.columns).distinct(), keys, order)
-        return cls(keys, order, sliced, quiet.repartition(*keys).distinct())
+        tasks = task_count(events.sparkSession)
+        crowded = _crowded_keys(events, key, tasks)
+        is_crowded = F.col(key).isin(*crowded)
+        whole = events.where(~is_crowded).repartition(key).distinct()
+        if not crowded:
+            return cls([key], list(order), whole)
+
+        # Range borders can differ from one evaluation to the next, so the ranges are stored.
+        ranges = events.where(is_crowded).distinct().repartitionByRange(tasks, key, *order)
+        sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()))
+        return cls([key], list(order), whole, sliced, tasks)
 
     @classmethod
     def in_slices(cls, rows: DataFrame, keys: Sequence[str], order: str, width: int) -> "Sequences":
-        """Order rows by a column of known density, such as an offset, cut at a fixed width.
+        """Order rows by an integer of known density, such as an offset, cut at a fixed width.
 
         `rows` is read twice, so it should be stored or end in a shuffle, which Spark reuses.
         """
         # A nullable slice would get a null check on one of the two reads, and end that reuse.
         number = F.ifnull(floor_div(order, width), F.lit(0))
-        return cls(list(keys), order, rows.withColumn("_slice", number))
+        return cls(list(keys), [order], sliced=rows.withColumn("_slice", number))
 
-    def with_next(self, *tie_breakers: str) -> DataFrame:
-        """Add `next`, a struct of the order and tie breakers of the key's following row.
+    def with_next(self) -> DataFrame:
+        """Add `next`, a struct of the ordering columns of the key's following row, null at its end.
 
-        It is null at the key's end. No two rows of a key may agree in all these columns.
+        No two rows of a key may agree in all ordering columns.
         """
-        return self._with_neighbour("next", [self.order, *tie_breakers], F.asc)
+        least = Running.min(F.struct(*self.order))
+        return self._extend({"next": least}, F.desc, _preceding_value)
 
-    def with_previous(self, *tie_breakers: str) -> DataFrame:
+    def with_previous(self) -> DataFrame:
         """Add `previous`, the mirror image of `with_next`."""
-        return self._with_neighbour("previous", [self.order, *tie_breakers], F.desc)
+        greatest = Running.max(F.struct(*self.order))
+        return self._extend({"previous": greatest}, F.asc, _preceding_value)
 
     def with_running(
         self, measures: dict[str, Running], descending: bool = False, strict: bool = False
     ) -> DataFrame:
-        """Add aggregates over the key's rows through this one's ties, or if `strict`, before."""
-        direction, last = F.desc if descending else F.asc, -1 if strict else 0
-        slice_key = [*self.keys, "_slice"]
+        """Add aggregates over the key's rows up to this one and its ties.
 
-        def results(group: list[str], carry: Callable[[str], Column]) -> dict[str, Column]:
-            in_order = Window.partitionBy(*group).orderBy(direction(self.order))
-            so_far = in_order.rangeBetween(Window.unboundedPreceding, last)
-            return {
-                name: measure.combine(carry(name), measure.aggregate(measure.value).over(so_far))
-                for name, measure in measures.items()
-            }
-
-        earlier = _earlier(Window.partitionBy(*self.keys).orderBy(direction("_slice")))
-        totals = [m.aggregate(m.value).alias(name) for name, m in measures.items()]
-        carries = {name: m.aggregate(name).over(earlier) for name, m in measures.items()}
-        carried = self.sliced.groupBy(*slice_key).agg(*totals).withColumns(carries)
-        stitched = self.sliced.join(carried, slice_key).withColumns(results(slice_key, F.col))
-        return self._joined_by_whole(stitched, results(self.keys, lambda _: F.lit(None)))
-
-    def _with_neighbour(
-        self, name: str, order: list[str], direction: Callable[[str], Column]
-    ) -> DataFrame:
-        ordering = [direction(column) for column in order]
-        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*ordering)
-        in_key = Window.partitionBy(*self.keys).orderBy(*ordering)
-        neighbour = F.lead(F.struct(*order))
-
-        linked = self.sliced.withColumns(
-            {"_near": neighbour.over(in_slice), "_place": F.row_number().over(in_slice)}
-        )
-        ends_slice = F.col("_near").isNull()
-        inner = linked.where(~ends_slice).withColumn(name, F.col("_near"))
-        edges = linked.where(ends_slice | (F.col("_place") == 1))
-        seams = edges.withColumn(name, neighbour.over(in_key)).where(ends_slice)
-        return self._joined_by_whole(inner.unionByName(seams), {name: neighbour.over(in_key)})
-
-    def _joined_by_whole(self, stitched: DataFrame, plain: dict[str, Column]) -> DataFrame:
-        """The result for the sliced keys, and below it the whole keys with their plain windows."""
-        result = stitched.select(*self.sliced.columns, *plain).drop("_slice")
-        return result if self.whole is None else result.unionByName(self.whole.withColumns(plain))
+        With `strict`, which needs a single integer as the order, the ties are left out.
+        """
 
+        def so_far(measure: Running, in_order: WindowSpec) -> Column:
+            frame = in_order.rangeBetween(Window.unboundedPreceding, -1 if strict else 0)
+            return measure.aggregate(measure.value).over(frame)
 
-def _earlier(in_order: WindowSpec) -> WindowSpec:
-    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return self._extend(measures, F.desc if descending else F.asc, so_far)
 
+    def _extend(
+        self,
+        measures: dict[str, Running],
+        direction: Callable[[str], Column],
+        local: Callable[[Running, WindowSpec], Column],
+    ) -> DataFrame:
+        """Combine each measure's `local` result with what earlier slices carry into the slice."""
 
-def _crowded(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The groups that are too large for one task, with their `_rows`, ready to broadcast."""
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
-    largest = sizes.where(F.col("_rows") > CROWDED_ROWS).orderBy(F.desc("_rows"), *group)
-    return F.broadcast(largest.limit(MAX_CROWDED))
+        def results(group: list[str], carry: Callable[[str], Column]) -> dict[str, Column]:
+            in_order = Window.partitionBy(*group).orderBy(*map(direction, self.order))
+            return {n: m.combine(carry(n), local(m, in_order)) for n, m in measures.items()}
+
+        parts = []
+        if self.whole is not None:
+            parts.append(self.whole.withColumns(results(self.keys, lambda _: F.lit(None))))
+        if self.sliced is not None:
+            slice_key = [*self.keys, "_slice"]
+            earlier = _earlier(Window.partitionBy(*self.keys).orderBy(direction("_slice")))
+            totals = [m.aggregate(m.value).alias(name) for name, m in measures.items()]
+            carries = {name: m.aggregate(name).over(earlier) for name, m in measures.items()}
+            carried = self.sliced.groupBy(*slice_key).agg(*totals).withColumns(carries)
+            stitched = self._with_carries(carried, slice_key).withColumns(results(slice_key, F.col))
+            parts.append(stitched.select(*self.sliced.columns, *measures).drop("_slice"))
+        return union_all(parts)
+
+    def _with_carries(self, carried: DataFrame, slice_key: list[str]) -> DataFrame:
+        if self.tasks is None:
+            return self.sliced.join(carried, slice_key)
+        # Fewer keys than tasks, cut at fewer borders than tasks, make under two carries a task.
+        joined = self.sliced.join(F.broadcast(carried), slice_key)
+        return joined.repartitionById(self.tasks, "_slice")
+
+
+def _crowded_keys(events: DataFrame, key: str, tasks: int) -> list:
+    """The keys with over one task's share of the rows; there are fewer of them than tasks."""
+    sizes = events.groupBy(key).count()
+    share = sizes.agg(F.sum("count") / tasks).scalar()
+    crowded = sizes.where(F.col("count") > F.greatest(share, F.lit(CROWDED_ROWS)))
+    return [row[key] for row in crowded.collect()]
+
+
+def _preceding_value(measure: Running, in_order: WindowSpec) -> Column:
+    return F.lag(measure.value).over(in_order)
 
 
-def _with_time_slice(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    half_hour = [*keys, "_half_hour"]
-    coarse = rows.withColumn("_half_hour", floor_div(order, TIME_SLICE_MS))
-    measured = coarse.join(_crowded(coarse, half_hour), half_hour, "left")
-    width = F.when(F.isnull("_rows"), TIME_SLICE_MS).otherwise(FINE_SLICE_MS)
-    return measured.select(*rows.columns, (F.col(order) - F.pmod(order, width)).alias("_slice"))
+def _earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int, *counts: str) -> DataFrame:

@@ -46,8 +46,8 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     has_fix = is_on_globe() & ((F.col("lat") != 0) | (F.col("lon") != 0))
     views = read_feed(spark, data_dir, PAGE_VIEWS).where(is_timed_with("userid") & has_fix)
-    sightings = Sequences.in_time(views.select("userid", "ts", "lat", "lon"), ["userid"])
-    trips = sightings.with_previous("lat", "lon")
+    sighting = ["userid", "ts", "lat", "lon"]
+    trips = Sequences.of(views.select(*sighting), *sighting).with_previous()
     km = great_circle_km(F.col("previous.lat"), F.col("previous.lon"), F.col("lat"), F.col("lon"))
     jumps = trips.where((F.col("ts") - F.col("previous.ts") <= JUMP_WITHIN_MS) & (km > JUMP_KM))
     days = jumps.groupBy("userid", utc_date().alias("event_date"))

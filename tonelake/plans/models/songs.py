@@ -35,8 +35,8 @@ def song_graph(listens: DataFrame) -> tuple[DataFrame, DataFrame]:
     plays = session_plays(listens)
     songs = number_rows(plays.groupBy(*SONG).agg(F.count("*").alias("plays")), SONG, "node")
     numbered = stage(lookup(plays, songs, SONG).select("sessionid", "ts", "node"))
-    steps = Sequences.in_time(numbered, ["sessionid"]).with_next("node").select("node", "next.node")
-    moves = steps.toDF("source", "target").where(F.col("source") != F.col("target"))
+    steps = Sequences.of(numbered, "sessionid", "ts", "node").with_next()
+    moves = steps.select("node", "next.node").toDF("source", "target").where("source != target")
     return songs, materialize(moves.groupBy("source", "target").agg(F.count("*").alias("weight")))
 
 

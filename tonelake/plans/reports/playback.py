@@ -25,7 +25,7 @@ def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A session's last play says nothing either way and is left out of the rate.
     """
-    plays = Sequences.in_time(session_plays(read_feed(spark, data_dir, LISTENS)), ["sessionid"])
+    plays = Sequences.of(session_plays(read_feed(spark, data_dir, LISTENS)), "sessionid", "ts")
     followed = plays.with_running({"next_ts": Running.min("ts")}, descending=True, strict=True)
     heard_ms = F.col("next_ts") - F.col("ts")
     counts = followed.groupBy(*SONG).agg(
@@ -48,7 +48,7 @@ def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     page = F.col("page")
     reactions = views.where(page.isin(*REACTION_PAGES.values())).select("sessionid", "ts", "page")
     last_play = Running.max(F.when(page.isNull(), F.struct("ts", *SONG)))
-    sessions = Sequences.in_time(union_all([plays, reactions]), ["sessionid"])
+    sessions = Sequences.of(union_all([plays, reactions]), "sessionid", "ts")
     credited = sessions.with_running({"playing": last_play}).where(has("playing"))
     songs = credited.groupBy(*(F.ifnull(name, f"playing.{name}").alias(name) for name in SONG)).agg(
         F.count_if(page.isNull()).alias("plays"),

@@ -22,8 +22,8 @@ def page_moves(page_views: DataFrame) -> DataFrame:
     The last two are null for a session's last step.
     """
     complete = page_views.where(is_timed_with("sessionid", *_STEP_ORDER))
-    steps = Sequences.in_time(complete.select("sessionid", *_STEP_ORDER), ["sessionid"])
-    return steps.with_next("iteminsession", "page").select(
+    steps = Sequences.of(complete.select("sessionid", *_STEP_ORDER), "sessionid", *_STEP_ORDER)
+    return steps.with_next().select(
         F.col("page").alias("from_page"),
         F.col("next.page").alias("to_page"),
         (F.col("next.ts") - F.col("ts")).alias("gap_ms"),

@@ -86,7 +86,7 @@ def listens_with_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     # Time and level packed into one number, whose maximum is the change that counts.
     packed = (F.col("ts") * 2 + (F.col("level") == "paid").cast("int")).alias("change")
     changes = changes.where(F.col("level").isin(LEVELS)).select("userid", "ts", packed)
-    timeline = Sequences.in_time(union_all([listens, changes]), ["userid"])
+    timeline = Sequences.of(union_all([listens, changes]), "userid", "ts")
     carried = timeline.with_running({"latest": Running.max("change")})
 
     change_level = F.get(F.lit(LEVELS), (F.col("latest") % 2).cast("int"))

@@ -68,12 +68,12 @@ def level_periods(events: DataFrame) -> DataFrame:
 
     Where both levels are seen at the same instant, paid wins.
     """
-    observations = Sequences.in_time(stage(_level_observations(events)), ["userid"])
+    observations = Sequences.of(stage(_level_observations(events)), "userid", "ts", "is_paid")
     is_change = ~F.col("is_paid").eqNullSafe(F.col("previous.is_paid"))
-    changes = stage(observations.with_previous("is_paid").where(is_change).drop("previous"))
+    changes = stage(observations.with_previous().where(is_change).drop("previous"))
 
     numbering = {"version_no": Running.sum(F.lit(1))}
-    starts = stage(Sequences.in_time(changes, ["userid"]).with_running(numbering))
+    starts = stage(Sequences.of(changes, "userid", "ts").with_running(numbering))
     version = ["userid", "version_no"]
     ends = starts.select("userid", F.col("version_no") - 1, "ts").toDF(*version, "to_ts")
     periods = starts.join(ends, version, "left")
