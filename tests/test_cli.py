@@ -71,6 +71,19 @@ def test_an_archive_is_a_source(broker, lake):
     assert lake.landed(LISTENS).read().count() == 1
 
 
+def test_topics_and_files_are_audited_on_the_lake_itself(broker, lake, result_of):
+    for _ in range(2):
+        broker.send(play(NOON))
+        assert catch_up(broker, "ingest", "--feeds", "listen_events") == 0
+    assert catch_up(broker, "archive") == 0
+    copies = result_of("run", "redelivered_messages", "--data", lake.root)
+    assert rows(copies.select("n_copies")) == [(2,)]
+    assert result_of("run", "stream_dedup_listens", "--data", lake.root).count() == 1
+    folders = result_of("run", "small_file_partitions", "--data", lake.root)
+    hour = "/bronze/events/listen_events/date=2025-10-28/hour=12"
+    assert rows(folders.select("directory", "n_files")) == [(hour, 2)]
+
+
 def test_verifying_lists_the_hours_that_differ_from_the_archive(broker, result_of):
     broker.send(play(NOON))
     assert main(["verify"]) == 1

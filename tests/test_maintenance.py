@@ -275,3 +275,16 @@ def test_erasure_follows_sessions_across_feeds_but_spares_other_users(spark, lak
     }
     kept = erase_users(feeds, spark.createDataFrame([(1,), (None,)], "userid bigint"), lake)
     assert (rows(kept["logins"]), rows(kept["views"])) == ([], others)
+
+
+def test_a_crashed_batchs_file_is_unused_once_a_later_batch_has_committed(lake, land):
+    land(NOON)
+    (committed,) = Path(lake.landing_path(LISTENS.table)).glob("*/*/part-*")
+    stray = committed.with_name("part-crashed.parquet")
+    stray.write_bytes(committed.read_bytes())
+    assert rows(unused_files(lake)) == []
+
+    land(NOON)
+    listed = unused_files(lake).select("path", "reason")
+    assert rows(listed) == [(str(stray.relative_to(lake.root)), "unlogged")]
+    assert lake.landed(LISTENS).read().count() == 2

@@ -112,14 +112,19 @@ def tree(tmp_path) -> Path:
     return root
 
 
-def test_the_listing_shows_all_that_the_storage_holds(spark, tree):
+@pytest.mark.parametrize("folders_per_task", [1, 500], ids=["several passes", "one pass"])
+def test_the_listing_shows_all_that_the_storage_holds(spark, tree, monkeypatch, folders_per_task):
+    monkeypatch.setattr("tonelake.sources.listing.FOLDERS_PER_TASK", folders_per_task)
     expected = [
         ("File", name, path.stat().st_size) if path.is_file() else ("Directory", name, None)
         for path in tree.rglob("*")
         if (name := str(path.relative_to(tree)))
     ]
     listing = list_tree(spark, f"{tree}/")
-    assert rows(listing) == sorted(expected)
+    assert rows(listing.drop("modified_at")) == sorted(expected)
+    times = rows(listing.where("modified_at IS NOT NULL").select("path", "modified_at"))
+    files = sorted(name for kind, name, _ in expected if kind == "File")
+    assert times == [(name, (tree / name).stat().st_mtime_ns // 1000) for name in files]
     assert rows(summarise_directories(listing)) == [
         ("_hidden", 0, False, 0),
         ("data", 1, False, 2),

@@ -28,6 +28,7 @@ from tests.support import (
 )
 from tonelake.feeds import FEEDS, LISTENS, LOGINS, PAGE_VIEWS
 from tonelake.functions.times import FIRST_CALENDAR_MS, HOUR_MS
+from tonelake.plans.ingestion.rehearsals import paced_app
 from tonelake.session import session_defaults
 from tonelake.sources.messages import FileSource, KafkaSource, from_kafka
 from tonelake.storage.lake import Lake
@@ -267,7 +268,7 @@ def test_an_archive_can_be_replayed_into_a_new_lake(broker, lake, spark, tmp_pat
     archive = LosslessArchive(lake)
     run_streams([archive.start(broker.app)])
     rebuilt = Lake(spark, str(tmp_path / "rebuilt"))
-    land_feeds(StreamApp(archive, rebuilt, CATCH_UP), [LISTENS])
+    land_feeds(StreamApp(archive.source, rebuilt, CATCH_UP), [LISTENS])
     assert landed_times(rebuilt) == [NOON, None]
 
 
@@ -332,3 +333,14 @@ def test_kafka_records_take_the_common_shape(spark):
     expected = frame(spark, "topic_messages", [sent])
     assert from_kafka(records).dtypes == expected.dtypes
     assert_same_rows(from_kafka(records), expected)
+
+
+def test_a_recording_of_several_files_is_paced_without_a_copy(spark, lake, tmp_path):
+    recording = Broker(lake, tmp_path / "topic_messages.parquet")
+    for _ in range(7):
+        recording.send(listen(NOON))
+    app = paced_app(spark, str(tmp_path), LISTENS.topic)
+    assert app.source == FileSource(str(recording.folder), max_files_per_batch=2)
+    land_feeds(app, [LISTENS])
+    landed = app.lake.landed(LISTENS).read()
+    assert (landed.count(), len(landed.inputFiles())) == (7, 4)

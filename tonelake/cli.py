@@ -17,6 +17,7 @@ from tonelake.plans.maintenance.backfill import backfill
 from tonelake.plans.maintenance.compaction import compact
 from tonelake.plans.maintenance.leftovers import unused_files
 from tonelake.session import build_session
+from tonelake.sources.archived import ArchiveSource
 from tonelake.sources.listing import UnreachableRoot, list_tree
 from tonelake.sources.messages import FileSource, KafkaSource, MessageSource
 from tonelake.sources.tables import read_feed
@@ -51,7 +52,8 @@ def open_source(spark: SparkSession, args: Namespace) -> MessageSource:
             client_settings=dict(args.kafka),
         )
     if args.source.startswith("archive:"):
-        return LosslessArchive(Lake(spark, args.source.removeprefix("archive:")))
+        archive = LosslessArchive(Lake(spark, args.source.removeprefix("archive:")))
+        return ArchiveSource(archive.path, args.starting, args.max_per_batch)
     return FileSource(args.source, args.starting, args.max_per_batch)
 
 

@@ -52,7 +52,7 @@ def rebuild_from_archive(
     archive = LosslessArchive(app.lake)
     run_streams([archive.start(app)])
     rebuilt = Lake(spark)
-    land_feeds(StreamApp(archive, rebuilt, CATCH_UP))
+    land_feeds(StreamApp(archive.source, rebuilt, CATCH_UP))
     days = all_landed_events(rebuilt).groupBy("topic", "date")
     return days.agg(
         F.count("*").alias("n_rows"),

@@ -3,6 +3,7 @@
 They show, on real traffic, how the streams deal with restarts, late events and a backlog.
 """
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tonelake.functions.times import HOUR_MS, arrival_date, arrival_ms, epoch_ms
 from tonelake.operators.rows import union_all
 from tonelake.sources.inbox import deliver, new_inbox, paced_source
 from tonelake.sources.messages import FileSource, MessageSource
-from tonelake.sources.tables import read_messages
+from tonelake.sources.tables import read_messages, recorded_source
 from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import materialize
 from tonelake.streaming.app import CATCH_UP, StreamApp, run_streams
@@ -26,8 +27,15 @@ REPLAY_BATCHES = 3
 
 
 def paced_app(spark: SparkSession, data_dir: str, *topics: str) -> StreamApp:
-    """A new lake that gets the recorded messages of some topics, or all, in several batches."""
-    source = paced_source(read_messages(spark, data_dir, *topics), REPLAY_BATCHES)
+    """A new lake that gets the recorded messages of some topics, or all, in several batches.
+
+    A recording is read where it lies, unless it has too few files to make the batches from.
+    """
+    messages = read_messages(spark, data_dir, *topics)
+    if files_per_batch := len(messages.inputFiles()) // REPLAY_BATCHES:
+        source = replace(recorded_source(spark, data_dir), max_files_per_batch=files_per_batch)
+    else:
+        source = paced_source(messages, REPLAY_BATCHES)
     return StreamApp(source, Lake(spark), CATCH_UP)
 
 

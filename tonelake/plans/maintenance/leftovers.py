@@ -1,37 +1,59 @@
-"""Finding the files that a lake's tables no longer read.
+"""Finding the files that a lake's tables no longer read, or never did.
 
 Nothing in this library deletes data. The list is for the retention tool of whoever owns the
 storage, which should leave running readers time to finish.
 """
 
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonelake.functions.paths import parent_path
+from tonelake.functions.paths import is_hidden, parent_path
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import union_all
 from tonelake.sources.listing import FILE, list_tree
 from tonelake.storage.filesystem import FileSystem
 from tonelake.storage.lake import Lake
-from tonelake.storage.versioned import latest_version
+from tonelake.storage.versioned import Version, latest_version
 
 # A file of a versioned table: the table, the write or commit it belongs to, that one's version
 # number, and the partition folders.
 _VERSIONED_FILE = r"\A(.+)/((?:write=v|_commits/)(\d+)[^/]*)/?((?:[^/=]+=[^/]+/)*)"
 
+# The record of a batch in the log of Spark's file sink, and the folder that it describes.
+_SINK_RECORD = r"\A(.+)/_spark_metadata/\d+(?:\.compact)?\z"
+
 
 def unused_files(lake: Lake) -> DataFrame:
-    """The `path`, `size_bytes` and `reason` of each file that no current version refers to.
+    """The `path`, `size_bytes` and `reason` of each file that no table refers to.
 
-    `outdated` files belong to earlier versions or to writes that never committed; those of a write
-    that may still be running are left out. `superseded` files were streamed and then rewritten.
-    Spark's own sink log still lists those, so remove them only if everyone reads through
-    `LandedTable.read`.
+    `outdated` files belong to earlier versions or to writes that never committed. `unlogged` ones
+    lie in a stream's folder without its sink knowing them: a crashed batch left them, unless
+    another program writes there. Files of a write or batch that may still be running are left out.
+    `superseded` files were streamed and then rewritten. Spark's own sink log still lists those, so
+    remove them only if everyone reads through `LandedTable.read`.
     """
-    spark, store = lake.spark, FileSystem(lake.spark)
-    listing = list_tree(spark, lake.root)
+    store, listing = FileSystem(lake.spark), list_tree(lake.spark, lake.root)
     logs = listing.where(F.col("path").endswith("/_commits")).select(parent_path("path"))
     versions = {table: latest_version(store, lake.path(table)) for (table,) in logs.collect()}
+    files = listing.where(F.col("kind") == FILE)
+    files = files.withColumn("file_name", F.substring_index("path", "/", -1))
+    found = {
+        "outdated": [_outdated(files, versions)],
+        "unlogged": _unlogged(files, lake),
+        "superseded": _superseded(files, versions, lake),
+    }
+    return union_all(
+        part.select("path", "size_bytes", F.lit(reason).alias("reason"))
+        for reason, parts in found.items()
+        for part in parts
+    )
+
+
+def _outdated(files: DataFrame, versions: Mapping[str, Version]) -> DataFrame:
+    spark = files.sparkSession
     numbers = [(table, version.number) for table, version in versions.items()]
     live = [
         (table, write.folder, f"{partition}/".lstrip("/"))
@@ -39,24 +61,35 @@ def unused_files(lake: Lake) -> DataFrame:
         for write in version.writes
         for partition in write.partitions
     ]
+    latest = spark.createDataFrame(numbers, "table string, latest bigint")
+    in_use = spark.createDataFrame(live, "table string, folder string, partition string")
 
     names = ["table", "folder", "number", "partition"]
     parts = {name: F.regexp_extract("path", _VERSIONED_FILE, n) for n, name in enumerate(names, 1)}
-    files = listing.where(F.col("kind") == FILE).withColumns(parts)
-    dated = lookup(files, spark.createDataFrame(numbers, "table string, latest bigint"), ["table"])
+    dated = lookup(files.withColumns(parts), latest, ["table"])
     number, is_commit = F.col("number").try_cast("long"), F.col("folder").startswith("_commits")
     settled = dated.where(number + is_commit.cast("int") <= F.col("latest"))
-    in_use = spark.createDataFrame(live, "table string, folder string, partition string")
-    unused = lookup(settled, in_use, in_use.columns, "anti").withColumn("reason", F.lit("outdated"))
+    return lookup(settled, in_use, in_use.columns, "anti")
 
-    lists = [
-        lake.path(f"{table}/{name}")
-        for table, version in versions.items()
-        for name in version.notes.get("superseded", [])
-    ]
-    if lists:
-        streamed = files.where(F.col("table") == "")
-        named = streamed.withColumn("file_name", F.substring_index("path", "/", -1))
-        superseded = named.join(spark.read.parquet(*lists), "file_name", "semi")
-        unused = union_all([unused, superseded.withColumn("reason", F.lit("superseded"))])
-    return unused.select("path", "size_bytes", "reason")
+
+def _unlogged(files: DataFrame, lake: Lake) -> Iterator[DataFrame]:
+    """For each stream's folder, the files that are older than its last batch yet not in its log."""
+    folder, written_us = F.regexp_extract("path", _SINK_RECORD, 1), F.unix_micros("modified_at")
+    last_batches = files.where(folder != "").groupBy(folder).agg(F.max(written_us))
+    for table, last_batch_us in last_batches.collect():
+        logged = lake.spark.read.format("binaryFile").load(lake.path(table)).inputFiles()
+        names = pa.array([uri.rpartition("/")[2] for uri in logged], pa.string())
+        is_data = F.col("path").startswith(f"{table}/") & ~is_hidden("path")
+        older = files.where(is_data & (written_us < last_batch_us))
+        committed = lake.spark.createDataFrame(pa.table({"file_name": names}))
+        yield older.join(committed, "file_name", "anti")
+
+
+def _superseded(
+    files: DataFrame, versions: Mapping[str, Version], lake: Lake
+) -> Iterator[DataFrame]:
+    """For each rewritten table, the streamed files that its rewrites stand in for."""
+    for table, version in versions.items():
+        if lists := version.notes.get("superseded"):
+            names = lake.spark.read.parquet(*(lake.path(f"{table}/{name}") for name in lists))
+            yield files.where(~is_hidden("path")).join(names, "file_name", "semi")

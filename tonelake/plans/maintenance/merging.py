@@ -8,7 +8,7 @@ from tonelake.feeds import LISTENS
 from tonelake.functions.events import EVENT_KEY, has
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import utc_date
-from tonelake.operators.rows import first_per_group, union_all
+from tonelake.operators.rows import first_per_group, top_per_group, union_all
 from tonelake.sources.tables import read_feed, read_messages
 from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import cached
@@ -46,9 +46,11 @@ class MergedListens:
         last_first = [F.desc_nulls_last(name) for name in _ARRIVAL]
         decoded = decode_fields(messages, LISTENS, keep=_ARRIVAL).where(has(*EVENT_KEY))
         marks = {"in_history": F.lit(False), "event_date": utc_date()}
-        with cached(first_per_group(decoded, EVENT_KEY, last_first).withColumns(marks)) as updates:
+        with cached(decoded.withColumns(marks)) as updates:
             days = self.table.partitions_of(updates)
-            rivals = union_all([self.table.read(days), updates])
+            # Only a listen's row from the history and its newest other row cross the shuffle.
+            offered = union_all([self.table.read(days), updates])
+            rivals = top_per_group(offered, EVENT_KEY, [F.desc("in_history"), *last_first], 2, "n")
             was_known = F.bool_or("in_history").over(Window.partitionBy(*EVENT_KEY))
             rivals = rivals.withColumn("in_history", was_known)
             self.table.replace_partitions(first_per_group(rivals, EVENT_KEY, last_first), days)

@@ -6,6 +6,7 @@ bookkeeping. An inventory has to show those, and has to work for a lake of any s
 
 import logging
 import math
+from collections import deque
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tonelake.operators.rows import union_all
 from tonelake.storage.filesystem import FileSystem
@@ -21,8 +23,16 @@ from tonelake.storage.scratch import materialize
 
 FILE = "File"
 DIRECTORY = "Directory"
-LISTING_SCHEMA = "kind string, path string, size_bytes bigint"
 FOLDERS_PER_TASK = 500
+_FOUND_SCHEMA = pa.schema(
+    {
+        "kind": pa.string(),
+        "path": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "is_pending": pa.bool_(),
+    }
+)
 
 log = logging.getLogger(__name__)
 
@@ -32,24 +42,24 @@ class UnreachableRoot(OSError):
 
 
 def list_tree(spark: SparkSession, root: str, max_depth: int | None = None) -> DataFrame:
-    """The `kind`, relative `path` and `size_bytes` of every entry below a root.
+    """Every entry below a root: `kind`, relative `path` and, for a file, its size and time.
 
-    The tree is walked one depth at a time, with that depth's folders spread over the cluster.
-    No file is opened. Executors reach the storage through Arrow's file systems.
+    Each task lists its folders and a bounded number of those it finds below them. The rest are
+    spread over the cluster for the next pass. No file is opened. Executors reach the storage
+    through Arrow's file systems.
     """
-    list_children = _child_lister(_reach(spark, root))
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    levels = [materialize(top.mapInArrow(list_children, LISTING_SCHEMA))]
-    if levels[0].isEmpty():
-        log.warning("there are no files or directories under %s", root)
-    while len(levels) != max_depth:
-        folders = levels[-1].where(F.col("kind") == DIRECTORY).select("path")
-        tasks = math.ceil(folders.count() / FOLDERS_PER_TASK)
+    walk = _walker(_reach(spark, root), max_depth or math.inf, FOLDERS_PER_TASK)
+    folders, passes = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
+    while True:
+        passes.append(materialize(folders.mapInArrow(walk, from_arrow_schema(_FOUND_SCHEMA))))
+        pending = passes[-1].where("is_pending").select("path")
+        tasks = math.ceil(pending.count() / FOLDERS_PER_TASK)
         if not tasks:
             break
-        children = folders.repartition(tasks, "path").mapInArrow(list_children, LISTING_SCHEMA)
-        levels.append(materialize(children))
-    return union_all(levels)
+        folders = pending.repartition(tasks, "path")
+    if passes[0].isEmpty():
+        log.warning("there are no files or directories under %s", root)
+    return union_all(passes).drop("is_pending")
 
 
 def _reach(spark: SparkSession, root: str) -> str:
@@ -62,26 +72,27 @@ def _reach(spark: SparkSession, root: str) -> str:
     raise UnreachableRoot(f"{root} does not exist")
 
 
-def _child_lister(root: str):
-    """A task function from folders to their entries; a closure, so it travels with the task."""
+def _walker(root: str, max_depth: float, extra_folders: int):
+    """A task function from folders to entries; a closure, so that it travels with the task."""
     scheme, host = urlsplit(root)[:2]
     folder = root.removeprefix(f"{scheme}:").removeprefix(f"//{host}")
-
-    def list_children(batches):
-        arrow_scheme = "s3" if scheme == "s3a" else scheme
-        store, base = fs.FileSystem.from_uri(f"{arrow_scheme}://{host}{quote(folder)}")
-        schema = pa.schema({"kind": pa.string(), "path": pa.string(), "size_bytes": pa.int64()})
-        for batch in batches:
-            for parent in batch.column("path").to_pylist():
-                entries = store.get_file_info(fs.FileSelector(f"{base.rstrip('/')}/{parent}"))
-                rows = [
-                    {
-                        "kind": DIRECTORY if entry.type == fs.FileType.Directory else FILE,
-                        "path": f"{parent}/{entry.base_name}".removeprefix("/"),
-                        "size_bytes": entry.size if entry.is_file else None,
-                    }
-                    for entry in entries
-                ]
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return list_children
+    uri = f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(folder)}"
+
+    def walk(batches):
+        store, base = fs.FileSystem.from_uri(uri)
+        queue = deque(path for batch in batches for path in batch.column("path").to_pylist())
+        room = extra_folders
+        while queue:
+            parent, found = queue.popleft(), []
+            for entry in store.get_file_info(fs.FileSelector(f"{base.rstrip('/')}/{parent}")):
+                path = f"{parent}/{entry.base_name}".removeprefix("/")
+                kind = DIRECTORY if entry.type == fs.FileType.Directory else FILE
+                is_pending = kind == DIRECTORY and path.count("/") + 1 < max_depth
+                if is_pending and room:
+                    queue.append(path)
+                    is_pending, room = False, room - 1
+                details = (entry.size, entry.mtime_ns // 1000) if entry.is_file else (None, None)
+                found.append(dict(zip(_FOUND_SCHEMA.names, (kind, path, *details, is_pending))))
+            yield pa.RecordBatch.from_pylist(found, _FOUND_SCHEMA)
+
+    return walk

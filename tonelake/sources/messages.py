@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 MESSAGE_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, broker_time timestamp, "
@@ -94,8 +94,11 @@ class FileSource:
             limit = {"maxFilesPerTrigger": self.max_files_per_batch}
         else:
             limit = {"maxBytesPerTrigger": self.max_bytes_per_batch}
-        messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, **limit)
-        return messages.where(F.col("topic").isin(*topics)) if topics else messages
+        return _of_topics(self._load(file_stream(spark).options(**limit)), topics)
+
+    def scan(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+        """The messages of the named topics, or of all, that are there now."""
+        return _of_topics(self._load(spark.read), topics)
 
     def skip_backlog(self, spark: SparkSession) -> DataFrame | None:
         """For `latest`, one empty batch that marks the present files as seen, unopened."""
@@ -104,19 +107,26 @@ class FileSource:
         unlimited = replace(self, max_files_per_batch=None, max_bytes_per_batch=2**63 - 1)
         return unlimited.read(spark, None).where(F.lit(False))
 
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        path = streamable_path(self.path) if isinstance(reader, DataStreamReader) else self.path
+        return reader.schema(MESSAGE_SCHEMA).parquet(path)
+
+
+def _of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+    return messages.where(F.col("topic").isin(*topics)) if topics else messages
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Bring rows of Spark's Kafka source into the common shape."""
     return records.select(*_KAFKA_COLUMNS).toDF(*_KAFKA_COLUMNS.values())
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, **options: int
-) -> DataFrame:
-    """Stream a Parquet folder or a single Parquet file."""
-    # The file source takes a single file only when it is spelled as a glob.
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of files of any age; Spark's default skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def streamable_path(path: str) -> str:
+    """A Parquet folder or file for a stream, which takes a single file only as a glob."""
     parent, separator, name = path.rstrip("/").rpartition("/")
-    location = f"{parent}{separator}{{{name}}}" if name.endswith(".parquet") else path
-    # By default a file dated a week before the newest, as after a restore, would be ignored.
-    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
-    return reader.parquet(location)
+    return f"{parent}{separator}{{{name}}}" if name.endswith(".parquet") else path

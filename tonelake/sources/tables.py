@@ -1,14 +1,16 @@
 """The stored tables that batch jobs read.
 
-A data folder holds exports named `NAME.parquet`, each a file or a folder. For the four feeds it
-may also be the root of a lake, so the same report runs on an export or on the landed tables.
+A data folder holds exports named `NAME.parquet`, each a file or a folder. It may also be the root
+of a lake, whose landed tables, lossless archive and own files then stand in for the exports.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonelake.feeds import FEEDS, Feed
-from tonelake.sources.messages import MESSAGE_SCHEMA, FileSource, stream_parquet
+from tonelake.sources.archived import LOSSLESS_FOLDER, ArchiveSource
+from tonelake.sources.listing import FILE, list_tree
+from tonelake.sources.messages import FileSource, file_stream, streamable_path
 from tonelake.storage.filesystem import FileSystem
 from tonelake.storage.lake import Lake
 from tonelake.storage.landed import LandedTable
@@ -22,6 +24,11 @@ def _export(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _stands_in(spark: SparkSession, lake_folder: str, export: str) -> bool:
+    files = FileSystem(spark)
+    return not files.exists(export) and files.exists(lake_folder)
+
+
 def _landed(spark: SparkSession, data_dir: str, feed: Feed) -> LandedTable | None:
     lake = Lake(spark, data_dir)
     return lake.landed(feed) if FileSystem(spark).exists(lake.landing_path(feed.table)) else None
@@ -43,18 +50,19 @@ def follow_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """`read_feed` as a stream that goes on as the table grows."""
     if table := _landed(spark, data_dir, feed):
         return conform(table.follow(), feed.history_schema)
-    return stream_parquet(spark, _export(data_dir, feed.topic), feed.history_schema)
+    export = streamable_path(_export(data_dir, feed.topic))
+    return file_stream(spark).schema(feed.history_schema).parquet(export)
 
 
-def recorded_source(data_dir: str) -> FileSource:
+def recorded_source(spark: SparkSession, data_dir: str) -> FileSource:
     """The recorded broker messages, as a source for streams."""
-    return FileSource(_export(data_dir, "topic_messages"))
+    export, archive = _export(data_dir, "topic_messages"), f"{data_dir}/{LOSSLESS_FOLDER}"
+    return ArchiveSource(archive) if _stands_in(spark, archive, export) else FileSource(export)
 
 
 def read_messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """The recorded broker messages of the named topics, or of all."""
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(recorded_source(data_dir).path)
-    return messages.where(F.col("topic").isin(*topics)) if topics else messages
+    return recorded_source(spark, data_dir).scan(spark, topics)
 
 
 def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +71,10 @@ def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The storage system's export of a lake, one row per file."""
-    return spark.read.schema(FILE_EXPORT_SCHEMA).parquet(_export(data_dir, "lake_files"))
+    """One row per file of a lake, with a path from its root."""
+    export = _export(data_dir, "lake_files")
+    if _stands_in(spark, f"{data_dir}/bronze", export):
+        files = list_tree(spark, data_dir).where(F.col("kind") == FILE)
+        file_path = F.concat(F.lit("/"), "path").alias("file_path")
+        return files.select(file_path, "size_bytes", "modified_at")
+    return spark.read.schema(FILE_EXPORT_SCHEMA).parquet(export)

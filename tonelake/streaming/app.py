@@ -51,7 +51,7 @@ class StreamApp:
         cls, spark: SparkSession, data_dir: str, lake_root: str | None = None
     ) -> "StreamApp":
         """An application whose streams work through a data folder's recorded messages and stop."""
-        return cls(recorded_source(data_dir), Lake(spark, lake_root), CATCH_UP)
+        return cls(recorded_source(spark, data_dir), Lake(spark, lake_root), CATCH_UP)
 
     def subscribe(
         self,

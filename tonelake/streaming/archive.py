@@ -3,28 +3,18 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonelake.functions.text import utf8_text
+from tonelake.sources.archived import CSV_DIALECT, LOSSLESS_FOLDER, ArchiveSource, lossless_cells
 from tonelake.storage.lake import Lake
 from tonelake.storage.landed import has_sink_batches
 from tonelake.streaming.app import StreamApp
 
-# RFC 4180 quoting. Spark's defaults would escape with backslashes and trim outer white space.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 # A file whose cells hold line breaks is read by a single task, so files are kept modest.
 _ROWS_PER_FILE = 500_000
-_BYTES_MARK = "b64:"
 
 
 class CsvArchive(ABC):
@@ -32,8 +22,8 @@ class CsvArchive(ABC):
 
     def __init__(self, lake: Lake, name: str, topics: Sequence[str] | None):
         self.lake = lake
-        self.name = f"archive/{name}"
-        self.path = lake.path(self.name)
+        self.name = name
+        self.path = lake.path(name)
         self.topics = topics
 
     @abstractmethod
@@ -49,7 +39,7 @@ class CsvArchive(ABC):
 
         def sink(messages: DataFrame) -> DataStreamWriter:
             writer = self.cells(messages).writeStream.format("csv")
-            return writer.options(path=self.path, maxRecordsPerFile=_ROWS_PER_FILE, **_CSV_DIALECT)
+            return writer.options(path=self.path, maxRecordsPerFile=_ROWS_PER_FILE, **CSV_DIALECT)
 
         return app.subscribe(self.name, self.topics, sink, self)
 
@@ -58,7 +48,7 @@ class TextArchive(CsvArchive):
     """One topic as readable `key,value` rows. Invalid UTF-8 is replaced, so it is not exact."""
 
     def __init__(self, lake: Lake, topic: str):
-        super().__init__(lake, f"text/{topic}", [topic])
+        super().__init__(lake, f"archive/text/{topic}", [topic])
 
     def cells(self, messages: DataFrame) -> DataFrame:
         """Key and value as text; null and zero bytes both give an empty cell."""
@@ -67,60 +57,20 @@ class TextArchive(CsvArchive):
 
     def read(self) -> DataFrame:
         """The archived rows, with null for an empty cell."""
-        reader = self.lake.spark.read.options(multiLine=True, **_CSV_DIALECT)
+        reader = self.lake.spark.read.options(multiLine=True, **CSV_DIALECT)
         return reader.schema("key string, value string").csv(self.path)
 
 
 class LosslessArchive(CsvArchive):
-    """Messages byte for byte, with position and time. It is also a source to replay them from."""
-
-    _SCHEMA = (
-        "topic string, msg_partition int, msg_offset bigint, broker_time_us bigint, "
-        "timestamp_type int, key string, value string"
-    )
+    """Messages byte for byte, with position and time. Streams replay them from its `source`."""
 
     def __init__(self, lake: Lake, topics: Sequence[str] | None = None):
-        super().__init__(lake, "lossless", topics)
+        super().__init__(lake, LOSSLESS_FOLDER, topics)
+        self.source = ArchiveSource(self.path)
 
     def cells(self, messages: DataFrame) -> DataFrame:
-        """One line per message. Bytes are Base64 behind a mark that tells empty from null."""
-
-        def encoded(name: str) -> Column:
-            return F.concat(F.lit(_BYTES_MARK), F.replace(F.base64(name), F.lit("\r\n")))
-
-        return messages.select(
-            F.url_encode("topic").alias("topic"),
-            "msg_partition",
-            "msg_offset",
-            F.unix_micros("broker_time").alias("broker_time_us"),
-            "timestamp_type",
-            encoded("msg_key").alias("key"),
-            encoded("msg_value").alias("value"),
-        )
+        return lossless_cells(messages)
 
     def restore(self) -> DataFrame:
         """All archived messages, in the shape that ingestion reads."""
-        return self._messages(self.lake.spark.read)
-
-    def read(self, spark: SparkSession, topics: Sequence[str] | None) -> DataFrame:
-        """The archived messages of the named topics, or of all, as a stream."""
-        messages = self._messages(spark.readStream)
-        return messages.where(F.col("topic").isin(*topics)) if topics else messages
-
-    def skip_backlog(self, spark: SparkSession) -> None:
-        """Nothing is skipped: an archive is replayed from its beginning."""
-
-    def _messages(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        def decoded(name: str) -> Column:
-            return F.unbase64(F.substr(name, F.lit(len(_BYTES_MARK) + 1)))
-
-        rows = reader.schema(self._SCHEMA).options(**_CSV_DIALECT).csv(self.path)
-        return rows.select(
-            F.url_decode(F.ifnull("topic", F.lit(""))).alias("topic"),
-            "msg_partition",
-            "msg_offset",
-            F.timestamp_micros("broker_time_us").alias("broker_time"),
-            "timestamp_type",
-            decoded("key").alias("msg_key"),
-            decoded("value").alias("msg_value"),
-        )
+        return self.source.scan(self.lake.spark)
