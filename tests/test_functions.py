@@ -49,6 +49,7 @@ PAYLOADS = [
     (b'{"ts":1,"lon":1e999}', {"ts": 1}, "bad_field"),
     (b'{"ts":1,"userId":7', {}, "malformed"),
     (b'{"ts":1,"userId":"7","zip":"a', {}, "malformed"),
+    (b'{"ts":1,"city":{"a"', {}, "malformed"),
     (b"not json", {}, "malformed"),
     (b'[{"ts":1}]', {}, "malformed"),
     (b"[]", {}, "malformed"),
@@ -92,6 +93,13 @@ def test_schemas_keep_their_names_types_and_order(feed, expected):
     assert feed.schema.simpleString() == f"struct<{expected}>"
 
 
+def test_a_payload_that_is_cut_off_anywhere_gives_no_field(spark):
+    whole = b'{"ts":1,"userId":"7","city":{"a":[{"b":"\\u00e9"}]},"lat":[1,{}],"success":true}'
+    cut = messages_of(spark, [whole[:length] for length in range(1, len(whole))])
+    assert not any(filled(row) for row in decode(cut, LOGINS.schema).collect())
+    assert rows(cut.select(rejection_reason(LOGINS.schema)).distinct()) == [("malformed",)]
+
+
 def test_bad_fields_become_null_and_the_others_stay(spark):
     payloads, fields, _ = zip(*PAYLOADS)
     decoded = decode(messages_of(spark, payloads), LOGINS.schema).collect()

@@ -23,10 +23,16 @@ def _parse(fields: Sequence[StructField]) -> Column:
     return F.from_json(F.col("msg_value").cast("string"), StructType(list(fields)), _JSON_OPTIONS)
 
 
-def _parse_into_columns(fields: Sequence[StructField]) -> Column:
+def _into_columns(parsed_once: Column) -> Column:
     # Filters are not pushed through a generator, so each payload is parsed exactly once. With
     # `parsed.*`, every later condition on a field would parse it again.
-    return F.inline(F.array(_parse(fields)))
+    return F.inline(parsed_once)
+
+
+def _unless_broken(fields: Column) -> Column:
+    """The fields, or null if the parser took broken JSON for a mere bad field and kept the rest."""
+    suspect = fields[_REJECTED.name]
+    return F.when(suspect.isNull() | F.json_object_keys(suspect).isNotNull(), fields)
 
 
 def _fractional(schema: StructType) -> list[str]:
@@ -44,7 +50,8 @@ def decode(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) ->
     too large is null while the others stay. An unreadable payload gives null in every field.
     """
     finite = {name: F.when(~_overflowed(F.col(name)), F.col(name)) for name in _fractional(schema)}
-    return messages.select(*keep, _parse_into_columns(schema.fields)).withColumns(finite)
+    parsed = F.transform(F.array(_parse([*schema.fields, _REJECTED])), _unless_broken)
+    return messages.select(*keep, _into_columns(parsed)).drop(_REJECTED.name).withColumns(finite)
 
 
 def decode_fields(
@@ -58,7 +65,7 @@ def decode_fields(
 
 def validate(messages: DataFrame, schema: StructType) -> DataFrame:
     """The payload's fields, then the `reason` that `rejection_reason` gives, from one parse."""
-    parsed = messages.select("msg_value", _parse_into_columns([*schema.fields, _REJECTED]))
+    parsed = messages.select("msg_value", _into_columns(F.array(_parse([*schema, _REJECTED]))))
     reason = _judge(F.struct(*schema.names, _REJECTED.name), schema)
     return parsed.select(*schema.names, reason.alias("reason"))
 

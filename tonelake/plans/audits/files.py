@@ -7,6 +7,7 @@ from tonelake.feeds import FEEDS
 from tonelake.functions.numbers import ceil_div
 from tonelake.functions.paths import is_hidden, parent_path, path_prefixes
 from tonelake.functions.times import HOUR_MS
+from tonelake.operators.rows import union_all
 from tonelake.plans.ingestion.landing import land_recorded
 from tonelake.sources.listing import DIRECTORY, FILE, list_tree
 from tonelake.sources.tables import read_file_export
@@ -52,8 +53,10 @@ def lake_inventory(spark: SparkSession, data_dir: str, lake_root: str | None = N
     """
     listing = take_inventory(land_recorded(spark, data_dir, lake_root, *FEEDS))
     is_checkpoint = F.substring_index("path", "/", 1) == "checkpoints"
-    directories = summarise_directories(listing.where(~is_checkpoint & ~is_hidden("path")))
-    return directories.where(F.col("n_files") > 0)
+    files = listing.where((F.col("kind") == FILE) & ~is_checkpoint & ~is_hidden("path"))
+    above = files.select(F.explode(path_prefixes(parent_path("path"))).alias("path")).distinct()
+    directories = above.where(F.col("path") != "").withColumn("kind", F.lit(DIRECTORY))
+    return summarise_directories(union_all([files, directories]))
 
 
 def lake_usage_by_directory(spark: SparkSession, data_dir: str) -> DataFrame:

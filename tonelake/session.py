@@ -59,7 +59,8 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for work that is heavy for its bytes and so must not be coalesced."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -58,11 +58,16 @@ class LandedTable:
         """Whether a stream has written to the table."""
         return has_sink_batches(self.spark, self.path)
 
-    def sink(self, events: DataFrame) -> DataStreamWriter:
-        """A writer that appends every event, however late, to the partition of its own time."""
+    def sink(self, events: DataFrame, cluster: bool = True) -> DataStreamWriter:
+        """A writer that appends every event, however late, to the partition of its own time.
+
+        Without `cluster` there is no shuffle, and each reading task writes files of its own.
+        """
         self._check_layout()
-        clustered = cluster_for_write(events.select(*self.schema.names), self.partition_by)
-        writer = clustered.writeStream.format("parquet").outputMode("append")
+        rows = events.select(*self.schema.names)
+        if cluster:
+            rows = cluster_for_write(rows, self.partition_by)
+        writer = rows.writeStream.format("parquet").outputMode("append")
         return writer.partitionBy(*self.partition_by).option("path", self.path)
 
     def follow(self) -> DataFrame:

@@ -87,7 +87,7 @@ def start_tail(app: StreamApp, feed: Feed = COMPACT_LISTENS) -> StreamingQuery:
     table = tail_table(app.lake, feed)
 
     def sink(messages: DataFrame) -> DataStreamWriter:
-        return table.sink(decode(messages, feed.schema))
+        return table.sink(decode(messages, feed.schema), cluster=False)
 
     return app.subscribe(f"tail/{feed.table}", [feed.topic], sink, table)
 

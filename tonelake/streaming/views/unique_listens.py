@@ -9,6 +9,7 @@ from tonelake.functions.numbers import fingerprint
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import utc_date
 from tonelake.operators.joins import not_stored
+from tonelake.operators.rows import first_per_group
 from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import cached
 from tonelake.streaming.views.base import LiveView
@@ -36,7 +37,7 @@ class UniqueListens(LiveView):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         marks = {"event_hash": fingerprint(*batch.columns), "event_date": utc_date()}
-        with cached(batch.distinct().withColumns(marks)) as events:
+        with cached(first_per_group(batch.withColumns(marks), _IDENTITY, ["userid"])) as events:
             stored = self.table.read(self.table.partitions_of(events))
             self.table.append(not_stored(events, stored, _IDENTITY), batch_id)
         self.table.consolidate()
