@@ -103,11 +103,24 @@ def test_the_monitor_logs_only_what_arrives_after_its_first_start(broker, caplog
 
 def test_mistakes_are_reported_with_a_failing_status(spark, caplog):
     assert main(["inventory", "--lake", "/no/such/lake"]) == 1
-    assert main(["run", "audience_cube", "--data", "x", "--time", "cutoff=2025-01-01"]) == 1
+    assert main(["run", "audience_cube", "--data", "x", "--set", "cutoff=2025-01-01"]) == 1
+    assert main(["run", "daily_top_songs", "--data", "x", "--set", "chart_length=ten"]) == 1
     assert "/no/such/lake does not exist" in caplog.text
     assert "audience_cube does not take cutoff" in caplog.text
 
 
+def test_parameters_are_described_and_reach_the_job(result_of, tmp_path, capsys):
+    assert main(["jobs", "daily_top_songs"]) == 0
+    assert "--set chart_length=... (default: 10)" in capsys.readouterr().out
+
+    listens = [{"ts": NOON, "artist": "Ada", "song": song} for song in "abb"]
+    data = ["--data", write_data_dir(tmp_path, listen_events=listens)]
+    chart = result_of("run", "daily_top_songs", *data, "--set", "chart_length=1")
+    assert rows(chart.select("song")) == [("a",)]
+    forecast = result_of("run", "forecast_hourly_listens", *data, "--set", "cutoff=2025-10-28T12")
+    assert rows(forecast)[0][:2] == (NOON * 1000, 3)
+
+
 def test_broker_options_reach_the_source(spark):
     line = "ingest --lake x --source kafka://a:1,b:2 --max-per-batch 9 --kafka client.id=a=b"
     args = build_parser().parse_args(line.split())

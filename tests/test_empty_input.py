@@ -1,4 +1,7 @@
-"""Every job runs on tables without rows."""
+"""Every job runs on tables without rows, and returns the columns that its documentation names."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +21,13 @@ def empty_data(tmp_path_factory) -> str:
     return write_data_dir(tmp_path_factory.mktemp("empty"))
 
 
+def documented_columns(job) -> list[str]:
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    return re.search(rf"^\| `{job.__name__}` .*\| (.*) \|$", guide, re.MULTILINE)[1].split(", ")
+
+
 @pytest.mark.parametrize("job", all_jobs().values())
 def test_job_runs_on_empty_tables(spark, empty_data, job):
-    assert len(rows(job(spark, empty_data))) == ROWS_REGARDLESS.get(job.__name__, 0)
+    result = job(spark, empty_data)
+    assert len(rows(result)) == ROWS_REGARDLESS.get(job.__name__, 0)
+    assert result.columns == documented_columns(job)

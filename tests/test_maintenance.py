@@ -105,6 +105,8 @@ def test_a_large_partition_of_equal_rows_is_dealt_into_files_of_the_target_size(
         land(*[NOON] * 300)
     table = lake.landed(LISTENS)
     n_bytes = partition_sizes(table.read_with_files(), table.partition_by).first().n_bytes
+    compact(table, target_bytes=n_bytes // 4 + 1)
+    assert table.version().number == 0, "one file in five too many is tolerated"
     compact(table, target_bytes=n_bytes // 3 + 1)
     sizes = Counter(rows(table.read_with_files().select("file_name")))
     assert (len(sizes), sizes.total()) == (3, 1500)

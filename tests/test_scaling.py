@@ -135,6 +135,19 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small, name):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(JOBS[name](spark, small)))
 
 
+@pytest.mark.parametrize(
+    "name", ["linked_account_groups", "song_flow_rank", "similar_artists", "user_level_history"]
+)
+def test_results_outlive_all_shuffle_files_and_cached_blocks(spark, small, name):
+    result = JOBS[name](spark, small)
+    before = rows(result)
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+        rdd.unpersist(True)
+    assert rows(result) == before != []
+
+
 @pytest.mark.parametrize(
     "job", [job for job in JOBS.values() if re.search(r"\.(reports|abuse)\.", job.__module__)]
 )

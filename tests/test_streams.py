@@ -344,3 +344,15 @@ def test_a_recording_of_several_files_is_paced_without_a_copy(spark, lake, tmp_p
     land_feeds(app, [LISTENS])
     landed = app.lake.landed(LISTENS).read()
     assert (landed.count(), len(landed.inputFiles())) == (7, 4)
+
+
+def test_each_stream_runs_in_its_own_scheduler_pool(spark, broker):
+    def current_pool() -> str | None:
+        return spark.sparkContext.getLocalProperty("spark.scheduler.pool")
+
+    pools = []
+    broker.send(listen(NOON))
+    for name in ("first", "second"):
+        stream = for_each_batch(broker.app, name, LISTENS, lambda *_: pools.append(current_pool()))
+        run_streams([stream])
+    assert (pools, current_pool()) == (["first", "second"], None)

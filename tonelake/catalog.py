@@ -2,7 +2,8 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from datetime import datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from tonelake import plans
 from tonelake.streaming import views
 from tonelake.streaming.views.base import LiveView
 
+# How a value of each parameter type is read from text.
+_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat, str | None: str}
+
 
 def _public_definitions() -> Iterator[object]:
     for package in (plans, views):
@@ -33,6 +37,20 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {value.__name__: value for value in _public_definitions() if _is_job(value)}
 
 
+def job_options(job: Callable) -> dict[str, inspect.Parameter]:
+    """The optional parameters of a job that can be given as text."""
+    optional = list(inspect.signature(job).parameters.values())[2:]
+    return {option.name: option for option in optional if option.annotation in _PARSERS}
+
+
+def parse_options(job: Callable, settings: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments for a job from text; a wrong name or value is a `ValueError`."""
+    options = job_options(job)
+    if unknown := settings.keys() - options.keys():
+        raise ValueError(f"{job.__name__} does not take {', '.join(sorted(unknown))}")
+    return {name: _PARSERS[options[name].annotation](text) for name, text in settings.items()}
+
+
 def all_views() -> dict[str, type[LiveView]]:
     """Every live view, by the name of its table."""
     classes = filter(inspect.isclass, _public_definitions())

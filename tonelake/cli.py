@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonelake.catalog import all_jobs, all_views
+from tonelake.catalog import all_jobs, all_views, job_options, parse_options
 from tonelake.feeds import FEEDS
 from tonelake.plans.audits.completeness import compare_with_messages
 from tonelake.plans.maintenance.backfill import backfill
@@ -148,14 +148,26 @@ def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a job on a data folder."""
     job = all_jobs()[args.job]
-    options = {name: datetime.fromisoformat(value) for name, value in args.time}
-    if args.lake:
-        options["lake_root"] = args.lake
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
-        raise UsageError(f"{args.job} does not take {', '.join(sorted(unknown))}")
+    settings = dict(args.set) | ({"lake_root": args.lake} if args.lake else {})
+    try:
+        options = parse_options(job, settings)
+    except ValueError as error:
+        raise UsageError(str(error)) from error
     return job(spark, args.data, **options)
 
 
+def _print_jobs(name: str | None) -> None:
+    """List the jobs, or describe one with its parameters."""
+    if name:
+        job = all_jobs()[name]
+        print(inspect.getdoc(job))
+        for option in job_options(job).values():
+            print(f"  --set {option.name}=... (default: {option.default})")
+    else:
+        for listed, job in sorted(all_jobs().items()):
+            print(f"{listed}: {inspect.getdoc(job).splitlines()[0]}")
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -236,9 +248,9 @@ def build_parser() -> ArgumentParser:
     add("job", choices=all_jobs(), metavar="JOB", help="see `tonelake jobs`")
     add("--data", required=True, help="a folder of exported tables, or a lake's root")
     add("--lake", help="where the job keeps its tables; default: a scratch folder")
-    add("--time", type=_assignment, action="append", default=[], metavar="PARAMETER=ISO_TIME")
+    add("--set", type=_assignment, action="append", default=[], metavar="PARAMETER=VALUE")
 
-    commands.add_parser("jobs", help="List the jobs.")
+    command("jobs", _print_jobs).add_argument("job", nargs="?", choices=all_jobs(), metavar="JOB")
     return parser
 
 
@@ -246,8 +258,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "jobs":
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        _print_jobs(args.job)
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -1,5 +1,8 @@
 """Complete jobs, by area. Each takes a session and a data folder and returns a DataFrame.
 
+The thresholds that a job's docstring names are the defaults of its further parameters, if it has
+any.
+
 A job that maintains tables also takes `lake_root`, and goes on from the state that it finds there.
 Without one it writes to a new lake in the session's shared scratch folder, as rehearsals always do.
 """

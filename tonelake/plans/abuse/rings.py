@@ -14,7 +14,12 @@ LOOKALIKE_JACCARD = 0.6
 LOOKALIKE_MIN_SONGS = 10
 
 
-def approx_lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lookalike_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    min_jaccard: float = LOOKALIKE_JACCARD,
+    min_songs: int = LOOKALIKE_MIN_SONGS,
+) -> DataFrame:
     """Find pairs of accounts that play nearly the same songs, a sign of artificial streaming.
 
     Accounts with ten or more songs look alike from a Jaccard similarity of 0.6. Reported measures
@@ -22,7 +27,7 @@ def approx_lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listens = read_feed(spark, data_dir, LISTENS).where(has("userid", *SONG))
     songs = listens.select(F.col("userid").alias("owner"), F.xxhash64(*SONG).alias("item"))
-    pairs = similar_sets(songs, LOOKALIKE_JACCARD, LOOKALIKE_MIN_SONGS)
+    pairs = similar_sets(songs, min_jaccard, min_songs)
     return pairs.toDF("userid_a", "userid_b", "shared_songs", "jaccard")
 
 

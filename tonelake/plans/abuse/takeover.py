@@ -16,7 +16,12 @@ JUMP_WITHIN_MS = 30 * MINUTE_MS
 JUMP_KM = 500
 
 
-def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_login_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    gap_ms: int = BURST_GAP_MS,
+    min_failures: int = BURST_FAILURES,
+) -> DataFrame:
     """Find runs of five or more failed logins, each within five minutes of the one before.
 
     `then_succeeded` tells whether a login worked in the five minutes from the last failure.
@@ -25,21 +30,23 @@ def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     failures = attempts.where(~F.col("success")).select("userid", "ts").distinct()
     columns = ["userid", "start_ts", "end_ts", "n_failures"]
     singles = failures.select("userid", "ts", "ts", F.lit(1)).toDF(*columns)
-    runs = merge_spans(singles, ["userid"], BURST_GAP_MS, "n_failures")
-    bursts = runs.where(F.col("n_failures") >= BURST_FAILURES)
+    runs = merge_spans(singles, ["userid"], gap_ms, "n_failures")
+    bursts = runs.where(F.col("n_failures") >= min_failures)
 
     # Those five minutes cover the end of one five-minute slot and the start of the next, so the
     # first and the last success of each slot are all that a burst has to be compared with.
-    slots = attempts.where("success").groupBy("userid", floor_div("ts", BURST_GAP_MS).alias("slot"))
+    slots = attempts.where("success").groupBy("userid", floor_div("ts", gap_ms).alias("slot"))
     successes = slots.agg(F.array(F.min("ts"), F.max("ts")).alias("times"))
-    end, slot = F.col("end_ts"), floor_div("end_ts", BURST_GAP_MS)
+    end, slot = F.col("end_ts"), floor_div("end_ts", gap_ms)
     probes = bursts.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    follows = F.exists("times", lambda ts: ts.between(end, end + BURST_GAP_MS))
+    follows = F.exists("times", lambda ts: ts.between(end, end + gap_ms))
     compared = probes.join(successes, ["userid", "slot"], "left").groupBy(*columns)
     return compared.agg(F.bool_or(follows.eqNullSafe(True)).alias("then_succeeded"))
 
 
-def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+def impossible_travel(
+    spark: SparkSession, data_dir: str, within_ms: int = JUMP_WITHIN_MS, jump_km: float = JUMP_KM
+) -> DataFrame:
     """Count, per account and day, consecutive requests over 500 km and at most 30 minutes apart.
 
     The position (0, 0) is what devices report without a fix, and is ignored.
@@ -49,6 +56,6 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     sighting = ["userid", "ts", "lat", "lon"]
     trips = Sequences.of(views.select(*sighting), *sighting).with_previous()
     km = great_circle_km(F.col("previous.lat"), F.col("previous.lon"), F.col("lat"), F.col("lon"))
-    jumps = trips.where((F.col("ts") - F.col("previous.ts") <= JUMP_WITHIN_MS) & (km > JUMP_KM))
+    jumps = trips.where((F.col("ts") - F.col("previous.ts") <= within_ms) & (km > jump_km))
     days = jumps.groupBy("userid", utc_date().alias("event_date"))
     return days.agg(F.count("*").alias("n_jumps"), F.max(km).alias("max_km"))

@@ -45,7 +45,9 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_outage_windows(
+    spark: SparkSession, data_dir: str, normal_one_in: int = NORMAL_ONE_IN
+) -> DataFrame:
     """Find the stretches between normal hours in which a feed has almost no events.
 
     They are candidates for a backfill. Only hourly counts pass through the windows, and empty
@@ -60,7 +62,7 @@ def feed_outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     whole_feed = Window.partitionBy("feed")
     in_order = whole_feed.orderBy("hour")
-    scaled = F.col("count") * NORMAL_ONE_IN * F.count("*").over(whole_feed)
+    scaled = F.col("count") * normal_one_in * F.count("*").over(whole_feed)
     marks = {
         "is_normal": scaled >= F.sum("count").over(whole_feed),
         "rows_through": F.sum("count").over(in_order),

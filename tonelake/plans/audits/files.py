@@ -88,14 +88,16 @@ def _data_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.withColumn("directory", parent_path(path))
 
 
-def small_file_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def small_file_partitions(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Find folders with more data files than their bytes call for, and what compaction saves."""
     total_bytes, data_files = F.sum("size_bytes"), _data_files(spark, data_dir)
     folders = data_files.groupBy("directory").agg(
         F.count("*").alias("n_files"),
         F.count_if(F.col("size_bytes") == 0).alias("n_empty"),
         total_bytes.alias("total_bytes"),
-        F.greatest(ceil_div(total_bytes, TARGET_FILE_BYTES), F.lit(1)).alias("target_files"),
+        F.greatest(ceil_div(total_bytes, target_bytes), F.lit(1)).alias("target_files"),
     )
     saved = F.col("n_files") - F.col("target_files")
     return folders.withColumn("files_saved", saved).where(saved > 0)

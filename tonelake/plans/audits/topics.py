@@ -46,7 +46,9 @@ def _message_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_fields(messages, LISTENS, "ts", keep=[*POSITION, "broker_time"])
 
 
-def preview_latest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_latest_messages(
+    spark: SparkSession, data_dir: str, count: int = PREVIEW_MESSAGES
+) -> DataFrame:
     """Show the 20 newest messages of each topic as text, in a repeatable order.
 
     A first pass over the arrival times alone finds how far back the preview reaches, so that the
@@ -54,7 +56,7 @@ def preview_latest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = read_messages(spark, data_dir)
     order = [F.desc("broker_time"), "msg_partition", F.desc("msg_offset")]
-    newest = partial(top_per_group, keys=["topic"], count=PREVIEW_MESSAGES, rank="row_no")
+    newest = partial(top_per_group, keys=["topic"], count=count, rank="row_no")
     since_ms = newest(messages, order=order[:1]).agg(F.min(arrival_ms())).first()[0]
     recent = messages.where(F.col("broker_time") >= F.timestamp_millis(F.lit(since_ms or 0)))
     return newest(recent, order=order).select(

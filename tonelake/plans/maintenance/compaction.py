@@ -12,9 +12,12 @@ from tonelake.plans.ingestion.rehearsals import paced_app
 from tonelake.session import task_count
 from tonelake.storage.landed import LandedTable, WrongLayout
 from tonelake.storage.layout import TARGET_FILE_BYTES, partition_name
-from tonelake.storage.scratch import materialize
+from tonelake.storage.scratch import stage
 from tonelake.streaming.ingest import land_feeds
 
+# A large partition is not rewritten for the few files that late events have added to it.
+TOLERATED_SURPLUS = 0.25
+
 
 class CompactionMismatch(RuntimeError):
     """The rewritten files do not hold as many rows as the files they were to replace."""
@@ -42,9 +45,9 @@ def compact(
     if since and "date" not in keys:
         raise WrongLayout(f"{table.path} has no days to choose from")
     rows = table.read_with_files().where(F.col("date") >= str(since) if since else F.lit(True))
-    before = materialize(partition_sizes(rows, keys))
+    before = stage(partition_sizes(rows, keys))
     wanted = before.withColumn("n_wanted", ceil_div("n_bytes", target_bytes))
-    plan = wanted.where(F.col("n_files") > F.col("n_wanted"))
+    plan = wanted.where(F.col("n_files") > F.col("n_wanted") * (1 + TOLERATED_SURPLUS))
     fragmented = dict(plan.select(partition_name(keys), "n_wanted").collect())
     if not fragmented:
         return before

@@ -26,11 +26,11 @@ FREQUENT_ONE_IN = 200
 FREQUENT_MIN_SESSIONS = 10
 
 
-def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_artists(spark: SparkSession, data_dir: str, count: int = SIMILAR_ARTISTS) -> DataFrame:
     """For each artist, find the five whose audiences overlap most, by exact Jaccard similarity."""
     listens = read_feed(spark, data_dir, LISTENS).where(has("artist", "userid"))
     audiences = materialize(listens.select("artist", "userid").distinct())
-    matches = top_overlaps(audiences, "artist", "userid", SIMILAR_ARTISTS)
+    matches = top_overlaps(audiences, "artist", "userid", count)
     return matches.withColumnsRenamed({"other": "other_artist", "shared": "shared_listeners"})
 
 
@@ -41,39 +41,45 @@ def recommend(listens: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     few votes get the most popular artists that they have not heard, with a score of 0. The work
     is a fixed multiple of the pairs of user and artist; users are never scored against everything.
     """
-    tastes = materialize(listens.groupBy("userid", "artist").count())
-    neighbours = top_overlaps(tastes, "artist", "userid", NEIGHBOURS)
+    # Artists travel as their place in the chart of audiences and get their names back at the end.
+    named = materialize(listens.groupBy("userid", "artist").count())
+    audiences = named.groupBy("artist").agg(F.count("*").alias("listeners"))
+    chart = number_rows(audiences, [F.desc("listeners"), "artist"], "place").drop("listeners")
+    tastes = stage(lookup(named, chart, ["artist"]).drop("artist"))
+
+    neighbours = top_overlaps(tastes, "place", "userid", NEIGHBOURS)
     vote = (F.col("jaccard") * F.log1p("count")).alias("vote")
-    votes = lookup(tastes, neighbours, ["artist"])
-    votes = votes.select("userid", F.col("other").alias("artist"), vote)
+    votes = lookup(tastes, neighbours, ["place"])
+    votes = votes.select("userid", F.col("other").alias("place"), vote)
 
     # A user who knows n artists has at least `count` unheard ones among the top n + `count`.
-    audiences = tastes.groupBy("artist").agg(F.count("*").alias("listeners"))
-    chart = number_rows(audiences, [F.desc("listeners"), "artist"], "place").drop("listeners")
     depths = tastes.groupBy("userid").agg((F.count("*") + count).alias("depth"))
-    places = depths.select("userid", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
-    popular = lookup(places, chart, ["place"])
-
-    offers = union_all([votes, popular, tastes]).groupBy("userid", "artist")
-    scored = offers.agg(
-        F.round(F.zeroifnull(F.sum("vote")), 9).alias("score"),
-        F.min("place").alias("place"),
-        F.count("count").alias("heard"),
-    )
-    order = [F.desc("score"), F.asc_nulls_last("place"), "artist"]
-    best = top_per_group(scored.where(F.col("heard") == 0), ["userid"], order, count, "rec_rank")
-    return best.select("userid", "rec_rank", "artist", "score")
+    popular = depths.select("userid", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+
+    offers = union_all([votes, popular, tastes]).groupBy("userid", "place")
+    score = F.round(F.zeroifnull(F.sum("vote")), 9).alias("score")
+    unheard = offers.agg(score, F.count("count").alias("heard")).where(F.col("heard") == 0)
+    best = top_per_group(unheard, ["userid"], [F.desc("score"), "place"], count, "rec_rank")
+    return lookup(best, chart, ["place"]).select("userid", "rec_rank", "artist", "score")
 
 
 def recommend_artists(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    count: int = RECOMMENDATIONS,
 ) -> DataFrame:
     """Recommend ten unheard artists to each user, learning only from listens before the cutoff."""
     listens = read_feed(spark, data_dir, LISTENS).where(is_timed_with("userid", "artist"))
-    return recommend(listens.where(F.col("ts") < epoch_ms(cutoff)))
+    return recommend(listens.where(F.col("ts") < epoch_ms(cutoff)), count)
 
 
-def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_artist_sets(
+    spark: SparkSession,
+    data_dir: str,
+    one_in: int = FREQUENT_ONE_IN,
+    min_sessions: int = FREQUENT_MIN_SESSIONS,
+) -> DataFrame:
     """Find the sets of artists that share at least 0.5% of the sessions, as material for mixes.
 
     Rare artists cannot be in such a set and are dropped before baskets are collected. That bounds
@@ -82,7 +88,7 @@ def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     listens = read_feed(spark, data_dir, LISTENS).where(has("sessionid", "artist"))
     heard = materialize(listens.select("sessionid", "artist").distinct())
     n_baskets = heard.select("sessionid").distinct().count()
-    needed = max(FREQUENT_MIN_SESSIONS, -(-n_baskets // FREQUENT_ONE_IN))
+    needed = max(min_sessions, -(-n_baskets // one_in))
 
     frequent = heard.groupBy("artist").count().where(F.col("count") >= needed).select("artist")
     sessions = lookup(heard, stage(frequent), ["artist"], "semi").groupBy("sessionid")

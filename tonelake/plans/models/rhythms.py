@@ -23,7 +23,7 @@ WEEK_HOURS = 168
 HISTORY_WEEKS = 3
 
 
-def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def listener_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
     """Cluster listeners into five segments by how their plays spread over the UTC day.
 
     k-means runs on each user's shares of six four-hour blocks, so heavy users weigh no more.
@@ -35,12 +35,12 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = [(F.count_if(within) / F.count("*")).alias(name) for name, within in blocks.items()]
     users = materialize(listens.groupBy("userid").agg(*shares))
     habits = users.select(*blocks).distinct()
-    if len(habits.take(SEGMENTS + 1)) <= SEGMENTS:
+    if len(habits.take(segments + 1)) <= segments:
         numbered = lookup(users, number_rows(habits, list(blocks), "number"), list(blocks))
         segment = (F.col("number") - 1).cast("int").alias("segment")
         return numbered.select("userid", segment, *blocks)
     points = users.withColumn("features", array_to_vector(F.array(*blocks)))
-    model = KMeans(k=SEGMENTS, seed=SEED, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=SEED, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).select("userid", "segment", *blocks)
 
 

@@ -14,7 +14,9 @@ from tonelake.sources.tables import read_feed
 CHART_LENGTH = 10
 
 
-def daily_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_songs(
+    spark: SparkSession, data_dir: str, chart_length: int = CHART_LENGTH
+) -> DataFrame:
     """Chart the ten most played songs of each day; repeated rows count once.
 
     Ties go to the song with more listeners, then to the first by artist and title.
@@ -25,7 +27,7 @@ def daily_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners")
     )
     order = [F.desc("plays"), F.desc("listeners"), *SONG]
-    chart = top_per_group(songs, ["event_date"], order, CHART_LENGTH, "chart_rank")
+    chart = top_per_group(songs, ["event_date"], order, chart_length, "chart_rank")
     return chart.select("event_date", "chart_rank", *SONG, "plays", "listeners")
 
 

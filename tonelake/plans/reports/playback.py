@@ -20,7 +20,9 @@ def session_plays(listens: DataFrame) -> DataFrame:
     return listens.where(is_timed_with("sessionid", *SONG)).select("sessionid", "ts", *SONG)
 
 
-def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_skip_rates(
+    spark: SparkSession, data_dir: str, skip_within_ms: int = SKIP_WITHIN_MS
+) -> DataFrame:
     """Estimate how often each song is skipped: the session's next song starts within 30 seconds.
 
     A session's last play says nothing either way and is left out of the rate.
@@ -31,7 +33,7 @@ def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = followed.groupBy(*SONG).agg(
         F.count("*").alias("plays"),
         F.count(heard_ms).alias("n_followed"),
-        F.count_if(heard_ms < SKIP_WITHIN_MS).alias("n_skipped"),
+        F.count_if(heard_ms < skip_within_ms).alias("n_skipped"),
     )
     return counts.withColumn("skip_rate", F.try_divide("n_skipped", "n_followed"))
 

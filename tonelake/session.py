@@ -14,6 +14,7 @@ Result = TypeVar("Result")
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -57,6 +58,18 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Give what starts within a block its own share of the cores, under fair scheduling."""
+    context, key = spark.sparkContext, "spark.scheduler.pool"
+    outer = context.getLocalProperty(key)
+    context.setLocalProperty(key, outer or name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(key, outer)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for work that is heavy for its bytes and so must not be coalesced."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tonelake.session import session_defaults
+from tonelake.session import scheduler_pool, session_defaults
 from tonelake.sources.messages import MessageSource
 from tonelake.sources.tables import recorded_source
 from tonelake.storage.filesystem import FileSystem
@@ -95,7 +95,9 @@ class StreamApp:
         else:
             writer = writer.trigger(processingTime=self.trigger)
         writer = writer.queryName(name + self.name_suffix).option("checkpointLocation", checkpoint)
-        with session_defaults(self.lake.spark, WRITE_SETTINGS):
+        # With a pool each, one feed that catches up on a backlog does not starve the others.
+        spark = self.lake.spark
+        with session_defaults(spark, WRITE_SETTINGS), scheduler_pool(spark, name):
             return writer.start()
 
     @property
