@@ -13,7 +13,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.support import (
     NOON,
@@ -32,7 +32,7 @@ from tonelake.plans.ingestion.rehearsals import paced_app
 from tonelake.session import session_defaults
 from tonelake.sources.messages import FileSource, KafkaSource, from_kafka
 from tonelake.storage.lake import Lake
-from tonelake.streaming.app import CATCH_UP, LostCheckpoint, StreamApp, run_streams
+from tonelake.streaming.app import CATCH_UP, LostCheckpoint, LostOutput, StreamApp, run_streams
 from tonelake.streaming.archive import LosslessArchive, TextArchive
 from tonelake.streaming.ingest import land_feeds, landing_table, start_landing
 from tonelake.streaming.monitor import for_each_batch, start_monitor, traffic_table
@@ -356,3 +356,23 @@ def test_each_stream_runs_in_its_own_scheduler_pool(spark, broker):
         stream = for_each_batch(broker.app, name, LISTENS, lambda *_: pools.append(current_pool()))
         run_streams([stream])
     assert (pools, current_pool()) == (["first", "second"], None)
+
+
+def test_a_checkpoint_is_refused_for_a_table_that_it_did_not_fill(broker):
+    broker.send(listen(NOON))
+    land_feeds(broker.app, [LISTENS])
+    with pytest.raises(LostOutput):
+        land_feeds(broker.app, [replace(LISTENS, table="renamed")])
+
+
+def test_a_tail_that_first_started_on_an_empty_source_skips_nothing_later(lake, tmp_path):
+    broker = Broker(lake, tmp_path / "inbox", starting="latest")
+    land_feeds(broker.app, [LISTENS])
+    broker.send(listen(NOON))
+    land_feeds(broker.app, [LISTENS])
+    assert landed_times(lake) == [NOON]
+
+
+def test_a_missing_recording_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="topic_messages.parquet"):
+        land_feeds(StreamApp.replaying(spark, str(tmp_path)))

@@ -139,3 +139,13 @@ def test_the_song_summary_stays_small_and_within_its_bound(broker, lake):
     estimates = Counter({row.song: row.plays for row in reported})
     for song, plays in truth.items():
         assert 0 <= plays - estimates[song] <= truth.total() / (counters + 1)
+
+
+@pytest.mark.parametrize("view_class", [ErrorAlerts, UserVisits])
+def test_a_view_can_start_at_the_end_of_the_source(lake, tmp_path, view_class):
+    broker = Broker(lake, tmp_path / "inbox", starting="latest")
+    for ts in (NOON, MIDNIGHT):
+        failure = {"ts": ts, "userId": 1, "status": 500}
+        broker.send(*(message(PAGE_VIEWS.topic, failure, ts) for _ in range(2)))
+        run_streams([view_class(lake).start(broker.app)])
+    assert view_class(lake).read().count() == 1

@@ -23,7 +23,14 @@ from tonelake.sources.messages import FileSource, KafkaSource, MessageSource
 from tonelake.sources.tables import read_feed
 from tonelake.storage.lake import Lake
 from tonelake.storage.landed import LandedTable, WrongLayout
-from tonelake.streaming.app import CATCH_UP, EVERY_MINUTE, LostCheckpoint, StreamApp, run_streams
+from tonelake.streaming.app import (
+    CATCH_UP,
+    EVERY_MINUTE,
+    LostCheckpoint,
+    LostOutput,
+    StreamApp,
+    run_streams,
+)
 from tonelake.streaming.archive import LosslessArchive, TextArchive
 from tonelake.streaming.ingest import land_feeds, start_unified_landing
 from tonelake.streaming.monitor import start_monitor
@@ -265,7 +272,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.handler(SparkSession.getActiveSession() or build_session(), args)
-    except (UsageError, UnreachableRoot, LostCheckpoint, WrongLayout) as error:
+    except (UsageError, UnreachableRoot, LostCheckpoint, LostOutput, WrongLayout) as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

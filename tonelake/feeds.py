@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     BooleanType,
-    DataType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -15,37 +14,47 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# Payload fields that are not text, with the types they have unless a feed says otherwise.
-_FIELD_TYPES = {
-    "ts": LongType(),
-    "sessionId": IntegerType(),
-    "status": IntegerType(),
-    "itemInSession": IntegerType(),
-    "lon": DoubleType(),
-    "lat": DoubleType(),
-    "userId": IntegerType(),
-    "registration": LongType(),
-    "success": BooleanType(),
-    "duration": DoubleType(),
-}
+# The payload fields of each kind of event, in column order. Every field is nullable.
+_REQUEST_FIELDS = """
+    ts bigint, sessionId int, page string, auth string, method string, status int, level string,
+    itemInSession int, city string, zip string, state string, userAgent string, lon double,
+    lat double, userId int, lastName string, firstName string, gender string, registration bigint
+"""
+_LOGIN_FIELDS = """
+    ts bigint, sessionId int, level string, itemInSession int, city string, zip string,
+    state string, userAgent string, lon double, lat double, userId int, lastName string,
+    firstName string, gender string, registration bigint, success boolean
+"""
+_LISTEN_FIELDS = """
+    ts bigint, sessionId bigint, level string, itemInSession int, city string, zip string,
+    state string, userAgent string, lon double, lat double, userId bigint, lastName string,
+    firstName string, gender string, registration bigint, success boolean, artist string,
+    song string, duration double, auth string, page string, method string, status int
+"""
+_COMPACT_LISTEN_FIELDS = """
+    artist string, song string, duration float, ts bigint, sessionId bigint, auth string,
+    level string, itemInSession bigint, city string, zip string, state string, userAgent string,
+    lon float, lat float, userId bigint, lastName string, firstName string, gender string,
+    registration bigint
+"""
+_TIME_FIELDS = "event_time timestamp, date string, hour int"
 
-# The fields with which every payload describes the user and the device, in column order.
-_CONTEXT = (
-    "level itemInSession city zip state userAgent lon lat "
-    "userId lastName firstName gender registration"
-)
 _WIDE_IDS = {"sessionId": LongType(), "userId": LongType()}
-
-_TIME_FIELDS = [
-    StructField("event_time", TimestampType()),
-    StructField("date", StringType()),
-    StructField("hour", IntegerType()),
-]
+_TYPES = {
+    "bigint": LongType(),
+    "boolean": BooleanType(),
+    "double": DoubleType(),
+    "float": FloatType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "timestamp": TimestampType(),
+}
 
 
-def _schema(names: str, **overrides: DataType) -> StructType:
-    types = _FIELD_TYPES | overrides
-    return StructType([StructField(name, types.get(name, StringType())) for name in names.split()])
+def _schema(fields: str) -> StructType:
+    """Like `StructType.fromDDL`, which cannot be used on import since it needs a session."""
+    declared = (field.split() for field in fields.split(","))
+    return StructType([StructField(name, _TYPES[kind]) for name, kind in declared])
 
 
 @dataclass(frozen=True)
@@ -59,7 +68,7 @@ class Feed:
     @property
     def landed_schema(self) -> StructType:
         """The payload fields followed by the time columns that landing adds."""
-        return StructType(self.schema.fields + _TIME_FIELDS)
+        return StructType(self.schema.fields + _schema(_TIME_FIELDS).fields)
 
     @property
     def history_schema(self) -> StructType:
@@ -69,34 +78,14 @@ class Feed:
         )
 
 
-_REQUEST = _schema(f"ts sessionId page auth method status {_CONTEXT}")
-
 # Existing lakes keep page views in a folder whose name, unlike the topic's, is singular.
-PAGE_VIEWS = Feed("page_view_events", "page_view_event", _REQUEST)
-LISTENS = Feed(
-    "listen_events",
-    "listen_events",
-    _schema(
-        f"ts sessionId {_CONTEXT} success artist song duration auth page method status",
-        **_WIDE_IDS,
-    ),
-)
-LOGINS = Feed("auth_events", "auth_events", _schema(f"ts sessionId {_CONTEXT} success"))
-STATUS_CHANGES = Feed("status_change_events", "status_change_events", _REQUEST)
+PAGE_VIEWS = Feed("page_view_events", "page_view_event", _schema(_REQUEST_FIELDS))
+LISTENS = Feed("listen_events", "listen_events", _schema(_LISTEN_FIELDS))
+LOGINS = Feed("auth_events", "auth_events", _schema(_LOGIN_FIELDS))
+STATUS_CHANGES = Feed("status_change_events", "status_change_events", _schema(_REQUEST_FIELDS))
 
 # A lighter reading of the listen topic for watching it live.
-COMPACT_LISTENS = Feed(
-    "listen_events",
-    "listen_events_compact",
-    _schema(
-        f"artist song duration ts sessionId auth {_CONTEXT}",
-        duration=FloatType(),
-        itemInSession=LongType(),
-        lon=FloatType(),
-        lat=FloatType(),
-        **_WIDE_IDS,
-    ),
-)
+COMPACT_LISTENS = Feed("listen_events", "listen_events_compact", _schema(_COMPACT_LISTEN_FIELDS))
 
 FEEDS = (PAGE_VIEWS, LISTENS, LOGINS, STATUS_CHANGES)
 FEED_TOPICS = [feed.topic for feed in FEEDS]

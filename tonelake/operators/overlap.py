@@ -101,7 +101,7 @@ def _contenders(counted: DataFrame, broad: DataFrame, count: int) -> DataFrame:
     limits = stage(_floors(known, count).join(n_broad, "id", "left").fillna({"broad": 0}))
 
     other_limits = limits.select("id", "broad").toDF("other_id", "other_broad")
-    bounded = lookup(lookup(known, limits, ["id"]), other_limits, ["other_id"])
+    bounded = known.join(limits, "id").join(other_limits, "other_id")
     at_most = F.col("shared") + F.least("broad", "other_broad")
     hopeful = bounded.where(_jaccard(at_most) >= F.col("floor")).select(*_PAIR, "shared")
     hidden = _linked_by_broad_only(broad, limits.select("id", "floor"), count)

@@ -11,7 +11,6 @@ from tonelake.functions.events import SONG, has, plausible_duration
 from tonelake.functions.numbers import fingerprint
 from tonelake.functions.text import name_key
 from tonelake.functions.times import is_valid_time
-from tonelake.operators.joins import lookup
 from tonelake.operators.rows import distinct_events
 from tonelake.session import side_by_side
 from tonelake.sources.tables import read_feed
@@ -75,5 +74,5 @@ def listen_star_schema(
         spark, [partial(dimension, "song", SONG), partial(dimension, "place", PLACE)]
     )
     facts = lake.publish("star/listens", distinct_events(listens, *_MEASURES, song_id, place_id))
-    joined = lookup(lookup(facts, songs, ["song_id"]), places, ["place_id"])
+    joined = facts.join(songs, "song_id").join(places, "place_id")
     return joined.select(*_MEASURES, "song_id", *SONG, "place_id", *PLACE)

@@ -46,11 +46,11 @@ def lossless_cells(messages: DataFrame) -> DataFrame:
 class ArchiveSource(FileSource):
     """The messages of a lossless archive, exactly as the broker held them."""
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         def decoded(name: str) -> Column:
             return F.unbase64(F.substr(name, F.lit(len(_BYTES_MARK) + 1)))
 
-        cells = reader.schema(_CELL_SCHEMA).options(**CSV_DIALECT).csv(self.path)
+        cells = reader.schema(_CELL_SCHEMA).options(**CSV_DIALECT).csv(path)
         return cells.select(
             F.url_decode(F.ifnull("topic", F.lit(""))).alias("topic"),
             "msg_partition",

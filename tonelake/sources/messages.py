@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tonelake.storage.filesystem import FileSystem
+
 MESSAGE_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, broker_time timestamp, "
     "timestamp_type int, msg_key binary, msg_value binary"
@@ -94,11 +96,12 @@ class FileSource:
             limit = {"maxFilesPerTrigger": self.max_files_per_batch}
         else:
             limit = {"maxBytesPerTrigger": self.max_bytes_per_batch}
-        return _of_topics(self._load(file_stream(spark).options(**limit)), topics)
+        reader = file_stream(spark).options(**limit)
+        return _of_topics(self._load(reader, streamable_path(spark, self.path)), topics)
 
     def scan(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         """The messages of the named topics, or of all, that are there now."""
-        return _of_topics(self._load(spark.read), topics)
+        return _of_topics(self._load(spark.read, self.path), topics)
 
     def skip_backlog(self, spark: SparkSession) -> DataFrame | None:
         """For `latest`, one empty batch that marks the present files as seen, unopened."""
@@ -107,8 +110,7 @@ class FileSource:
         unlimited = replace(self, max_files_per_batch=None, max_bytes_per_batch=2**63 - 1)
         return unlimited.read(spark, None).where(F.lit(False))
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        path = streamable_path(self.path) if isinstance(reader, DataStreamReader) else self.path
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         return reader.schema(MESSAGE_SCHEMA).parquet(path)
 
 
@@ -126,7 +128,7 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def streamable_path(path: str) -> str:
-    """A Parquet folder or file for a stream, which takes a single file only as a glob."""
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{separator}{{{name}}}" if name.endswith(".parquet") else path
+def streamable_path(spark: SparkSession, path: str) -> str:
+    """A folder or file for a stream, which takes a single file only as a glob."""
+    parent, separator, name = path.rpartition("/")
+    return f"{parent}{separator}{{{name}}}" if FileSystem(spark).is_file(path) else path

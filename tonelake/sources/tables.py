@@ -31,7 +31,8 @@ def _stands_in(spark: SparkSession, lake_folder: str, export: str) -> bool:
 
 def _landed(spark: SparkSession, data_dir: str, feed: Feed) -> LandedTable | None:
     lake = Lake(spark, data_dir)
-    return lake.landed(feed) if FileSystem(spark).exists(lake.landing_path(feed.table)) else None
+    has_landed = _stands_in(spark, lake.landing_path(feed.table), _export(data_dir, feed.topic))
+    return lake.landed(feed) if has_landed else None
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -50,7 +51,7 @@ def follow_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """`read_feed` as a stream that goes on as the table grows."""
     if table := _landed(spark, data_dir, feed):
         return conform(table.follow(), feed.history_schema)
-    export = streamable_path(_export(data_dir, feed.topic))
+    export = streamable_path(spark, _export(data_dir, feed.topic))
     return file_stream(spark).schema(feed.history_schema).parquet(export)
 
 

@@ -29,6 +29,11 @@ class FileSystem:
         store, location = self._resolve(path)
         return store.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file at the path."""
+        store, location = self._resolve(path)
+        return store.exists(location) and store.getFileStatus(location).isFile()
+
     def _glob(self, pattern: str):
         store, location = self._resolve(pattern)
         return store.globStatus(location) or []

@@ -7,6 +7,7 @@ current. Until that file exists, readers see the table as it was. A table has on
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -31,6 +32,8 @@ MAX_WRITES = 30
 # The name of the only partition of a table without partition columns.
 _WHOLE_TABLE = ""
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -203,6 +206,7 @@ class VersionedTable:
         )
         self._files.create_text(self._commit_path(version.number), json.dumps(asdict(version)))
         self._committed = version
+        log.info("%s: version %d, %d new folders", self.path, version.number, len(write.partitions))
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:012d}.json"

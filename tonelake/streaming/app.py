@@ -1,5 +1,6 @@
 """Starting streams safely and waiting for them."""
 
+import logging
 import zlib
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -22,6 +23,9 @@ MESSAGE_COUNT = "message_count"
 _POLL_SECONDS = 0.2
 
 BatchAction = Callable[[DataFrame, int], None]
+Sink = Callable[[DataFrame], DataStreamWriter]
+
+log = logging.getLogger(__name__)
 
 
 class Output(Protocol):
@@ -35,6 +39,10 @@ class LostCheckpoint(RuntimeError):
     """A stream's output has batches that its checkpoint knows nothing about."""
 
 
+class LostOutput(RuntimeError):
+    """A stream's checkpoint has batches that its output knows nothing about."""
+
+
 @dataclass(frozen=True)
 class StreamApp:
     """What the streams of one application share: a source, a lake and a trigger.
@@ -54,18 +62,12 @@ class StreamApp:
         return cls(recorded_source(spark, data_dir), Lake(spark, lake_root), CATCH_UP)
 
     def subscribe(
-        self,
-        name: str,
-        topics: Sequence[str] | None,
-        sink: Callable[[DataFrame], DataStreamWriter],
-        output: Output | None = None,
+        self, name: str, topics: Sequence[str] | None, sink: Sink, output: Output | None = None
     ) -> StreamingQuery:
         """Start the stream `name` from some topics, or all, into the writer that `sink` builds."""
         spark = self.lake.spark
         if not self._has_logged(name, "commits"):
-            backlog = self.source.skip_backlog(spark)
-            if backlog is not None:
-                run_streams([replace(self, trigger=CATCH_UP).start(name, sink(backlog), output)])
+            self._skip_backlog(name, sink, output)
         # A file source counts the rows of all topics in its files, so count the subscribed ones.
         messages = self.source.read(spark, topics).observe(MESSAGE_COUNT, F.count("*").alias("n"))
         return self.start(name, sink(messages), output)
@@ -82,14 +84,11 @@ class StreamApp:
     def start(
         self, name: str, writer: DataStreamWriter, output: Output | None = None
     ) -> StreamingQuery:
-        """Start a writer, or resume it from the checkpoint of that name.
-
-        A new checkpoint numbers its batches from 0 again, and an output that has those numbers
-        would silently discard them as replays. That combination is refused.
-        """
+        """Start a writer, or resume it from the checkpoint of that name."""
         checkpoint = self.lake.checkpoint(name)
-        if output is not None and not self._has_logged(name, "offsets") and output.has_batches():
-            raise LostCheckpoint(f"the output of {name} has batches, but {checkpoint} is empty")
+        if output is not None:
+            self._check_pair(name, output)
+        log.info("starting %s with the checkpoint %s", name, checkpoint)
         if self.trigger == CATCH_UP:
             writer = writer.trigger(availableNow=True)
         else:
@@ -105,8 +104,28 @@ class StreamApp:
         """Tells this lake's queries from those of another lake in the same session."""
         return f"@{zlib.crc32(self.lake.root.encode()):08x}"
 
-    def _has_logged(self, name: str, log: str) -> bool:
-        return FileSystem(self.lake.spark).count(f"{self.lake.checkpoint(name)}/{log}") > 0
+    def _skip_backlog(self, name: str, sink: Sink, output: Output | None) -> None:
+        """Move a new stream to its source's end, once; an empty source leaves no batch to tell."""
+        files, mark = FileSystem(self.lake.spark), f"{self.lake.checkpoint(name)}/backlog_skipped"
+        backlog = self.source.skip_backlog(self.lake.spark)
+        if backlog is not None and not files.exists(mark):
+            run_streams([replace(self, trigger=CATCH_UP).start(name, sink(backlog), output)])
+            files.create_text(mark, "")
+
+    def _check_pair(self, name: str, output: Output) -> None:
+        """Refuse a checkpoint without its output, or the reverse; either loses rows silently.
+
+        A new checkpoint numbers its batches from 0 again, and an old output discards those as
+        replays. An old checkpoint never sends a new output what it has sent before.
+        """
+        checkpoint, has_batches = self.lake.checkpoint(name), output.has_batches()
+        if has_batches and not self._has_logged(name, "offsets"):
+            raise LostCheckpoint(f"the output of {name} has batches, but {checkpoint} is empty")
+        if not has_batches and self._has_logged(name, "commits"):
+            raise LostOutput(f"{checkpoint} has batches, but the output of {name} has none")
+
+    def _has_logged(self, name: str, part: str) -> bool:
+        return FileSystem(self.lake.spark).count(f"{self.lake.checkpoint(name)}/{part}") > 0
 
 
 def run_streams(queries: Iterable[StreamingQuery]) -> None:
