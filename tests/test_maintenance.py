@@ -24,7 +24,8 @@ from tonelake.plans.maintenance.recovery import DAMAGED_SCHEMA, recover
 from tonelake.plans.maintenance.refreshing import DailyArtistPlays
 from tonelake.storage.landed import WrongLayout
 from tonelake.storage.versioned import VersionedTable
-from tonelake.streaming.ingest import land_feeds
+from tonelake.streaming.app import run_streams
+from tonelake.streaming.ingest import land_feeds, landing_table, start_landing
 
 
 class Stopped(Exception):
@@ -290,3 +291,17 @@ def test_a_crashed_batchs_file_is_unused_once_a_later_batch_has_committed(lake,
     listed = unused_files(lake).select("path", "reason")
     assert rows(listed) == [(str(stray.relative_to(lake.root)), "unlogged")]
     assert lake.landed(LISTENS).read().count() == 2
+
+
+def test_compaction_refuses_to_drop_columns_that_were_landed_as_extras(lake, tmp_path):
+    broker, extras = Broker(lake, tmp_path / "inbox"), ["msg_offset"]
+    for _ in range(2):
+        broker.send(message(LISTENS.topic, {"ts": NOON}))
+        run_streams([start_landing(broker.app, LISTENS, keep=extras)])
+    with pytest.raises(WrongLayout, match="msg_offset"):
+        compact(lake.landed(LISTENS))
+
+    table = landing_table(lake, LISTENS, keep=extras)
+    before = rows(table.read())
+    compact(table)
+    assert (rows(table.read()), len(table.read().inputFiles())) == (before, 1)

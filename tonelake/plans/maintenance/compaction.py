@@ -1,6 +1,7 @@
 """Rewriting the many small files that a stream leaves into few large ones."""
 
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,9 @@ def compact(
     fragmented = dict(plan.select(partition_name(keys), "n_wanted").collect())
     if not fragmented:
         return before
+    stored = table.spark.read.parquet(unquote(rows.inputFiles()[0])).columns
+    if undeclared := sorted(set(stored) - set(table.schema.names)):
+        raise WrongLayout(f"compacting {table.path} would drop its columns {undeclared}")
 
     def check(written: DataFrame) -> None:
         expected = plan.select(*keys, "n_rows")

@@ -84,7 +84,9 @@ def _walker(root: str, max_depth: float, extra_folders: int):
         room = extra_folders
         while queue:
             parent, found = queue.popleft(), []
-            for entry in store.get_file_info(fs.FileSelector(f"{base.rstrip('/')}/{parent}")):
+            # In a live lake, a writer's temporary folder can be gone by the time it is listed.
+            content = fs.FileSelector(f"{base.rstrip('/')}/{parent}", allow_not_found=True)
+            for entry in store.get_file_info(content):
                 path = f"{parent}/{entry.base_name}".removeprefix("/")
                 kind = DIRECTORY if entry.type == fs.FileType.Directory else FILE
                 is_pending = kind == DIRECTORY and path.count("/") + 1 < max_depth

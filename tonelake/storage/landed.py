@@ -30,7 +30,7 @@ def is_flat(spark: SparkSession, path: str) -> bool:
 
 
 class WrongLayout(ValueError):
-    """A table is stored flat where partitions are expected, or the reverse."""
+    """A table is not stored with the partitions or columns that are expected."""
 
 
 class LandedTable:
