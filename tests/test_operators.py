@@ -37,6 +37,7 @@ def in_order(request, monkeypatch):
     """Orders rows by `at`: in slices of a fixed width, or doubled and cut as their sizes say."""
     if request.param == "even ranges":
         monkeypatch.setattr(sequences, "CROWDED_ROWS", 0)
+        monkeypatch.setattr(sequences, "MIN_RANGE_ROWS", 1)
     if isinstance(request.param, str):
         return lambda rows: Sequences.of(rows.union(rows), "key", "at")
     return lambda rows: Sequences.in_slices(rows, ["key"], "at", request.param)
@@ -57,6 +58,7 @@ def test_neighbours_do_not_depend_on_the_slices(series, in_order):
 @pytest.mark.parametrize("crowded_rows", [0, 100, 1000])
 def test_neighbours_follow_the_tie_breaker_across_slices(series, monkeypatch, crowded_rows):
     monkeypatch.setattr(sequences, "CROWDED_ROWS", crowded_rows)
+    monkeypatch.setattr(sequences, "MIN_RANGE_ROWS", 1)
     assert_neighbours(Sequences.of(series, "key", "at", "tie"), series)
 
 
@@ -126,7 +128,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 
 
 @pytest.mark.parametrize("hub_edges", [100, 1], ids=["no hubs", "split hubs"])
-def test_page_rank_with_a_cycle_a_dead_end_and_an_isolated_node(spark, hub_edges):
+def test_page_rank_with_a_cycle_a_dead_end_and_an_isolated_node(spark, monkeypatch, hub_edges):
+    monkeypatch.setattr("tonelake.operators.walks.MIN_TASK_EDGES", 1)
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (1, 3, 2), (3, 4, 1), (4, 3, 5), (5, 0, 1)]
     graph = spark.createDataFrame(edges, "source bigint, target bigint, weight bigint")
     expected = list(brute_force.page_rank(list(range(7)), edges).items())

@@ -1,4 +1,4 @@
-"""Versioned tables, scratch space and the listing."""
+"""Versioned tables, scratch space, session settings and the listing."""
 
 from datetime import date
 from pathlib import Path
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tonelake.plans.audits.files import summarise_directories
+from tonelake.session import session_settings
 from tonelake.sources.listing import UnreachableRoot, list_tree
 from tonelake.storage.filesystem import FileSystem
 from tonelake.storage.keyed import KeyedTable
@@ -148,3 +149,11 @@ def test_an_empty_root_is_reported(spark, tree, caplog):
 def test_a_root_out_of_reach_is_an_error(spark, root):
     with pytest.raises(UnreachableRoot, match=root):
         list_tree(spark, root)
+
+
+def test_settings_are_restored_even_after_a_failure(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with pytest.raises(KeyError), session_settings(spark, {chosen: "3", unset: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("3", "5")
+        raise KeyError
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tonelake.functions.numbers import ColumnOrName, floor_div
 from tonelake.operators.rows import union_all
-from tonelake.session import task_count
+from tonelake.session import task_count, tasks_for
 from tonelake.storage.scratch import stage
 
 # A key with no more rows than this is not worth cutting, whatever share of the input it has.
 CROWDED_ROWS = 10_000
+MIN_RANGE_ROWS = 2_500
 
 
 @dataclass(frozen=True)
@@ -69,14 +70,14 @@ class Sequences:
         rows share a time. All other keys take a single shuffle. `events` is counted first, so it
         should be a scan or a stored result.
         """
-        tasks = task_count(events.sparkSession)
-        crowded = _crowded_keys(events, key, tasks)
+        crowded = _crowded_keys(events, key)
         is_crowded = F.col(key).isin(*crowded)
         whole = events.where(~is_crowded).repartition(key).distinct()
         if not crowded:
             return cls([key], list(order), whole)
 
         # Range borders can differ from one evaluation to the next, so the ranges are stored.
+        tasks = tasks_for(events.sparkSession, sum(crowded.values()), MIN_RANGE_ROWS)
         ranges = events.where(is_crowded).distinct().repartitionByRange(tasks, key, *order)
         sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()))
         return cls([key], list(order), whole, sliced, tasks)
@@ -151,12 +152,12 @@ class Sequences:
         return joined.repartitionById(self.tasks, "_slice")
 
 
-def _crowded_keys(events: DataFrame, key: str, tasks: int) -> list:
-    """The keys with over one task's share of the rows; there are fewer of them than tasks."""
+def _crowded_keys(events: DataFrame, key: str) -> dict:
+    """The row counts of the keys with over one task's share; there are fewer such than tasks."""
     sizes = events.groupBy(key).count()
-    share = sizes.agg(F.sum("count") / tasks).scalar()
+    share = sizes.agg(F.sum("count") / task_count(events.sparkSession)).scalar()
     crowded = sizes.where(F.col("count") > F.greatest(share, F.lit(CROWDED_ROWS)))
-    return [row[key] for row in crowded.collect()]
+    return dict(crowded.collect())
 
 
 def _preceding_value(measure: Running, in_order: WindowSpec) -> Column:

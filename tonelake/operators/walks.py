@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tonelake.functions.numbers import ceil_div
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import union_all
-from tonelake.session import session_defaults
+from tonelake.session import session_settings, tasks_for
 from tonelake.storage.scratch import cached, materialize
 
 STEPS_PER_CHECKPOINT = 8
@@ -19,6 +20,7 @@ MAX_CHECKPOINTS = 2_000
 
 # A node with more outgoing edges than this has them spread over several tasks.
 HUB_EDGES = 200_000
+MIN_TASK_EDGES = 50_000
 
 # A chain with at most this many transitions is a small model, whatever amount of data it was
 # counted from, and is solved directly.
@@ -133,9 +135,11 @@ def _iteration(
     nodes = nodes.select("node", "inflow").join(exits, "node", "left").fillna({"exits": 0})
     nodes = materialize(nodes.withColumn("pieces", ceil_div(F.col("exits") + 1, hub_edges)))
 
-    hubs = nodes.where(F.col("pieces") > 1).select(F.col("node").alias("source"), "pieces")
+    is_hub = F.col("pieces") > 1
+    n_edges, n_hubs = nodes.agg(F.zeroifnull(F.sum(F.col("exits") + 1)), F.count_if(is_hub)).first()
     keys, piece = ["source"], "0"
-    if not hubs.isEmpty():
+    if n_hubs:
+        hubs = nodes.where(is_hub).select(F.col("node").alias("source"), "pieces")
         keys, piece = ["source", "piece"], "explode(sequence(0, pieces - 1))"
         own_piece = F.pmod(F.xxhash64("target"), F.col("pieces"))
         moves = lookup(moves, hubs, ["source"], "left").withColumn("piece", own_piece)
@@ -143,16 +147,19 @@ def _iteration(
     # A loop without a share brings each node its inflow and keeps it if nothing else enters it.
     loops = nodes.select("node", "node", "inflow", "pieces")
     flows = union_all([moves.drop("pieces"), loops.toDF("source", "target", "inflow", "pieces")])
-    flows = materialize(flows.fillna(0)).repartition(*keys)
+    flows = materialize(flows.fillna(0))
 
     steps = "SELECT node, pieces, value FROM {state}"
     for _ in range(STEPS_PER_CHECKPOINT):
         steps = _STEP.format(values=steps, piece=piece, keys=", ".join(keys))
 
-    def advance(state: DataFrame) -> DataFrame:
-        values = spark.sql(steps, state=state, flows=flows).drop("pieces").hint("shuffle_hash")
+    def advance(placed: DataFrame, state: DataFrame) -> DataFrame:
+        values = spark.sql(steps, state=state, flows=placed).drop("pieces").hint("shuffle_hash")
         start = state.drop("before").withColumnRenamed("value", "before")
         return materialize(start.join(values, "node"))
 
-    with session_defaults(spark, _STEP_SETTINGS), cached(flows):
-        yield nodes.withColumns({"value": F.col("inflow"), "before": F.lit(0.0)}), advance
+    tasks = tasks_for(spark, n_edges, MIN_TASK_EDGES)
+    settings = _STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(tasks)}
+    first = nodes.withColumns({"value": F.col("inflow"), "before": F.lit(0.0)})
+    with session_settings(spark, settings), cached(flows.repartition(*keys)) as placed:
+        yield first, partial(advance, placed)

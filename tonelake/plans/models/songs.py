@@ -1,5 +1,7 @@
 """What the order of plays within sessions says about songs."""
 
+import math
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
@@ -24,6 +26,9 @@ from tonelake.storage.scratch import materialize, stage
 
 DIMENSIONS = 32
 
+# Every ALS block exchanges factors with every other, so blocks grow as the root of the edges.
+_EDGES_PER_EXCHANGE = 4_000
+
 
 def song_graph(listens: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The songs, each with a `node` number and its `plays`, and the edges between them.
@@ -59,21 +64,25 @@ def embed_songs(listens: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     own = F.ifnull("own", F.array_repeat(F.lit(0.0), dimensions))
     songs = songs.join(_factorise(edges, dimensions), "node", "left").withColumn("own", own)
     mean = vector_to_array(Summarizer.mean(array_to_vector("own"), F.col("plays").cast("double")))
-    artists = songs.groupBy("artist").agg(mean.alias("typical"))
-    vector = unit(add("own", unit("typical"))).cast("array<float>")
-    return lookup(songs, artists, ["artist"]).select(*SONG, "plays", vector.alias("vector"))
+    means = songs.groupBy("artist").agg(mean.alias("mean"))
+    artists = means.select("artist", unit("mean").alias("typical"))
+    pulled = lookup(songs, artists, ["artist"]).withColumn("vector", add("own", "typical"))
+    return pulled.select(*SONG, "plays", unit("vector").cast("array<float>").alias("vector"))
 
 
 def _factorise(edges: DataFrame, dimensions: int) -> DataFrame:
     """Each linked `node`'s `own` direction. ALS keeps the factors spread over the cluster."""
-    if edges.isEmpty():
+    n_edges = edges.count()
+    if not n_edges:
         return no_rows(edges.sparkSession, StructType.fromDDL("node bigint, own array<double>"))
     both_ways = edges.union(edges.select("target", "source", "weight")).groupBy("source", "target")
     affinity = both_ways.agg(F.log1p(F.sum("weight"))).toDF("user", "item", "rating")
     als = ALS(rank=dimensions, implicitPrefs=True, alpha=5, regParam=0.1, maxIter=6, seed=SEED)
-    model = als.setNumBlocks(task_count(edges.sparkSession)).fit(affinity)
+    blocks = math.ceil(math.sqrt(n_edges / _EDGES_PER_EXCHANGE))
+    model = als.setNumBlocks(min(blocks, task_count(edges.sparkSession))).fit(affinity)
     factors = model.userFactors.toDF("node", "a").join(model.itemFactors.toDF("node", "b"), "node")
-    return materialize(factors.select("node", unit(add(unit("a"), unit("b"))).alias("own")))
+    summed = factors.select("node", add(unit("a"), unit("b")).alias("own"))
+    return materialize(summed.withColumn("own", unit("own")))
 
 
 def nearest_songs(vectors: DataFrame, artist: str, song: str, count: int = 10) -> DataFrame:

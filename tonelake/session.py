@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,26 +36,34 @@ def build_session(
     """Start or join a session. Without `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_missing(spark, SQL_DEFAULTS)
+    for key, value in _not_chosen(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    return missing
+def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those the user has chosen already."""
-    applied = _set_missing(spark, settings)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, then restore what was there."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """`session_settings`, except for those that the user has chosen already."""
+    return session_settings(spark, _not_chosen(spark, settings))
 
 
 @contextmanager
@@ -76,6 +84,11 @@ def task_count(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """`task_count`, or fewer where a task would get under `rows_per_task` of some counted rows."""
+    return max(1, min(task_count(spark), n_rows // rows_per_task))
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor() as pool:

@@ -1,12 +1,14 @@
 """What all live views have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonelake.feeds import Feed
+from tonelake.session import session_settings
 from tonelake.storage.keyed import KeyedTable
 from tonelake.storage.versioned import VersionedTable
 from tonelake.streaming.app import StreamApp, run_streams
@@ -17,6 +19,7 @@ class LiveView(ABC):
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[Feed, ...]]
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, table: VersionedTable | KeyedTable):
         self.table = table
@@ -40,7 +43,8 @@ class LiveView(ABC):
         """
         self.load_history(app.lake.spark, history_dir or app.lake.root)
         topics = [feed.topic for feed in self.feeds]
-        return app.subscribe(f"views/{self.name}", topics, self.sink, self.table)
+        with session_settings(app.lake.spark, self.settings):
+            return app.subscribe(f"views/{self.name}", topics, self.sink, self.table)
 
     def load_history(self, spark: SparkSession, history_dir: str) -> None:
         """Take in past events, unless an earlier start has. Most views need none."""

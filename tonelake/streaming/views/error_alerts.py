@@ -24,11 +24,13 @@ _SCHEMA = "window_start timestamp, n_requests bigint, n_errors bigint, error_rat
 class ErrorAlerts(LiveView):
     """One alert per ten-minute window; it is withdrawn if late successes dilute the errors.
 
-    Spark's state holds two counts per window, 144 rows a day whatever the traffic.
+    Spark's state holds two counts per window, 144 rows a day whatever the traffic. Requests are
+    counted before the shuffle, so a few partitions are enough on any cluster.
     """
 
     name = "error_alerts"
     feeds = (PAGE_VIEWS,)
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, lake: Lake):
         super().__init__(lake.table(self.name, _SCHEMA))
