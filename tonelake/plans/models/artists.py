@@ -47,7 +47,8 @@ def recommend(listens: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     chart = number_rows(audiences, [F.desc("listeners"), "artist"], "place").drop("listeners")
     tastes = stage(lookup(named, chart, ["artist"]).drop("artist"))
 
-    neighbours = top_overlaps(tastes, "place", "userid", NEIGHBOURS)
+    # With both sizes known, Spark streams the tastes rather than broadcasting them to one task.
+    neighbours = stage(top_overlaps(tastes, "place", "userid", NEIGHBOURS))
     vote = (F.col("jaccard") * F.log1p("count")).alias("vote")
     votes = lookup(tastes, neighbours, ["place"])
     votes = votes.select("userid", F.col("other").alias("place"), vote)
