@@ -1,10 +1,12 @@
 """Small bookkeeping files, reached through the session's own Hadoop file systems."""
 
+from urllib.parse import quote, urlencode, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 _VISIBLE = "[!._]*"
+_S3_OPTIONS = {"endpoint_override": "fs.s3a.endpoint", "region": "fs.s3a.endpoint.region"}
 
 
 class FileSystem:
@@ -24,6 +26,19 @@ class FileSystem:
         store, location = self._resolve(path)
         return store.makeQualified(location).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The URI by which a task reaches the path through `pyarrow.fs.FileSystem.from_uri`.
+
+        For S3 it carries the session's endpoint and region; credentials come from the executor.
+        """
+        qualified = self.qualify(path)
+        scheme, host = urlsplit(qualified)[:2]
+        folder = quote(qualified.removeprefix(f"{scheme}:").removeprefix(f"//{host}"))
+        if scheme != "s3a":
+            return f"{scheme}://{host}{folder}"
+        options = {name: value for name, key in _S3_OPTIONS.items() if (value := self._conf.get(key))}
+        return f"s3://{host}{folder}?{urlencode(options)}".removesuffix("?")
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         store, location = self._resolve(path)
@@ -63,12 +78,16 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """`create_bytes` for UTF-8 text."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all; an existing one is an error."""
         store, location = self._resolve(path)
         draft = self._hadoop_path(location.getParent(), f".{uuid4().hex}.draft")
         stream = store.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if store.exists(location) or not store.rename(draft, location):
