@@ -18,6 +18,8 @@ ALPHABET = string.digits + string.ascii_letters + "+/_=-"
 _START = " "
 _CODES = bytes((_START + ALPHABET).find(chr(value)) % 256 for value in range(256))
 _SIZE = len(_START + ALPHABET)
+# The start of a string, digits, lower-case letters, upper-case letters and signs.
+_CLASSES = np.repeat(range(5), [1, 10, 26, 26, 5])
 # How many observations of a context weigh as much as the next shorter context.
 _PRIOR_WEIGHT = 20.0
 
@@ -78,11 +80,22 @@ def _encode(text: bytes) -> np.ndarray:
 
 
 def _log_probabilities(counts: np.ndarray) -> np.ndarray:
-    estimate = np.full(_SIZE, 1 / _SIZE)
+    """The mean of two estimates: by characters, and by their classes alone.
+
+    The second keeps a word of a language that the samples lack from looking impossible.
+    """
+    by_class = np.zeros(3 * [_CLASSES.max() + 1])
+    np.add.at(by_class, np.ix_(_CLASSES, _CLASSES, _CLASSES), counts)
+    spread = _interpolated(by_class)[np.ix_(_CLASSES, _CLASSES, _CLASSES)]
+    return np.log((_interpolated(counts) + spread / np.bincount(_CLASSES)[_CLASSES]) / 2)
+
+
+def _interpolated(counts: np.ndarray) -> np.ndarray:
+    estimate = np.full(len(counts), 1 / len(counts))
     for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
         total = seen.sum(axis=-1, keepdims=True)
         estimate = (seen + _PRIOR_WEIGHT * estimate) / (total + _PRIOR_WEIGHT)
-    return np.log(estimate)
+    return estimate
 
 
 def labelled_samples(
