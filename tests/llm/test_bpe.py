@@ -14,7 +14,14 @@ from tonelake.llm.bpe import BytePairCodec, Merges, decode_documents, encode_doc
 from tonelake.llm.corpus import read_tokenizer
 from tonelake.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 
-PIECES = [*" \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000éß'1.a", "  ", "'s", "the", "<|endoftext|>", "<|"]
+PIECES = [
+    *" \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000éß'1.a",
+    "  ",
+    "'s",
+    "the",
+    "<|endoftext|>",
+    "<|",
+]
 TEXTS = st.lists(st.one_of(st.sampled_from(PIECES), st.text(max_size=2)), max_size=12).map("".join)
 
 
@@ -28,11 +35,16 @@ def library(spark) -> Tokenizer:
     return Tokenizer.from_str(read_tokenizer(spark, BYTE_TOKENIZER))
 
 
-@given(st.lists(st.integers(0, 2), max_size=40), st.permutations([(a, b) for a in range(5) for b in range(5)]))
+@given(
+    st.lists(st.integers(0, 2), max_size=40),
+    st.permutations([(a, b) for a in range(5) for b in range(5)]),
+)
 def test_the_tree_picks_the_leftmost_lowest_rank(ids, pairs):
     rules = [(left, right, rank % 6) for rank, (left, right) in enumerate(pairs[:12])]
     found = Merges(rules).apply(ids)
-    while fits := [(pairs.index(p), at) for at, p in enumerate(zip(ids, ids[1:])) if p in pairs[:12]]:
+    while fits := [
+        (pairs.index(p), at) for at, p in enumerate(zip(ids, ids[1:])) if p in pairs[:12]
+    ]:
         rank, at = min(fits)
         ids = [*ids[:at], rank % 6, *ids[at + 2 :]]
     assert found == ids
@@ -54,7 +66,10 @@ def test_the_job_equals_the_library(spark, test_data, library):
     expected = []
     for doc_id, text in stored_rows(test_data, "documents", "doc_id", "text", scale="sf0.001"):
         ids = library.encode(text).ids
-        digests = (hashlib.sha256(each).hexdigest() for each in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        digests = (
+            hashlib.sha256(each).hexdigest()
+            for each in (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        )
         expected.append((doc_id, len(ids), *digests))
     assert tuples(bpe_round_trip(spark, str(test_data / "sf0.001"))) == in_order(expected)
 
@@ -69,7 +84,9 @@ def test_odd_rows_and_a_very_long_word_make_the_round_trip(spark, codec, library
 
 
 def test_null_ids_and_no_documents(spark, codec):
-    odd = spark.createDataFrame([(1, None), (2, [None, -5, 64])], "doc_id long, token_ids array<int>")
+    odd = spark.createDataFrame(
+        [(1, None), (2, [None, -5, 64])], "doc_id long, token_ids array<int>"
+    )
     assert tuples(decode_documents(odd, codec)) == [(1, ""), (2, "a")]
     assert encode_documents(documents(spark, []), codec).isEmpty()
 

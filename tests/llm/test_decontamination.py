@@ -8,7 +8,12 @@ import regex
 
 from tests.llm.samples import documents, in_order, odd_rows, prose, stored_rows, tuples
 from tonelake.llm import decontamination
-from tonelake.llm.decontamination import OverlapRule, contamination_report, drop_contaminated, find_overlaps
+from tonelake.llm.decontamination import (
+    OverlapRule,
+    contamination_report,
+    drop_contaminated,
+    find_overlaps,
+)
 from tonelake.llm.jobs import benchmark_overlaps
 
 ITEM = [f"word{number}" for number in range(13)]
@@ -29,23 +34,34 @@ def overlaps(text: list[str], item: list[str]) -> bool:
     for at, word in enumerate(text):
         for place in places.get(word, ()):
             diagonals[at - place].append(place)
-    return any(last - first < 13 for equal in diagonals.values() for first, last in zip(equal, equal[10:]))
+    return any(
+        last - first < 13 for equal in diagonals.values() for first, last in zip(equal, equal[10:])
+    )
 
 
 def test_the_job_equals_brute_force(spark, test_data):
-    benchmark = [words(text) for (text,) in stored_rows(test_data, "benchmark", "text", scale="sf0.001")]
-    docs = [(n, words(text)) for n, text in stored_rows(test_data, "documents", "doc_id", "text", scale="sf0.001")]
+    benchmark = [
+        words(text) for (text,) in stored_rows(test_data, "benchmark", "text", scale="sf0.001")
+    ]
+    docs = [
+        (n, words(text))
+        for n, text in stored_rows(test_data, "documents", "doc_id", "text", scale="sf0.001")
+    ]
     expected = [(n, sum(overlaps(text, item) for item in benchmark)) for n, text in docs]
     report = benchmark_overlaps(spark, str(test_data / "sf0.001"))
     assert any(count for _, count in expected)
-    assert tuples(report, "doc_id", "n_items", "contaminated") == in_order((*e, e[1] > 0) for e in expected)
+    assert tuples(report, "doc_id", "n_items", "contaminated") == in_order(
+        (*e, e[1] > 0) for e in expected
+    )
 
 
 @pytest.mark.parametrize("filter_bits", [64, 1 << 28])
 def test_any_two_substitutions_are_caught_and_no_three(spark, monkeypatch, filter_bits):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
     changes = [places for count in range(4) for places in combinations(range(13), count)]
-    edited = (" ".join("other" if at in places else w for at, w in enumerate(ITEM)) for places in changes)
+    edited = (
+        " ".join("other" if at in places else w for at, w in enumerate(ITEM)) for places in changes
+    )
     rows = [(n, f"{prose(n, n % 9)} {text} {prose(-n, n % 7)}") for n, text in enumerate(edited)]
     found = find_overlaps(documents(spark, rows), items(spark, [(1, " ".join(ITEM))]))
     expected = [(n, 1, 13 - len(places)) for n, places in enumerate(changes) if len(places) <= 2]
@@ -54,15 +70,26 @@ def test_any_two_substitutions_are_caught_and_no_three(spark, monkeypatch, filte
 
 def test_odd_rows_short_items_and_shared_passages(spark):
     passage, short = " ".join(ITEM), "où est la très grande gare 12"
-    benchmark = items(spark, [(5, passage), (4, passage), (4, passage), (None, short), (6, "One"), (7, None)])
-    leaks = [(1, "!! ".join(ITEM).upper()), (None, f"x {short} y"), (None, f"x {short} y"), (907, passage)]
+    benchmark = items(
+        spark, [(5, passage), (4, passage), (4, passage), (None, short), (6, "One"), (7, None)]
+    )
+    leaks = [
+        (1, "!! ".join(ITEM).upper()),
+        (None, f"x {short} y"),
+        (None, f"x {short} y"),
+        (907, passage),
+    ]
     halves = [(2, " ".join(ITEM[:7])), (3, " ".join(ITEM[7:])), (4, short.replace("12", "13"))]
     docs = documents(spark, [*odd_rows(), *leaks, *halves], partitions=1)
     report = contamination_report(docs, benchmark)
     assert report.count() == docs.count()
-    found = tuples(report.where("contaminated"), "doc_id", "n_items", "first_item_id", "equal_words")
+    found = tuples(
+        report.where("contaminated"), "doc_id", "n_items", "first_item_id", "equal_words"
+    )
     assert found == [(1, 1, 4, 13), (907, 1, 4, 13), (None, 1, None, 7), (None, 1, None, 7)]
-    assert tuples(drop_contaminated(docs, benchmark)) == tuples(documents(spark, [*odd_rows(), *halves]))
+    assert tuples(drop_contaminated(docs, benchmark)) == tuples(
+        documents(spark, [*odd_rows(), *halves])
+    )
 
 
 def test_masks_that_can_miss_an_overlap_are_refused():

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.samples import documents, in_order, odd_rows, prose, tuples
-from tonelake.llm.fingerprints import count_neighbours, fingerprint_documents, likeness, near_fingerprints
+from tonelake.llm.fingerprints import (
+    count_neighbours,
+    fingerprint_documents,
+    likeness,
+    near_fingerprints,
+)
 
 
 def fingerprint(text: str | None) -> int:
@@ -19,9 +24,13 @@ def fingerprint(text: str | None) -> int:
     ballots = Counter()
     for word, following in zip_longest(words, words[1:], fillvalue=b""):
         key = xxh64_intdigest(word, 42)
-        ballots[xxh64_intdigest(following, key) if following else key] += min(32, len(word + following))
+        ballots[xxh64_intdigest(following, key) if following else key] += min(
+            32, len(word + following)
+        )
     keys, weights = np.array(list(ballots), np.uint64), np.array(list(ballots.values()))
-    return sum(1 << bit for bit in range(64) if 2 * weights[keys >> bit & 1 == 1].sum() > weights.sum())
+    return sum(
+        1 << bit for bit in range(64) if 2 * weights[keys >> bit & 1 == 1].sum() > weights.sum()
+    )
 
 
 def distance(left: int, right: int) -> int:
@@ -41,24 +50,35 @@ def test_fingerprints_equal_a_plain_vote_and_use_no_python(spark):
     found = fingerprint_documents(documents(spark, odd_rows()))
     expected = {(n, text or ""): fingerprint(text) for n, text in odd_rows()}
     keys = tuples(found, "doc_id", "fingerprint")
-    assert in_order((n, key % 2**64) for n, key in keys) == in_order((n, k) for (n, _), k in expected.items())
+    assert in_order((n, key % 2**64) for n, key in keys) == in_order(
+        (n, k) for (n, _), k in expected.items()
+    )
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_likeness_falls_as_more_of_a_text_changes(spark):
     text = prose(1, 1_000)
-    rows = [(kept, text[: len(text) * kept // 100] + prose(2, 10 * (100 - kept))) for kept in (100, 98, 70, 0)]
+    rows = [
+        (kept, text[: len(text) * kept // 100] + prose(2, 10 * (100 - kept)))
+        for kept in (100, 98, 70, 0)
+    ]
     original = F.lit(int(np.uint64(fingerprint(text)).view(np.int64)))
-    found = fingerprint_documents(documents(spark, rows)).select("doc_id", likeness(F.col("fingerprint"), original))
+    found = fingerprint_documents(documents(spark, rows)).select(
+        "doc_id", likeness(F.col("fingerprint"), original)
+    )
     scores = dict(found.collect())
     assert 1 == scores[100] >= scores[98] > scores[70] > scores[0] > 0.3
 
 
-@pytest.mark.parametrize(("radius", "key_blocks", "chunk_size"), [(3, 2, 1_024), (3, 1, 5), (5, 2, 20), (1, 3, 9)])
+@pytest.mark.parametrize(
+    ("radius", "key_blocks", "chunk_size"), [(3, 2, 1_024), (3, 1, 5), (5, 2, 20), (1, 3, 9)]
+)
 def test_each_neighbour_is_found_exactly_once(spark, radius, key_blocks, chunk_size):
     keys = Counter(clustered_keys(radius))
     rows = spark.createDataFrame([(key,) for key in [*keys.elements(), None]], "fingerprint long")
-    found = near_fingerprints(rows, radius, key_blocks, chunk_size).select("fingerprint", F.inline("near"))
+    found = near_fingerprints(rows, radius, key_blocks, chunk_size).select(
+        "fingerprint", F.inline("near")
+    )
     expected = [(a, b, keys[b]) for a in keys for b in keys if 0 < distance(a, b) <= radius]
     assert in_order(map(tuple, found.collect())) == in_order(expected)
 
@@ -67,7 +87,9 @@ def test_each_neighbour_is_found_exactly_once(spark, radius, key_blocks, chunk_s
 def test_neighbour_counts_include_copies(spark, radius):
     keys = clustered_keys(radius)
     counts = count_neighbours(spark.createDataFrame(list(zip(keys)), "fingerprint long"), radius)
-    assert dict(counts.collect()) == {a: sum(distance(a, b) <= radius for b in keys) - 1 for a in keys}
+    assert dict(counts.collect()) == {
+        a: sum(distance(a, b) <= radius for b in keys) - 1 for a in keys
+    }
 
 
 def test_no_documents(spark):

@@ -11,7 +11,9 @@ from tests.llm.samples import SYLLABLES, documents, odd_rows, prose, stored_rows
 from tonelake.llm.jobs import document_languages
 from tonelake.llm.language import UNSEEN_COUNT, WORD, LanguageModel, keep_identified
 
-LABELLED = [(n, prose(n, 40 + 9 * len(lang * n), lang), lang) for n, lang in enumerate([*SYLLABLES] * 3)]
+LABELLED = [
+    (n, prose(n, 40 + 9 * len(lang * n), lang), lang) for n, lang in enumerate([*SYLLABLES] * 3)
+]
 LABELLED += [(20, "ka" * 99, "aa"), (21, None, "aa"), (22, "unlabelled words", None)]
 
 
@@ -34,10 +36,14 @@ def plain_scores(text: str) -> dict[str, float]:
     scores = dict.fromkeys(SYLLABLES, 0.0)
     for word in text.split():
         for size in sizes:
-            seen = [f for f in features(word, size) if any(counts[size, lang][f] for lang in scores)]
+            seen = [
+                f for f in features(word, size) if any(counts[size, lang][f] for lang in scores)
+            ]
             unseen = UNSEEN_COUNT / max(counts[size, lang].total() for lang in scores)
             for lang in scores:
-                shares = (counts[size, lang][f] / counts[size, lang].total() or unseen for f in seen)
+                shares = (
+                    counts[size, lang][f] / counts[size, lang].total() or unseen for f in seen
+                )
                 scores[lang] += sum(math.log(share) / len(seen) for share in shares)
             if seen:
                 break
@@ -54,7 +60,9 @@ def test_held_out_documents_are_identified(spark, test_data):
     assert sum(hits) / len(hits) > 0.98
 
 
-@pytest.mark.parametrize("text", ["ka", "kakikutatomi", "xberx", "qöq", "ka ber xyz", "нетоx ka zu"])
+@pytest.mark.parametrize(
+    "text", ["ka", "kakikutatomi", "xberx", "qöq", "ka ber xyz", "нетоx ka zu"]
+)
 def test_scores_back_off_as_a_plain_implementation_does(model, text):
     scores = plain_scores(text)
     best = max(scores, key=scores.get)
@@ -65,7 +73,11 @@ def test_scores_back_off_as_a_plain_implementation_does(model, text):
 
 def test_letterless_texts_are_undetermined_and_ties_go_to_the_first_language(model):
     found = model.identify(pa.array(["", "12 + 3 😀 \u0301", "漢字"])).to_pylist()
-    assert [(row["lang"], round(row["score"], 2)) for row in found] == [("und", 0), ("und", 0), ("aa", 0.33)]
+    assert [(row["lang"], round(row["score"], 2)) for row in found] == [
+        ("und", 0),
+        ("und", 0),
+        ("aa", 0.33),
+    ]
 
 
 def test_a_small_model_keeps_its_size_and_falls_back_on_grams(spark):

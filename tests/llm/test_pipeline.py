@@ -1,6 +1,7 @@
 """The stages together, on a corpus with one planted case for each. The token is made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import documents, in_order, prose, tuples
@@ -18,8 +19,17 @@ def folder(spark, tmp_path):
     return tmp_path
 
 
+def decoded_result(spark, folder) -> list[tuple]:
+    codec = BytePairCodec(read_tokenizer(spark, BYTE_TOKENIZER))
+    encoded = corpus_pipeline.run(spark, str(folder))
+    return tuples(decode_documents(encoded.where("is_lossless"), codec))
+
+
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder):
-    clean = [(n, prose(n, 3_000 if n == 0 else 80, lang), lang) for n, lang in enumerate(["aa", "bb"] * 4)]
+    clean = [
+        (n, prose(n, 3_000 if n == 0 else 80, lang), lang)
+        for n, lang in enumerate(["aa", "bb"] * 4)
+    ]
     clean += [(None, prose(20, 80), None)]
     planted = [
         (30, None, "aa"),
@@ -31,9 +41,9 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder):
         (35, f"{prose(35, 80)} token=0123456789abcdef", "aa"),
     ]
     documents(spark, clean + planted).write.parquet(str(folder / "documents.parquet"))
-    encoded = corpus_pipeline.run(spark, str(folder))
-    decoded = decode_documents(encoded.where("is_lossless"), BytePairCodec(read_tokenizer(spark, BYTE_TOKENIZER)))
-    assert tuples(decoded) == in_order([*(row[:2] for row in clean), (35, f"{prose(35, 80)} token=[SECRET]")])
+    assert decoded_result(spark, folder) == in_order(
+        [*(row[:2] for row in clean), (35, f"{prose(35, 80)} token=[SECRET]")]
+    )
 
 
 def test_an_empty_corpus_keeps_its_columns_through_the_stages(spark, folder):
@@ -43,3 +53,10 @@ def test_an_empty_corpus_keeps_its_columns_through_the_stages(spark, folder):
         kept = step(spark, none, str(folder))
         assert kept.dtypes == none.dtypes and kept.isEmpty()
     assert last(spark, none, str(folder)).isEmpty()
+
+
+def test_invalid_utf8_reads_as_a_replacement_character(spark, folder):
+    broken = F.concat(F.col("text").cast("binary"), F.lit(b"\xff ka")).cast("string")
+    docs = documents(spark, [(1, prose(1, 40), "aa")]).withColumn("text", broken)
+    docs.write.parquet(str(folder / "documents.parquet"))
+    assert decoded_result(spark, folder) == [(1, prose(1, 40) + "\ufffd ka")]

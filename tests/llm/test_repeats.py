@@ -23,7 +23,9 @@ RUNS = st.lists(st.lists(st.text("ab\0", max_size=7).map(str.encode), max_size=9
 
 def brute_force(rows, window: int) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
-    hashes = [[hash(text[at : at + window]) for at in range(len(text) - window + 1)] for text in texts]
+    hashes = [
+        [hash(text[at : at + window]) for at in range(len(text) - window + 1)] for text in texts
+    ]
     seen, results = Counter(each for some in hashes for each in some), []
     for (doc_id, _), text, some in zip(rows, texts, hashes):
         removed = np.zeros(len(text), bool)
@@ -74,10 +76,20 @@ def test_the_job_equals_brute_force(spark, test_data):
 
 def test_odd_rows_periodic_texts_and_repeats_at_the_threshold(spark):
     texts = ["a" * 199, "b" * 200, "c" * 201, "de" * 101, "fg" * 100 + "f", "é" * 40_000]
-    texts += [prose(1, 9) * 30, prose(2, 30) * 2, prose(3, 20) + "h" * 300 + prose(4, 20), "a" * 150]
+    texts += [
+        prose(1, 9) * 30,
+        prose(2, 30) * 2,
+        prose(3, 20) + "h" * 300 + prose(4, 20),
+        "a" * 150,
+    ]
     for length in range(196, 206):
         passage = prose(length, 90, "bb").encode()[:length].decode(errors="ignore")
-        texts += [f"{prose(5, 9)}<{passage}>{prose(6, 9)}", f"[{passage}]", passage[:150], passage[150:]]
+        texts += [
+            f"{prose(5, 9)}<{passage}>{prose(6, 9)}",
+            f"[{passage}]",
+            passage[:150],
+            passage[150:],
+        ]
     assert_equals_brute_force(spark, [*odd_rows(), *enumerate(texts)])
 
 

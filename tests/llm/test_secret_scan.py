@@ -13,13 +13,21 @@ from tonelake.llm.jobs import secret_spans
 from tonelake.llm.randomness import RandomnessModel, labelled_samples
 from tonelake.llm.secret_scan import SecretScanner, mask_secrets, scan_secrets
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PATTERNS = [
+    ("assign", ASSIGN, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 IDENTIFIERS = """
-    AbstractSingletonProxyFactoryBean getElementsByTagName max_connection_retries MAX_BUFFER_SIZE_BYTES
-    internationalization Donaudampfschifffahrtsgesellschaft /usr/local/lib/python3 application/x-www-form
+    AbstractSingletonProxyFactoryBean getElementsByTagName max_connection_retries
+    MAX_BUFFER_SIZE_BYTES internationalization Donaudampfschifffahrtsgesellschaft
+    /usr/local/lib/python3 application/x-www-form
     test_parse_iso8601_dates 2024-01-15-release-notes ---------------------- XMLHttpRequestUpload
-    electroencephalographically UNCHARACTERISTICALLY state-of-the-art-results xxxxxxxxxxxxxxxxxxxxxxxx
+    electroencephalographically UNCHARACTERISTICALLY state-of-the-art-results
+    xxxxxxxxxxxxxxxxxxxxxxxx
 """.split()
 
 
@@ -69,7 +77,11 @@ def test_patterns_count_code_points_and_drop_short_matches(spark, scanner):
 
 @pytest.mark.parametrize(
     "alphabet",
-    [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567", "0123456789ABCDEF"],
+    [
+        string.ascii_letters + string.digits + "+/",
+        string.ascii_uppercase + "234567",
+        "0123456789ABCDEF",
+    ],
 )
 def test_unseen_random_keys_are_found(scanner, alphabet):
     draw = random.Random(1)
@@ -83,7 +95,13 @@ def test_unseen_identifiers_are_left_alone(scanner):
 
 
 def test_the_model_follows_its_labels(spark):
-    rows = [("abababab", True), ("aabbaabb", False), (None, True), ("bbbb", None), ("é", False)] * 30
+    rows = [
+        ("abababab", True),
+        ("aabbaabb", False),
+        (None, True),
+        ("bbbb", None),
+        ("é", False),
+    ] * 30
     model = RandomnessModel.train(spark.createDataFrame(rows, "sample string, is_random boolean"))
     assert model.score("ababab") > 0 > model.score("aabbaa")
 
@@ -99,4 +117,6 @@ def test_masking_changes_only_the_secrets(spark, scanner):
 
 def test_no_documents(spark):
     none = documents(spark, [])
-    assert mask_secrets(none, SecretScanner(RandomnessModel.train(labelled_samples(none)))).isEmpty()
+    assert mask_secrets(
+        none, SecretScanner(RandomnessModel.train(labelled_samples(none)))
+    ).isEmpty()

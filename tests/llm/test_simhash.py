@@ -52,7 +52,9 @@ def test_the_job_equals_brute_force(spark, test_data):
 
 def test_odd_rows_equal_brute_force(spark):
     rows = [*odd_rows(), (1, "two words"), (2, "TWO\nWORDS"), (3, "a tie of two")]
-    found = tuples(near_duplicate_groups(documents(spark, rows)), "doc_id", "fingerprint", "component_id")
+    found = tuples(
+        near_duplicate_groups(documents(spark, rows)), "doc_id", "fingerprint", "component_id"
+    )
     assert in_order((n, key % 2**64, name) for n, key, name in found) == expected_groups(rows)
 
 

@@ -31,7 +31,9 @@ def library(encoder) -> Tokenizer:
 @settings(max_examples=300, deadline=None)
 @given(st.lists(TEXTS | st.text("Σa \u0301\x0b\x1f", max_size=6), min_size=1, max_size=4))
 def test_word_by_word_equals_whole_texts(encoder, library, texts):
-    assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [
+        library.encode(text).ids for text in texts
+    ]
 
 
 def test_a_tokenizer_that_keeps_spaces_works_only_on_whole_texts(spark):
@@ -43,7 +45,9 @@ def test_a_tokenizer_that_keeps_spaces_works_only_on_whole_texts(spark):
 
 def test_the_job_equals_the_library(spark, test_data, library):
     expected, start = [], 0
-    for doc_id, text in sorted(stored_rows(test_data, "documents", "doc_id", "text", scale="sf0.001")):
+    for doc_id, text in sorted(
+        stored_rows(test_data, "documents", "doc_id", "text", scale="sf0.001")
+    ):
         ids = [*library.encode(text).ids, 1]
         expected.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
         start += len(ids)
@@ -62,13 +66,19 @@ def test_odd_rows_are_stored_in_order_without_gaps(spark, tmp_path, encoder, lib
     assert ids == [row.doc_id for row in stored] == [None] * 3 + sorted(ids[3:])
 
 
-@pytest.mark.parametrize(("encoding", "name"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "name"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_layout_and_selective_reads(spark, tmp_path, encoder, library, encoding, name):
     rows = [(n, prose(n, 60)) for n in range(1_200)]
     table = TokenTable(spark, str(tmp_path))
-    table.write(documents(spark, rows), encoder, 1, Layout(encoding, row_group_bytes=8_000, page_rows=10))
+    table.write(
+        documents(spark, rows), encoder, 1, Layout(encoding, row_group_bytes=8_000, page_rows=10)
+    )
     metadata = pq.read_metadata(min(tmp_path.glob("documents/*.parquet")))
-    columns = {c.path_in_schema: c for c in map(metadata.row_group(0).column, range(metadata.num_columns))}
+    columns = {
+        c.path_in_schema: c for c in map(metadata.row_group(0).column, range(metadata.num_columns))
+    }
     assert metadata.num_row_groups > 1
     assert name in columns["token_ids.list.element"].encodings
     assert "DELTA_BINARY_PACKED" in columns["doc_id"].encodings

@@ -36,7 +36,13 @@ def test_hosts_paths_and_the_longest_rule(spark):
         None: ("", "", None, ALLOW),
     }
     rows = [*enumerate(cases), (None, "x://net/"), (None, "x://net/")]
-    listings = ["https://www.listed.com", "http://listed.com/#a", "http://example.net/en/listed", "", None]
+    listings = [
+        "https://www.listed.com",
+        "http://listed.com/#a",
+        "http://example.net/en/listed",
+        "",
+        None,
+    ]
     judged = judge_urls(pages(spark, rows), pages(spark, list(enumerate(listings))), RULES)
     assert tuples(judged.drop("is_listed")) == in_order((n, *cases[url]) for n, url in rows)
 
@@ -57,9 +63,13 @@ def test_canonical_spellings(spark):
 
 @pytest.mark.parametrize("max_blocks", [1, 10_000])
 def test_the_exact_join_removes_false_positives(spark, max_blocks):
-    urls = spark.range(6_000).select(F.col("id").alias("page_id"), F.format_string("http://a.com/%d", "id").alias("url"))
+    urls = spark.range(6_000).select(
+        F.col("id").alias("page_id"), F.format_string("http://a.com/%d", "id").alias("url")
+    )
     judged = judge_urls(urls, urls.where("page_id % 3 = 0"), max_blocks=max_blocks)
-    assert tuples(judged, "page_id", "verdict") == in_order((n, ALLOW if n % 3 else BLOCK) for n in range(6_000))
+    assert tuples(judged, "page_id", "verdict") == in_order(
+        (n, ALLOW if n % 3 else BLOCK) for n in range(6_000)
+    )
 
 
 def test_the_plan_is_native_with_a_broadcast_filter_and_a_hash_join(spark):

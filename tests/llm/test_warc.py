@@ -57,18 +57,26 @@ def test_files_are_plain_gzip_with_the_required_fields(archive):
     assert len(files) >= 4 and sum(len(records(file)) for file in files) == 800
     assert gzip.decompress(files[0].read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n")
     fields = records(files[0])[0].fields
-    assert fields["warc-date"] == "2025-03-01T12:00:00Z" and fields["warc-record-id"].startswith("<urn:uuid:")
+    assert fields["warc-date"] == "2025-03-01T12:00:00Z" and fields[
+        "warc-record-id"
+    ].startswith("<urn:uuid:")
 
 
 @settings(deadline=None)
-@given(st.integers(0, 30_000), st.integers(0, 20_000), st.sampled_from([b"", b"\0" * 9_000, b"\x1f\x8b\x08" * 3]))
+@given(
+    st.integers(0, 30_000),
+    st.integers(0, 20_000),
+    st.sampled_from([b"", b"\0" * 9_000, b"\x1f\x8b\x08" * 3]),
+)
 def test_a_scan_covers_every_byte_and_keeps_untouched_records(archive, at, cut, inserted):
     sound = min(archive.glob("*.warc.gz")).read_bytes()[:60_000]
     damaged = sound[:at] + inserted + sound[at + cut :]
     found = list(scan_records(io.BytesIO(damaged)))
     stretches = [damaged[record.offset :][: record.length] for record in found]
     assert b"".join(stretches) == damaged
-    assert [record.digest for record in found] == [hashlib.sha256(each).digest() for each in stretches]
+    assert [record.digest for record in found] == [
+        hashlib.sha256(each).digest() for each in stretches
+    ]
     spared = (r for r in scan_records(io.BytesIO(sound)) if not at - r.length < r.offset < at + cut)
     assert {r.digest for r in spared if r.is_intact} <= {r.digest for r in found if r.is_intact}
 
@@ -95,7 +103,11 @@ def test_the_audit_finds_what_comparing_all_records_finds(spark, tmp_path, archi
     other = MerkleTree.build(spark, str(copy), str(tmp_path / "tree"))
     found = tuples(audit(tree, other), "file", "offset", "page_id", "left_state", "right_state")
     left, right = (
-        {(file.name, r.offset, r.digest) for file in folder.glob("*.warc.gz") for r in records(file)}
+        {
+            (file.name, r.offset, r.digest)
+            for file in folder.glob("*.warc.gz")
+            for r in records(file)
+        }
         for folder in (archive, copy)
     )
     assert {row[:2] for row in found} == {place[:2] for place in left ^ right}

@@ -75,7 +75,8 @@ def _copies(
     """Which blocks directly follow a block with the same shape and the same bytes."""
     size = last - first + 1
     is_copy = np.zeros(len(first) + 1, bool)
-    is_copy[1:-1] = (np.diff(first) == size[1:]) & (np.diff(anchor) == size[1:]) & (np.diff(size) == 0)
+    is_shifted = (np.diff(first) == size[1:]) & (np.diff(anchor) == size[1:])
+    is_copy[1:-1] = is_shifted & (np.diff(size) == 0)
     for before, end in np.flatnonzero(np.diff(is_copy)).reshape(-1, 2):
         period, stretch = size[before], data[first[before] : last[end] + window]
         breaks = np.flatnonzero(stretch[:-period] != stretch[period:])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tonelake.llm.corpus import whole_text
 from tonelake.shipping import ship_library
 
 SLICE_BYTES = 2 << 20
@@ -41,8 +42,8 @@ def contents(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(texts):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()
-    is_large = texts.type in (pa.large_string(), pa.large_binary())
-    bounds = np.frombuffer(offsets, np.int64 if is_large else np.int32, texts.offset + len(texts) + 1)
+    width = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
+    bounds = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)
     bounds = bounds[texts.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
@@ -70,7 +71,7 @@ def joined_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
 
 
 def runs(is_member: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the maximal runs of member bytes in each text, and each text's first run."""
+    """Starts and ends of the texts' maximal runs of member bytes, and each text's first run."""
     continues = np.zeros(len(is_member) + 1, bool)
     continues[1:-1] = is_member[1:] & is_member[:-1]
     continues[bounds] = False
@@ -121,7 +122,7 @@ def text_column(
             for rows in slices(texts, slice_bytes):
                 yield function(texts[rows])
 
-    return F.arrow_udf(apply, result_type)(F.coalesce(text.cast("string"), F.lit("")))
+    return F.arrow_udf(apply, result_type)(whole_text(text))
 
 
 def map_batches(

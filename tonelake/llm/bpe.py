@@ -85,8 +85,8 @@ class BytePairCodec:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         _check_supported(spec)
-        vocabulary = spec["model"]["vocab"]
-        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"])
+        vocabulary, rules = spec["model"]["vocab"], spec["model"]["merges"]
+        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in rules)
         self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
         self._symbol_ids = {symbol: vocabulary[symbol] for symbol in _BYTE_OF}
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -184,9 +184,12 @@ class BytePairCodec:
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """For each row, repeated or not: `doc_id`, `token_ids`, `is_lossless` and `n_tokens`.
 
-    Other columns are ignored.
+    Null and empty texts have no ids, and no text is truncated. Other columns are ignored, and no
+    rows give no rows.
     """
-    encoded = docs.select("doc_id", codec.encoded(docs.sparkSession, F.col("text")).alias("encoded"))
+    encoded = docs.select(
+        "doc_id", codec.encoded(docs.sparkSession, F.col("text")).alias("encoded")
+    )
     n_tokens = F.size("encoded.token_ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", "encoded.*", n_tokens)
 

@@ -6,6 +6,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonelake.functions.numbers import ColumnOrName
+from tonelake.functions.text import utf8_text
 from tonelake.operators.joins import lookup
 from tonelake.storage.filesystem import FileSystem
 
@@ -25,9 +27,9 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
     return FileSystem(spark).read_text(path) if ":/" in path else Path(path).read_text("utf-8")
 
 
-def whole_text() -> Column:
-    """The `text` column, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(text: ColumnOrName = "text") -> Column:
+    """A text as all operators read it: null is empty, and invalid UTF-8 is U+FFFD."""
+    return F.coalesce(utf8_text(text), F.lit(""))
 
 
 def doc_id() -> Column:

@@ -66,7 +66,7 @@ class OverlapRule:
         return self.reach + self.window
 
     def best_window(self, left: str, right: str) -> Column:
-        """The most equal words in any window of two arrays of word hashes, in which 0 is no word."""
+        """The most equal words in any window of two arrays of word hashes; 0 is no word."""
         flags = (
             f"if({left}[{place}] = {right}[{place}] and {left}[{place}] != 0, {1 << place}L, 0L)"
             for place in range(self.width)
@@ -83,7 +83,8 @@ def find_overlaps(
 
     `benchmark` has `item_id` and `text`. A passage that several items share is credited to the
     least of their ids, so a template never multiplies the hits. Null and empty texts on either
-    side match nothing, repeated rows count once, and other columns are ignored.
+    side match nothing, repeated rows count once, and other columns are ignored. A null id is an id
+    like any other, texts of any length count whole, and an empty table gives no rows.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
     item_seeds = batches.map_batches(

@@ -25,7 +25,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     occurrence of a term votes for the set bits of its hash and against the others. Its weight is
     its length in bytes, up to `MAX_WEIGHT`, since long terms are the rare and telling ones. A bit
     is set if its votes add up to more than 0, so a null text or one without words has the
-    fingerprint 0. Repeated rows give one row, and other columns are ignored.
+    fingerprint 0. Repeated rows give one row, a null id is kept, and other columns are ignored.
+    Texts of any length count whole, and no rows give no rows.
     """
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     following = F.slice("word", 2, F.size("word")).alias("next")
@@ -66,7 +67,8 @@ def near_fingerprints(
     distinct = fingerprinted.groupBy("fingerprint").agg(F.count("*").alias("rows")).dropna()
     tables = _tables(radius, key_blocks)
     keys = F.array(*(F.col("fingerprint").bitwiseAND(key_mask) for key_mask, _ in tables))
-    entries, bucket = distinct.select("*", F.posexplode(keys).alias("table", "key")), ["table", "key"]
+    bucket = ["table", "key"]
+    entries = distinct.select("*", F.posexplode(keys).alias(*bucket))
     sizes = entries.groupBy(*bucket).count().where("count > 1")
     chunk_counts = sizes.select(*bucket, F.ceil(F.col("count") / chunk_size).alias("chunks"))
     shared = stage(lookup(entries, chunk_counts, bucket))
@@ -83,12 +85,13 @@ def near_fingerprints(
         no_earlier_table = (differing.bitwiseAND(F.col("skipped")[n]) != 0 for n in range(radius))
         return reduce(and_, no_earlier_table, F.bit_count(differing).between(1, radius))
 
-    met = probes.join(members, [*bucket, "chunk"]).withColumn("skipped", passed_over[F.col("table")])
+    skipped = passed_over[F.col("table")]
+    met = probes.join(members, [*bucket, "chunk"]).withColumn("skipped", skipped)
     return met.select("fingerprint", F.filter("members", is_found_here).alias("near"))
 
 
 def count_neighbours(fingerprinted: DataFrame, radius: int = 3) -> DataFrame:
-    """For each distinct `fingerprint`, `n_near`: how many other rows lie within the radius of one."""
+    """For each distinct `fingerprint`, `n_near`: how many other rows lie within the radius."""
     total = F.aggregate("near", F.lit(0).cast("bigint"), lambda so_far, near: so_far + near["rows"])
     others = near_fingerprints(fingerprinted, radius).select("fingerprint", total.alias("rows"))
     equals = fingerprinted.select("fingerprint", F.lit(1)).dropna()
@@ -109,5 +112,7 @@ def _tables(radius: int, key_blocks: int) -> list[tuple[int, list[int]]]:
     tables = []
     for chosen in combinations(range(n_blocks), key_blocks):
         skipped = [masks[block] for block in range(chosen[-1]) if block not in chosen]
-        tables.append((sum(masks[block] for block in chosen), skipped + [-1] * (radius - len(skipped))))
+        tables.append(
+            (sum(masks[block] for block in chosen), skipped + [-1] * (radius - len(skipped)))
+        )
     return tables

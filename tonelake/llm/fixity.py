@@ -68,7 +68,8 @@ class MerkleTree:
 
     def level(self, level: int) -> DataFrame:
         """The nodes of one level."""
-        return self.spark.read.schema(_NODE_COLUMNS).parquet(self.path).where(F.col("level") == level)
+        nodes = self.spark.read.schema(_NODE_COLUMNS).parquet(self.path)
+        return nodes.where(F.col("level") == level)
 
     def root(self) -> str:
         """The hash of the whole replica, in hexadecimal."""
@@ -99,7 +100,9 @@ def audit(left: MerkleTree, right: MerkleTree) -> DataFrame:
     return suspects.select("file", "offset", *known, *described("left"), *described("right"))
 
 
-def _mismatches(left: MerkleTree, right: MerkleTree, level: int, parents: DataFrame | None) -> DataFrame:
+def _mismatches(
+    left: MerkleTree, right: MerkleTree, level: int, parents: DataFrame | None
+) -> DataFrame:
     """The places of a level, below some parents, that lack two equal and intact nodes."""
 
     def children(tree: MerkleTree, side: str) -> DataFrame:
@@ -132,7 +135,9 @@ def _joined(children: GroupedData, level: int) -> DataFrame:
         F.unhex(F.sha2(F.concat_ws("\n", F.lit(level), in_order), 256)).alias("digest"),
         F.coalesce(F.every("is_intact"), F.lit(True)).alias("is_intact"),
     )
-    return parents.withColumns({"level": F.lit(level), "file": F.lit(""), "offset": F.lit(0).cast("bigint")})
+    return parents.withColumns(
+        {"level": F.lit(level), "file": F.lit(""), "offset": F.lit(0).cast("bigint")}
+    )
 
 
 def _hash_files(uri: str, rows: Iterable[pa.RecordBatch]) -> Iterator[list]:
@@ -149,12 +154,15 @@ def _hash_files(uri: str, rows: Iterable[pa.RecordBatch]) -> Iterator[list]:
 
 def _ranges(leaves: Iterable[_Node], level: int) -> Iterator[tuple[int, list[_Node]]]:
     """The start of each range in which some leaves begin, with those leaves."""
-    for start, inside in groupby(leaves, lambda leaf: leaf.offset - leaf.offset % RANGE_BYTES[level]):
+    width = RANGE_BYTES[level]
+    for start, inside in groupby(leaves, lambda leaf: leaf.offset - leaf.offset % width):
         yield start, list(inside)
 
 
 def _above(level: int, offset: int, children: list[_Node]) -> _Node:
-    content = bytes([level]) + b"".join(child.offset.to_bytes(8) + child.digest for child in children)
+    content = bytes([level]) + b"".join(
+        child.offset.to_bytes(8) + child.digest for child in children
+    )
     length, is_intact = sum(c.length for c in children), all(c.is_intact for c in children)
     return _Node(level, offset, length, hashlib.sha256(content).digest(), is_intact)
 

@@ -51,7 +51,7 @@ def _in_buckets(keys: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _in_cells(bucketed: DataFrame, max_distance: int, cell_keys: int) -> DataFrame:
-    """Each key in every `cell`, a pair of trie nodes, that it takes part in, and on which `side`."""
+    """Each key with every `cell`, a pair of trie nodes, that it is in, and its `side` there."""
     sizes = bucketed.groupBy("bucket").count()
     room = F.greatest(sizes.agg(2 * F.avg("count")).scalar(), F.lit(cell_keys))
     levels = F.least(F.ceil(F.log2(F.col("count") / room)), F.lit(PARITY_LEVELS)).cast("int")
@@ -61,7 +61,9 @@ def _in_cells(bucketed: DataFrame, max_distance: int, cell_keys: int) -> DataFra
     known = bucketed.join(F.broadcast(crowded), "bucket", "left").fillna(0, "levels")
     nodes = known.select("bucket", "key", "levels", _parities("key", "levels").alias("node"))
     level = F.sequence(F.lit(0), F.expr("shiftleft(1L, levels) - 1"))
-    near = F.filter(level, lambda other: F.bit_count(other.bitwiseXOR(F.col("node"))) <= max_distance)
+    near = F.filter(
+        level, lambda other: F.bit_count(other.bitwiseXOR(F.col("node"))) <= max_distance
+    )
     cell = (
         F.shiftleft("bucket", 2 * PARITY_LEVELS)
         + F.shiftleft(F.least("node", "partner"), PARITY_LEVELS)

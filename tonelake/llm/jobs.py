@@ -22,11 +22,13 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and the least id among its near copies."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
-    return groups.select("doc_id", hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")
+    return groups.select(
+        "doc_id", hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id"
+    )
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 200-byte strings that occur twice, and a hash of the rest."""
+    """How much of each document lies in repeated 200-byte strings, and a hash of the rest."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"))
     return cut.select(
         "doc_id",
@@ -43,11 +45,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     found = LanguageModel.train(docs.where(~held_out)).column(spark, F.col("text"))
     judged = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
-    return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    return judged.select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a hash of the patterns' finds."""
+    """Each document's secrets as `kind:start:end`, and a summary of the patterns' finds."""
     docs = read_table(spark, data_dir, "documents")
     scanned = scan_secrets(docs, SecretScanner(RandomnessModel.train(labelled_samples(docs))))
 

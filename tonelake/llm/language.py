@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 WORD = 0
 # A feature that a language lacks is scored as if the largest language had it this many times.
 UNSEEN_COUNT = 0.1
+# Longer words are known by their n-grams alone, which bounds the bytes of a model.
+LONGEST_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -68,21 +70,25 @@ class LanguageModel:
         """Count all words and n-grams in the whole `text` of all rows that have a `lang`.
 
         `max_features` is the size of the model: each table keeps up to that many of the features
-        that are most frequent in some language. Any other word is scored by its n-grams.
+        that are most frequent in some language. Any other word is scored by its n-grams. Null
+        texts add nothing, repeated rows count each time, other columns are ignored, and no rows
+        give a model without languages.
         """
         texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
         schema = "lang string, feature string, count bigint"
         partial_counts = batches.map_batches(texts.dropna(), _count_words, schema)
         spread = partial_counts.repartition(task_count(labelled.sparkSession), "feature")
         words = stage(spread.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
-        counts = words.withColumn("size", F.lit(WORD)).unionByName(_count_grams(words, longest_gram))
+        grams = _count_grams(words, longest_gram)
+        counts = words.withColumn("size", F.lit(WORD)).unionByName(grams)
 
         sums = counts.groupBy("size", "lang").sum("count").collect()
         totals = {(size, lang): total for size, lang, total in sums}
         languages = sorted({lang for _, lang in totals})
         if not languages:
             return cls([], {})
-        kept = _most_frequent(stage(_with_gains(counts, totals, languages)), max_features).toArrow()
+        features = _with_gains(counts.where(F.length("feature") <= LONGEST_WORD), totals, languages)
+        kept = _most_frequent(stage(features), max_features).toArrow()
         tables = {}
         for size in pc.unique(kept["size"]).to_pylist():
             rows = kept.filter(pc.field("size") == size)
@@ -117,7 +123,7 @@ class LanguageModel:
         words, firsts = batches.lower_words(texts, with_digits=False)
         owners = np.repeat(np.arange(len(texts)), np.diff(firsts))
         for size in sorted(self.tables, key=lambda size: (size != WORD, -size)):
-            features, sources = (words, np.arange(len(words))) if size == WORD else _grams(words, size)
+            features, sources = _features(words, size)
             rows = self.tables[size].find(features)
             rows, sources = rows[rows >= 0], sources[rows >= 0]
             n_known = np.bincount(sources, minlength=len(words))
@@ -133,7 +139,7 @@ def keep_identified(
 
     With `wanted`, only those languages stay. Null texts and texts without a letter always go. A
     model that has learned no language has no ground to reject anything else. Each row is judged
-    alone, so repeated rows stay repeated.
+    alone and on its whole text, so repeated rows stay repeated and no rows give no rows.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
@@ -211,8 +217,10 @@ def _most_frequent(features: DataFrame, max_features: int) -> DataFrame:
     return features.where(fits)
 
 
-def _grams(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
-    """All n-grams of the padded words, and the number of the word that each comes from."""
+def _features(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """The words or all n-grams of the padded words, and the number of each one's word."""
+    if size == WORD:
+        return words, np.arange(len(words))
     data, bounds = batches.contents(pc.binary_join_element_wise(" ", words, " ", ""))
     characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     sources = np.repeat(np.arange(len(words)), np.diff(np.searchsorted(characters, bounds)))

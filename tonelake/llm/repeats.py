@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -42,7 +42,9 @@ MIN_CROWDED_SAMPLES = 8
 _SPAN_COLUMNS = "doc_id bigint, text_hash bigint, start int, end int"
 _ENTRY = "shared: int, tail: binary, ahead: int, doc_id: bigint, text_hash: bigint, place: int"
 _EXCHANGE_COLUMNS = f"part bigint, piece array<struct<{_ENTRY}>>, {_SPAN_COLUMNS}"
-_RESULT_COLUMNS = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
+_RESULT_COLUMNS = (
+    "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
+)
 
 
 def remove_repeats(
@@ -53,7 +55,8 @@ def remove_repeats(
     All occurrences go, also overlapping ones within a document; no match crosses documents. Each
     row gives its `doc_id`, its `n_bytes` of UTF-8, the maximal removed `spans` and the `kept`
     bytes, which may be cut inside a character. A null text is empty, repeated rows repeat each
-    other, null or repeated ids are fine, and other columns are ignored.
+    other, null or repeated ids are fine, and other columns are ignored. Texts of any length count
+    whole, and no rows give no rows.
 
     `run_entries` is the number of suffixes that a task holds at once, and `max_samples` bounds the
     sample for the splitters. Neither changes the result.
@@ -63,11 +66,11 @@ def remove_repeats(
     spark = docs.sparkSession
     texts = docs.select(*identity(), whole_text().cast("binary").alias("text"))
     suspects = stage(_suspect_blocks(texts, min_length))
-    routing = spark.sparkContext.broadcast(_route(texts, suspects, min_length, run_entries, max_samples))
+    routing = _route(texts, suspects, min_length, run_entries, max_samples)
+    sort = partial(_sort_runs, spark.sparkContext.broadcast(routing), run_entries)
 
     # Both joins with the texts are alike, so Spark shuffles the texts once.
-    with_blocks = lookup(texts, suspects, IDENTITY)
-    runs = batches.map_batches(with_blocks, partial(_sort_runs, routing, run_entries), _EXCHANGE_COLUMNS)
+    runs = batches.map_batches(lookup(texts, suspects, IDENTITY), sort, _EXCHANGE_COLUMNS)
     exchanged = runs.repartition(task_count(spark), "part").sortWithinPartitions("part")
     found = batches.map_batches(exchanged, partial(_merge_parts, min_length), _SPAN_COLUMNS)
     spans = found.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
@@ -88,7 +91,7 @@ class Routing:
     shards: int = 1
 
     def suffixes(self, text: bytes, first: int, anchor: int, last: int) -> Iterator[tuple]:
-        """A block's `(core, string, ahead, place)`; `ahead` bytes of the string follow the place."""
+        """A block's `(core, string, ahead, place)`; the string has `ahead` bytes from there."""
         pending = [(anchor + core_length(self.window) - self.window, anchor)]
         while pending:
             earliest, latest = pending.pop()
@@ -104,7 +107,9 @@ class Routing:
 
     def part(self, core: bytes) -> int:
         """The number of the part that a core belongs to."""
-        return bisect_right(self.splitters, core) * self.shards + xxh3_64_intdigest(core) % self.shards
+        return bisect_right(
+            self.splitters, core
+        ) * self.shards + xxh3_64_intdigest(core) % self.shards
 
 
 def _suspect_blocks(texts: DataFrame, window: int) -> DataFrame:
@@ -174,7 +179,9 @@ def _entries(routing: Routing, rows: Iterable[pa.RecordBatch]) -> Iterator[tuple
                     yield routing.part(core), string, ahead, *document, place, through - last
 
 
-def _sort_runs(routing: Broadcast, run_entries: int, rows: Iterable[pa.RecordBatch]) -> Iterator[list]:
+def _sort_runs(
+    routing: Broadcast, run_entries: int, rows: Iterable[pa.RecordBatch]
+) -> Iterator[list]:
     """The front-coded pieces of sorted runs, and the spans of blocks that a run holds twice.
 
     Those spans share the exchange, under negative part numbers, so that runs are built only once.
@@ -231,7 +238,8 @@ def repeated_windows(
     """
     behind = [string[length:] for string, length in zip(strings, ahead.tolist())]
     order = sorted(range(len(behind)), key=behind.__getitem__)
-    shared_behind = np.array([0, *(common_prefix(behind[a], behind[b]) for a, b in zip(order, order[1:]))])
+    neighbours = pairwise([b"", *map(behind.__getitem__, order)])
+    shared_behind = np.array([common_prefix(*pair) for pair in neighbours])
     ranks, available = np.argsort(order), np.array(list(map(len, behind)))
 
     nearest, farthest = np.full((2, len(strings)), -1)

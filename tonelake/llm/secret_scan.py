@@ -95,12 +95,19 @@ class SecretScanner:
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """For each row, repeated or not, its `doc_id` and its `spans`. Other columns are ignored."""
+    """For each row, repeated or not, its `doc_id` and its `spans`.
+
+    Texts of any length are scanned whole, and null or empty ones have no spans. Spans that start
+    together go by kind. Other columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", scanner.spans(docs.sparkSession, F.col("text")).alias("spans"))
 
 
 def mask_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """All rows and columns, with secrets masked in `text`; a changed text gets a new `n_chars`."""
+    """All rows and columns, with secrets masked in `text`; a changed text gets a new `n_chars`.
+
+    Overlapping secrets share one mask. Nulls and repeated rows stay as they are.
+    """
     masked = scanner.masked(docs.sparkSession, F.col("text"))
     scanned = docs.select(F.struct("*").alias("row"), masked.alias("masked"))
     row = F.col("row").withField("text", F.col("masked"))

@@ -32,6 +32,7 @@ def near_duplicate_groups(
     is named by its least `doc_id`, and `group` is its least fingerprint. Null, empty and blank
     texts have the fingerprint 0 and so form one component. Repeated rows are returned as often as
     they came, a component whose ids are all null has a null id, and other columns are ignored.
+    Texts of any length count whole, a tied vote clears its bit, and no rows give no rows.
     `cell_keys` is the size from which a crowded part of the trie is spread over more tasks.
     """
     compute = partial(fingerprints, shingle_words=shingle_words)
@@ -41,12 +42,16 @@ def near_duplicate_groups(
     roots = component_roots(stage(spanning_links(keys, max_distance, cell_keys)))
 
     linked = lookup(marked, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
-    members = stage(linked.select(*marked.columns, F.coalesce("root", "fingerprint").alias("group")))
+    members = stage(
+        linked.select(*marked.columns, F.coalesce("root", "fingerprint").alias("group"))
+    )
     names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return lookup(members, names, ["group"])
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """One row, with all its columns, of each of the `near_duplicate_groups`.
 
     It is the row with the least `doc_id`; null ids come last, and the text's hash breaks ties. Of

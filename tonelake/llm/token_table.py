@@ -110,17 +110,20 @@ class TokenTable:
 
         A null or empty text is the end id alone. Null ids come first, equal ids go by their text's
         hash, repeated rows are all stored, and other columns are ignored. Texts are put in order
-        before they are encoded, because they are smaller than their ids.
+        before they are encoded, because they are smaller than their ids. No text is truncated,
+        and no rows give an empty table.
         """
-        order = [*IDENTITY, "origin"]
-        texts = docs.select(*identity(), F.spark_partition_id().alias("origin"), whole_text().alias("text"))
-        in_order = texts.repartitionByRange(task_count(self.spark), *order).sortWithinPartitions(*order)
+        # With the partition that a row comes from, a flood of equal rows can be cut into ranges.
+        order, tasks, task = [*IDENTITY, "origin"], task_count(self.spark), F.spark_partition_id()
+        texts = docs.select(*identity(), task.alias("origin"), whole_text().alias("text"))
+        in_order = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         encode = partial(_encode_part, self.spark.sparkContext.broadcast(encoder), end_id)
         schema = "doc_id bigint, offset bigint, n_tokens bigint, token_ids array<int>"
-        encoded = batches.map_batches(in_order, encode, schema).withColumn("part", F.spark_partition_id())
+        encoded = batches.map_batches(in_order, encode, schema).withColumn("part", task)
         encoded.write.options(**layout.options()).parquet(f"{self.path}/documents")
 
-        sizes = self._stored("documents").groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
+        parts = self._stored("documents").groupBy("part")
+        sizes = parts.agg(F.sum("n_tokens").alias("part_tokens"))
         before = F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")
         sizes.withColumn("part_start", before).write.parquet(f"{self.path}/parts")
 
@@ -132,7 +135,7 @@ class TokenTable:
         return self._placed(self._stored("documents"))
 
     def read_tokens(self, start: int, end: int) -> DataFrame:
-        """`read`, cut to the ids from `start` up to `end`; only the pages that hold them are read."""
+        """`read`, cut to the ids from `start` up to `end`; only their pages are read."""
         part_end = F.col("part_start") + F.col("part_tokens")
         parts = self._stored("parts").where((F.col("part_start") < end) & (part_end > start))
         edge = F.struct("part", "part_start")

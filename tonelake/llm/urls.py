@@ -68,7 +68,9 @@ def canonical_url(url: Column) -> Column:
         .when(segment == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
         .otherwise(F.array_append(kept, segment)),
     )
-    parameters = F.filter(F.split(_plain_escapes(_part(url, 3)), "&"), lambda p: ~p.rlike(_TRACKING))
+    parameters = F.filter(
+        F.split(_plain_escapes(_part(url, 3)), "&"), lambda p: ~p.rlike(_TRACKING)
+    )
     path, query = F.array_join(segments, "/"), F.array_join(F.sort_array(parameters), "&")
     spelled = F.concat(host, F.lit("/"), path, F.lit("?"), query)
     return F.when(_part(url, 1) != "", F.regexp_replace(spelled, r"\?\z", ""))
@@ -87,10 +89,12 @@ def judge_urls(
     page is blocked if it is among the `url` values of `listed`. A null URL, or one without `://`,
     has an empty host and path, is on no list and is allowed. Repeated pages stay repeated, repeated
     listings count once, and other columns are ignored. A list too long for `max_blocks` only sends
-    more pages to the exact join.
+    more pages to the exact join, an empty one blocks nothing, and no pages give no rows. URLs of
+    any length are compared whole.
     """
     wanted = stage(listed.select(canonical_url(F.col("url")).alias("canonical")).distinct())
-    n_blocks = max(1, min(max_blocks, math.ceil(wanted.count() * bits_per_url / (64 * BLOCK_WORDS))))
+    n_bits = max(1, wanted.count() * bits_per_url)
+    n_blocks = min(max_blocks, math.ceil(n_bits / (64 * BLOCK_WORDS)))
     words = [F.bit_or(_bit(word)).alias(f"word_{word}") for word in range(BLOCK_WORDS)]
     bloom = _hashed(wanted.dropna(), n_blocks).groupBy("block").agg(*words)
 
@@ -112,7 +116,7 @@ def _with_verdicts(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
             F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
         )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
+        for rule in sorted(rules, key=lambda r: (-len(r.name), r.verdict != BLOCK, r.name))
     ]
     fallback = F.struct(F.lit(None).cast("string").alias("rule"), by_list.alias("verdict"))
     split = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})

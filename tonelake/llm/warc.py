@@ -57,7 +57,8 @@ class Record(NamedTuple):
     def page_id(self) -> int | None:
         """The id that `write_archive` gave the record."""
         text = self.fields.get("page-id", "")
-        return int(text) if re.fullmatch(r"-?[0-9]{1,19}", text) else None
+        is_id = re.fullmatch(r"-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63
+        return int(text) if is_id else None
 
     @property
     def url(self) -> str | None:
@@ -74,7 +75,8 @@ def write_archive(
     Returns each `file` with `n_records` and `n_bytes`; a file is closed once it has `file_bytes`.
     Names and bytes follow from the rows of a partition, and a file appears whole or not at all, so
     a task can be run again. Null html is stored as empty, a null or empty URL as `NO_TARGET`, and
-    white space and controls in a URL are escaped. Repeated rows are all stored.
+    white space and controls in a URL are escaped. Repeated rows are all stored, each whole. A null
+    id is left out of its record, other columns are ignored, and no rows give an empty archive.
     """
     files = FileSystem(pages.sparkSession)
     if files.exists(folder):
@@ -91,7 +93,7 @@ def write_archive(
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `Record` of every file below a folder. Damage costs only the records that it touches."""
+    """Every `Record` of every file below a folder. Damage costs only the records it touches."""
     schema = (
         "file string, offset bigint, length bigint, is_intact boolean, page_id bigint, url string,"
         " fields map<string, string>, block binary"
@@ -165,9 +167,13 @@ def _read_files(uri: str, rows: Iterable[pa.RecordBatch]) -> Iterator[list]:
             yield list(map(list, zip(*found)))
 
 
-def _write_files(uri: str, date: str, file_bytes: int, rows: Iterable[pa.RecordBatch]) -> Iterator[list]:
+def _write_files(
+    uri: str, date: str, file_bytes: int, rows: Iterable[pa.RecordBatch]
+) -> Iterator[list]:
     store, base = fs.FileSystem.from_uri(uri)
-    columns = ([column.to_pylist() for column in batch.columns] for batch in batches.text_slices(rows))
+    columns = (
+        [column.to_pylist() for column in batch.columns] for batch in batches.text_slices(rows)
+    )
     pages = chain.from_iterable(zip(*each) for each in columns)
     for number, first_page in enumerate(pages):
         name = f"pages-{TaskContext.get().partitionId():06d}-{number:04d}{SUFFIX}"
