@@ -4,12 +4,17 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings as hypothesis_settings
 
 from tonelake.session import build_session
 from tonelake.storage.lake import Lake
 
 pytest.register_assert_rewrite("tests.support")
 
+# Examples share the machine with a JVM, so their timing says nothing about the code.
+hypothesis_settings.register_profile("beside_spark", deadline=None)
+hypothesis_settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -29,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the test data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -138,3 +138,16 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     for name, purpose in listed.items():
         assert purpose.endswith(".")
         assert f"`{name}`" in documented
+
+
+def test_a_session_without_the_kafka_package_is_told_how_to_get_it(spark, lake, caplog):
+    assert main(["monitor", "--lake", lake.root, "--source", "kafka://nowhere:1"]) == 1
+    assert "--packages org.apache.spark:spark-sql-kafka" in caplog.text
+
+
+def test_old_days_are_expired(broker, lake, result_of):
+    broker.send(play(NOON - DAY_MS), play(NOON))
+    assert catch_up(broker, "ingest", "--feeds", "listen_events") == 0
+    summary = result_of("expire", "listen_events", "--before", "2025-10-28")
+    assert rows(summary) == [("2025-10-27", 12, 1, 1)]
+    assert lake.landed(LISTENS).read().count() == 1

@@ -18,11 +18,14 @@ from tonelake.plans.maintenance import compaction
 from tonelake.plans.maintenance.backfill import backfill
 from tonelake.plans.maintenance.compaction import CompactionMismatch, compact, partition_sizes
 from tonelake.plans.maintenance.erasure import erase_users
+from tonelake.plans.maintenance.expiry import Expiry
 from tonelake.plans.maintenance.leftovers import unused_files
 from tonelake.plans.maintenance.merging import MergedListens
 from tonelake.plans.maintenance.recovery import DAMAGED_SCHEMA, recover
 from tonelake.plans.maintenance.refreshing import DailyArtistPlays
+from tonelake.session import session_settings
 from tonelake.storage.landed import WrongLayout
+from tonelake.storage.sink_log import SinkLog
 from tonelake.storage.versioned import VersionedTable
 from tonelake.streaming.app import run_streams
 from tonelake.streaming.ingest import land_feeds, landing_table, start_landing
@@ -89,13 +92,13 @@ def test_compaction_changes_no_row_and_the_stream_goes_on_after_it(fragmented, l
 
 
 def test_a_batch_that_lands_during_compaction_is_kept(fragmented, land, monkeypatch):
-    commit, n_rows = VersionedTable.commit, fragmented.read().count()
+    commit, n_rows = SinkLog.switch, fragmented.read().count()
 
     def land_then_commit(*args, **kwargs):
         land(NOON + 2)
         commit(*args, **kwargs)
 
-    monkeypatch.setattr(VersionedTable, "commit", land_then_commit)
+    monkeypatch.setattr(SinkLog, "switch", land_then_commit)
     compact(fragmented, since=date(2025, 10, 28))
     assert fragmented.read().count() == n_rows + 1
     assert files_per_hour(fragmented) == {12: 2, 13: 1, None: 3}
@@ -106,10 +109,10 @@ def test_a_large_partition_of_equal_rows_is_dealt_into_files_of_the_target_size(
         land(*[NOON] * 300)
     table = lake.landed(LISTENS)
     n_bytes = partition_sizes(table.read_with_files(), table.partition_by).first().n_bytes
-    compact(table, target_bytes=n_bytes // 4 + 1)
+    compact(table, target_bytes=n_bytes // 4 + 1, tolerated_surplus=0.25)
     assert table.version().number == 0, "one file in five too many is tolerated"
     compact(table, target_bytes=n_bytes // 3 + 1)
-    sizes = Counter(rows(table.read_with_files().select("file_name")))
+    sizes = Counter(rows(table.read_with_files().select("file_path")))
     assert (len(sizes), sizes.total()) == (3, 1500)
     assert min(sizes.values()) > 400
 
@@ -117,7 +120,7 @@ def test_a_large_partition_of_equal_rows_is_dealt_into_files_of_the_target_size(
 def test_a_compaction_that_stops_or_miscounts_leaves_the_table_as_it_was(fragmented, monkeypatch):
     before, deal = rows(fragmented.read_with_files()), compaction._deal_into_files
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(VersionedTable, "commit", stop)
+        patch.setattr(SinkLog, "switch", stop)
         compact(fragmented)
     with monkeypatch.context() as patch, pytest.raises(CompactionMismatch):
         patch.setattr(compaction, "_deal_into_files", lambda *args: deal(*args).where("ts > 0"))
@@ -172,7 +175,7 @@ def test_tables_read_the_same_without_the_files_listed_as_unused(spark, lake, fr
 
     unused = unused_files(lake).collect()
     reasons = Counter(row.reason for row in unused if row.path.endswith(".parquet"))
-    assert reasons == {"outdated": 2, "superseded": 6}
+    assert reasons == {"outdated": 2, "unlogged": 6}
     for row in unused:
         Path(lake.path(row.path)).unlink()
     plain.commit(base, running, ())
@@ -299,9 +302,83 @@ def test_compaction_refuses_to_drop_columns_that_were_landed_as_extras(lake, tmp
         broker.send(message(LISTENS.topic, {"ts": NOON}))
         run_streams([start_landing(broker.app, LISTENS, keep=extras)])
     with pytest.raises(WrongLayout, match="msg_offset"):
-        compact(lake.landed(LISTENS))
+        compact(landing_table(lake, LISTENS))
 
-    table = landing_table(lake, LISTENS, keep=extras)
+    table = lake.landed(LISTENS)
+    assert "msg_offset" in table.read().columns
     before = rows(table.read())
     compact(table)
     assert (rows(table.read()), len(table.read().inputFiles())) == (before, 1)
+
+
+def test_a_plain_reader_sees_exactly_the_compacted_files_after_each_step(spark, fragmented):
+    before = rows(spark.read.parquet(fragmented.path))
+    compact(fragmented, step_bytes=1)
+    plain = spark.read.parquet(fragmented.path)
+    assert (rows(plain), len(plain.inputFiles()), fragmented.version().number) == (before, 3, 2)
+    assert all("listen_events/date=" in path for path in plain.inputFiles())
+
+
+def test_a_plain_reader_sees_each_backfilled_row_once(spark, lake):
+    table = lake.landed(LISTENS)
+    for times in ([NOON, NOON + HOUR_MS], [NOON + 1, None], [NOON + 1, None]):
+        backfill(frame(spark, LISTENS.topic, list(map(past_listen, times))), table)
+    plain = spark.read.parquet(table.path).select("ts", "hour")
+    assert rows(plain) == [(NOON + 1, 12), (NOON + HOUR_MS, 13), (None, None)]
+
+
+def test_a_switch_that_stops_between_its_two_moves_is_finished(fragmented, land, monkeypatch):
+    n_rows = fragmented.read().count()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SinkLog, "_take_over", stop)
+        compact(fragmented)
+    land(NOON)
+    assert fragmented.read().count() == n_rows + 1
+    assert files_per_hour(fragmented) == {12: 2, 13: 1, None: 1}
+
+
+def test_replaced_files_stay_out_when_spark_compacts_its_log(spark, lake, land):
+    with session_settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
+        for n_batches in (3, 2):
+            for _ in range(n_batches):
+                land(NOON)
+            compact(lake.landed(LISTENS))
+        land(NOON)
+        plain = spark.read.parquet(lake.landed(LISTENS).path)
+        assert (plain.count(), len(plain.inputFiles())) == (6, 2)
+
+
+def test_expiry_keeps_one_summary_through_a_stop_a_rerun_and_late_rows(
+    spark, lake, tmp_path, monkeypatch
+):
+    broker, first_kept_day = Broker(lake, tmp_path / "inbox"), date(2025, 10, 28)
+
+    def land_plays(*plays):
+        broker.send(*(message(LISTENS.topic, {"ts": ts, "userId": user}) for ts, user in plays))
+        land_feeds(broker.app, [LISTENS])
+        return spark.read.parquet(lake.landed(LISTENS).path)
+
+    old = NOON - DAY_MS
+    files = land_plays((old, 1), (old, 1), (old, 2), (old, None), (NOON, 1), (None, 1)).inputFiles()
+    expiry = Expiry(lake, LISTENS)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SinkLog, "switch", stop)
+        expiry.expire(first_kept_day)
+    for _ in range(2):
+        expiry.expire(first_kept_day)
+        assert rows(expiry.summary()) == [("2025-10-27", 12, 4, 2)]
+    assert set(expiry.table.read().inputFiles()) < set(files)
+
+    assert rows(land_plays((old, 2), (old, 3)).select("ts")) == [(old,), (old,), (NOON,), (None,)]
+    expiry.expire(first_kept_day)
+    assert rows(expiry.summary()) == [("2025-10-27", 12, 6, 3)]
+
+
+def test_a_second_erasure_leaves_no_trace_for_a_plain_reader(spark, lake):
+    feeds = {
+        "views": spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "userid long, sessionid long")
+    }
+    for n_users in (1, 2):
+        erase_users(feeds, spark.range(1, n_users + 1).toDF("userid"), lake)
+    assert rows(spark.read.parquet(lake.path("tables/erased/views"))) == [(3, 3)]
+    assert {row.reason for row in unused_files(lake).collect()} == {"outdated"}

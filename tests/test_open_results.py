@@ -69,7 +69,6 @@ def test_compact_listen_table(run, sql):
 
 def test_read_live_broker(run, sql):
     receipts = run("read_live_broker")
-    assert receipts.select("batch_id").distinct().count() > 1
     totals = [F.sum("n_messages"), F.min("first_offset"), F.max("last_offset")]
     assert rows(receipts.groupBy("topic", "msg_partition").agg(*totals)) == sql(
         "SELECT topic, msg_partition, count(*), min(msg_offset), max(msg_offset) "

@@ -157,3 +157,17 @@ def test_settings_are_restored_even_after_a_failure(spark):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("3", "5")
         raise KeyError
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+
+
+def test_a_publication_that_stops_between_its_moves_is_finished(spark, lake, numbers, monkeypatch):
+    table, move = lake.published("numbers", numbers().schema), FileSystem.move
+    table.replace(numbers((1, MONDAY)), ["day"])
+
+    def stop_before_the_last(files, path, target):
+        assert target != table.path
+        move(files, path, target)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError):
+        patch.setattr(FileSystem, "move", stop_before_the_last)
+        table.replace(numbers((2, TUESDAY)), ["day"])
+    assert rows(table.read()) == rows(spark.read.parquet(table.path)) == [(2, TUESDAY)]

@@ -28,16 +28,25 @@ from tests.support import (
 )
 from tonelake.feeds import FEEDS, LISTENS, LOGINS, PAGE_VIEWS
 from tonelake.functions.times import FIRST_CALENDAR_MS, HOUR_MS
-from tonelake.plans.ingestion.rehearsals import paced_app
+from tonelake.plans.ingestion.rehearsals import WIDE_PAGE_VIEWS, paced_app, read_live_broker
 from tonelake.session import session_defaults
 from tonelake.sources.messages import FileSource, KafkaSource, from_kafka
 from tonelake.storage.lake import Lake
-from tonelake.streaming.app import CATCH_UP, LostCheckpoint, LostOutput, StreamApp, run_streams
+from tonelake.storage.landed import WrongLayout
+from tonelake.streaming.app import (
+    CATCH_UP,
+    ChangedMode,
+    LostCheckpoint,
+    LostOutput,
+    StreamApp,
+    run_streams,
+)
 from tonelake.streaming.archive import LosslessArchive, TextArchive
 from tonelake.streaming.ingest import land_feeds, landing_table, start_landing
 from tonelake.streaming.monitor import for_each_batch, start_monitor, traffic_table
 from tonelake.streaming.progress import broker_backlog, progress_report, recording_progress
 from tonelake.streaming.quarantine import land_validated, quarantine_table
+from tonelake.streaming.receipts import MessagesLost
 
 NULL = "__HIVE_DEFAULT_PARTITION__"
 
@@ -335,15 +344,76 @@ def test_kafka_records_take_the_common_shape(spark):
     assert_same_rows(from_kafka(records), expected)
 
 
-def test_a_recording_of_several_files_is_paced_without_a_copy(spark, lake, tmp_path):
+@pytest.mark.parametrize("n_files", [1, 5])
+def test_a_replay_is_paced_by_arrival_however_it_is_stored(spark, lake, tmp_path, n_files):
     recording = Broker(lake, tmp_path / "topic_messages.parquet")
-    for _ in range(7):
-        recording.send(listen(NOON))
+    messages = [message(LISTENS.topic, {"ts": n}, NOON + n * HOUR_MS) for n in range(9)]
+    for first in range(n_files):
+        recording.send(*messages[first::n_files])
+    batches = []
     app = paced_app(spark, str(tmp_path), LISTENS.topic)
-    assert app.source == FileSource(str(recording.folder), max_files_per_batch=2)
-    land_feeds(app, [LISTENS])
-    landed = app.lake.landed(LISTENS).read()
-    assert (landed.count(), len(landed.inputFiles())) == (7, 4)
+
+    def note(batch, _):
+        batches.append(sorted(row.ts for row in batch.collect()))
+
+    run_streams([for_each_batch(app, "paced", LISTENS, note)])
+    assert batches == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
+
+
+@pytest.mark.parametrize(("starting", "sizes"), [("earliest", [2, 1, 1]), ("latest", [1])])
+def test_a_subscription_has_a_start_a_rate_limit_and_notices_loss(
+    spark, lake, tmp_path, starting, sizes
+):
+    recording = Broker(lake, tmp_path / "topic_messages.parquet")
+
+    def read(n_new: int):
+        for _ in range(n_new):
+            recording.send(listen(NOON))
+        options = {"starting": starting, "files_per_batch": 2, "lake_root": lake.root}
+        return read_live_broker(spark, str(tmp_path), **options)
+
+    read(3)
+    assert [n for _, n in rows(read(1).select("batch_id", "n_messages"))] == sizes
+    recording.send(listen(NOON))
+    for expired in recording.folder.iterdir():
+        expired.unlink()
+    with pytest.raises(MessagesLost):
+        read(1)
+
+
+@pytest.mark.parametrize("modes", [(land_feeds, land_validated), (land_validated, land_feeds)])
+def test_a_feed_cannot_change_to_or_from_validation(broker, lake, modes):
+    first, second = modes
+    broker.send(listen(NOON), listen(None))
+    first(broker.app, [LISTENS])
+    with pytest.raises(ChangedMode):
+        second(broker.app, [LISTENS])
+    assert lake.landed(LISTENS).read().count() + quarantine_table(lake).read().count() == 2
+
+
+def test_a_schema_can_grow_but_not_shrink_and_old_files_stay(broker, lake):
+    payload = {"ts": NOON, "userId": 2**40, "sessionId": 7, "network": "wifi"}
+    broker.send(message(PAGE_VIEWS.topic, payload))
+    land_feeds(broker.app, [PAGE_VIEWS])
+    old_files = {path: path.read_bytes() for path in Path(lake.root).rglob("part-*")}
+    broker.send(message(PAGE_VIEWS.topic, payload))
+    with pytest.raises(WrongLayout, match="userId"):
+        land_feeds(broker.app, [PAGE_VIEWS.evolved("userId string")])
+    land_feeds(broker.app, [WIDE_PAGE_VIEWS])
+    with pytest.raises(WrongLayout, match="network"):
+        land_feeds(broker.app, [PAGE_VIEWS])
+
+    both = lake.landed(PAGE_VIEWS).read().select("schema_version", "userId", "sessionId", "network")
+    assert rows(both) == [(2, 2**40, 7, "wifi"), (None, None, 7, None)]
+    assert old_files and all(path.read_bytes() == content for path, content in old_files.items())
+
+
+def test_a_progress_record_that_is_not_complete_is_an_error(broker, monkeypatch):
+    monkeypatch.setattr("tonelake.streaming.progress._DRAIN_SECONDS", 0.1)
+    app = replace(broker.app, trigger="1 minute")
+    with pytest.raises(TimeoutError), recording_progress(app):
+        still_running = start_landing(app, LISTENS)
+    still_running.stop()
 
 
 def test_each_stream_runs_in_its_own_scheduler_pool(spark, broker):

@@ -3,7 +3,7 @@
 import inspect
 import pkgutil
 from collections.abc import Callable, Iterator, Mapping
-from datetime import datetime
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,14 @@ from tonelake.streaming import views
 from tonelake.streaming.views.base import LiveView
 
 # How a value of each parameter type is read from text.
-_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat, str | None: str}
+_PARSERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    str: str,
+    str | None: str,
+}
 
 
 def _public_definitions() -> Iterator[object]:

@@ -15,17 +15,19 @@ from tonelake.feeds import FEEDS
 from tonelake.plans.audits.completeness import compare_with_messages
 from tonelake.plans.maintenance.backfill import backfill
 from tonelake.plans.maintenance.compaction import compact
+from tonelake.plans.maintenance.expiry import Expiry
 from tonelake.plans.maintenance.leftovers import unused_files
 from tonelake.session import build_session
 from tonelake.sources.archived import ArchiveSource
 from tonelake.sources.listing import UnreachableRoot, list_tree
-from tonelake.sources.messages import FileSource, KafkaSource, MessageSource
+from tonelake.sources.messages import FileSource, KafkaSource, MessageSource, MissingConnector
 from tonelake.sources.tables import read_feed
 from tonelake.storage.lake import Lake
 from tonelake.storage.landed import LandedTable, WrongLayout
 from tonelake.streaming.app import (
     CATCH_UP,
     EVERY_MINUTE,
+    ChangedMode,
     LostCheckpoint,
     LostOutput,
     StreamApp,
@@ -47,6 +49,18 @@ class UsageError(ValueError):
     """The arguments parse, but do not fit together."""
 
 
+# Errors that the user can mend, and that need no stack trace.
+_REFUSALS = (
+    ChangedMode,
+    LostCheckpoint,
+    LostOutput,
+    MissingConnector,
+    UnreachableRoot,
+    UsageError,
+    WrongLayout,
+)
+
+
 def open_source(spark: SparkSession, args: Namespace) -> MessageSource:
     """The source that `--source` and its options describe."""
     if args.source.startswith("kafka://"):
@@ -134,7 +148,14 @@ def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a landed table's small files into large ones."""
-    compact(_table(spark, args), args.since)
+    compact(_table(spark, args), args.since, tolerated_surplus=args.tolerated_surplus)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace a landed table's old days by an hourly summary, and show that summary."""
+    expiry = Expiry(Lake(spark, args.lake), _FEEDS[args.feed])
+    expiry.expire(args.before)
+    return expiry.summary().orderBy("date", "hour")
 
 
 def _unused(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -244,6 +265,10 @@ def build_parser() -> ArgumentParser:
 
     add = command("compact", _compact, _table_options).add_argument
     add("--since", type=date.fromisoformat, help="the first day to look at")
+    add("--tolerated-surplus", type=float, default=0.0, help="the share of extra files to leave")
+
+    add = command("expire", _expire, _table_options, _result_options).add_argument
+    add("--before", type=date.fromisoformat, required=True, help="the first day to keep")
 
     command("backfill", _backfill, _table_options).add_argument("--data", required=True)
 
@@ -272,7 +297,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.handler(SparkSession.getActiveSession() or build_session(), args)
-    except (UsageError, UnreachableRoot, LostCheckpoint, LostOutput, WrongLayout) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

@@ -1,6 +1,6 @@
 """The activity feeds: their topics, payload schemas and table names."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BooleanType,
@@ -64,11 +64,18 @@ class Feed:
     topic: str
     table: str
     schema: StructType
+    version: int = 1
 
     @property
     def landed_schema(self) -> StructType:
-        """The payload fields followed by the time columns that landing adds."""
-        return StructType(self.schema.fields + _schema(_TIME_FIELDS).fields)
+        """The payload fields, `schema_version` from the second on, and the time columns."""
+        added = _TIME_FIELDS if self.version == 1 else f"schema_version int, {_TIME_FIELDS}"
+        return StructType(self.schema.fields + _schema(added).fields)
+
+    def evolved(self, fields: str) -> "Feed":
+        """The next version, with some fields added or given other types, as in `userId bigint`."""
+        merged = {field.name: field for field in [*self.schema, *_schema(fields)]}
+        return replace(self, schema=StructType(list(merged.values())), version=self.version + 1)
 
     @property
     def history_schema(self) -> StructType:

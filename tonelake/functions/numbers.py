@@ -1,4 +1,4 @@
-"""Integer arithmetic and hashing."""
+"""Integer arithmetic, logic and hashing."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +29,10 @@ def ceil_div(value: ColumnOrName, divisor: int) -> Column:
 def fingerprint(*values: ColumnOrName, seed: int = 0) -> Column:
     """A 64-bit hash of several values that, unlike `xxhash64`, notices which of them are null."""
     return F.xxhash64(F.lit(seed), *values, *(F.isnull(value) for value in values))
+
+
+def any_of(conditions: list[Column]) -> Column:
+    """The disjunction of any number of conditions, nested no deeper than it has to be."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])

@@ -1,5 +1,8 @@
 """Cleaning and decoding of text."""
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +24,22 @@ def name_key(text: ColumnOrName) -> Column:
     return F.regexp_replace(clean_label(text), " {2,}", " ")
 
 
+def tidy_text(text: Column) -> Column:
+    """Text in Unicode NFC, without outer or repeated spaces; null if nothing is left.
+
+    Spark has no function for the normal form. Only text with a character from U+0300 on can lack
+    it, so all other text stays in the JVM.
+    """
+
+    def compose(texts: pa.Array) -> pa.Array:
+        encoded = texts.dictionary_encode()
+        distinct = [unicodedata.normalize("NFC", each) for each in encoded.dictionary.to_pylist()]
+        return pa.array(distinct, texts.type).take(encoded.indices)
+
+    composed = F.arrow_udf(compose, "string")(F.when(text.rlike(r"[^\x00-\u02FF]"), text))
+    return F.nullif(F.regexp_replace(F.trim(F.coalesce(composed, text)), " {2,}", " "), F.lit(""))
+
+
 def device_platform(user_agent: ColumnOrName) -> Column:
     """The first item in a user agent's brackets, such as `Phone`; empty without brackets."""
     return F.regexp_extract(user_agent, r"\(([^;)]*)", 1)

@@ -15,7 +15,8 @@ from tonelake.storage.lake import Lake
 
 def _checksums(events: DataFrame, feed: Feed, side: str) -> DataFrame:
     # The hashes are added up, because under XOR the two copies of a repeated row would cancel.
-    checksum = fingerprint(*feed.landed_schema.names).cast("decimal(28, 0)")
+    declared = (F.col(field.name).try_cast(field.dataType) for field in feed.landed_schema)
+    checksum = fingerprint(*declared).cast("decimal(28, 0)")
     return events.select(F.lit(feed.topic).alias("topic"), "date", "hour", checksum.alias(side))
 
 

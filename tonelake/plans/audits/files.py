@@ -7,7 +7,6 @@ from tonelake.feeds import FEEDS
 from tonelake.functions.numbers import ceil_div
 from tonelake.functions.paths import is_hidden, parent_path, path_prefixes
 from tonelake.functions.times import HOUR_MS
-from tonelake.operators.rows import union_all
 from tonelake.plans.ingestion.landing import land_recorded
 from tonelake.sources.listing import DIRECTORY, FILE, list_tree
 from tonelake.sources.tables import read_file_export
@@ -48,15 +47,12 @@ def summarise_directories(listing: DataFrame) -> DataFrame:
 def lake_inventory(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land all feeds, list what the storage then holds, and summarise each data directory.
 
-    The stored listing has every entry. The summary leaves out checkpoints, hidden names and
-    directories with no data below them.
+    The stored listing has every entry. The summary leaves out checkpoints and hidden names, and
+    has empty directories too.
     """
     listing = take_inventory(land_recorded(spark, data_dir, lake_root, *FEEDS))
     is_checkpoint = F.substring_index("path", "/", 1) == "checkpoints"
-    files = listing.where((F.col("kind") == FILE) & ~is_checkpoint & ~is_hidden("path"))
-    above = files.select(F.explode(path_prefixes(parent_path("path"))).alias("path")).distinct()
-    directories = above.where(F.col("path") != "").withColumn("kind", F.lit(DIRECTORY))
-    return summarise_directories(union_all([files, directories]))
+    return summarise_directories(listing.where(~is_checkpoint & ~is_hidden("path")))
 
 
 def lake_usage_by_directory(spark: SparkSession, data_dir: str) -> DataFrame:

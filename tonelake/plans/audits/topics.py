@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonelake.feeds import FEED_TOPICS, FEEDS, LISTENS
+from tonelake.functions.numbers import any_of
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.text import utf8_text
 from tonelake.functions.times import (
@@ -51,14 +52,18 @@ def preview_latest_messages(
 ) -> DataFrame:
     """Show the 20 newest messages of each topic as text, in a repeatable order.
 
-    A first pass over the arrival times alone finds how far back the preview reaches, so that the
-    second can skip the payloads of everything older.
+    A first pass over the arrival times alone finds how far back each topic's preview reaches, so
+    that the second can skip the payloads of everything older.
     """
     messages = read_messages(spark, data_dir)
     order = [F.desc("broker_time"), "msg_partition", F.desc("msg_offset")]
     newest = partial(top_per_group, keys=["topic"], count=count, rank="row_no")
-    since_ms = newest(messages, order=order[:1]).agg(F.min(arrival_ms())).first()[0]
-    recent = messages.where(F.col("broker_time") >= F.timestamp_millis(F.lit(since_ms or 0)))
+    reaches = newest(messages, order=order[:1]).groupBy("topic").agg(F.min(arrival_ms())).collect()
+    is_recent = [
+        (F.col("topic") == topic) & (F.col("broker_time") >= F.timestamp_millis(F.lit(since_ms)))
+        for topic, since_ms in reaches
+    ]
+    recent = messages.where(any_of(is_recent))
     return newest(recent, order=order).select(
         "topic",
         "row_no",

@@ -42,16 +42,17 @@ def archive_topics_lossless(
 
 
 def rebuild_from_archive(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Rehearse the loss of a lake: land all feeds anew from its archive, and count each day's rows.
 
-    The archive is brought up to date first. The rebuilt lake is a new one in the scratch folder.
+    The archive is brought up to date first. The rebuilt lake has the root `target`, by default a
+    new one in the scratch folder.
     """
     app = StreamApp.replaying(spark, data_dir, lake_root)
     archive = LosslessArchive(app.lake)
     run_streams([archive.start(app)])
-    rebuilt = Lake(spark)
+    rebuilt = Lake(spark, target)
     land_feeds(StreamApp(archive.source, rebuilt, CATCH_UP))
     days = all_landed_events(rebuilt).groupBy("topic", "date")
     return days.agg(

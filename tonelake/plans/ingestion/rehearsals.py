@@ -13,29 +13,26 @@ from tonelake.feeds import FEED_TOPICS, LISTENS, PAGE_VIEWS
 from tonelake.functions.times import HOUR_MS, arrival_date, arrival_ms, epoch_ms, period_start
 from tonelake.operators.rows import union_all
 from tonelake.sources.inbox import deliver, new_inbox, paced_source
-from tonelake.sources.messages import FileSource, MessageSource
+from tonelake.sources.messages import FileSource, KafkaSource
 from tonelake.sources.tables import read_messages, recorded_source
 from tonelake.storage.lake import Lake
 from tonelake.storage.scratch import materialize
 from tonelake.streaming.app import CATCH_UP, StreamApp, run_streams
 from tonelake.streaming.ingest import land_feeds, landing_table, start_landing
-from tonelake.streaming.monitor import receipts_table, start_receipts, start_tail, tail_table
+from tonelake.streaming.monitor import start_tail, tail_table
 from tonelake.streaming.progress import progress_report, recording_progress
+from tonelake.streaming.receipts import receipts_table, start_receipts
 
 DEFAULT_BREAK = datetime(2025, 10, 30, tzinfo=UTC)
+DEFAULT_SCHEMA_CHANGE = datetime(2025, 10, 31, tzinfo=UTC)
 REPLAY_BATCHES = 3
 
+WIDE_PAGE_VIEWS = PAGE_VIEWS.evolved("sessionId bigint, userId bigint, network string")
 
-def paced_app(spark: SparkSession, data_dir: str, *topics: str) -> StreamApp:
-    """A new lake that gets the recorded messages of some topics, or all, in several batches.
 
-    A recording is read where it lies, unless it has too few files to make the batches from.
-    """
-    messages = read_messages(spark, data_dir, *topics)
-    if files_per_batch := len(messages.inputFiles()) // REPLAY_BATCHES:
-        source = replace(recorded_source(spark, data_dir), max_files_per_batch=files_per_batch)
-    else:
-        source = paced_source(messages, REPLAY_BATCHES)
+def paced_app(spark: SparkSession, data_dir: str, *topics: str) -> StreamApp:
+    """A new lake that gets the recorded messages of some topics in batches, as they arrived."""
+    source = paced_source(read_messages(spark, data_dir, *topics), REPLAY_BATCHES)
     return StreamApp(source, Lake(spark), CATCH_UP)
 
 
@@ -67,6 +64,25 @@ def ingest_resume_after_stop(
     return union_all(counts).groupBy("date", "hour").agg(*side_by_side)
 
 
+def evolve_feed_schema(
+    spark: SparkSession, data_dir: str, change_at: datetime = DEFAULT_SCHEMA_CHANGE
+) -> DataFrame:
+    """Restart the landing of page views with wider ids and a new field, and read all rows together.
+
+    The stream keeps its checkpoint and its table, and the files from before `change_at` stay as
+    they are. Their rows have null for `network` and for ids beyond 32 bits.
+    """
+    arrivals = _split_at(read_messages(spark, data_dir, PAGE_VIEWS.topic), change_at)
+    inbox = new_inbox(spark)
+    app = StreamApp(FileSource(inbox), Lake(spark), CATCH_UP)
+    for feed, messages in zip((PAGE_VIEWS, WIDE_PAGE_VIEWS), arrivals):
+        deliver(messages, inbox)
+        land_feeds(app, [feed])
+    version = F.ifnull("schema_version", F.lit(PAGE_VIEWS.version)).alias("schema_version")
+    fields = ["ts", "sessionId", "userId", "page", "network", "date", "hour"]
+    return app.lake.landed(PAGE_VIEWS).read().select(version, *fields)
+
+
 def tail_listens_compact(
     spark: SparkSession, data_dir: str, join_at: datetime = DEFAULT_BREAK
 ) -> DataFrame:
@@ -110,12 +126,28 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_live_broker(
-    spark: SparkSession, data_dir: str, source: MessageSource | None = None
+    spark: SparkSession,
+    data_dir: str,
+    servers: str | None = None,
+    starting: str = "earliest",
+    messages_per_batch: int = 1_000_000,
+    files_per_batch: int = 100,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """Read all topics under a rate limit, and list the offsets that each batch took.
 
-    Pass a `KafkaSource` to read a live broker. Without one, the recorded messages stand in for it.
+    The topics are those of the Kafka `servers`, at `messages_per_batch`, or else those that are
+    being recorded in the data folder, at `files_per_batch`. A lake's first run starts at the
+    `earliest` or the `latest` offset. A later one goes on from there, and fails if retention has
+    removed messages that it has not read.
     """
-    app = StreamApp(source, Lake(spark), CATCH_UP) if source else paced_app(spark, data_dir)
+    if starting not in ("earliest", "latest"):
+        raise ValueError("starting must be earliest or latest")
+    if servers:
+        source = KafkaSource(servers, starting, messages_per_batch)
+    else:
+        recorded = recorded_source(spark, data_dir)
+        source = replace(recorded, starting=starting, max_files_per_batch=files_per_batch)
+    app = StreamApp(source, Lake(spark, lake_root), CATCH_UP)
     run_streams([start_receipts(app)])
     return receipts_table(app.lake).read()

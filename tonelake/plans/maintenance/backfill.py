@@ -15,14 +15,19 @@ from tonelake.storage.layout import cluster_for_write
 def backfill(events: DataFrame, table: LandedTable) -> None:
     """Make the events the content of the hours that they fall into; other hours stay.
 
-    An id too wide for the table becomes null, as it does in the stream.
+    An id too wide for the table becomes null, as it does in the stream, and so does a
+    column that the events lack.
     """
     base, keys = table.version(), table.partition_by
     if not keys:
         raise WrongLayout(f"{table.path} is flat, so it has no hours to replace")
     timed = with_event_time(events)
+    given = {name.lower() for name in timed.columns}
+    timed = timed.withColumns(
+        {n: F.lit(None) for n in table.schema.names if n.lower() not in given}
+    )
     rows = timed.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in table.schema))
-    files = table.read_with_files().select(*keys, "file_name").distinct()
+    files = table.read_with_files().select(*keys, "file_path").distinct()
     replaced = lookup(files, rows.select(*keys).distinct(), keys, "semi")
     table.rewrite(base, cluster_for_write(rows, keys), replaced)
 

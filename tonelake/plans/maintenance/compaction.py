@@ -1,7 +1,7 @@
 """Rewriting the many small files that a stream leaves into few large ones."""
 
+from collections.abc import Iterator
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from tonelake.session import task_count
 from tonelake.storage.landed import LandedTable, WrongLayout
 from tonelake.storage.layout import TARGET_FILE_BYTES, partition_name
 from tonelake.storage.scratch import stage
+from tonelake.storage.sink_log import Switch
 from tonelake.streaming.ingest import land_feeds
 
-# A large partition is not rewritten for the few files that late events have added to it.
-TOLERATED_SURPLUS = 0.25
+STEP_BYTES = 1 << 40
 
 
 class CompactionMismatch(RuntimeError):
@@ -26,7 +26,7 @@ class CompactionMismatch(RuntimeError):
 
 def partition_sizes(rows_with_files: DataFrame, keys: list[str]) -> DataFrame:
     """Each partition's `n_files`, `n_bytes` and `n_rows`; no column of the data is read."""
-    files = rows_with_files.groupBy(*keys, "file_name", "file_size").count()
+    files = rows_with_files.groupBy(*keys, "file_path", "file_size").count()
     return files.groupBy(*keys).agg(
         F.count("*").alias("n_files"),
         F.sum("file_size").alias("n_bytes"),
@@ -35,12 +35,18 @@ def partition_sizes(rows_with_files: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def compact(
-    table: LandedTable, since: date | None = None, target_bytes: int = TARGET_FILE_BYTES
+    table: LandedTable,
+    since: date | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+    tolerated_surplus: float = 0.0,
+    step_bytes: int = STEP_BYTES,
 ) -> DataFrame:
     """Rewrite the fragmented partitions into files of about `target_bytes`.
 
-    `since` is the first day to look at. Row counts are compared before the new files
-    take over, all in one step. Returns `partition_sizes` as they were before.
+    `since` is the first day to look at. A partition is left alone while its files exceed the
+    needed number by no more than the share `tolerated_surplus`. Work is committed in steps of about
+    `step_bytes`, so a stop loses one step at most; in each, row counts are compared before the new
+    files take over. Returns `partition_sizes` as they were before.
     """
     base, keys = table.version(), table.partition_by
     if since and "date" not in keys:
@@ -48,13 +54,27 @@ def compact(
     rows = table.read_with_files().where(F.col("date") >= str(since) if since else F.lit(True))
     before = stage(partition_sizes(rows, keys))
     wanted = before.withColumn("n_wanted", ceil_div("n_bytes", target_bytes))
-    plan = wanted.where(F.col("n_files") > F.col("n_wanted") * (1 + TOLERATED_SURPLUS))
-    fragmented = dict(plan.select(partition_name(keys), "n_wanted").collect())
-    if not fragmented:
-        return before
-    stored = table.spark.read.parquet(unquote(rows.inputFiles()[0])).columns
-    if undeclared := sorted(set(stored) - set(table.schema.names)):
-        raise WrongLayout(f"compacting {table.path} would drop its columns {undeclared}")
+    plan = wanted.where(F.col("n_files") > F.col("n_wanted") * (1 + tolerated_surplus))
+    for first, last, most_files in _steps(plan, keys, step_bytes):
+        in_step = partition_name(keys).between(first, last)
+        _compact_step(table, base, rows.where(in_step), plan.where(in_step), most_files)
+        base = Switch(base.number + 1, rewrites=base.rewrites + 1)
+    return before
+
+
+def _steps(plan: DataFrame, keys: list[str], step_bytes: int) -> Iterator[tuple[str, str, int]]:
+    """The first and last partition of each step, and the most files that one of them needs."""
+    name = partition_name(keys)
+    bytes_so_far = F.sum("n_bytes").over(Window.orderBy(name))
+    steps = plan.withColumn("step", ceil_div(bytes_so_far, step_bytes)).groupBy("step")
+    for step in sorted(steps.agg(F.min(name), F.max(name), F.max("n_wanted")).collect()):
+        yield step[1:]
+
+
+def _compact_step(
+    table: LandedTable, base: Switch, rows: DataFrame, plan: DataFrame, most_files: int
+) -> None:
+    keys = table.partition_by
 
     def check(written: DataFrame) -> None:
         expected = plan.select(*keys, "n_rows")
@@ -63,10 +83,9 @@ def compact(
         if wrong := surplus.where(F.col("rows_missing") != 0).first():
             raise CompactionMismatch(f"{table.path} was left as it is: {wrong.asDict()}")
 
-    old = rows.where(partition_name(keys).isin(*fragmented))
-    dealt = _deal_into_files(old, plan, keys, max(fragmented.values()))
-    table.rewrite(base, dealt, old.select("file_name").distinct(), check)
-    return before
+    files = rows.select(*keys, "file_path").distinct()
+    old_files = lookup(files, plan.select(*keys), keys, "semi") if keys else files
+    table.rewrite(base, _deal_into_files(rows, plan, keys, most_files), old_files, check)
 
 
 def _deal_into_files(rows: DataFrame, plan: DataFrame, keys: list[str], most: int) -> DataFrame:
@@ -75,7 +94,7 @@ def _deal_into_files(rows: DataFrame, plan: DataFrame, keys: list[str], most: in
     Rows are dealt by where they were stored, which is the same when a task is retried and differs
     even between equal rows.
     """
-    origin = F.xxhash64("file_name", "row_index")
+    origin = F.xxhash64("file_path", "row_index")
     if not keys:
         return rows.repartition(most, origin)
     tasks = max(most, task_count(rows.sparkSession))
@@ -96,7 +115,7 @@ def compact_listen_table(spark: SparkSession, data_dir: str) -> DataFrame:
     after = partitions.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("userId").alias("n_users"),
-        F.count_distinct("file_name").alias("files_after"),
+        F.count_distinct("file_path").alias("files_after"),
     )
     compared = lookup(after, before, keys)
     return compared.select(*keys, "n_rows", "n_users", "files_before", "files_after")

@@ -6,7 +6,6 @@ storage, which should leave running readers time to finish.
 
 from collections.abc import Iterator, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,36 +14,35 @@ from tonelake.operators.joins import lookup
 from tonelake.operators.rows import union_all
 from tonelake.sources.listing import FILE, list_tree
 from tonelake.storage.filesystem import FileSystem
-from tonelake.storage.lake import Lake
+from tonelake.storage.lake import FORMER_VERSIONS, Lake
+from tonelake.storage.sink_log import data_files
 from tonelake.storage.versioned import Version, latest_version
 
 # A file of a versioned table: the table, the write or commit it belongs to, that one's version
 # number, and the partition folders.
-_VERSIONED_FILE = r"\A(.+)/((?:write=v|_commits/)(\d+)[^/]*)/?((?:[^/=]+=[^/]+/)*)"
+_VERSIONED_FILE = r"\A(.+)/((?:write=v|_commits/\d+/)(\d+)[^/]*)/?((?:[^/=]+=[^/]+/)*)"
 
 # The record of a batch in the log of Spark's file sink, and the folder that it describes.
 _SINK_RECORD = r"\A(.+)/_spark_metadata/\d+(?:\.compact)?\z"
 
+# A file with its partition folders.
+_WITHIN_TABLE = r"(?:/[^/=]+=[^/]+)*/[^/]+\z"
+
 
 def unused_files(lake: Lake) -> DataFrame:
     """The `path`, `size_bytes` and `reason` of each file that no table refers to.
 
     `outdated` files belong to earlier versions or to writes that never committed. `unlogged` ones
-    lie in a stream's folder without its sink knowing them: a crashed batch left them, unless
-    another program writes there. Files of a write or batch that may still be running are left out.
-    `superseded` files were streamed and then rewritten. Spark's own sink log still lists those, so
-    remove them only if everyone reads through `LandedTable.read`.
+    lie in a landed table without its log naming them: they were compacted, replaced or expired, or
+    a crashed batch left them, unless another program writes there. Files of a write or batch that
+    may still be running are left out.
     """
     store, listing = FileSystem(lake.spark), list_tree(lake.spark, lake.root)
     logs = listing.where(F.col("path").endswith("/_commits")).select(parent_path("path"))
     versions = {table: latest_version(store, lake.path(table)) for (table,) in logs.collect()}
     files = listing.where(F.col("kind") == FILE)
-    files = files.withColumn("file_name", F.substring_index("path", "/", -1))
-    found = {
-        "outdated": [_outdated(files, versions)],
-        "unlogged": _unlogged(files, lake),
-        "superseded": _superseded(files, versions, lake),
-    }
+    former = files.where(F.col("path").rlike(rf"\A{FORMER_VERSIONS}/.+/former-"))
+    found = {"outdated": [_outdated(files, versions), former], "unlogged": _unlogged(files, lake)}
     return union_all(
         part.select("path", "size_bytes", F.lit(reason).alias("reason"))
         for reason, parts in found.items()
@@ -77,19 +75,7 @@ def _unlogged(files: DataFrame, lake: Lake) -> Iterator[DataFrame]:
     folder, written_us = F.regexp_extract("path", _SINK_RECORD, 1), F.unix_micros("modified_at")
     last_batches = files.where(folder != "").groupBy(folder).agg(F.max(written_us))
     for table, last_batch_us in last_batches.collect():
-        logged = lake.spark.read.format("binaryFile").load(lake.path(table)).inputFiles()
-        names = pa.array([uri.rpartition("/")[2] for uri in logged], pa.string())
         is_data = F.col("path").startswith(f"{table}/") & ~is_hidden("path")
         older = files.where(is_data & (written_us < last_batch_us))
-        committed = lake.spark.createDataFrame(pa.table({"file_name": names}))
-        yield older.join(committed, "file_name", "anti")
-
-
-def _superseded(
-    files: DataFrame, versions: Mapping[str, Version], lake: Lake
-) -> Iterator[DataFrame]:
-    """For each rewritten table, the streamed files that its rewrites stand in for."""
-    for table, version in versions.items():
-        if lists := version.notes.get("superseded"):
-            names = lake.spark.read.parquet(*(lake.path(f"{table}/{name}") for name in lists))
-            yield files.where(~is_hidden("path")).join(names, "file_name", "semi")
+        listed, logged = (F.regexp_extract(c, _WITHIN_TABLE, 0) for c in ("path", "file_path"))
+        yield older.join(data_files(lake.spark, lake.path(table)), listed == logged, "anti")

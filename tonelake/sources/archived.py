@@ -26,13 +26,13 @@ _CELL_SCHEMA = (
 _BYTES_MARK = "b64:"
 
 
-def lossless_cells(messages: DataFrame) -> DataFrame:
+def lossless_cells() -> list[Column]:
     """One line per message. Bytes are Base64 behind a mark that tells empty from null."""
 
     def encoded(name: str) -> Column:
         return F.concat(F.lit(_BYTES_MARK), F.replace(F.base64(name), F.lit("\r\n")))
 
-    return messages.select(
+    return [
         F.url_encode("topic").alias("topic"),
         "msg_partition",
         "msg_offset",
@@ -40,7 +40,7 @@ def lossless_cells(messages: DataFrame) -> DataFrame:
         "timestamp_type",
         encoded("msg_key").alias("key"),
         encoded("msg_value").alias("value"),
-    )
+    ]
 
 
 class ArchiveSource(FileSource):

@@ -5,11 +5,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonelake.functions.times import arrival_ms
+from tonelake.functions.numbers import floor_div
+from tonelake.functions.times import MINUTE_MS, arrival_ms
 from tonelake.sources.messages import FileSource
-from tonelake.storage.filesystem import FileSystem
 from tonelake.storage.scratch import scratch_path
 
+_MESSAGES_PER_FILE = 250_000
+
 
 def new_inbox(spark: SparkSession) -> str:
     """A fresh folder in shared storage for a `FileSource` to watch."""
@@ -22,13 +24,19 @@ def deliver(messages: DataFrame, inbox: str) -> None:
 
 
 def paced_source(messages: DataFrame, batches: int) -> FileSource:
-    """A source that replays messages in at least so many even batches, earlier arrivals first."""
-    spark, arrival = messages.sparkSession, F.col("broker_time")
-    shares = [step / batches for step in range(batches)]
-    starts = messages.agg(F.percentile_approx(arrival_ms(), shares)).first()[0] or [0] * batches
-    reached = [arrival >= F.timestamp_millis(F.lit(start)) for start in starts[1:]]
+    """A source that replays messages in so many even batches, earlier arrivals first.
 
-    inbox = new_inbox(spark)
+    Every batch is written as equally many files, so its content depends on arrival times alone.
+    """
+    spark, arrival = messages.sparkSession, F.col("broker_time")
+    minutes = messages.groupBy(floor_div(arrival_ms(), MINUTE_MS).alias("minute")).count()
+    borders = F.percentile("minute", [step / batches for step in range(batches)], F.col("count"))
+    total, starts = minutes.agg(F.sum("count"), borders).first()
+    reached = [
+        arrival >= F.timestamp_millis(F.lit(int(minute) * MINUTE_MS))
+        for minute in (starts or [0] * batches)[1:]
+    ]
+    inbox, n_files = new_inbox(spark), 1 + (total or 0) // (batches * _MESSAGES_PER_FILE)
     for has_begun, is_over in pairwise([F.lit(True), *reached, F.lit(False)]):
-        deliver(messages.where(has_begun & ~is_over), inbox)
-    return FileSource(inbox, max_files_per_batch=FileSystem(spark).count(inbox) // batches)
+        deliver(messages.where(has_begun & ~is_over).repartition(n_files), inbox)
+    return FileSource(inbox, max_files_per_batch=n_files)

@@ -7,7 +7,7 @@ bookkeeping. An inventory has to show those, and has to work for a lake of any s
 import logging
 import math
 from collections import deque
-from urllib.parse import quote, urlsplit
+from itertools import islice
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -24,6 +24,7 @@ from tonelake.storage.scratch import materialize
 FILE = "File"
 DIRECTORY = "Directory"
 FOLDERS_PER_TASK = 500
+ENTRIES_PER_BATCH = 10_000
 _FOUND_SCHEMA = pa.schema(
     {
         "kind": pa.string(),
@@ -66,24 +67,20 @@ def _reach(spark: SparkSession, root: str) -> str:
     files = FileSystem(spark)
     try:
         if files.exists(root):
-            return files.qualify(root)
+            return files.arrow_uri(root)
     except (Py4JJavaError, PySparkException) as error:
         raise UnreachableRoot(f"cannot reach {root}") from error
     raise UnreachableRoot(f"{root} does not exist")
 
 
-def _walker(root: str, max_depth: float, extra_folders: int):
+def _walker(uri: str, max_depth: float, extra_folders: int):
     """A task function from folders to entries; a closure, so that it travels with the task."""
-    scheme, host = urlsplit(root)[:2]
-    folder = root.removeprefix(f"{scheme}:").removeprefix(f"//{host}")
-    uri = f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(folder)}"
 
-    def walk(batches):
+    def entries(folders):
         store, base = fs.FileSystem.from_uri(uri)
-        queue = deque(path for batch in batches for path in batch.column("path").to_pylist())
-        room = extra_folders
+        queue, room = deque(folders), extra_folders
         while queue:
-            parent, found = queue.popleft(), []
+            parent = queue.popleft()
             # In a live lake, a writer's temporary folder can be gone by the time it is listed.
             content = fs.FileSelector(f"{base.rstrip('/')}/{parent}", allow_not_found=True)
             for entry in store.get_file_info(content):
@@ -94,7 +91,11 @@ def _walker(root: str, max_depth: float, extra_folders: int):
                     queue.append(path)
                     is_pending, room = False, room - 1
                 details = (entry.size, entry.mtime_ns // 1000) if entry.is_file else (None, None)
-                found.append(dict(zip(_FOUND_SCHEMA.names, (kind, path, *details, is_pending))))
-            yield pa.RecordBatch.from_pylist(found, _FOUND_SCHEMA)
+                yield kind, path, *details, is_pending
+
+    def walk(batches):
+        found = entries(path for batch in batches for path in batch.column("path").to_pylist())
+        while some := list(islice(found, ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=_FOUND_SCHEMA)
 
     return walk

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Literal, Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -30,6 +31,10 @@ _KAFKA_COLUMNS = {
 }
 
 
+class MissingConnector(RuntimeError):
+    """The session was started without the package that reads from Kafka."""
+
+
 class MessageSource(Protocol):
     """Anything that streams messages in the shape of `MESSAGE_SCHEMA`."""
 
@@ -71,7 +76,16 @@ class KafkaSource:
 
     def read(self, spark: SparkSession, topics: Sequence[str] | None) -> DataFrame:
         """A stream of the named topics, or of all."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.options(topics)).load())
+        try:
+            records = spark.readStream.format("kafka").options(**self.options(topics)).load()
+        except AnalysisException as error:
+            if "Failed to find data source" not in str(error):
+                raise
+            package = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{spark.version}"
+            raise MissingConnector(
+                f"to read from Kafka, use spark-submit --packages {package}"
+            ) from error
+        return from_kafka(records)
 
     def skip_backlog(self, spark: SparkSession) -> None:
         """Nothing to do: the connector finds the newest offsets itself."""

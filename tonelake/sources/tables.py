@@ -55,6 +55,12 @@ def follow_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return file_stream(spark).schema(feed.history_schema).parquet(export)
 
 
+def feed_rewrites(spark: SparkSession, data_dir: str, feed: Feed) -> int:
+    """How often a feed's table has been backfilled or compacted, which sends rows again."""
+    table = _landed(spark, data_dir, feed)
+    return table.version().rewrites if table else 0
+
+
 def recorded_source(spark: SparkSession, data_dir: str) -> FileSource:
     """The recorded broker messages, as a source for streams."""
     export, archive = _export(data_dir, "topic_messages"), f"{data_dir}/{LOSSLESS_FOLDER}"

@@ -36,7 +36,9 @@ class FileSystem:
         folder = quote(qualified.removeprefix(f"{scheme}:").removeprefix(f"//{host}"))
         if scheme != "s3a":
             return f"{scheme}://{host}{folder}"
-        options = {name: value for name, key in _S3_OPTIONS.items() if (value := self._conf.get(key))}
+        options = {
+            name: value for name, key in _S3_OPTIONS.items() if (value := self._conf.get(key))
+        }
         return f"s3://{host}{folder}?{urlencode(options)}".removesuffix("?")
 
     def exists(self, path: str) -> bool:
@@ -92,3 +94,10 @@ class FileSystem:
             stream.close()
         if store.exists(location) or not store.rename(draft, location):
             raise FileExistsError(f"{path} was created by another writer")
+
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a new path, at which there must be nothing yet."""
+        (store, location), destination = self._resolve(path), self._hadoop_path(target)
+        store.mkdirs(destination.getParent())
+        if store.exists(destination) or not store.rename(location, destination):
+            raise FileExistsError(f"{path} could not be moved to {target}")

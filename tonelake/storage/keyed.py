@@ -14,8 +14,8 @@ class KeyedTable:
 
     A busy batch holds keys from all over the table, so merging it at once would rewrite
     everything. Its rows are appended instead, and `merge` reduces the rows of a key to one: on
-    reading, and for good once a partition has gathered more than `max_writes` writes. `merge` must
-    be associative, accept its own output, and keep every key in its partition.
+    reading, among the recent appends once there are more than `max_writes`, and throughout by
+    `consolidate`. It must be associative, accept its own output, and keep keys in their partition.
     """
 
     table: VersionedTable
@@ -33,6 +33,10 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge in rows that have one row per key."""
         self.table.append(rows, batch_id)
+        self.table.merge_recent(self.merge, self.max_writes)
+
+    def consolidate(self) -> None:
+        """Merge the partitions that lie in many folders. It can take longer than a trigger."""
         self.table.consolidate(self.merge, self.max_writes)
 
     def read(self) -> DataFrame:

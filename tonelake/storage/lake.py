@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tonelake.feeds import Feed
-from tonelake.storage.landed import BY_HOUR, LandedTable, is_flat
+from tonelake.storage.landed import BY_HOUR, LandedTable, is_flat, recorded_schema
+from tonelake.storage.published import PublishedTable
 from tonelake.storage.scratch import scratch_path
 from tonelake.storage.versioned import VersionedTable
 
+FORMER_VERSIONS = "_versions"
+
 
 class Lake:
     """Landed feeds in `bronze/events`, derived tables in `tables`, positions in `checkpoints`.
@@ -34,19 +37,23 @@ class Lake:
         return self.path(f"bronze/events/{table}")
 
     def landed(self, feed: Feed) -> LandedTable:
-        """The table in which a feed has landed, flat or by hour as it is found."""
+        """The table in which a feed has landed, with the partitions and columns that it has."""
         path = self.landing_path(feed.table)
         partition_by = () if is_flat(self.spark, path) else BY_HOUR
-        return LandedTable(self.spark, path, feed.landed_schema, partition_by)
+        schema = recorded_schema(self.spark, path) or feed.landed_schema
+        return LandedTable(self.spark, path, schema, partition_by)
 
     def table(
         self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()
     ) -> VersionedTable:
-        """A derived table."""
+        """A derived table that changes in small steps."""
         return VersionedTable(self.spark, self.path(f"tables/{name}"), schema, partition_by)
 
+    def published(self, name: str, schema: StructType) -> PublishedTable:
+        """A derived table that is replaced whole."""
+        folders = self.path(f"tables/{name}"), self.path(f"{FORMER_VERSIONS}/{name}")
+        return PublishedTable(self.spark, *folders, schema)
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store rows as the new version of a derived table and read them back."""
-        table = self.table(name, rows.schema, partition_by)
-        table.replace(rows)
-        return table.read()
+        """Store rows as the new version of a `published` table and read them back."""
+        return self.published(name, rows.schema).replace(rows, partition_by)

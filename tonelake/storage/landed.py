@@ -1,27 +1,38 @@
 """The tables in which streams land their events."""
 
+import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StructType
 
 from tonelake.functions.times import epoch_ms, time_columns
-from tonelake.operators.rows import union_all
+from tonelake.session import session_defaults
 from tonelake.storage.filesystem import FileSystem
-from tonelake.storage.layout import cluster_for_write, no_rows
-from tonelake.storage.versioned import Version, VersionedTable
+from tonelake.storage.layout import WRITE_SETTINGS, cluster_for_write, conform, no_rows
+from tonelake.storage.scratch import materialize
+from tonelake.storage.sink_log import SinkLog, Switch, data_files
 
 BY_HOUR = ("date", "hour")
 
+# The wider type as which Spark can read a stored Parquet column.
+_WIDER = {IntegerType(): LongType(), FloatType(): DoubleType()}
+
 
 def has_sink_batches(spark: SparkSession, path: str) -> bool:
-    """Whether Spark's file sink has committed a batch to a folder."""
-    return FileSystem(spark).count(f"{path}/_spark_metadata") > 0
+    """Whether anything has been committed to the folder of a file sink."""
+    return SinkLog(spark, path).exists()
+
+
+def recorded_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The latest schema with which a landed table has been written, if any."""
+    files = FileSystem(spark)
+    record = files.last(f"{path}/_schemas")
+    return StructType.fromJson(json.loads(files.read_text(record))) if record else None
 
 
 def is_flat(spark: SparkSession, path: str) -> bool:
@@ -36,9 +47,9 @@ class WrongLayout(ValueError):
 class LandedTable:
     """Parquet appended by Spark's exactly-once file sink, by default under `date=D/hour=H`.
 
-    The sink's log must keep matching its files, so batch jobs never touch them. A backfill or a
-    compaction puts its files under `_rewrites` and notes which streamed files they supersede.
-    `read` combines the two, and the stream can keep running meanwhile.
+    Backfills and compactions put their files into the same folders and then switch the sink's log,
+    so a plain `spark.read.parquet` always sees the table as it is. A stream can be maintained
+    while it runs, but it cannot be the second writer: it must start before the first backfill.
     """
 
     def __init__(
@@ -52,18 +63,19 @@ class LandedTable:
         self.path = path
         self.schema = schema
         self.partition_by = list(partition_by)
-        self._rewrites = VersionedTable(spark, f"{path}/_rewrites", schema, partition_by)
+        self.log = SinkLog(spark, path)
 
     def has_batches(self) -> bool:
-        """Whether a stream has written to the table."""
-        return has_sink_batches(self.spark, self.path)
+        """Whether anything has been written to the table."""
+        return self.log.exists()
 
     def sink(self, events: DataFrame, cluster: bool = True) -> DataStreamWriter:
         """A writer that appends every event, however late, to the partition of its own time.
 
-        Without `cluster` there is no shuffle, and each reading task writes files of its own.
+        Without `cluster` there is no shuffle, and each reading task writes files of its own. The
+        schema may have more and wider fields than the stored rows, which stay as they are.
         """
-        self._check_layout()
+        self._declare_layout()
         rows = events.select(*self.schema.names)
         if cluster:
             rows = cluster_for_write(rows, self.partition_by)
@@ -71,12 +83,12 @@ class LandedTable:
         return writer.partitionBy(*self.partition_by).option("path", self.path)
 
     def follow(self) -> DataFrame:
-        """The rows that the sink appends, as a stream. Rewrites are not sent again."""
+        """The rows as a stream. It must start anew after a `rewrite`, whose rows come again."""
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
     def read(self) -> DataFrame:
         """The committed rows with their declared types; `date` stays text."""
-        return union_all([no_rows(self.spark, self.schema), *self._scans()])
+        return self._scan(StructType())
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows with `start <= ts < end`, reading only the hours that the range touches."""
@@ -90,61 +102,84 @@ class LandedTable:
         return self.read().where(in_hours & F.col("ts").between(first, last))
 
     def read_with_files(self) -> DataFrame:
-        """`read`, with each row's `file_name`, `file_size` and `row_index` in that file."""
-        origin = StructType.fromDDL("file_name string, file_size bigint, row_index bigint")
-        scans = [s.select("*", *(f"_metadata.{c}" for c in origin.names)) for s in self._scans()]
-        return union_all([no_rows(self.spark, StructType([*self.schema, *origin])), *scans])
+        """`read`, with each row's `file_path`, `file_size` and `row_index` in that file."""
+        origin = StructType.fromDDL("file_path string, file_size bigint, row_index bigint")
+        return self._scan(origin)
 
-    def version(self) -> Version:
-        """The state of the rewrites, to be taken before reading the rows for the next one."""
-        return self._rewrites.current()
+    def version(self) -> Switch:
+        """The state of maintenance, to be taken before reading the rows for the next change."""
+        return self.log.latest()
 
     def rewrite(
         self,
-        base: Version,
+        base: Switch,
         rows: DataFrame,
         old_files: DataFrame,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Put rows in the place of the partitions that they fall into, in one step.
+        """Put rows in the place of the files with some `file_path`s, in one step.
 
-        `old_files` has the `file_name` of each file those partitions had when the caller read
-        them; files that the stream has added since stay. `check` gets the newly written rows and
-        can raise to leave the table as it was. It is an error if `base` is no longer current.
+        Files that the stream has added since the caller read the table stay. `check` gets the
+        newly written rows and can raise to leave the table as it was. It is an error if `base` is
+        no longer current.
         """
-        self._check_layout()
-        write = self._rewrites.write(base, rows)
+        self._declare_layout()
+        files, change_id = FileSystem(self.spark), uuid4().hex
+        draft = f"{self.log.workspace(change_id)}/rows"
+        with session_defaults(rows.sparkSession, WRITE_SETTINGS):
+            conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(draft)
         if check:
-            check(self._rewrites.scan([write]))
-        lists = base.notes.get("superseded", [])
-        if self.has_batches():
-            lists = [*lists, f"superseded/{uuid4().hex}"]
-            old_files.select("file_name").write.parquet(f"{self._rewrites.path}/{lists[-1]}")
-        self._rewrites.commit(base, write, write.partitions, superseded=lists)
-
-    def _check_layout(self) -> None:
+            check(self.spark.read.schema(self.schema).parquet(draft))
+
+        final_path = F.replace("file_path", F.lit(draft.removeprefix(self.path)))
+        added = materialize(data_files(self.spark, draft).withColumn("file_path", final_path))
+        self.log.create()
+        for name in files.names(draft, "*/" * len(self.partition_by) + "part-*"):
+            files.move(f"{draft}/{name}", f"{self.path}/{name}")
+        self.log.switch(
+            base,
+            change_id,
+            lambda old: _without(old, old_files).unionByName(added),
+            adds_files=True,
+        )
+
+    def drop(self, base: Switch, old_files: DataFrame, change_id: str) -> None:
+        """Take the files with some `file_path`s out of the table, in one step."""
+        self.log.switch(base, change_id, lambda old: _without(old, old_files), adds_files=False)
+
+    def _declare_layout(self) -> None:
+        """Record the schema, or refuse a layout with which the stored rows could not be read."""
+        files = FileSystem(self.spark)
         if self.partition_by and is_flat(self.spark, self.path):
             raise WrongLayout(f"{self.path} is stored flat, not partitioned")
-        if not self.partition_by and FileSystem(self.spark).count(self.path, "*=*"):
+        if not self.partition_by and files.count(self.path, "*=*"):
             raise WrongLayout(f"{self.path} is stored partitioned, not flat")
+        recorded = recorded_schema(self.spark, self.path)
+        if recorded == self.schema:
+            return
+        types = {field.name: field.dataType for field in self.schema}
+        unreadable = [
+            field.simpleString()
+            for field in recorded or self._unrecorded_schema()
+            if types.get(field.name, "") not in (field.dataType, _WIDER.get(field.dataType))
+        ]
+        if unreadable:
+            raise WrongLayout(f"{self.path} would lose or narrow its columns {unreadable}")
+        number = files.count(f"{self.path}/_schemas") + 1
+        files.create_text(f"{self.path}/_schemas/{number:06d}.json", self.schema.json())
+
+    def _unrecorded_schema(self) -> StructType:
+        """The stored columns of a table that another program has begun."""
+        if not self.has_batches() or self.read().isEmpty():
+            return StructType()
+        return self.spark.read.parquet(self.path).drop(*self.partition_by).schema
+
+    def _scan(self, origin: StructType) -> DataFrame:
+        if not self.has_batches():
+            return no_rows(self.spark, StructType([*self.schema, *origin]))
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        return stored.select(*self.schema.names, *(f"_metadata.{name}" for name in origin.names))
 
-    def _scans(self) -> list[DataFrame]:
-        version = self.version()
-        scans = [self._rewrites.scan(version.writes)] if version.writes else []
-        if paths := self._streamed_paths(version):
-            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-            scans.append(reader.parquet(*paths))
-        return scans
 
-    def _streamed_paths(self, version: Version) -> list[str]:
-        """The table's folder or, after a rewrite, the streamed files that still count."""
-        if not self.has_batches():
-            return []
-        lists = [f"{self._rewrites.path}/{name}" for name in version.notes.get("superseded", [])]
-        if not lists:
-            return [self.path]
-        # Only file names are gathered here, which Spark holds anyway to plan any scan of the table.
-        committed = self.spark.read.schema(self.schema).parquet(self.path).inputFiles()
-        names = self.spark.read.schema("file_name string").parquet(*lists).collect()
-        superseded = {row.file_name for row in names}
-        return [unquote(uri) for uri in committed if uri.rpartition("/")[2] not in superseded]
+def _without(files: DataFrame, old_files: DataFrame) -> DataFrame:
+    return files.join(old_files.select("file_path").distinct(), "file_path", "anti")

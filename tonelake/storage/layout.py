@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tonelake.session import task_count
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SALTS = 4
 
 # A write that touches many folders is bound by opening files, not by bytes, so it should stay
 # spread over the cores even when it is small.
@@ -20,10 +21,11 @@ def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
 
     A live batch falls almost entirely into one hour. Rebalancing, unlike repartitioning, splits
     such a partition over as many tasks as its measured size calls for. It needs adaptive
-    execution; without that, each folder is spread over a fixed few tasks.
+    execution; without that, each folder is spread over up to half of the tasks.
     """
     if partition_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false":
-        return rows.repartition(*partition_by, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        salts = F.lit(max(1, task_count(rows.sparkSession) // 2))
+        return rows.repartition(*partition_by, F.pmod(F.xxhash64(*rows.columns), salts))
     return rows.hint("rebalance", *partition_by)
 
 

@@ -33,15 +33,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch Parquet table.
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch Parquet table, and read it in their own or another session.
 
     This takes a little longer than `materialize`, but Spark then knows the true size and can
     choose a broadcast join before it has shuffled the other side.
     """
     path = scratch_path(rows.sparkSession, "staged")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ import json
 import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,27 +26,37 @@ from tonelake.storage.layout import (
     partition_name,
 )
 
-# The most folders that `consolidate` leaves a partition in.
+# The most appends that are left unmerged.
 MAX_WRITES = 30
 
 # The name of the only partition of a table without partition columns.
 _WHOLE_TABLE = ""
 
+Merge = Callable[[DataFrame], DataFrame]
+
 log = logging.getLogger(__name__)
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Write:
-    """A folder of data and the partitions in it that count, such as `date=2025-10-01/hour=3`."""
+    """A folder of data and the partitions in it that count, such as `date=2025-10-01/hour=3`.
+
+    It is `recent` if it was appended and has not been merged with others yet.
+    """
 
     folder: str
     partitions: list[str]
     intact: bool = True
+    recent: bool = False
 
     def only(self, wanted: Callable[[str], bool]) -> "Write":
         """The same folder with fewer partitions counting."""
         kept = [partition for partition in self.partitions if wanted(partition)]
-        return Write(self.folder, kept, self.intact and kept == self.partitions)
+        return replace(self, partitions=kept, intact=self.intact and kept == self.partitions)
 
 
 @dataclass(frozen=True)
@@ -68,8 +78,13 @@ class Version:
 
 
 def latest_version(files: FileSystem, table_path: str) -> Version:
-    """The latest committed version of a table; an empty one before its first commit."""
-    latest = files.last(f"{table_path}/_commits")
+    """The latest committed version of a table; an empty one before its first commit.
+
+    Commits are filed by their leading digits, so finding the last lists two small folders.
+    """
+    shelves = reversed(files.names(f"{table_path}/_commits", "[0-9]*"))
+    lasts = (files.last(f"{table_path}/_commits/{shelf}") for shelf in shelves)
+    latest = next(filter(None, lasts), None)
     if latest is None:
         return Version()
     record = json.loads(files.read_text(latest))
@@ -148,7 +163,8 @@ class VersionedTable:
         """Add rows."""
         base = self.current()
         if not base.includes(batch_id):
-            self.commit(base, self.write(base, self._clustered(rows)), (), batch_id)
+            write = replace(self.write(base, self._clustered(rows)), recent=True)
+            self.commit(base, write, (), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows the whole table."""
@@ -164,16 +180,28 @@ class VersionedTable:
         if not base.includes(batch_id):
             self.commit(base, self.write(base, self._clustered(rows)), partitions, batch_id)
 
-    def consolidate(
-        self,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        max_writes: int = MAX_WRITES,
-    ) -> None:
-        """Rewrite, through `merge`, the partitions that appends have spread over many folders."""
+    def merge_recent(self, merge: Merge = _unchanged, max_writes: int = MAX_WRITES) -> None:
+        """Once there are many recent appends, rewrite just those as one, through `merge`.
+
+        No row is rewritten twice by this, so its cost does not grow with the table.
+        """
+        base = self.current()
+        recent = [write for write in base.writes if write.recent]
+        if len(recent) > max_writes:
+            merged = self.write(base, self._clustered(merge(self.scan(recent))))
+            self.commit(replace(base, writes=[w for w in base.writes if not w.recent]), merged, ())
+
+    def consolidate(self, merge: Merge = _unchanged, max_writes: int = MAX_WRITES) -> None:
+        """Rewrite whole, through `merge`, the partitions that lie in many folders."""
         writes = self.current().partitions()
         if crowded := {partition for partition, count in writes.items() if count > max_writes}:
             self.replace_partitions(merge(self.read(crowded)), crowded)
 
+    def start_over(self, **notes) -> None:
+        """Make the table empty and open to a stream that begins with batch 0."""
+        base = replace(self.current(), writes=[], batch_id=None)
+        self.commit(base, Write("", []), (), **notes)
+
     def write(self, base: Version, rows: DataFrame) -> Write:
         """Write rows, arranged as they come, to a new folder for the version after `base`."""
         folder = f"write=v{base.number + 1}-{uuid4().hex[:12]}"
@@ -209,7 +237,7 @@ class VersionedTable:
         log.info("%s: version %d, %d new folders", self.path, version.number, len(write.partitions))
 
     def _commit_path(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:012d}.json"
+        return f"{self.path}/_commits/{number - number % 1000:012d}/{number:012d}.json"
 
     def _has_commit(self, number: int) -> bool:
         return self._files.exists(self._commit_path(number))

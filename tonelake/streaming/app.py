@@ -20,10 +20,11 @@ from tonelake.storage.layout import WRITE_SETTINGS
 EVERY_MINUTE = "1 minute"
 CATCH_UP = "available-now"
 MESSAGE_COUNT = "message_count"
+EVERYTHING = "everything"
 _POLL_SECONDS = 0.2
 
 BatchAction = Callable[[DataFrame, int], None]
-Sink = Callable[[DataFrame], DataStreamWriter]
+Sink = Callable[..., DataStreamWriter]
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,10 @@ class LostOutput(RuntimeError):
     """A stream's checkpoint has batches that its output knows nothing about."""
 
 
+class ChangedMode(RuntimeError):
+    """A stream is to treat messages otherwise than it has treated those before."""
+
+
 @dataclass(frozen=True)
 class StreamApp:
     """What the streams of one application share: a source, a lake and a trigger.
@@ -65,12 +70,33 @@ class StreamApp:
         self, name: str, topics: Sequence[str] | None, sink: Sink, output: Output | None = None
     ) -> StreamingQuery:
         """Start the stream `name` from some topics, or all, into the writer that `sink` builds."""
-        spark = self.lake.spark
+        return self.subscribe_apart(name, [topics], sink, output)
+
+    def subscribe_apart(
+        self,
+        name: str,
+        subscriptions: Sequence[Sequence[str] | None],
+        sink: Sink,
+        output: Output | None = None,
+    ) -> StreamingQuery:
+        """`subscribe` for a sink that takes a stream of its own for each subscription."""
         if not self._has_logged(name, "commits"):
-            self._skip_backlog(name, sink, output)
+            self._skip_backlog(name, len(subscriptions), sink, output)
         # A file source counts the rows of all topics in its files, so count the subscribed ones.
-        messages = self.source.read(spark, topics).observe(MESSAGE_COUNT, F.count("*").alias("n"))
-        return self.start(name, sink(messages), output)
+        count = F.count("*").alias(MESSAGE_COUNT)
+        streams = [
+            self.source.read(self.lake.spark, topics).observe(f"subscription_{number}", count)
+            for number, topics in enumerate(subscriptions)
+        ]
+        return self.start(name, sink(*streams), output)
+
+    def keep_mode(self, name: str, mode: str) -> None:
+        """Note a stream's mode at its first start, and refuse another from then on."""
+        files, mark = FileSystem(self.lake.spark), f"{self.lake.checkpoint(name)}/mode"
+        if not files.exists(mark):
+            files.create_text(mark, EVERYTHING if self._has_logged(name, "offsets") else mode)
+        if (earlier := files.read_text(mark)) != mode:
+            raise ChangedMode(f"{name} has landed {earlier} so far, and cannot go on with {mode}")
 
     def on_batches(
         self, name: str, topics: Sequence[str] | None, action: BatchAction, output: Output | None
@@ -104,12 +130,12 @@ class StreamApp:
         """Tells this lake's queries from those of another lake in the same session."""
         return f"@{zlib.crc32(self.lake.root.encode()):08x}"
 
-    def _skip_backlog(self, name: str, sink: Sink, output: Output | None) -> None:
+    def _skip_backlog(self, name: str, n_streams: int, sink: Sink, output: Output | None) -> None:
         """Move a new stream to its source's end, once; an empty source leaves no batch to tell."""
         files, mark = FileSystem(self.lake.spark), f"{self.lake.checkpoint(name)}/backlog_skipped"
-        backlog = self.source.skip_backlog(self.lake.spark)
-        if backlog is not None and not files.exists(mark):
-            run_streams([replace(self, trigger=CATCH_UP).start(name, sink(backlog), output)])
+        backlogs = [self.source.skip_backlog(self.lake.spark) for _ in range(n_streams)]
+        if backlogs[0] is not None and not files.exists(mark):
+            run_streams([replace(self, trigger=CATCH_UP).start(name, sink(*backlogs), output)])
             files.create_text(mark, "")
 
     def _check_pair(self, name: str, output: Output) -> None:

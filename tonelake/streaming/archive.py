@@ -3,14 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonelake.functions.text import utf8_text
+from tonelake.functions.times import arrival_date
 from tonelake.sources.archived import CSV_DIALECT, LOSSLESS_FOLDER, ArchiveSource, lossless_cells
 from tonelake.storage.lake import Lake
-from tonelake.storage.landed import has_sink_batches
+from tonelake.storage.landed import has_sink_batches, is_flat
 from tonelake.streaming.app import StreamApp
 
 # A file whose cells hold line breaks is read by a single task, so files are kept modest.
@@ -18,7 +19,7 @@ _ROWS_PER_FILE = 500_000
 
 
 class CsvArchive(ABC):
-    """An append-only folder of CSV files with its own read position."""
+    """Append-only CSV files in a folder per arrival day, with their own read position."""
 
     def __init__(self, lake: Lake, name: str, topics: Sequence[str] | None):
         self.lake = lake
@@ -27,7 +28,7 @@ class CsvArchive(ABC):
         self.topics = topics
 
     @abstractmethod
-    def cells(self, messages: DataFrame) -> DataFrame:
+    def cells(self) -> list[Column]:
         """The CSV columns of each message."""
 
     def has_batches(self) -> bool:
@@ -38,7 +39,11 @@ class CsvArchive(ABC):
         """Start archiving, or go on after the last message that was archived."""
 
         def sink(messages: DataFrame) -> DataStreamWriter:
-            writer = self.cells(messages).writeStream.format("csv")
+            # An archive that was begun as one folder stays one.
+            by_day = [] if is_flat(self.lake.spark, self.path) else ["arrival_date"]
+            dated = messages.withColumn("arrival_date", arrival_date())
+            lines = dated.select(*self.cells(), *by_day)
+            writer = lines.writeStream.format("csv").partitionBy(by_day)
             return writer.options(path=self.path, maxRecordsPerFile=_ROWS_PER_FILE, **CSV_DIALECT)
 
         return app.subscribe(self.name, self.topics, sink, self)
@@ -50,15 +55,14 @@ class TextArchive(CsvArchive):
     def __init__(self, lake: Lake, topic: str):
         super().__init__(lake, f"archive/text/{topic}", [topic])
 
-    def cells(self, messages: DataFrame) -> DataFrame:
+    def cells(self) -> list[Column]:
         """Key and value as text; null and zero bytes both give an empty cell."""
-        texts = [F.nullif(utf8_text(name), F.lit("")) for name in ("msg_key", "msg_value")]
-        return messages.select(*texts).toDF("key", "value")
+        return [F.nullif(utf8_text(f"msg_{n}"), F.lit("")).alias(n) for n in ("key", "value")]
 
     def read(self) -> DataFrame:
         """The archived rows, with null for an empty cell."""
         reader = self.lake.spark.read.options(multiLine=True, **CSV_DIALECT)
-        return reader.schema("key string, value string").csv(self.path)
+        return reader.schema("key string, value string").csv(self.path).select("key", "value")
 
 
 class LosslessArchive(CsvArchive):
@@ -68,8 +72,8 @@ class LosslessArchive(CsvArchive):
         super().__init__(lake, LOSSLESS_FOLDER, topics)
         self.source = ArchiveSource(self.path)
 
-    def cells(self, messages: DataFrame) -> DataFrame:
-        return lossless_cells(messages)
+    def cells(self) -> list[Column]:
+        return lossless_cells()
 
     def restore(self) -> DataFrame:
         """All archived messages, in the shape that ingestion reads."""

@@ -7,6 +7,7 @@ row without a usable time goes to the null partition.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,7 +17,7 @@ from tonelake.functions.times import with_event_time
 from tonelake.sources.messages import MESSAGE_SCHEMA, POSITION
 from tonelake.storage.lake import Lake
 from tonelake.storage.landed import BY_HOUR, LandedTable
-from tonelake.streaming.app import StreamApp, run_streams
+from tonelake.streaming.app import EVERYTHING, StreamApp, run_streams
 
 ACTIVITY_TABLE = "activity"
 
@@ -71,6 +72,8 @@ def _start(
     table: LandedTable,
 ) -> StreamingQuery:
     def sink(messages: DataFrame) -> DataStreamWriter:
-        return table.sink(with_event_time(decode(messages, feed.schema, keep)))
+        events = with_event_time(decode(messages, feed.schema, keep))
+        return table.sink(events.withColumn("schema_version", F.lit(feed.version)))
 
+    app.keep_mode(f"bronze/{name}", EVERYTHING)
     return app.subscribe(f"bronze/{name}", topics, sink, table)

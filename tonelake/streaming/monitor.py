@@ -71,7 +71,7 @@ def start_monitor(
         with cached(batch.groupBy(minute).agg(*counts)) as minutes:
             n_rows = minutes.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
             table.append(minutes.withColumn("batch_id", F.lit(batch_id)).coalesce(1), batch_id)
-        table.consolidate()
+        table.merge_recent()
         on_report(BatchReport(batch_id, n_rows, batch.drop("broker_time").take(PREVIEW_ROWS)))
 
     return for_each_batch(app, f"monitor/{feed.table}", feed, report, table)
@@ -90,29 +90,3 @@ def start_tail(app: StreamApp, feed: Feed = COMPACT_LISTENS) -> StreamingQuery:
         return table.sink(decode(messages, feed.schema), cluster=False)
 
     return app.subscribe(f"tail/{feed.table}", [feed.topic], sink, table)
-
-
-def receipts_table(lake: Lake) -> VersionedTable:
-    """The stretch of each topic partition that each batch of a subscription has read."""
-    schema = (
-        "batch_id bigint, topic string, msg_partition int, first_offset bigint, "
-        "last_offset bigint, n_messages bigint, n_bytes bigint"
-    )
-    return lake.table("receipts", schema)
-
-
-def start_receipts(app: StreamApp) -> StreamingQuery:
-    """Subscribe to all topics and record what arrives, to try out a source and its rate limit."""
-    table = receipts_table(app.lake)
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        receipts = batch.groupBy("topic", "msg_partition").agg(
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            F.count("*").alias("n_messages"),
-            F.zeroifnull(F.sum(F.length("msg_value"))).alias("n_bytes"),
-        )
-        table.append(receipts.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        table.consolidate()
-
-    return app.on_batches("receipts", None, record, table)

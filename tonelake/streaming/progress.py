@@ -55,14 +55,14 @@ class _Recorder(StreamingQueryListener):
         progress = event.progress
         if progress.runId not in self._open_runs or "addBatch" not in progress.durationMs:
             return
-        counted = progress.observedMetrics.get(MESSAGE_COUNT)
+        counts = [row[MESSAGE_COUNT] for row in progress.observedMetrics.values()]
         record = {
             "stream": progress.name.removesuffix(self._app.name_suffix),
             "run_id": str(progress.runId),
             "catching_up": self._app.trigger == CATCH_UP,
             "batch_id": progress.batchId,
             "started_at": progress.timestamp,
-            "n_rows": counted.n if counted else progress.numInputRows,
+            "n_rows": sum(counts) if counts else progress.numInputRows,
             "duration_ms": progress.batchDuration,
             "source_backlog": broker_backlog(progress.sources[0]),
         }
@@ -77,7 +77,8 @@ class _Recorder(StreamingQueryListener):
     def drain(self) -> None:
         """Wait for the last events of the streams, which Spark delivers after they have ended."""
         with self._changed:
-            self._changed.wait_for(lambda: not self._open_runs, _DRAIN_SECONDS)
+            if not self._changed.wait_for(lambda: not self._open_runs, _DRAIN_SECONDS):
+                raise TimeoutError(f"the progress of {len(self._open_runs)} streams is incomplete")
 
 
 @contextmanager
@@ -88,8 +89,10 @@ def recording_progress(app: StreamApp) -> Iterator[None]:
     try:
         yield
     finally:
-        recorder.drain()
-        app.lake.spark.streams.removeListener(recorder)
+        try:
+            recorder.drain()
+        finally:
+            app.lake.spark.streams.removeListener(recorder)
 
 
 def progress_report(lake: Lake, budget_ms: int = MINUTE_MS) -> DataFrame:

@@ -1,7 +1,8 @@
 """Landing with validation: sound messages go to their feed's table, the rest to a quarantine.
 
 Each destination is a file sink with its own checkpoint. They apply the same deterministic test to
-the same messages, so every message ends in exactly one place, however often they restart.
+the same messages, so every message ends in exactly one place, however often they restart. That
+holds only if both have seen all messages, so a feed cannot change to or from validation.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,7 @@ from tonelake.sources.messages import MESSAGE_SCHEMA
 from tonelake.storage.lake import Lake
 from tonelake.storage.landed import LandedTable
 from tonelake.streaming.app import StreamApp, run_streams
+from tonelake.streaming.ingest import landing_table
 
 
 def quarantine_table(lake: Lake) -> LandedTable:
@@ -33,11 +35,13 @@ def land_validated(app: StreamApp, feeds: Sequence[Feed] = FEEDS) -> None:
         yield from (_start_sound(app, feed) for feed in feeds)
         yield start_quarantine(app, feeds)
 
+    for feed in feeds:
+        app.keep_mode(f"bronze/{feed.topic}", "only sound messages")
     run_streams(streams())
 
 
 def _start_sound(app: StreamApp, feed: Feed) -> StreamingQuery:
-    table = app.lake.landed(feed)
+    table = landing_table(app.lake, feed)
 
     def sink(messages: DataFrame) -> DataStreamWriter:
         sound = validate(messages, feed.schema).where(F.isnull("reason"))
