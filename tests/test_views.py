@@ -1,8 +1,10 @@
 """Live views come out the same whatever the order, the batches and the crashes."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_messages, write_awkward_data
@@ -11,13 +13,19 @@ from tests.support import (
     Broker,
     assert_matches_spec,
     forget_last_commit,
+    frame,
     message,
     rows,
     run_sql,
+    write_data_dir,
 )
 from tonelake.feeds import LISTENS, LOGINS, PAGE_VIEWS
 from tonelake.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from tonelake.plans.maintenance.backfill import backfill
+from tonelake.plans.maintenance.compaction import compact
+from tonelake.session import session_settings
 from tonelake.specs import spec_sql
+from tonelake.storage.versioned import MAX_WRITES, VersionedTable
 from tonelake.streaming.app import run_streams
 from tonelake.streaming.ingest import land_feeds
 from tonelake.streaming.views.discoveries import ArtistDiscoveries, stream_artist_discoveries
@@ -149,3 +157,56 @@ def test_a_view_can_start_at_the_end_of_the_source(lake, tmp_path, view_class):
         broker.send(*(message(PAGE_VIEWS.topic, failure, ts) for _ in range(2)))
         run_streams([view_class(lake).start(broker.app)])
     assert view_class(lake).read().count() == 1
+
+
+def test_totals_count_backfilled_rows_and_compacted_rows_once(spark, broker, lake):
+    def plays() -> list[tuple]:
+        run_streams([UserTotals(lake).start(broker.app)])
+        return rows(UserTotals(lake).read().select("userid", "plays"))
+
+    for user in (1, 2):
+        times = (NOON, NOON + user * HOUR_MS)
+        broker.send(*(message(LISTENS.topic, {"ts": ts, "userId": user}) for ts in times))
+        land_feeds(broker.app, [LISTENS])
+    assert plays() == [(1, 2), (2, 2)]
+    compact(lake.landed(LISTENS))
+    backfill(
+        frame(spark, LISTENS.topic, [{"ts": NOON + HOUR_MS, "userid": 3}]), lake.landed(LISTENS)
+    )
+    assert plays() == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_the_cost_of_a_batch_does_not_grow_with_the_table(spark, lake, tmp_path, monkeypatch):
+    n_batches, rows_read, scan = 2 * (MAX_WRITES + 1), defaultdict(list), VersionedTable.scan
+
+    def n_rows(folder: Path) -> int:
+        return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*"))
+
+    def counting_scan(table, writes):
+        rows_read[table.path].append(sum(n_rows(Path(table.path, w.folder)) for w in writes))
+        return scan(table, writes)
+
+    def follow_file_by_file(spark, *_):
+        reader = spark.readStream.schema(LISTENS.history_schema).option("maxFilesPerTrigger", 1)
+        return reader.parquet(str(tmp_path / "listens"))
+
+    monkeypatch.setattr(VersionedTable, "scan", counting_scan)
+    monkeypatch.setattr("tonelake.streaming.views.user_totals.follow_feed", follow_file_by_file)
+    users = spark.range(n_batches, numPartitions=n_batches).toDF("userid")
+    users.write.parquet(str(tmp_path / "listens"))
+    broker = Broker(lake, tmp_path / "inbox", max_files_per_batch=1)
+    for user in range(n_batches):
+        event = {"ts": NOON, "userId": user, "sessionId": user, "artist": "Ada", "success": True}
+        broker.send(*(message(feed.topic, event) for feed in (LISTENS, LOGINS, PAGE_VIEWS)))
+    history = write_data_dir(
+        tmp_path / "history", listen_events=[{"userid": -n} for n in range(50)]
+    )
+
+    kinds = (UniqueListens, LoginToListen, ArtistDiscoveries, UserProfiles, UserTotals)
+    views = [kind(lake) for kind in kinds]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        run_streams(streams := [view.start(broker.app, history) for view in views])
+    assert list(rows_read.values()) == [[MAX_WRITES + 1] * 2] * len(views)
+    assert max(map(n_rows, Path(lake.path("tables")).glob("*/write=*"))) == MAX_WRITES + 1
+    assert all(p.numInputRows <= 6 for stream in streams for p in stream.recentProgress[1:])
+    assert [view.read().count() for view in views] == [n_batches] * len(views)

@@ -25,8 +25,8 @@ class LiveView(ABC):
         self.table = table
 
     @abstractmethod
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        """Turn the stream of messages into the stream of rows that `apply` takes."""
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """Turn a stream of messages for each feed into the stream of rows that `apply` takes."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -40,18 +40,20 @@ class LiveView(ABC):
         """Start the stream, or resume it from its checkpoint.
 
         A view that builds on past events reads them from `history_dir`, by default the lake.
+        Whole partitions are merged here, if they need it, and never within a batch.
         """
         self.load_history(app.lake.spark, history_dir or app.lake.root)
-        topics = [feed.topic for feed in self.feeds]
+        self.table.consolidate()
+        topics = [[feed.topic] for feed in self.feeds]
         with session_settings(app.lake.spark, self.settings):
-            return app.subscribe(f"views/{self.name}", topics, self.sink, self.table)
+            return app.subscribe_apart(f"views/{self.name}", topics, self.sink, self.table)
 
     def load_history(self, spark: SparkSession, history_dir: str) -> None:
         """Take in past events, unless an earlier start has. Most views need none."""
 
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
+    def sink(self, *streams: DataFrame) -> DataStreamWriter:
         """The writer that applies each batch of new or changed rows."""
-        writer = self.prepare(messages).writeStream.outputMode("update")
+        writer = self.prepare(*streams).writeStream.outputMode("update")
         return writer.foreachBatch(self._apply_once)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonelake.feeds import LISTENS
 from tonelake.functions.events import has, is_timed_with
 from tonelake.functions.payload import decode_fields
-from tonelake.operators.joins import concerning, lookup
+from tonelake.operators.joins import lookup
+from tonelake.operators.rows import union_all
+from tonelake.sources.messages import file_stream
 from tonelake.sources.tables import read_feed
 from tonelake.storage.keyed import KeyedTable
 from tonelake.storage.lake import Lake
@@ -21,11 +24,16 @@ def _earliest(discoveries: DataFrame) -> DataFrame:
     return discoveries.groupBy(*_PAIR, "is_new_user").agg(F.min("first_ts").alias("first_ts"))
 
 
+def _with_user_rows(pairs: DataFrame) -> DataFrame:
+    """Each row twice: as it is, and with a null artist, which stands for the user as a whole."""
+    return pairs.withColumn("artist", F.explode(F.array("artist", F.lit(None))))
+
+
 class ArtistDiscoveries(LiveView):
     """Pairs of user and artist that occur in the stream but nowhere in a fixed history.
 
-    The history is reduced to its distinct pairs once, at the first start, and batches are checked
-    against those.
+    The history's distinct pairs enter Spark's state store with the first batch. After that a batch
+    costs a lookup for each of its pairs and users, and reads neither the history nor the table.
     """
 
     name = "artist_discoveries"
@@ -33,22 +41,26 @@ class ArtistDiscoveries(LiveView):
 
     def __init__(self, lake: Lake):
         super().__init__(KeyedTable(lake.table(self.name, _SCHEMA), _earliest))
-        self._heard = lake.table(f"{self.name}_history", "userid bigint, artist string")
+        pairs = StructType.fromDDL("userid bigint, artist string")
+        self._heard = lake.published(f"{self.name}_history", pairs)
 
     def load_history(self, spark: SparkSession, history_dir: str) -> None:
         if not self._heard.exists():
-            listens = read_feed(spark, history_dir, LISTENS)
-            self._heard.replace(listens.where(has("userid")).select(*_PAIR).distinct())
+            listens = read_feed(spark, history_dir, LISTENS).where(has("userid"))
+            self._heard.replace(_with_user_rows(listens.select(*_PAIR)).distinct())
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode_fields(messages, LISTENS, *_PAIR, "ts").where(is_timed_with(*_PAIR))
+        live = decode_fields(messages, LISTENS, *_PAIR, "ts").where(is_timed_with(*_PAIR))
+        reader = file_stream(messages.sparkSession).schema(self._heard.schema)
+        past = reader.parquet(self._heard.path)
+        pairs = union_all([_with_user_rows(live), past]).groupBy(*_PAIR)
+        return pairs.agg(F.min("ts").alias("first_ts"), F.every(F.isnotnull("ts")).alias("is_new"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*_PAIR).agg(F.min("ts").alias("first_ts"))) as pairs:
-            heard = concerning(self._heard.read(), pairs, ["userid"])
-            known = heard.select("userid", F.lit(False).alias("is_new_user")).distinct()
-            discoveries = lookup(lookup(pairs, heard, _PAIR, "anti"), known, ["userid"], "left")
-            self.table.upsert(discoveries.fillna({"is_new_user": True}), batch_id)
+        with cached(batch.where("is_new")) as new:
+            users = new.where(F.isnull("artist")).select("userid", F.lit(True).alias("is_new_user"))
+            discoveries = lookup(new.where(has("artist")), users, ["userid"], "left")
+            self.table.upsert(discoveries.fillna({"is_new_user": False}), batch_id)
 
 
 def stream_artist_discoveries(

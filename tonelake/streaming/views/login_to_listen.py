@@ -8,7 +8,6 @@ from tonelake.functions.events import is_timed_with
 from tonelake.functions.numbers import floor_div
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import MINUTE_MS, utc_date
-from tonelake.operators.joins import concerning, lookup
 from tonelake.operators.rows import union_all
 from tonelake.operators.sequences import Running, Sequences
 from tonelake.storage.keyed import KeyedTable
@@ -18,21 +17,12 @@ from tonelake.streaming.views.base import LiveView
 
 PATIENCE_MS = 10 * MINUTE_MS
 _SESSION = ["userid", "sessionid"]
-_EVENT_SCHEMA = "userid bigint, sessionid bigint, ts bigint, is_login boolean, event_date date"
 _MATCH_SCHEMA = (
     "userid bigint, sessionid bigint, login_ts bigint, n_listens bigint, wait_ms bigint, "
     "login_date date"
 )
 
 
-def near_logins(events: DataFrame) -> DataFrame:
-    """The distinct logins, and the listens in the same or the next ten-minute slot as one."""
-    slot, place = floor_div("ts", PATIENCE_MS), [*_SESSION, "slot"]
-    watched = events.where("is_login").withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    near = lookup(events.withColumn("slot", slot), watched.select(*place).distinct(), place, "semi")
-    return near.select(*_SESSION, "ts", "is_login").distinct()
-
-
 def match_logins(events: DataFrame) -> DataFrame:
     """For each login among distinct events, its session's listens of the next ten minutes.
 
@@ -63,7 +53,9 @@ def _most_complete(matches: DataFrame) -> DataFrame:
 class LoginToListen(LiveView):
     """One row per successful login, matched with listens whichever side arrives first.
 
-    Both sides are logged by day. A batch rematches only its own sessions, on the days near it.
+    For each session and ten-minute slot, Spark's state store keeps the times of its logins and of
+    the listens in it and the next slot. A batch rematches only the slots that it touches. The times
+    are distinct milliseconds, which bounds the state of even the busiest slot.
     """
 
     name = "login_to_listen"
@@ -72,27 +64,26 @@ class LoginToListen(LiveView):
     def __init__(self, lake: Lake):
         matches = lake.table(self.name, _MATCH_SCHEMA, ["login_date"])
         super().__init__(KeyedTable(matches, _most_complete))
-        self._log = lake.table(f"{self.name}_events", _EVENT_SCHEMA, ["event_date"])
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        # Both topics are decoded in one pass as listens, but logins declare 32-bit ids.
-        events = decode_fields(messages, LISTENS, *_SESSION, "ts", "success", keep=["topic"])
-        user_fits, session_fits = (F.col(name).try_cast("int").isNotNull() for name in _SESSION)
-        is_login = F.col("topic") == LOGINS.topic
-        counts = ~is_login | (F.col("success") & user_fits & session_fits)
-        timed = events.where(counts & is_timed_with(*_SESSION))
-        return timed.select(*_SESSION, "ts", is_login.alias("is_login"))
+    def prepare(self, login_messages: DataFrame, listen_messages: DataFrame) -> DataFrame:
+        slot, is_usable = floor_div("ts", PATIENCE_MS), is_timed_with(*_SESSION)
+        attempts = decode_fields(login_messages, LOGINS, *_SESSION, "ts", "success")
+        logins = attempts.where(is_usable & F.col("success"))
+        listens = decode_fields(listen_messages, LISTENS, *_SESSION, "ts").where(is_usable)
+        sides = [
+            logins.select(*_SESSION, slot.alias("slot"), F.col("ts").alias("login_ts")),
+            listens.withColumn("slot", F.explode(F.array(slot - 1, slot))),
+        ]
+        times = [F.collect_set("login_ts").alias("logins"), F.collect_set("ts").alias("listens")]
+        return union_all(sides).groupBy(*_SESSION, "slot").agg(*times)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as events:
-            self._log.append(events.withColumn("event_date", utc_date()), batch_id)
-            near = [utc_date(F.col("ts") + shift) for shift in (-PATIENCE_MS, PATIENCE_MS)]
-            dates = events.select(F.explode(F.array(*near)).alias("event_date"))
-            logged = self._log.read(self._log.partitions_of(dates))
-            with cached(near_logins(concerning(logged, events, _SESSION))) as sessions:
-                matches = match_logins(sessions).withColumn("login_date", utc_date("login_ts"))
-                self.table.upsert(matches, batch_id)
-        self._log.consolidate()
+        both = F.posexplode(F.array("listens", "logins")).alias("side", "times")
+        sides = batch.where(F.size("logins") > 0).select(*_SESSION, both)
+        is_login = (F.col("side") == 1).alias("is_login")
+        with cached(sides.select(*_SESSION, is_login, F.explode("times").alias("ts"))) as events:
+            matches = match_logins(events.distinct())
+            self.table.upsert(matches.withColumn("login_date", utc_date("login_ts")), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("login_date")

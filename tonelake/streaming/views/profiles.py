@@ -51,7 +51,7 @@ class UserProfiles(LiveView):
 
     def load_history(self, spark: SparkSession, history_dir: str) -> None:
         if not self.table.has_batches():
-            self.table.upsert(_profiles(read_feed(spark, history_dir, PAGE_VIEWS)))
+            self.table.table.replace(_profiles(read_feed(spark, history_dir, PAGE_VIEWS)))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode_fields(messages, PAGE_VIEWS, "userid", "ts", *PROFILE_FIELDS)

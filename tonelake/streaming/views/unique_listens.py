@@ -8,10 +8,7 @@ from tonelake.functions.events import has
 from tonelake.functions.numbers import fingerprint
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import utc_date
-from tonelake.operators.joins import not_stored
-from tonelake.operators.rows import first_per_group
 from tonelake.storage.lake import Lake
-from tonelake.storage.scratch import cached
 from tonelake.streaming.views.base import LiveView
 
 _IDENTITY = ["ts", "sessionid", "event_hash"]
@@ -20,8 +17,8 @@ _IDENTITY = ["ts", "sessionid", "event_hash"]
 class UniqueListens(LiveView):
     """Each listen once, however much later its copies come.
 
-    Copies agree in all decoded fields, so they fall on the same day. A batch is checked against
-    three narrow columns of just the days it touches, and no state grows with the stream.
+    Spark's state store keeps three numbers for each event, so a batch costs a lookup for each of
+    its rows and never reads the table.
     """
 
     name = "unique_listens"
@@ -33,14 +30,13 @@ class UniqueListens(LiveView):
         super().__init__(table)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode_fields(messages, LISTENS).where(has("ts"))
+        listens = decode_fields(messages, LISTENS).where(has("ts"))
+        marks = {"event_hash": fingerprint(*listens.columns), "event_date": utc_date()}
+        return listens.withColumns(marks).dropDuplicates(_IDENTITY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        marks = {"event_hash": fingerprint(*batch.columns), "event_date": utc_date()}
-        with cached(first_per_group(batch.withColumns(marks), _IDENTITY, ["userid"])) as events:
-            stored = self.table.read(self.table.partitions_of(events))
-            self.table.append(not_stored(events, stored, _IDENTITY), batch_id)
-        self.table.consolidate()
+        self.table.append(batch, batch_id)
+        self.table.merge_recent()
 
     def read(self) -> DataFrame:
         return self.table.read().drop("event_hash")

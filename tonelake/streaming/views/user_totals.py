@@ -1,5 +1,7 @@
 """Running listening totals per user."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tonelake.feeds import LISTENS
 from tonelake.functions.events import has, is_timed_with, total_listen_seconds
 from tonelake.operators.rows import first_per_group
-from tonelake.sources.tables import follow_feed
+from tonelake.sources.tables import feed_rewrites, follow_feed
 from tonelake.storage.keyed import KeyedTable
 from tonelake.storage.lake import Lake
 from tonelake.streaming.app import StreamApp
@@ -19,13 +21,21 @@ _SCHEMA = (
 )
 
 
+class TableRewritten(RuntimeError):
+    """The table that a stream follows was backfilled or compacted while the stream ran."""
+
+
 def _newest(totals: DataFrame) -> DataFrame:
     """A user's totals are sent again only after more plays, so the most plays are the newest."""
     return first_per_group(totals, ["userid"], [F.desc("plays")])
 
 
 class UserTotals(LiveView):
-    """Follows the stored listens rather than the topic. Spark's state holds one row per user."""
+    """Follows the stored listens rather than the topic. Spark's state holds one row per user.
+
+    A backfill or a compaction replaces rows that may have been counted. The view then stops before
+    it commits anything wrong, and its next start counts the table anew.
+    """
 
     name = "user_totals"
     feeds = (LISTENS,)
@@ -34,8 +44,14 @@ class UserTotals(LiveView):
         super().__init__(KeyedTable(lake.table(self.name, _SCHEMA), _newest))
 
     def start(self, app: StreamApp, history_dir: str | None = None) -> StreamingQuery:
-        listens = follow_feed(app.lake.spark, history_dir or app.lake.root, LISTENS)
-        return app.start(f"views/{self.name}", self.sink(listens), self.table)
+        source = (app.lake.spark, history_dir or app.lake.root, LISTENS)
+        self._count_rewrites = partial(feed_rewrites, *source)
+        self._rewrites, stored = self._count_rewrites(), self.table.table
+        if stored.current().notes.get("rewrites", 0) != self._rewrites:
+            stored.start_over(rewrites=self._rewrites)
+        self.table.consolidate()
+        stream = f"views/{self.name}" + (f"_{self._rewrites}" if self._rewrites else "")
+        return app.start(stream, self.sink(follow_feed(*source)), self.table)
 
     def prepare(self, listens: DataFrame) -> DataFrame:
         play = F.struct(*(F.col(name).alias(f"last_{name}") for name in ("ts", "artist", "song")))
@@ -48,6 +64,8 @@ class UserTotals(LiveView):
         return totals.select("userid", "plays", "listen_seconds", "last.*")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self._count_rewrites() != self._rewrites:
+            raise TableRewritten(f"start {self.name} again to count the rewritten listens")
         self.table.upsert(batch, batch_id)
 
 
