@@ -96,6 +96,14 @@ def test_the_forecast_ignores_an_outage(spark, tmp_path):
     assert [row[2] for row in result] == pytest.approx([12 + hour % 24 for hour in range(168)])
 
 
+def test_the_forecast_learns_from_a_fourth_week_but_not_from_wrong_clocks(spark, tmp_path):
+    plays = [{"ts": CUTOFF + hour * HOUR_MS} for hour in [*range(-672, 0), *range(-672, -504)]]
+    plays += [{"ts": ts} for ts in (0, CUTOFF // 1000, CUTOFF - 40 * DAY_MS)]
+    data_dir = write_data_dir(tmp_path, listen_events=plays)
+    result = rows(forecast_hourly_listens(spark, data_dir, weekly_decay=0.5))
+    assert [row[2] for row in result] == pytest.approx([(8 + 4 + 2 + 2 * 1) / 15] * 168)
+
+
 def test_song_vectors_know_which_songs_will_follow_each_other(spark, large):
     listens = read_feed(spark, large, LISTENS)
     past = listens.where(F.col("ts") < CUTOFF)

@@ -6,12 +6,12 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, rows
-from tonelake.operators import sequences
+from tonelake.operators import sequences, walks
 from tonelake.operators.components import component_roots
 from tonelake.operators.joins import concerning, lookup, not_stored
 from tonelake.operators.minhash import bucket_mates, similar_sets, split_crowds
@@ -19,7 +19,7 @@ from tonelake.operators.overlap import top_overlaps
 from tonelake.operators.rows import counted_events, number_rows
 from tonelake.operators.sequences import Running, Sequences, exact_medians, merge_spans
 from tonelake.operators.walks import page_rank, reach_probability
-from tonelake.session import session_defaults
+from tonelake.session import session_defaults, task_count
 
 
 @pytest.fixture(scope="module")
@@ -137,16 +137,43 @@ def test_page_rank_with_a_cycle_a_dead_end_and_an_isolated_node(spark, monkeypat
     assert_same_rows(scores, expected, tolerance=1e-7)
 
 
-@pytest.mark.parametrize("direct_edges", [100, 0], ids=["direct", "iterated"])
 @pytest.mark.parametrize("goal", ["goal", "absent"])
-def test_reach_probability(spark, direct_edges, goal):
+def test_reach_probability(spark, goal):
     edges = [
         *[("a", "b", 2), ("a", "a", 1), ("a", None, 5), ("b", "goal", 1), ("b", "a", 1)],
         *[("b", "trap", 2), ("trap", "trap", 1), ("trap", None, 1), ("goal", "trap", 1)],
     ]
     chain = spark.createDataFrame(edges, "source string, target string, weight bigint")
     expected = list(brute_force.reach_probability(edges, goal).items())
-    assert_same_rows(reach_probability(chain, goal, direct_edges=direct_edges), expected)
+    assert_same_rows(reach_probability(chain, goal), expected)
+
+
+def test_sticky_pages_cycles_and_traps_do_not_hold_up_the_reach_probability(spark):
+    edges = [
+        *[("self", "self", 9_998), ("self", "goal", 1), ("self", None, 1)],
+        *[("ping", "pong", 9_998), ("ping", "goal", 1), ("ping", None, 1), ("pong", "ping", 1)],
+        *[("x", "y", 1), ("y", "z", 1), ("z", "x", 1), ("stuck", "stuck", 1)],
+        *[("fork", target, 1) for target in ("x", "stuck", "nowhere", "goal")],
+    ]
+    chain = spark.createDataFrame(edges, "source string, target string, weight bigint")
+    expected = dict.fromkeys(["self", "ping", "pong"], 0.5) | {"fork": 0.25}
+    expected |= dict.fromkeys(["x", "y", "z", "stuck"], 0.0)
+    assert_same_rows(reach_probability(chain, "goal"), list(expected.items()))
+
+
+def test_page_rank_leaves_the_callers_session_alone(spark, monkeypatch):
+    seen, plain = set(), walks.materialize
+
+    def watching(frame):
+        seen.add((spark.conf.get("spark.sql.adaptive.enabled"), task_count(spark)))
+        return plain(frame)
+
+    monkeypatch.setattr(walks, "materialize", watching)
+    edges = spark.createDataFrame([(0, 1, 1), (1, 0, 1)], "source long, target long, weight long")
+    assert page_rank(spark.range(2).toDF("node"), edges).sparkSession is spark
+    assert seen == {("true", 8)}
+    assert SparkSession.builder.getOrCreate().conf.get("spark.sql.adaptive.enabled") == "true"
+    assert SparkSession.active().conf.get("spark.sql.adaptive.enabled") == "true"
 
 
 @pytest.mark.parametrize("narrow_limit", [0, 6, 25, 1000])

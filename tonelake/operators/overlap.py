@@ -72,9 +72,11 @@ def _as_other(edges: DataFrame, *extra: str) -> DataFrame:
 def _count_narrow(narrow: DataFrame) -> DataFrame:
     """The narrow members `shared` by two sets, once for each pair."""
     spread = narrow.repartition(task_count(narrow.sparkSession), "member")
-    lists = spread.groupBy("member").agg(F.collect_list(F.struct("id", "size")).alias("sets"))
-    firsts = lists.select("sets", F.inline("sets"))
-    halves = firsts.select("id", "size", F.inline("sets")).toDF(*_PAIR).where("id < other_id")
+    in_order = F.sort_array(F.collect_list(F.struct("id", "size"))).alias("sets")
+    lists = spread.groupBy("member").agg(in_order)
+    firsts = lists.select("sets", F.posexplode("sets").alias("place", "first"))
+    later = F.slice("sets", F.col("place") + 2, F.size("sets"))
+    halves = firsts.select("first.*", F.inline(later)).toDF(*_PAIR)
     return halves.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 

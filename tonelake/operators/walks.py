@@ -4,16 +4,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonelake.functions.numbers import ceil_div
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import union_all
-from tonelake.session import session_settings, tasks_for
-from tonelake.storage.scratch import cached, materialize
+from tonelake.session import private_session, tasks_for
+from tonelake.storage.scratch import cached, materialize, stage
 
 STEPS_PER_CHECKPOINT = 8
 MAX_CHECKPOINTS = 2_000
@@ -22,9 +20,10 @@ MAX_CHECKPOINTS = 2_000
 HUB_EDGES = 200_000
 MIN_TASK_EDGES = 50_000
 
-# A chain with at most this many transitions is a small model, whatever amount of data it was
-# counted from, and is solved directly.
-DIRECT_SOLVE_EDGES = 4_000
+# Each doubling squares the chain, so this covers walks of 2 ** 64 steps.
+MAX_DOUBLINGS = 64
+
+_EDGE = ["source", "target", "weight"]
 
 # All steps have one plan, which is worth neither planning nor compiling again.
 _STEP_SETTINGS = {
@@ -65,51 +64,40 @@ def page_rank(
         for _ in range(MAX_CHECKPOINTS):
             change, jump, total = state.agg(*measures).first()
             if change is None or change <= tolerance:
-                return state.select("node", (value / F.lit(total)).alias("score"))
+                scores = state.select("node", (value / F.lit(total)).alias("score"))
+                return stage(scores, nodes.sparkSession)
             # Scaled so that what jumps to each node equals its inflow, which speeds up convergence.
             state = advance(state.withColumn("value", value / jump))
     raise NotConverged("PageRank did not settle")
 
 
-def reach_probability(
-    edges: DataFrame, goal: str, tolerance: float = 1e-12, direct_edges: int = DIRECT_SOLVE_EDGES
-) -> DataFrame:
+def reach_probability(edges: DataFrame, goal: str, tolerance: float = 1e-13) -> DataFrame:
     """For each `node` with outgoing edges, the `probability` that a walk from it gets to `goal`.
 
-    Edges are (`source`, `target`, `weight`), and a null target ends the walk. `edges` is read
-    several times.
+    Edges are (`source`, `target`, `weight`), and a null target ends the walk. Each pass joins the
+    moves with themselves, which doubles their length, and leaves out returns to the same node,
+    which only delay a walk. It stops once no move that can still succeed has over `tolerance`.
+    `edges` is read several times.
     """
-    nodes = edges.select(F.col("source").alias("node")).distinct()
-    moves = _shares(edges).where((F.col("source") != goal) & F.col("target").isNotNull())
-    few_moves = moves.take(direct_edges + 1)
-    if len(few_moves) > direct_edges:
-        return _iterate_reach(nodes, moves, goal, tolerance)
-    solved = edges.sparkSession.createDataFrame(_solve_reach(few_moves, goal))
-    return nodes.join(solved, "node", "left").fillna({"probability": 0.0})
-
-
-def _solve_reach(moves: list, goal: str) -> pa.Table:
-    """Solve the linear system over the nodes that have a path to the goal."""
-    index = {goal: 0}
-    while found := {source for source, target, _ in moves if target in index} - index.keys():
-        index.update({node: len(index) + offset for offset, node in enumerate(sorted(found))})
-    system = np.eye(len(index))
-    for source, target, share in moves:
-        if target in index:
-            system[index[source], index[target]] -= share
-    chances = np.linalg.solve(system, np.eye(1, len(index))[0])
-    return pa.table({"node": list(index), "probability": chances.clip(0, 1)})
-
-
-def _iterate_reach(nodes: DataFrame, moves: DataFrame, goal: str, tolerance: float) -> DataFrame:
-    """Let the chance of success flow backwards from the goal until it stops growing."""
-    backwards = moves.select("target", "source", "share").toDF("source", "target", "share")
-    at_goal = (F.col("node") == goal).cast("double")
-    with _iteration(nodes.withColumn("inflow", at_goal), backwards, HUB_EDGES) as (state, advance):
-        for _ in range(MAX_CHECKPOINTS):
-            state = advance(state)
-            if state.where(F.col("value") - F.col("before") > tolerance).isEmpty():
-                return state.select("node", F.col("value").alias("probability"))
+    source, target = F.col("source"), F.col("target")
+    nodes = edges.select(source.alias("node")).distinct()
+    is_move, is_final = ~source.eqNullSafe(target), target.isNull() | (target == goal)
+    known = lookup(edges, nodes.withColumn("target", F.col("node")), ["target"], "left")
+    unless_dead_end = F.when(target == goal, target).otherwise(F.col("node"))
+    steps = known.select("source", unless_dead_end, "weight")
+    moves = materialize(_shares(steps.toDF(*_EDGE).where(is_move & (source != goal))))
+
+    for _ in range(MAX_DOUBLINGS):
+        arrivals = moves.where(target == goal).select("source", "share").toDF("node", "probability")
+        hopeful = lookup(moves, arrivals.toDF("target", "chance"), ["target"], "semi")
+        if hopeful.where(F.col("share") > tolerance).isEmpty():
+            chance = F.coalesce("probability", (F.col("node") == goal).cast("double"))
+            return nodes.join(arrivals, "node", "left").withColumn("probability", chance)
+        paths = lookup(moves, moves.toDF("target", "next", "next_share"), ["target"], "left")
+        end = F.when(is_final, target).otherwise(F.col("next"))
+        weight = F.sum(F.col("share") * F.ifnull("next_share", F.lit(1)))
+        doubled = paths.groupBy("source", end).agg(weight)
+        moves = materialize(_shares(doubled.toDF(*_EDGE).where(is_move & (F.col("weight") > 0))))
     raise NotConverged("the reach probabilities did not settle")
 
 
@@ -128,9 +116,9 @@ def _iteration(
 
     A state has each node's `value`, the value `before` those steps and its number of `exits`. The
     moves are partitioned and cached once, so a step shuffles only partial sums. If there are hubs,
-    their moves are cut into pieces and a step also sends each value to its pieces.
+    their moves are cut into pieces and a step also sends each value to its pieces. States belong to
+    a session of their own, whose settings reach no other job.
     """
-    spark = nodes.sparkSession
     exits = moves.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("exits"))
     nodes = nodes.select("node", "inflow").join(exits, "node", "left").fillna({"exits": 0})
     nodes = materialize(nodes.withColumn("pieces", ceil_div(F.col("exits") + 1, hub_edges)))
@@ -147,7 +135,9 @@ def _iteration(
     # A loop without a share brings each node its inflow and keeps it if nothing else enters it.
     loops = nodes.select("node", "node", "inflow", "pieces")
     flows = union_all([moves.drop("pieces"), loops.toDF("source", "target", "inflow", "pieces")])
-    flows = materialize(flows.fillna(0))
+    tasks = tasks_for(nodes.sparkSession, n_edges, MIN_TASK_EDGES)
+    settings = _STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(tasks)}
+    spark = private_session(nodes.sparkSession, settings)
 
     steps = "SELECT node, pieces, value FROM {state}"
     for _ in range(STEPS_PER_CHECKPOINT):
@@ -158,8 +148,6 @@ def _iteration(
         start = state.drop("before").withColumnRenamed("value", "before")
         return materialize(start.join(values, "node"))
 
-    tasks = tasks_for(spark, n_edges, MIN_TASK_EDGES)
-    settings = _STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(tasks)}
     first = nodes.withColumns({"value": F.col("inflow"), "before": F.lit(0.0)})
-    with session_settings(spark, settings), cached(flows.repartition(*keys)) as placed:
-        yield first, partial(advance, placed)
+    with cached(stage(flows.fillna(0), spark).repartition(*keys)) as placed:
+        yield stage(first, spark), partial(advance, placed)

@@ -34,7 +34,9 @@ def similar_artists(spark: SparkSession, data_dir: str, count: int = SIMILAR_ART
     return matches.withColumnsRenamed({"other": "other_artist", "shared": "shared_listeners"})
 
 
-def recommend(listens: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+def recommend(
+    listens: DataFrame, count: int = RECOMMENDATIONS, neighbours: int = NEIGHBOURS
+) -> DataFrame:
     """Item-based collaborative filtering: every artist a user plays votes for its neighbours.
 
     A vote grows with the similarity and with the logarithm of the user's plays. Users with too
@@ -48,9 +50,9 @@ def recommend(listens: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     tastes = stage(lookup(named, chart, ["artist"]).drop("artist"))
 
     # With both sizes known, Spark streams the tastes rather than broadcasting them to one task.
-    neighbours = stage(top_overlaps(tastes, "place", "userid", NEIGHBOURS))
+    similar = stage(top_overlaps(tastes, "place", "userid", neighbours))
     vote = (F.col("jaccard") * F.log1p("count")).alias("vote")
-    votes = lookup(tastes, neighbours, ["place"])
+    votes = lookup(tastes, similar, ["place"])
     votes = votes.select("userid", F.col("other").alias("place"), vote)
 
     # A user who knows n artists has at least `count` unheard ones among the top n + `count`.
@@ -69,10 +71,15 @@ def recommend_artists(
     data_dir: str,
     cutoff: datetime = DEFAULT_CUTOFF,
     count: int = RECOMMENDATIONS,
+    neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
-    """Recommend ten unheard artists to each user, learning only from listens before the cutoff."""
+    """Recommend ten unheard artists to each user, learning only from listens before the cutoff.
+
+    This is a k-nearest-neighbour model, and `neighbours` is its k: how many of its most similar
+    artists each played artist votes for. docs/jobs.md shows what it does to the hits.
+    """
     listens = read_feed(spark, data_dir, LISTENS).where(is_timed_with("userid", "artist"))
-    return recommend(listens.where(F.col("ts") < epoch_ms(cutoff)), count)
+    return recommend(listens.where(F.col("ts") < epoch_ms(cutoff)), count, neighbours)
 
 
 def frequent_artist_sets(

@@ -1,8 +1,9 @@
 """The chance that a user lapses, or upgrades, in the week after a cutoff.
 
-Both models learn from earlier weeks: users are described as they were one and two weeks before the
-cutoff, and labelled with what they did in the week that followed. Nothing from the cutoff on
-reaches a feature or a training label.
+Both models learn from earlier weeks: users are described, from their whole history, as they were at
+the start of each of the last `training_weeks`, and labelled with what they did in that week. This
+bounds the labelled rows at that many a user. Nothing from the cutoff on reaches a feature or a
+training label.
 """
 
 from datetime import datetime
@@ -39,8 +40,8 @@ _SIGNAL_PAGES = {
 }
 
 
-def user_snapshots(page_views: DataFrame, cutoff_ms: int) -> DataFrame:
-    """Each user's `features` and `is_free` at the cutoff, `week` 0, and at weeks -1 and -2."""
+def user_snapshots(page_views: DataFrame, cutoff_ms: int, training_weeks: int) -> DataFrame:
+    """Each user's `features` and `is_free` at the cutoff, `week` 0, and so many weeks before."""
     past = page_views.where(is_timed_with("userid") & (F.col("ts") < cutoff_ms))
     counts = {name: F.col("page") == page for name, page in _SIGNAL_PAGES.items()}
     counts |= {"views": F.lit(True), "errors": F.col("status") >= 400}
@@ -51,7 +52,7 @@ def user_snapshots(page_views: DataFrame, cutoff_ms: int) -> DataFrame:
         *(F.max(moment).alias(name) for name, moment in last_seen.items()),
     )
 
-    weeks = F.explode(F.sequence(F.lit(-TRAINING_WEEKS), F.lit(0)))
+    weeks = F.explode(F.sequence(F.lit(-training_weeks), F.lit(0)))
     age = F.col("week") * 7 - F.col("day")
     users = days.withColumn("week", weeks).where(age > 0).groupBy("userid", "week")
     totals = users.agg(
@@ -76,9 +77,11 @@ def _features(now_ms: Column) -> Column:
     return F.array(*map(F.log1p, amounts), "regularity", *rates, *(f.cast("double") for f in flags))
 
 
-def with_outcome(snapshots: DataFrame, events: DataFrame, cutoff_ms: int) -> DataFrame:
+def with_outcome(
+    snapshots: DataFrame, events: DataFrame, cutoff_ms: int, training_weeks: int
+) -> DataFrame:
     """Add `happened`: whether the user has one of the events in the week from the snapshot."""
-    first, last = cutoff_ms - TRAINING_WEEKS * WEEK_MS, cutoff_ms + WEEK_MS - 1
+    first, last = cutoff_ms - training_weeks * WEEK_MS, cutoff_ms + WEEK_MS - 1
     in_range = F.col("ts").between(first, last)
     week = floor_div(F.when(in_range, F.col("ts")) - cutoff_ms, WEEK_MS).cast("int").alias("week")
     seen = events.where(is_timed_with("userid") & in_range).select("userid", week).distinct()
@@ -104,19 +107,27 @@ def learn_and_score(examples: DataFrame, outcome: str) -> DataFrame:
 
 
 def predict_lapsed_users(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
     """Score each known user's chance of staying away next week, beside what really happened."""
     views, cutoff_ms = read_feed(spark, data_dir, PAGE_VIEWS), epoch_ms(cutoff)
-    examples = with_outcome(user_snapshots(views, cutoff_ms), views, cutoff_ms)
+    users = user_snapshots(views, cutoff_ms, training_weeks)
+    examples = with_outcome(users, views, cutoff_ms, training_weeks)
     return learn_and_score(examples.withColumn("lapsed", ~F.col("happened")), "lapsed")
 
 
 def predict_upgrades(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
     """Score each free user's chance of upgrading next week, beside what really happened."""
     views, cutoff_ms = read_feed(spark, data_dir, PAGE_VIEWS), epoch_ms(cutoff)
     upgrades = read_feed(spark, data_dir, STATUS_CHANGES).where(F.col("page") == UPGRADE_PAGE)
-    examples = with_outcome(user_snapshots(views, cutoff_ms).where("is_free"), upgrades, cutoff_ms)
+    users = user_snapshots(views, cutoff_ms, training_weeks).where("is_free")
+    examples = with_outcome(users, upgrades, cutoff_ms, training_weeks)
     return learn_and_score(examples.withColumnRenamed("happened", "upgraded"), "upgraded")

@@ -20,7 +20,7 @@ from tonelake.storage.scratch import materialize
 SEGMENTS = 5
 BLOCK_HOURS = 4
 WEEK_HOURS = 168
-HISTORY_WEEKS = 3
+WEEKLY_DECAY = 0.6
 
 
 def listener_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
@@ -45,23 +45,37 @@ def listener_segments(spark: SparkSession, data_dir: str, segments: int = SEGMEN
 
 
 def _hourly_plays(listens: DataFrame, cutoff_ms: int) -> DataFrame:
-    """The `plays` of each `hour`, counted from the cutoff, in the weeks around it."""
-    first = -HISTORY_WEEKS * WEEK_HOURS
-    in_range = F.col("ts").between(cutoff_ms + first * HOUR_MS, cutoff_ms + WEEK_MS - 1)
+    """The `plays` of each `hour`, counted from the cutoff, on days of service and next week.
+
+    A past day with under a tenth of the plays of a typical play's day is not one of service: only
+    wrong clocks have put something there, or the feed was down.
+    """
+    in_range = F.col("ts").between(0, cutoff_ms + WEEK_MS - 1)
     hour = floor_div(F.when(in_range, F.col("ts")) - cutoff_ms, HOUR_MS).alias("hour")
-    counts = listens.where(in_range).groupBy(hour).agg(F.count("*").alias("plays"))
-    hours = listens.sparkSession.range(first, WEEK_HOURS).toDF("hour")
+    counts = materialize(listens.where(in_range).groupBy(hour).agg(F.count("*").alias("plays")))
+
+    total, all_days = F.col("total").cast("double"), Window.partitionBy()
+    past = counts.where("hour < 0").groupBy(floor_div("hour", 24).alias("day"))
+    typical = F.sum(total * total).over(all_days) / F.sum(total).over(all_days)
+    days = past.agg(F.sum("plays").alias("total")).withColumn("typical", typical)
+    first_hour = F.col("day") * 24
+    served = days.where(total * 10 >= F.col("typical"))
+    past_hours = served.select(F.explode(F.sequence(first_hour, first_hour + 23)).alias("hour"))
+    hours = past_hours.union(listens.sparkSession.range(WEEK_HOURS))
     return hours.join(counts, "hour", "left").fillna(0)
 
 
 def forecast_hourly_listens(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    weekly_decay: float = WEEKLY_DECAY,
 ) -> DataFrame:
     """Forecast the plays of each hour in the week from the cutoff, beside the actual count.
 
-    The forecast is the mean of that hour of day over the last three weeks, recent weeks weighing
-    more, times a factor for weekdays or weekends. An hour with under a tenth of its typical plays
-    is taken for an outage of the feed and is not learned from.
+    The forecast is the mean of that hour of day over the whole history, in which each week weighs
+    `weekly_decay` times the next, times a factor for weekdays or weekends. An hour with under a
+    tenth of its typical plays is taken for an outage of the feed and is not learned from.
     """
     hour, plays, weight = F.col("hour"), F.col("plays"), F.col("weight")
     start_ms = epoch_ms(cutoff) + hour * HOUR_MS
@@ -73,7 +87,8 @@ def forecast_hourly_listens(
         return F.zeroifnull(F.try_divide(*sums))
 
     is_outage = (plays + 1) * 10 < F.median(F.when(hour < 0, plays)).over(same_time)
-    recency = floor_div(hour, WEEK_HOURS) + HISTORY_WEEKS + 1
+    latest = F.max(F.when(hour < 0, hour)).over(same_time)
+    recency = F.pow(F.lit(weekly_decay), floor_div(latest - hour, WEEK_HOURS))
     forecast = F.col("usual") * weighted_ratio(plays, F.col("usual"), same_kind_of_day)
     return (
         _hourly_plays(read_feed(spark, data_dir, LISTENS), epoch_ms(cutoff))
