@@ -1,23 +1,29 @@
-WITH events AS (
-    SELECT userid, ts, lower(trim(level, ' ')) AS seen
-    FROM (SELECT * FROM page_view_events UNION ALL SELECT * FROM status_change_events)
-    WHERE userid IS NOT NULL AND ts BETWEEN 0 AND 253402300799999
-), starts AS (
-    SELECT userid, ts, max(seen) AS level
-    FROM events
-    WHERE seen IN ('free', 'paid')
-    GROUP BY userid, ts
-    QUALIFY level IS DISTINCT FROM lag(level) OVER (PARTITION BY userid ORDER BY ts)
+WITH traffic AS (
+    SELECT ts // 86400000 AS day, count(*)::DOUBLE AS views
+    FROM page_view_events
+    WHERE ts BETWEEN 0 AND 253402300799999
+    GROUP BY ALL
+), span AS (
+    SELECT min(day) * 86400000 AS first_ms, (max(day) + 1) * 86400000 - 1 AS last_ms
+    FROM traffic
+    WHERE views * 10 >= (SELECT sum(views * views) / sum(views) FROM traffic)
+), changes AS (
+    SELECT DISTINCT userid, ts, lower(trim(page, ' ')) <> 'submit upgrade' AS ends, last_ms
+    FROM status_change_events, span
+    WHERE userid IS NOT NULL AND ts BETWEEN first_ms AND last_ms
+        AND lower(trim(page, ' ')) IN ('submit upgrade', 'submit downgrade', 'submit cancel')
 ), periods AS (
-    SELECT userid, ts, lead(ts) OVER life AS to_ts
-    FROM starts
-    WINDOW life AS (PARTITION BY userid ORDER BY ts)
-    QUALIFY lag(level) OVER life = 'free'
+    SELECT
+        *,
+        min(ts) FILTER (ends) OVER (life ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS to_ts
+    FROM changes
+    WINDOW life AS (PARTITION BY userid ORDER BY ts, ends)
+    QUALIFY NOT ends AND lag(ends, 1, true) OVER life
 ), days AS (
     SELECT
-        (coalesce(to_ts, last_ts) - ts) // 86400000 AS day_no, count(to_ts) AS n_ended,
+        (coalesce(to_ts, last_ms) - ts) // 86400000 AS day_no, count(to_ts) AS n_ended,
         count(*) - count(to_ts) AS n_open
-    FROM periods JOIN (SELECT userid, max(ts) AS last_ts FROM events GROUP BY ALL) USING (userid)
+    FROM periods
     GROUP BY ALL
 ), risks AS (
     SELECT

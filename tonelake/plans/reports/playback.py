@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonelake.feeds import LISTENS, PAGE_VIEWS
-from tonelake.functions.events import REACTION_PAGES, SONG, has, is_timed_with, plausible_duration
+from tonelake.functions.events import REACTION_PAGES, SONG, is_timed_with, plausible_duration
 from tonelake.functions.numbers import floor_div
 from tonelake.functions.times import SECOND_MS, is_valid_time
 from tonelake.operators.rows import distinct_events, union_all
 from tonelake.operators.sequences import Running, Sequences
 from tonelake.sources.tables import read_feed
+from tonelake.storage.scratch import stage
 
 SKIP_WITHIN_MS = 30 * SECOND_MS
+REACTION_GRACE_MS = 60 * SECOND_MS
 _HOUR_SECONDS = 3600
 
 
@@ -38,20 +40,26 @@ def song_skip_rates(
     return counts.withColumn("skip_rate", F.try_divide("n_skipped", "n_followed"))
 
 
-def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each like, dislike and save to the song that last started in its session.
+def song_feedback(
+    spark: SparkSession, data_dir: str, grace_ms: int = REACTION_GRACE_MS
+) -> DataFrame:
+    """Credit each like, dislike and save to the song that was playing in its session.
 
-    These requests do not name a song. One that comes before the session's first play is left out,
-    and of songs that start together the last by artist and title is credited. `approval` is the
-    likes' share of likes and dislikes.
+    These requests do not name a song. They go to the one that started last, if it had not been over
+    for more than `grace_ms`; a song of unknown length gets only that grace. Of songs that start
+    together the last by artist and title is credited. `approval` is the likes' share of likes and
+    dislikes.
     """
-    plays = session_plays(read_feed(spark, data_dir, LISTENS))
+    listens = read_feed(spark, data_dir, LISTENS).where(is_timed_with("sessionid", *SONG))
+    length_ms = F.zeroifnull(F.max(plausible_duration())) * SECOND_MS
+    plays = listens.groupBy("sessionid", "ts", *SONG).agg(length_ms.alias("length_ms"))
     views = read_feed(spark, data_dir, PAGE_VIEWS).where(is_timed_with("sessionid"))
     page = F.col("page")
     reactions = views.where(page.isin(*REACTION_PAGES.values())).select("sessionid", "ts", "page")
-    last_play = Running.max(F.when(page.isNull(), F.struct("ts", *SONG)))
-    sessions = Sequences.of(union_all([plays, reactions]), "sessionid", "ts")
-    credited = sessions.with_running({"playing": last_play}).where(has("playing"))
+    last_play = Running.max(F.when(page.isNull(), F.struct("ts", *SONG, "length_ms")))
+    sessions = Sequences.of(stage(union_all([plays, reactions])), "sessionid", "ts")
+    is_playing = F.col("ts") - F.col("playing.ts") <= F.col("playing.length_ms") + grace_ms
+    credited = sessions.with_running({"playing": last_play}).where(is_playing)
     songs = credited.groupBy(*(F.ifnull(name, f"playing.{name}").alias(name) for name in SONG)).agg(
         F.count_if(page.isNull()).alias("plays"),
         *(F.count_if(page == title).alias(name) for name, title in REACTION_PAGES.items()),

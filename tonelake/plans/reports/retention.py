@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonelake.feeds import LISTENS, PAGE_VIEWS, STATUS_CHANGES
-from tonelake.functions.events import has, is_timed_with
+from tonelake.functions.events import CANCEL_PAGE, DOWNGRADE_PAGE, UPGRADE_PAGE, has, is_timed_with
 from tonelake.functions.numbers import floor_div
-from tonelake.functions.times import DAY_MS, utc_date, week_start
+from tonelake.functions.text import clean_label
+from tonelake.functions.times import DAY_MS, is_valid_time, utc_date, week_start
 from tonelake.operators.rows import union_all
-from tonelake.plans.warehouse.users import level_periods
+from tonelake.operators.sequences import Sequences
 from tonelake.sources.tables import read_feed
+from tonelake.storage.scratch import stage
 
 ROLLING_DAYS = (1, 7, 28)
 
@@ -63,21 +65,41 @@ def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFra
     ).where(F.col("week_no") >= 0)
 
 
+def observed_span(page_views: DataFrame) -> tuple[int, int]:
+    """The first and last millisecond of the days on which the service was observed.
+
+    Those have at least a tenth of the page views of a typical view's day. Wrong clocks scatter a
+    few views over other days.
+    """
+    days = page_views.where(is_valid_time()).groupBy(floor_div("ts", DAY_MS).alias("day")).count()
+    views = F.col("count").cast("double")
+    typical = days.agg(F.sum(views * views) / F.sum(views)).scalar()
+    first, last = days.where(views * 10 >= typical).agg(F.min("day"), F.max("day")).first()
+    return (0, -1) if first is None else (first * DAY_MS, (last + 1) * DAY_MS - 1)
+
+
 def paid_period_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of upgrades that are still paid at the end of each day since the upgrade.
 
-    This is the Kaplan-Meier curve: a period that is still open counts as far as its user was last
-    seen. Periods that began before a user's first event have no known length and are left out.
+    This is the Kaplan-Meier curve of the subscription changes. A period starts with an upgrade,
+    unless that renews an open period, and ends with the next downgrade or cancellation. One that is
+    still open counts up to the end of the `observed_span`, outside which changes are not believed.
     """
-    events = union_all(read_feed(spark, data_dir, feed) for feed in (PAGE_VIEWS, STATUS_CHANGES))
-    upgrades = level_periods(events).where((F.col("level") == "paid") & (F.col("version_no") > 1))
-    users = events.where(is_timed_with("userid")).groupBy("userid").agg(F.max("ts").alias("to_ts"))
-    still_open = upgrades.where("is_current").drop("to_ts").join(users, "userid")
-    periods = upgrades.where(~F.col("is_current")).unionByName(still_open)
+    first_ms, last_ms = observed_span(read_feed(spark, data_dir, PAGE_VIEWS))
+    page, endings = clean_label("page"), (DOWNGRADE_PAGE.lower(), CANCEL_PAGE.lower())
+    changes = (
+        read_feed(spark, data_dir, STATUS_CHANGES)
+        .where(has("userid") & F.col("ts").between(first_ms, last_ms))
+        .where(page.isin(UPGRADE_PAGE.lower(), *endings))
+        .select("userid", "ts", page.isin(*endings).alias("ends"))
+    )
+    in_order = Sequences.of(changes, "userid", "ts", "ends").with_previous()
+    turns = in_order.where(F.col("ends") != F.ifnull("previous.ends", F.lit(True))).drop("previous")
+    periods = Sequences.of(stage(turns), "userid", "ts", "ends").with_next().where("not ends")
 
-    day_no = floor_div(F.col("to_ts") - F.col("from_ts"), DAY_MS).alias("day_no")
+    day_no = floor_div(F.ifnull("next.ts", F.lit(last_ms)) - F.col("ts"), DAY_MS).alias("day_no")
     days = periods.groupBy(day_no).agg(
-        F.count_if(~F.col("is_current")).alias("n_ended"), F.count_if("is_current").alias("n_open")
+        F.count("next").alias("n_ended"), F.count_if(F.isnull("next")).alias("n_open")
     )
     at_risk = F.sum(F.col("n_ended") + F.col("n_open")).over(Window.orderBy(F.desc("day_no")))
     risks = days.select("day_no", at_risk.alias("n_at_risk"), "n_ended", "n_open")

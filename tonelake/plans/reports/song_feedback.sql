@@ -1,8 +1,11 @@
 WITH plays AS (
-    SELECT DISTINCT sessionid, ts, artist, song
+    SELECT
+        sessionid, ts, artist, song,
+        coalesce(max(duration) FILTER (duration > 0 AND duration <= 86400), 0) * 1000 AS length_ms
     FROM listen_events
     WHERE sessionid IS NOT NULL AND artist IS NOT NULL AND song IS NOT NULL
         AND ts BETWEEN 0 AND 253402300799999
+    GROUP BY ALL
 ), playing AS (
     SELECT * FROM plays
     QUALIFY row_number() OVER (PARTITION BY sessionid, ts ORDER BY artist DESC, song DESC) = 1
@@ -13,6 +16,7 @@ WITH plays AS (
         AND ts BETWEEN 0 AND 253402300799999
 ), credited AS (
     SELECT artist, song, page FROM reactions ASOF JOIN playing USING (sessionid, ts)
+    WHERE reactions.ts - playing.ts <= length_ms + 60000
     UNION ALL SELECT artist, song, NULL FROM plays
 )
 SELECT
