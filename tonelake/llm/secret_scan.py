@@ -1,12 +1,13 @@
 """Finding and masking credentials in documents.
 
-Three patterns find secrets of a known shape. Every other long token is judged by how much likelier
+Three patterns find secrets of a known shape. Every long token is also judged by how much likelier
 it is as a random string than as an ordinary identifier. Each row is scanned alone, with no shuffle.
 """
 
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ _ASSIGNMENT = re.compile(
     re.ASCII,
 )
 _SHAPES = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
+_START = attrgetter("start")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
 
@@ -64,7 +66,7 @@ class SecretScanner:
     def find(self, texts: pa.Array) -> dict[int, list[Secret]]:
         """The secrets of the texts that have some, by row, in the order of start and then kind.
 
-        Finds of one kind never overlap. A random token that a pattern has covered is not repeated.
+        Finds of one kind never overlap. The model judges every token, also within a pattern's find.
         """
         found: dict[int, list[Secret]] = {}
         for row, match in _matches(texts, _ASSIGNMENT):
@@ -77,7 +79,7 @@ class SecretScanner:
             needed = max(self.min_ratio, self.min_ratio_per_character * len(match[0]))
             if self.model.score(match[0]) >= needed:
                 found.setdefault(row, []).append(Secret(RANDOM, *match.span(), match.start()))
-        return {row: list(_in_order(secrets)) for row, secrets in found.items()}
+        return {row: sorted(secrets, key=_START) for row, secrets in found.items()}
 
     def _column(self, spark: SparkSession, method: Callable, text: Column, kind: str) -> Column:
         shared = spark.sparkContext.broadcast(self)
@@ -124,14 +126,6 @@ def _matches(texts: pa.Array, pattern: re.Pattern) -> Iterator[tuple[int, re.Mat
             yield row, match
 
 
-def _in_order(secrets: list[Secret]) -> Iterator[Secret]:
-    covered = 0
-    for secret in sorted(secrets, key=lambda secret: secret.start):
-        if secret.kind != RANDOM or secret.end > covered:
-            yield secret
-        covered = max(covered, secret.end)
-
-
 def _mask(text: str, secrets: list[Secret]) -> str:
     pieces, done = [], 0
     for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
