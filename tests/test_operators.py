@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, rows
-from tonelake.operators import sequences, walks
+from tonelake.operators import overlap, sequences, walks
 from tonelake.operators.components import component_roots
 from tonelake.operators.joins import concerning, lookup, not_stored
 from tonelake.operators.minhash import bucket_mates, similar_sets, split_crowds
@@ -190,6 +190,16 @@ def test_top_overlaps_are_exact_whoever_counts_as_broad(spark, narrow_limit):
     )
 
 
+def test_sets_of_very_different_sizes_are_not_paired(spark):
+    small = [(number, 1, 0) for number in range(4)]
+    large = [(number, 50, member) for number in range(4, 8) for member in range(50)]
+    counted = overlap._count_narrow(
+        spark.createDataFrame(small + large, "id int, size int, member int"), 2
+    )
+    expected = [*combinations(range(4), 2), *combinations(range(4, 8), 2)]
+    assert rows(counted.select("id", "other_id")) == expected
+
+
 def test_members_of_a_whole_large_catalogue_are_not_unfolded_into_pairs(spark):
     """Three members of the same 100,000 sets would make 30 billion pairs."""
     everywhere = spark.range(100_000).select("id", F.explode(F.lit([1, 2, 3])).alias("user"))

@@ -41,7 +41,7 @@ def top_overlaps(
     degrees = edges.groupBy("member").agg(F.count("*").alias("degree"))
     edges = materialize(lookup(lookup(edges, sets, ["name"]), degrees, ["member"]).drop("name"))
 
-    counted = _count_narrow(edges.where(F.col("degree") <= narrow_limit))
+    counted = _count_narrow(edges.where(F.col("degree") <= narrow_limit), count)
     broad = edges.where(F.col("degree") > narrow_limit)
     if broad.isEmpty():
         pairs = _both_ways(counted)
@@ -69,15 +69,35 @@ def _as_other(edges: DataFrame, *extra: str) -> DataFrame:
     return edges.select("member", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", *extra)))
 
 
-def _count_narrow(narrow: DataFrame) -> DataFrame:
-    """The narrow members `shared` by two sets, once for each pair."""
-    spread = narrow.repartition(task_count(narrow.sparkSession), "member")
-    in_order = F.sort_array(F.collect_list(F.struct("id", "size"))).alias("sets")
-    lists = spread.groupBy("member").agg(in_order)
+def _count_narrow(narrow: DataFrame, count: int) -> DataFrame:
+    """The narrow members `shared` by two sets, once for each pair that could be a match.
+
+    A first count, of only the sets that are close in size within each member's list, gives floors.
+    Two sets are no more alike than their sizes, so a pair whose sizes stay below both floors is
+    dropped before it is unfolded.
+    """
+
+    def is_hopeful(other: Column) -> Column:
+        return F.col("first.size") / other["size"] >= F.least("first.floor", other["floor"])
+
+    close = _count_pairs(narrow, _following(F.lit(count)))
+    limited = lookup(narrow, _floors(_both_ways(close), count), ["id"])
+    return _count_pairs(limited, F.filter(_following(F.size("sets")), is_hopeful))
+
+
+def _following(length: Column) -> Column:
+    return F.slice("sets", F.col("place") + 2, length)
+
+
+def _count_pairs(edges: DataFrame, partners: Column) -> DataFrame:
+    """Count the pairs of each `first` of a member's sorted `sets` and some later ones."""
+    spread = edges.drop("degree").repartition(task_count(edges.sparkSession), "member")
+    details = F.struct("id", *(name for name in spread.columns if name not in ("id", "member")))
+    lists = spread.groupBy("member").agg(F.sort_array(F.collect_list(details)).alias("sets"))
     firsts = lists.select("sets", F.posexplode("sets").alias("place", "first"))
-    later = F.slice("sets", F.col("place") + 2, F.size("sets"))
-    halves = firsts.select("first.*", F.inline(later)).toDF(*_PAIR)
-    return halves.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    pairs = firsts.select("first", F.explode(partners).alias("other"))
+    ends = pairs.select("first.id", "first.size", "other.id", "other.size").toDF(*_PAIR)
+    return ends.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 
 def _both_ways(counted: DataFrame) -> DataFrame:

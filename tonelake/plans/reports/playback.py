@@ -22,6 +22,12 @@ def session_plays(listens: DataFrame) -> DataFrame:
     return listens.where(is_timed_with("sessionid", *SONG)).select("sessionid", "ts", *SONG)
 
 
+def _plays_first(plays: DataFrame, others: DataFrame) -> DataFrame:
+    """Plays and other rows, with a `place` that puts an instant's plays before its other rows."""
+    place = F.when(F.isnotnull("song"), F.hash(*SONG)).otherwise(1 << 31)
+    return union_all([plays, others]).withColumn("place", place)
+
+
 def song_skip_rates(
     spark: SparkSession, data_dir: str, skip_within_ms: int = SKIP_WITHIN_MS
 ) -> DataFrame:
@@ -29,9 +35,13 @@ def song_skip_rates(
 
     A session's last play says nothing either way and is left out of the rate.
     """
-    plays = Sequences.of(session_plays(read_feed(spark, data_dir, LISTENS)), "sessionid", "ts")
-    followed = plays.with_running({"next_ts": Running.min("ts")}, descending=True, strict=True)
-    heard_ms = F.col("next_ts") - F.col("ts")
+    # Each play announces its time to all before it, so the plays of one instant need not meet.
+    plays = session_plays(read_feed(spark, data_dir, LISTENS))
+    notices = plays.select("sessionid", (F.col("ts") - 1).alias("ts"), F.col("ts").alias("next_ts"))
+    sessions = Sequences.of(_plays_first(plays, notices), "sessionid", "ts", "place")
+    ahead = sessions.with_running({"next_start": Running.min("next_ts")}, descending=True)
+    followed = ahead.where(F.isnull("next_ts"))
+    heard_ms = F.col("next_start") - F.col("ts")
     counts = followed.groupBy(*SONG).agg(
         F.count("*").alias("plays"),
         F.count(heard_ms).alias("n_followed"),
@@ -57,7 +67,7 @@ def song_feedback(
     page = F.col("page")
     reactions = views.where(page.isin(*REACTION_PAGES.values())).select("sessionid", "ts", "page")
     last_play = Running.max(F.when(page.isNull(), F.struct("ts", *SONG, "length_ms")))
-    sessions = Sequences.of(stage(union_all([plays, reactions])), "sessionid", "ts")
+    sessions = Sequences.of(stage(_plays_first(plays, reactions)), "sessionid", "ts", "place")
     is_playing = F.col("ts") - F.col("playing.ts") <= F.col("playing.length_ms") + grace_ms
     credited = sessions.with_running({"playing": last_play}).where(is_playing)
     songs = credited.groupBy(*(F.ifnull(name, f"playing.{name}").alias(name) for name in SONG)).agg(

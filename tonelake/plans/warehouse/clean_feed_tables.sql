@@ -13,6 +13,7 @@ WITH cased AS (
             'level', 'page', 'city', 'state', 'artist', 'song', 'zip', 'useragent', 'firstname',
             'lastname', 'gender', 'auth', 'method'
         ])), ' '), ' +', ' ', 'g'), '')
+    FROM cased
 ), merged AS (
     SELECT *, count(*) AS n_copies FROM cleaned GROUP BY ALL
 )

@@ -101,3 +101,8 @@ class FileSystem:
         store.mkdirs(destination.getParent())
         if store.exists(destination) or not store.rename(location, destination):
             raise FileExistsError(f"{path} could not be moved to {target}")
+
+    def remove_on_exit(self, path: str) -> None:
+        """Have a folder that this application has made itself removed when it ends."""
+        store, location = self._resolve(path)
+        store.deleteOnExit(location)

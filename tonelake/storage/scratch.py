@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonelake.storage.filesystem import FileSystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -37,10 +39,12 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch Parquet table, and read it in their own or another session.
 
     This takes a little longer than `materialize`, but Spark then knows the true size and can
-    choose a broadcast join before it has shuffled the other side.
+    choose a broadcast join before it has shuffled the other side. The table lasts as long as the
+    application.
     """
     path = scratch_path(rows.sparkSession, "staged")
     rows.write.parquet(path)
+    FileSystem(rows.sparkSession).remove_on_exit(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
