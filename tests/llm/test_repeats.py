@@ -112,6 +112,12 @@ def test_a_line_in_every_document_is_spread_and_stays_exact(spark, monkeypatch):
     assert routings[0].crowded and len(routings[0].splitters) > 10
 
 
+def test_copies_that_come_from_many_runs_are_collapsed_as_they_are_merged(spark):
+    text = prose(1, 150)
+    rows = [*enumerate([text] * 60), (60, text[:230] + "!"), (61, text[300:499])]
+    assert_equals_brute_force(spark, rows, run_entries=3)
+
+
 def test_a_long_period_gives_few_blocks():
     data = np.frombuffer(b"abc" * 300_000, np.uint8)
     assert len(find_blocks(data, np.array([0, len(data)]), 200)[0]) <= 3

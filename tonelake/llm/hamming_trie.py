@@ -60,20 +60,25 @@ def _in_cells(bucketed: DataFrame, max_distance: int, cell_keys: int) -> DataFra
     # There are at most 2 ** TOP_LEVELS buckets in a rotation.
     known = bucketed.join(F.broadcast(crowded), "bucket", "left").fillna(0, "levels")
     nodes = known.select("bucket", "key", "levels", _parities("key", "levels").alias("node"))
-    level = F.sequence(F.lit(0), F.expr("shiftleft(1L, levels) - 1"))
-    near = F.filter(
-        level, lambda other: F.bit_count(other.bitwiseXOR(F.col("node"))) <= max_distance
-    )
     cell = (
         F.shiftleft("bucket", 2 * PARITY_LEVELS)
         + F.shiftleft(F.least("node", "partner"), PARITY_LEVELS)
         + F.greatest("node", "partner")
     )
     side = F.col("node") > F.col("partner")
-    paired = nodes.select("bucket", "key", "node", F.explode(near).alias("partner"))
+    flipped = nodes.withColumn("flip", F.explode(_flips(F.col("levels"), max_distance)))
+    paired = flipped.withColumn("partner", F.col("node").bitwiseXOR(F.col("flip")))
     return paired.select(cell.alias("cell"), side.alias("side"), "key")
 
 
+def _flips(width: Column, max_distance: int) -> Column:
+    """All numbers of `width` bits with at most `max_distance` of them set."""
+    flips = np.flatnonzero(np.bitwise_count(np.arange(1 << PARITY_LEVELS)) <= max_distance)
+    n_fitting = np.searchsorted(flips, 1 << np.arange(PARITY_LEVELS + 1))
+    listed = F.split(F.lit(" ".join(map(str, flips))), " ").cast("array<bigint>")
+    return F.slice(listed, 1, F.get(F.lit(n_fitting.tolist()), width))
+
+
 def _parities(key: str, width: str) -> Column:
     """The key folded to `width` bits, so that each of its bits flips exactly one of those."""
     pieces = f"sequence(0, 63, {width})"

@@ -72,7 +72,8 @@ def remove_repeats(
     # Both joins with the texts are alike, so Spark shuffles the texts once.
     runs = batches.map_batches(lookup(texts, suspects, IDENTITY), sort, _EXCHANGE_COLUMNS)
     exchanged = runs.repartition(task_count(spark), "part").sortWithinPartitions("part")
-    found = batches.map_batches(exchanged, partial(_merge_parts, min_length), _SPAN_COLUMNS)
+    merge = partial(_merge_parts, min_length, run_entries)
+    found = batches.map_batches(exchanged, merge, _SPAN_COLUMNS)
     spans = found.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return batches.map_batches(lookup(texts, spans, IDENTITY, "left"), _cut_spans, _RESULT_COLUMNS)
 
@@ -169,43 +170,51 @@ def _list_items(lists: pa.ListArray) -> Iterator[list[tuple]]:
         yield list(islice(items, length))
 
 
-def _entries(routing: Routing, rows: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """`(part, string, ahead, doc_id, text_hash, place, bytes covered by the block's copies)`."""
+def _entries(routing: Routing, rows: Iterable[pa.RecordBatch], spans: list) -> Iterator[tuple]:
+    """Each suffix as a part and an entry, `(string, ahead, doc_id, text_hash, place)`.
+
+    A block with copies right behind it repeats itself, so their span is added to `spans`.
+    """
     for batch in batches.text_slices(rows):
         documents = zip(*(batch[name].to_pylist() for name in (*IDENTITY, "text")))
         for (*document, text), blocks in zip(documents, _list_items(batch["blocks"])):
             for first, anchor, last, through in blocks:
+                if through > last:
+                    spans.append((*document, first, through + routing.window))
                 for core, string, ahead, place in routing.suffixes(text, first, anchor, last):
-                    yield routing.part(core), string, ahead, *document, place, through - last
+                    yield routing.part(core), (string, ahead, *document, place)
+
+
+def _distinct(entries: Iterable[tuple], spans: list) -> Iterator[tuple]:
+    """One of each group of equal, sorted entries; those that have an equal are added to `spans`."""
+    for (string, ahead), group in groupby(entries, itemgetter(0, 1)):
+        first, *others = group
+        for *_, doc_id, text_hash, place in [first, *others] if others else ():
+            spans.append((doc_id, text_hash, place + ahead - len(string), place + ahead))
+        yield first
 
 
 def _sort_runs(
     routing: Broadcast, run_entries: int, rows: Iterable[pa.RecordBatch]
 ) -> Iterator[list]:
-    """The front-coded pieces of sorted runs, and the spans of blocks that a run holds twice.
+    """The front-coded pieces of sorted runs, and the spans that a run shows by itself.
 
     Those spans share the exchange, under negative part numbers, so that runs are built only once.
     """
-    entries, order = _entries(routing.value, rows), itemgetter(0, 1, 2)
-    while run := sorted(islice(entries, run_entries), key=order):
-        distinct, spans = [], []
-        for (_, string, ahead), group in groupby(run, order):
-            equals = list(group)
-            distinct.append(equals[0])
-            if len(equals) > 1 or equals[0][-1]:
-                for *_, doc_id, text_hash, place, copied in equals:
-                    end = place + ahead
-                    spans.append((doc_id, text_hash, end - len(string), end + copied))
+    spans = []
+    entries = _entries(routing.value, rows, spans)
+    while run := sorted(islice(entries, run_entries), key=lambda each: (each[0], each[1][0])):
         pieces = {
-            part: list(front_coded(entry[1:-1] for entry in piece))
-            for part, piece in groupby(distinct, itemgetter(0))
+            part: list(front_coded(_distinct(map(itemgetter(1), piece), spans)))
+            for part, piece in groupby(run, itemgetter(0))
         }
         yield [list(pieces), list(pieces.values()), *4 * [[None] * len(pieces)]]
         if spans:
             yield [-1 - np.arange(len(spans)), [None] * len(spans), *map(list, zip(*spans))]
+            spans.clear()
 
 
-def _merge_parts(window: int, rows: Iterable[pa.RecordBatch]) -> Iterator[list]:
+def _merge_parts(window: int, run_entries: int, rows: Iterable[pa.RecordBatch]) -> Iterator[list]:
     """Pass on the spans that are known, and add those that merging each part brings out."""
 
     def by_part() -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -217,14 +226,33 @@ def _merge_parts(window: int, rows: Iterable[pa.RecordBatch]) -> Iterator[list]:
     for part, group in groupby(by_part(), itemgetter(0)):
         if part < 0:
             yield from (batch.columns[2:] for _, batch in group)
-            continue
-        runs = [iter(piece) for _, batch in group for piece in _list_items(batch["piece"])]
-        prefixes, strings, rests = zip(*merged(runs))
-        ahead, doc_ids, text_hashes, places = zip(*rests)
-        nearest, farthest = repeated_windows(np.array(prefixes), strings, np.array(ahead), window)
-        found, places = np.flatnonzero(farthest >= 0), np.array(places)
-        documents = (pa.array(column, pa.int64()).take(found) for column in (doc_ids, text_hashes))
-        yield [*documents, (places - farthest)[found], (places - nearest + window)[found]]
+        else:
+            pieces = (piece for _, batch in group for piece in _list_items(batch["piece"]))
+            yield from _merge_part(pieces, window, run_entries)
+
+
+def _merge_part(pieces: Iterable[list[tuple]], window: int, run_entries: int) -> Iterator[list]:
+    """The spans of one part.
+
+    A much copied block comes from every run. So whenever twice the expected number of entries has
+    come, the pieces are merged into one run without equal entries, which keeps memory bounded.
+    """
+    runs, n_new = [], 0
+    for piece in pieces:
+        runs.append(iter(piece))
+        n_new += len(piece)
+        if n_new > 2 * run_entries:
+            spans, entries = [], ((string, *rest) for _, string, rest in merged(runs))
+            runs, n_new = [iter(list(front_coded(_distinct(entries, spans))))], 0
+            if spans:
+                yield list(map(list, zip(*spans)))
+
+    prefixes, strings, rests = zip(*merged(runs))
+    ahead, doc_ids, text_hashes, places = zip(*rests)
+    nearest, farthest = repeated_windows(np.array(prefixes), strings, np.array(ahead), window)
+    found, places = np.flatnonzero(farthest >= 0), np.array(places)
+    documents = (pa.array(column, pa.int64()).take(found) for column in (doc_ids, text_hashes))
+    yield [*documents, (places - farthest)[found], (places - nearest + window)[found]]
 
 
 def repeated_windows(
