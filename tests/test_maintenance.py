@@ -327,6 +327,16 @@ def test_a_plain_reader_sees_each_backfilled_row_once(spark, lake):
     assert rows(plain) == [(NOON + 1, 12), (NOON + HOUR_MS, 13), (None, None)]
 
 
+def test_a_stream_can_begin_on_a_backfilled_table_but_not_begin_again(spark, lake, land):
+    table = lake.landed(LISTENS)
+    backfill(frame(spark, LISTENS.topic, [past_listen(NOON - DAY_MS)]), table)
+    land(NOON)
+    land(NOON + 1)
+    plain = spark.read.parquet(table.path).select("ts")
+    assert rows(plain) == [(NOON - DAY_MS,), (NOON,), (NOON + 1,)]
+    assert not table.log.awaits_stream()
+
+
 def test_a_switch_that_stops_between_its_two_moves_is_finished(fragmented, land, monkeypatch):
     n_rows = fragmented.read().count()
     with monkeypatch.context() as patch, pytest.raises(Stopped):

@@ -48,8 +48,8 @@ class LandedTable:
     """Parquet appended by Spark's exactly-once file sink, by default under `date=D/hour=H`.
 
     Backfills and compactions put their files into the same folders and then switch the sink's log,
-    so a plain `spark.read.parquet` always sees the table as it is. A stream can be maintained
-    while it runs, but it cannot be the second writer: it must start before the first backfill.
+    so a plain `spark.read.parquet` always sees the table as it is. The stream can keep running
+    meanwhile.
     """
 
     def __init__(

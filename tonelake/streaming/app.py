@@ -15,6 +15,7 @@ from tonelake.sources.messages import MessageSource
 from tonelake.sources.tables import recorded_source
 from tonelake.storage.filesystem import FileSystem
 from tonelake.storage.lake import Lake
+from tonelake.storage.landed import LandedTable
 from tonelake.storage.layout import WRITE_SETTINGS
 
 EVERY_MINUTE = "1 minute"
@@ -22,6 +23,8 @@ CATCH_UP = "available-now"
 MESSAGE_COUNT = "message_count"
 EVERYTHING = "everything"
 _POLL_SECONDS = 0.2
+# What a checkpoint holds for a batch in which the only source had no offset yet.
+_EMPTY_BATCH = {"offsets": "v1\n{}\n-", "commits": "v1\n{}"}
 
 BatchAction = Callable[[DataFrame, int], None]
 Sink = Callable[..., DataStreamWriter]
@@ -112,6 +115,8 @@ class StreamApp:
     ) -> StreamingQuery:
         """Start a writer, or resume it from the checkpoint of that name."""
         checkpoint = self.lake.checkpoint(name)
+        if isinstance(output, LandedTable) and output.log.awaits_stream():
+            self._begin_after_batch_zero(name)
         if output is not None:
             self._check_pair(name, output)
         log.info("starting %s with the checkpoint %s", name, checkpoint)
@@ -138,6 +143,13 @@ class StreamApp:
             run_streams([replace(self, trigger=CATCH_UP).start(name, sink(*backlogs), output)])
             files.create_text(mark, "")
 
+    def _begin_after_batch_zero(self, name: str) -> None:
+        """Record that a new stream's batch 0 read nothing, for its sink would discard that one."""
+        for part, record in _EMPTY_BATCH.items():
+            if not self._has_logged(name, part):
+                path = f"{self.lake.checkpoint(name)}/{part}/0"
+                FileSystem(self.lake.spark).create_text(path, record)
+
     def _check_pair(self, name: str, output: Output) -> None:
         """Refuse a checkpoint without its output, or the reverse; either loses rows silently.
 
