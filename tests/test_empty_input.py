@@ -8,10 +8,11 @@ import pytest
 from tests.support import rows, write_data_dir
 from tonelake.catalog import all_jobs
 
-# Jobs whose rows stand for rules, hours or batches rather than for data.
+# Jobs whose rows stand for rules, hours, folders or batches rather than for data.
 ROWS_REGARDLESS = {
     "feed_quality_report": 28,
     "forecast_hourly_listens": 168,
+    "lake_inventory": 6,
     "stream_progress_report": 12,
 }
 

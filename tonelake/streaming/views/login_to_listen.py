@@ -1,6 +1,6 @@
 """How soon music starts after a login."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonelake.feeds import LISTENS, LOGINS
@@ -9,37 +9,45 @@ from tonelake.functions.numbers import floor_div
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import MINUTE_MS, utc_date
 from tonelake.operators.rows import union_all
-from tonelake.operators.sequences import Running, Sequences
 from tonelake.storage.keyed import KeyedTable
 from tonelake.storage.lake import Lake
-from tonelake.storage.scratch import cached
 from tonelake.streaming.views.base import LiveView
 
 PATIENCE_MS = 10 * MINUTE_MS
 _SESSION = ["userid", "sessionid"]
+_SLOT = [*_SESSION, "slot"]
 _MATCH_SCHEMA = (
     "userid bigint, sessionid bigint, login_ts bigint, n_listens bigint, wait_ms bigint, "
     "login_date date"
 )
 
 
-def match_logins(events: DataFrame) -> DataFrame:
-    """For each login among distinct events, its session's listens of the next ten minutes.
+def match_logins(slots: DataFrame) -> DataFrame:
+    """For each of a slot's `logins`, those of its `listens` that fall in the next ten minutes.
 
     A range join would pair every login of a busy session with its every listen. Instead, the
-    listens still to come are counted at both ends of the ten minutes and subtracted. Times are
-    distinct milliseconds, which bounds the rows in a minute of even the busiest session.
+    listens still to come are counted at both ends of the ten minutes and subtracted.
     """
-    ends = F.explode(F.array(F.col("ts"), F.col("ts") + PATIENCE_MS + 1)).alias("at")
-    probes = events.where("is_login").select(*_SESSION, F.col("ts").alias("login_ts"), ends)
-    listens = events.where(~F.col("is_login")).select(*_SESSION, "ts", F.col("ts").alias("at"))
-    ahead = {"to_come": Running.sum(F.isnotnull("ts").cast("int")), "next_ts": Running.min("ts")}
-    sessions = Sequences.in_slices(union_all([probes, listens]), _SESSION, "at", MINUTE_MS)
-    timeline = sessions.with_running(ahead, descending=True)
 
+    def marks(times: str, shift: int = 0) -> Column:
+        def mark(ts: Column) -> Column:
+            listen_ts, login_ts = (
+                F.when(F.lit(times == side), ts) for side in ("listens", "logins")
+            )
+            return F.struct(
+                (ts + shift).alias("at"), listen_ts.alias("ts"), login_ts.alias("login_ts")
+            )
+
+        return F.transform(times, mark)
+
+    all_marks = F.concat(marks("listens"), marks("logins"), marks("logins", PATIENCE_MS + 1))
+    ahead = Window.partitionBy(*_SLOT).orderBy(F.desc("at"))
+    timeline = slots.select(*_SLOT, F.inline(all_marks)).withColumns(
+        {"to_come": F.count("ts").over(ahead), "next_ts": F.min("ts").over(ahead)}
+    )
     n_listens = F.max("to_come") - F.min("to_come")
     wait = F.when(n_listens > 0, F.min("next_ts") - F.col("login_ts"))
-    logins = timeline.where(F.isnotnull("login_ts")).groupBy(*_SESSION, "login_ts")
+    logins = timeline.where(F.isnotnull("login_ts")).groupBy(*_SLOT, "login_ts")
     return logins.agg(n_listens.alias("n_listens"), wait.alias("wait_ms"))
 
 
@@ -75,15 +83,11 @@ class LoginToListen(LiveView):
             listens.withColumn("slot", F.explode(F.array(slot - 1, slot))),
         ]
         times = [F.collect_set("login_ts").alias("logins"), F.collect_set("ts").alias("listens")]
-        return union_all(sides).groupBy(*_SESSION, "slot").agg(*times)
+        return union_all(sides).groupBy(*_SLOT).agg(*times)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        both = F.posexplode(F.array("listens", "logins")).alias("side", "times")
-        sides = batch.where(F.size("logins") > 0).select(*_SESSION, both)
-        is_login = (F.col("side") == 1).alias("is_login")
-        with cached(sides.select(*_SESSION, is_login, F.explode("times").alias("ts"))) as events:
-            matches = match_logins(events.distinct())
-            self.table.upsert(matches.withColumn("login_date", utc_date("login_ts")), batch_id)
+        matches = match_logins(batch.where(F.size("logins") > 0))
+        self.table.upsert(matches.withColumn("login_date", utc_date("login_ts")), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("login_date")
