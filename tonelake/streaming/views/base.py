@@ -60,7 +60,10 @@ class LiveView(ABC):
         if self.table.includes(batch_id):
             # Spark saves an aggregation's state as its output is read, also in a replayed batch.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        # Spark turns adaptive execution off in a stateful stream's own session. What follows the
+        # state is a batch job, and needs it to split hot keys and to size its files.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             self.apply(batch, batch_id)
 
     @classmethod
