@@ -48,18 +48,20 @@ def _hourly_plays(listens: DataFrame, cutoff_ms: int) -> DataFrame:
     """The `plays` of each `hour`, counted from the cutoff, on days of service and next week.
 
     A past day with under a tenth of the plays of a typical play's day is not one of service: only
-    wrong clocks have put something there, or the feed was down.
+    wrong clocks have put something there, or the feed was down. Where plays are rare anyway, empty
+    days count too, for a week at least.
     """
     in_range = F.col("ts").between(0, cutoff_ms + WEEK_MS - 1)
     hour = floor_div(F.when(in_range, F.col("ts")) - cutoff_ms, HOUR_MS).alias("hour")
     counts = materialize(listens.where(in_range).groupBy(hour).agg(F.count("*").alias("plays")))
 
-    total, all_days = F.col("total").cast("double"), Window.partitionBy()
     past = counts.where("hour < 0").groupBy(floor_div("hour", 24).alias("day"))
-    typical = F.sum(total * total).over(all_days) / F.sum(total).over(all_days)
-    days = past.agg(F.sum("plays").alias("total")).withColumn("typical", typical)
+    days, total = past.agg(F.sum("plays").alias("total")), F.col("total").cast("double")
+    first_day, typical = days.agg(F.min("day"), F.sum(total * total) / F.sum(total)).first()
+    calendar = listens.sparkSession.range(min(first_day or 0, -7), 0).toDF("day")
     first_hour = F.col("day") * 24
-    served = days.where(total * 10 >= F.col("typical"))
+    is_served = (F.zeroifnull(total) + 1) * 10 >= F.lit(typical)
+    served = calendar.join(days, "day", "left").where(is_served)
     past_hours = served.select(F.explode(F.sequence(first_hour, first_hour + 23)).alias("hour"))
     hours = past_hours.union(listens.sparkSession.range(WEEK_HOURS))
     return hours.join(counts, "hour", "left").fillna(0)
