@@ -9,9 +9,12 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.samples import documents, in_order, odd_rows, prose, stored_rows, tuples
+from tests.support import physical_plan
+from tonelake.llm.corpus import identity, without
 from tonelake.llm.hamming_trie import spanning_links
 from tonelake.llm.jobs import simhash_components
 from tonelake.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tonelake.session import session_settings
 
 
 def fingerprint(text: str | None) -> int:
@@ -87,3 +90,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_rows_are_dropped_alike_with_and_without_a_broadcast(spark, broadcast_rows):
+    docs = documents(spark, [(1, "a"), (1, "b"), (None, "a"), (None, None)])
+    unwanted = docs.where("text = 'a'").select(*identity())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = without(docs, unwanted, broadcast_rows)
+        assert tuples(kept, "doc_id", "text") == [(1, "b"), (None, None)]
+        assert ("Broadcast" in physical_plan(kept)) == (broadcast_rows > 0)

@@ -13,6 +13,8 @@ from tonelake.storage.filesystem import FileSystem
 
 # Ids may be null or repeated, so a result finds its way back to a row by id and text together.
 IDENTITY = ["doc_id", "text_hash"]
+# At 16 bytes each, this is 32 MB of data.
+BROADCAST_IDENTITIES = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,9 +49,18 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(), F.struct("*").alias("row"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose identity is not among the unwanted."""
-    return lookup(packed(docs), unwanted.select(*IDENTITY), IDENTITY, "anti").select("row.*")
+def without(
+    docs: DataFrame, unwanted: DataFrame, broadcast_rows: int = BROADCAST_IDENTITIES
+) -> DataFrame:
+    """The documents, with all their columns, whose identity is not in a stored table.
+
+    Up to `broadcast_rows` identities are broadcast, so that no text is shuffled. More are joined
+    by a shuffle, with the same result.
+    """
+    identities = unwanted.select(*IDENTITY)
+    if identities.count() <= broadcast_rows:
+        identities = F.broadcast(identities)
+    return lookup(packed(docs), identities, IDENTITY, "anti").select("row.*")
 
 
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
