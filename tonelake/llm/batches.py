@@ -118,7 +118,7 @@ def text_column(
     ship_library(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _releasing(batches):
             for rows in slices(texts, slice_bytes):
                 yield function(texts[rows])
 
@@ -133,12 +133,19 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
+        for columns in function(_releasing(batches)):
             yield pa.record_batch(columns, schema=arrow_schema)
 
     return rows.mapInArrow(apply, schema)
 
 
+def _releasing(batches: Iterator) -> Iterator:
+    """Hand Arrow's freed memory back after each batch; a reused worker would keep its peak."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
