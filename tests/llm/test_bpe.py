@@ -15,7 +15,7 @@ from tonelake.llm.corpus import read_tokenizer
 from tonelake.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 
 PIECES = [
-    *" \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000éß'1.a",
+    *" \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000éß'1.!*a",
     "  ",
     "'s",
     "the",

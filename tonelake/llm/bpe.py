@@ -8,6 +8,7 @@ however long it is. The tokenizer file supplies the vocabulary, the merges and t
 import hashlib
 import json
 import re
+import string
 from collections.abc import Callable
 from functools import cached_property
 
@@ -28,6 +29,11 @@ _PLACE_MASK = (1 << _PLACE_BITS) - 1
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
 _BYTE_OF = {chr(b): b for b in _PRINTABLE} | {chr(256 + n): b for n, b in enumerate(_UNPRINTABLE)}
+_ASCII_LETTERS = batches.byte_set(string.ascii_letters.encode())
+# A line break and the signs, except those that added tokens are usually spelled with.
+_STOPS = batches.byte_set(set(f"\n{string.punctuation}".encode()) - set(b"<>[]|_"))
+# Latin letters behind a space are one word in any version of Unicode.
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class Merges:
@@ -89,6 +95,7 @@ class BytePairCodec:
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in rules)
         self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
         self._symbol_ids = {symbol: vocabulary[symbol] for symbol in _BYTE_OF}
+        self._byte_ids = [vocabulary[symbol] for symbol in sorted(_BYTE_OF, key=_BYTE_OF.get)]
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -126,7 +133,7 @@ class BytePairCodec:
         return self._column(spark, BytePairCodec._audit, text, kind)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Each distinct piece between spaces is merged only once."""
+        """The ids of each text. Each distinct piece between `_word_ends` is merged only once."""
         data, bounds = batches.contents(texts)
         is_cut = _word_ends(data)
         is_cut[bounds] = True
@@ -151,15 +158,17 @@ class BytePairCodec:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        symbol_id, encoded = self._symbol_ids.__getitem__, []
+        symbol_id, byte_id, encoded = self._symbol_ids.__getitem__, self._byte_ids.__getitem__, []
         for piece in pieces.to_numpy(zero_copy_only=False):
             ids = []
             for part in self._added_pattern.split(piece):
                 if part in self._added:
                     ids.append(self._added[part])
-                    continue
-                for word, _ in split(part):
-                    ids += self._merges.apply(list(map(symbol_id, word)))
+                elif _ONE_WORD.fullmatch(part):
+                    ids += self._merges.apply(list(map(byte_id, part.encode())))
+                else:
+                    for word, _ in split(part):
+                        ids += self._merges.apply(list(map(symbol_id, word)))
             encoded.append(ids)
         return pa.array(encoded, pa.list_(pa.int32()))
 
@@ -207,14 +216,16 @@ def audit_round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces that surely follow no white space; no word of the pattern runs across one.
+    """Mark places that no word of the pattern runs across, whatever comes before and after.
 
-    All white space beyond ASCII begins with the byte C2, E1, E2 or E3.
+    They are the spaces that surely follow no white space, and the stops that follow a letter. All
+    white space beyond ASCII begins with the byte C2, E1, E2 or E3.
     """
     is_end = np.append(data == ord(" "), False)
     is_end[1:] &= data > ord(" ")
     is_end[2:] &= data[:-1] != 0xC2
     is_end[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_end[1:-1] |= batches.is_in(data[:-1], _ASCII_LETTERS) & batches.is_in(data[1:], _STOPS)
     return is_end
 
 
@@ -228,10 +239,14 @@ def _check_supported(spec: dict) -> None:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in spec["added_tokens"]
-        )
+        and all(map(_is_plain_token, spec["added_tokens"]))
     )
     if not is_plain:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
+
+
+def _is_plain_token(token: dict) -> bool:
+    """Whether an added token matches just its own string, and that is never cut in two."""
+    content = token["content"].encode()
+    is_cut = b" " in content or _word_ends(np.frombuffer(content, np.uint8)).any()
+    return not (is_cut or token["lstrip"] or token["rstrip"] or token["single_word"])
