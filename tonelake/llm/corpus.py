@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tonelake.functions.numbers import ColumnOrName
 from tonelake.functions.text import utf8_text
 from tonelake.operators.joins import lookup
+from tonelake.operators.rows import top_per_group
 from tonelake.storage.filesystem import FileSystem
 
 # Ids may be null or repeated, so a result finds its way back to a row by id and text together.
@@ -16,6 +17,8 @@ IDENTITY = ["doc_id", "text_hash"]
 # At 16 bytes each, this is 32 MB of data.
 BROADCAST_IDENTITIES = 2_000_000
 
+_LANE_ROWS = 100
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `pages` and `benchmark`, from the file or folder `NAME.parquet`."""
@@ -66,9 +69,10 @@ def without(
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """Up to `size` rows, chosen by a hash of some columns and so the same in every attempt.
 
-    A filter first thins the rows out to about twice that many, so that the task which picks among
-    them does not get `size` rows from every partition.
+    A filter thins the rows out to a little more than that. They are then dealt into lanes, each cut
+    to its share, so no task gets the whole sample.
     """
-    draw = F.xxhash64(*keys)
-    one_in = max(1, rows.count() // (2 * size))
-    return rows.where(F.pmod(draw, F.lit(one_in)) == 0).orderBy(draw, *keys).limit(size)
+    draw, n_lanes = F.xxhash64(*keys), 1 + size // _LANE_ROWS
+    thinned = rows.where(F.pmod(draw, F.lit(max(1, rows.count() // size))) == 0)
+    dealt = thinned.withColumn("_lane", F.pmod(F.xxhash64(draw), F.lit(n_lanes)))
+    return top_per_group(dealt, ["_lane"], [draw], size // n_lanes, "_rank").drop("_lane", "_rank")

@@ -36,7 +36,7 @@ from tonelake.operators.joins import lookup
 from tonelake.session import task_count
 from tonelake.storage.scratch import stage
 
-SAMPLES_PER_RANGE = 128
+SAMPLES_PER_RANGE = 48
 MIN_CROWDED_SAMPLES = 8
 
 _SPAN_COLUMNS = "doc_id bigint, text_hash bigint, start int, end int"
@@ -48,7 +48,7 @@ _RESULT_COLUMNS = (
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 200, run_entries: int = 60_000, max_samples: int = 200_000
+    docs: DataFrame, min_length: int = 200, run_entries: int = 60_000, max_samples: int = 100_000
 ) -> DataFrame:
     """Cut from each text every byte of a `min_length`-byte string that also starts elsewhere.
 
@@ -71,7 +71,8 @@ def remove_repeats(
 
     # Both joins with the texts are alike, so Spark shuffles the texts once.
     runs = batches.map_batches(lookup(texts, suspects, IDENTITY), sort, _EXCHANGE_COLUMNS)
-    exchanged = runs.repartition(task_count(spark), "part").sortWithinPartitions("part")
+    task = F.pmod("part", F.lit(task_count(spark))).cast("int")
+    exchanged = runs.repartitionById(task_count(spark), task).sortWithinPartitions("part")
     merge = partial(_merge_parts, min_length, run_entries)
     found = batches.map_batches(exchanged, merge, _SPAN_COLUMNS)
     spans = found.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
