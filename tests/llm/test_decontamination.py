@@ -1,5 +1,6 @@
 """Benchmark overlaps against a comparison of all alignments."""
 
+import random
 from collections import defaultdict
 from itertools import combinations
 
@@ -15,6 +16,7 @@ from tonelake.llm.decontamination import (
     find_overlaps,
 )
 from tonelake.llm.jobs import benchmark_overlaps
+from tonelake.session import session_settings
 
 ITEM = [f"word{number}" for number in range(13)]
 
@@ -39,6 +41,20 @@ def overlaps(text: list[str], item: list[str]) -> bool:
     )
 
 
+def credited(text: list[str], benchmark: list[tuple[int, list[str]]]) -> dict[int, int]:
+    """Each item that is the closest to some window, with its most equal words in those."""
+    rivals = defaultdict(list)
+    for item_id, item in benchmark:
+        for shift in range(-len(item), len(text)):
+            aligned = enumerate(item, shift)
+            equal = [at for at, word in aligned if 0 <= at < len(text) and text[at] == word]
+            for start in range(-12, len(text)) if len(equal) >= 7 else ():
+                count = sum(start <= at < start + 13 for at in equal)
+                if count >= min(11, len(item)):
+                    rivals[start].append((-count, item_id))
+    return {item_id: -count for count, item_id in sorted(map(min, rivals.values()), reverse=True)}
+
+
 def test_the_job_equals_brute_force(spark, test_data):
     benchmark = [
         words(text) for (text,) in stored_rows(test_data, "benchmark", "text", scale="sf0.001")
@@ -92,6 +108,35 @@ def test_odd_rows_short_items_and_shared_passages(spark):
     )
 
 
+@pytest.mark.parametrize("crowd", [0, 3, 1_000])
+def test_items_from_one_template_are_credited_alike_however_seeds_are_split(spark, crowd):
+    draw = random.Random(5)
+
+    def filler(most: int) -> list[str]:
+        return draw.choices("abcdef", k=draw.randint(0, most))
+
+    benchmark = [(n, filler(4) + ITEM[: draw.randint(7, 13)] + filler(4)) for n in range(60)]
+    edited = (
+        [draw.choice("xy") if draw.random() < 0.1 else word for word in item]
+        for _, item in 3 * benchmark
+    )
+    texts = list(enumerate(filler(3) + text + filler(3) for text in edited))
+    expected = [(n, *found) for n, text in texts for found in credited(text, benchmark).items()]
+    assert 100 < len({n for n, _, _ in expected}) < len(texts)
+
+    docs, tests = ([(n, " ".join(text)) for n, text in rows] for rows in (texts, benchmark))
+    with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        found = find_overlaps(documents(spark, docs), items(spark, tests), crowd=crowd)
+        assert tuples(found, "doc_id", "item_id", "equal_words") == in_order(expected)
+
+
+def test_a_hit_meets_few_passages_however_many_items_share_its_phrase(spark):
+    phrase = " ".join(ITEM[:9])
+    benchmark = [(n, f"{prose(n, 5)} {phrase} {prose(-n, 5)}") for n in range(1, 300)]
+    index, _ = decontamination._seed_index(items(spark, benchmark), OverlapRule(), crowd=8)
+    assert index.groupBy("seed").count().where("count > 8").isEmpty()
+
+
 def test_masks_that_can_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(masks=("111111",))

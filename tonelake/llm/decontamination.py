@@ -4,13 +4,16 @@ A spaced seed is a mask over consecutive words, and its hash ignores the words u
 hashes of the benchmark and of the corpus are joined, and the words around each hit are compared.
 See Kucherov, Noe and Roytberg, "Multiseed Lossless Filtration" (2005). A bit filter of fixed
 greatest size keeps hopeless seeds out of the shuffle, so neither side has to fit in memory.
+
+A seed within a template that many items share would pair all of them with every document that has
+the phrase. Such a crowded seed gives way to long ones, each of which proves an overlap by itself
+and so needs only one item. A hit thus meets a bounded number of passages, and none is missed.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial
 from itertools import combinations
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +25,15 @@ from xxhash import xxh3_64_intdigest
 from tonelake.llm import batches
 from tonelake.llm.corpus import IDENTITY, identity, whole_text, without
 from tonelake.operators.joins import lookup
+from tonelake.operators.rows import first_per_group
 from tonelake.storage.scratch import stage
 
 MAX_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (36, 24, 12, 0)
+_SEEDS_AT_ONCE = 1 << 14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SEED_COLUMNS = "seed bigint, n_words int, around array<bigint>"
+# A short seed comes with the word hashes `around` it; a long one marks the places it has `proven`.
+_SEED_COLUMNS = "seed bigint, place int, n_words int, around array<bigint>, proven bigint"
 
 
 @dataclass(frozen=True)
@@ -65,44 +71,59 @@ class OverlapRule:
         """How many words all the windows that can hold a seed cover."""
         return self.reach + self.window
 
-    def best_window(self, left: str, right: str) -> Column:
-        """The most equal words in any window of two arrays of word hashes; 0 is no word."""
+    @property
+    def needed(self) -> int:
+        """How many words of a window must be equal."""
+        return self.window - self.substitutions
+
+    @cached_property
+    def long_masks(self) -> list[str]:
+        """Every way in which the equal words of an overlap can lie, also those of a short item."""
+        in_windows = {
+            "".join("0" if place in changed else "1" for place in range(self.window)).strip("0")
+            for count in range(self.substitutions + 1)
+            for changed in combinations(range(self.window), count)
+        }
+        whole = {"1" * length for length in range(self.window - self.reach, self.needed)}
+        return sorted(in_windows | whole)
+
+    def equal_places(self, left: str, right: str) -> Column:
+        """A bit for each place at which two arrays of word hashes agree; 0 is no word."""
         flags = (
             f"if({left}[{place}] = {right}[{place}] and {left}[{place}] != 0, {1 << place}L, 0L)"
             for place in range(self.width)
         )
-        equal, inside = reduce(add, map(F.expr, flags)), (1 << self.window) - 1
-        counts = [F.bit_count(equal.bitwiseAND(inside << at)) for at in range(self.reach + 1)]
-        return F.greatest(*counts, F.lit(0))
+        return F.expr(" | ".join(flags))
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), crowd: int = 64
 ) -> DataFrame:
     """A row for each document's identity and each `item_id` that it overlaps, with `equal_words`.
 
-    `benchmark` has `item_id` and `text`. A passage that several items share is credited to the
-    least of their ids, so a template never multiplies the hits. Null and empty texts on either
-    side match nothing, repeated rows count once, and other columns are ignored. A null id is an id
-    like any other, texts of any length count whole, and an empty table gives no rows.
-    """
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
-    item_seeds = batches.map_batches(
-        items, partial(_seeds, rule, None), f"item_id bigint, {_SEED_COLUMNS}"
-    )
-    needed = F.least("n_words", F.lit(rule.window - rule.substitutions))
-    passages = item_seeds.groupBy("seed", F.col("around").alias("passage"), needed.alias("needed"))
-    index = stage(passages.agg(F.min("item_id").alias("item_id")))
+    `benchmark` has `item_id` and `text`. A window that overlaps several items is credited to the
+    one with the most equal words, and then to the least id. Null and empty texts on either side
+    match nothing, repeated rows count once, and other columns are ignored. A null id comes after
+    all others, texts of any length count whole, and an empty table gives no rows.
 
-    wanted = docs.sparkSession.sparkContext.broadcast(_seed_filter(index))
+    A seed is crowded if it has over `crowd` different passages. That does not change the result.
+    """
+    index, crowded = _seed_index(benchmark, rule, crowd)
     hits = batches.map_batches(
         docs.select(*identity(), whole_text().alias("text")),
-        partial(_seeds, rule, wanted),
+        partial(_seeds, rule, crowded, _seed_filter(index)),
         f"doc_id bigint, text_hash bigint, {_SEED_COLUMNS}",
     )
-    compared = hits.join(index, "seed").withColumn("equal", rule.best_window("around", "passage"))
-    verified = compared.where(F.col("equal") >= F.col("needed"))
-    return verified.groupBy(*IDENTITY, "item_id").agg(F.max("equal").alias("equal_words"))
+    agreeing = F.coalesce("proven", rule.equal_places("around", "passage")).alias("agreeing")
+    compared = hits.join(index, "seed").select(*IDENTITY, "place", "item_id", "needed", agreeing)
+
+    windows = compared.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.reach))))
+    equal = F.expr(f"bit_count(shiftright(agreeing, shift) & {(1 << rule.window) - 1}L)")
+    counted = windows.withColumns({"place": F.col("place") + F.col("shift"), "equal": equal})
+    verified = counted.where("equal >= needed").select(*IDENTITY, "place", "item_id", "equal")
+    closest = [F.desc("equal"), F.asc_nulls_last("item_id")]
+    credited = first_per_group(verified, [*IDENTITY, "place"], closest)
+    return credited.groupBy(*IDENTITY, "item_id").agg(F.max("equal").alias("equal_words"))
 
 
 def contamination_report(
@@ -134,16 +155,38 @@ def drop_contaminated(
     return without(docs, stage(find_overlaps(docs, benchmark, rule).select(*IDENTITY)))
 
 
-def _seed_filter(index: DataFrame) -> np.ndarray:
-    """A Bloom filter of the seeds. Once it has its greatest size it only lets more seeds pass."""
-    n_bits = min(MAX_FILTER_BITS, 64 << index.count().bit_length())
+def _seed_index(
+    benchmark: DataFrame, rule: OverlapRule, crowd: int
+) -> tuple[DataFrame, Broadcast | None]:
+    """The benchmark's seeds, none with over `crowd` passages, and a filter of any that had more."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
+    needed = F.least("n_words", F.lit(rule.needed))
+
+    def passages(crowded: Broadcast | None) -> DataFrame:
+        columns = f"item_id bigint, {_SEED_COLUMNS}"
+        seeds = batches.map_batches(items, partial(_seeds, rule, crowded, None), columns)
+        useful = seeds.where(F.isnull("proven") | (F.bit_count("proven") >= needed))
+        alike = useful.groupBy("seed", F.col("around").alias("passage"), needed.alias("needed"))
+        return alike.agg(F.min("item_id").alias("item_id"))
+
+    index = stage(passages(None))
+    crowds = index.groupBy("seed").count().where(F.col("count") > crowd).select("seed")
+    if crowds.isEmpty():
+        return index, None
+    crowded = _seed_filter(crowds)
+    return stage(passages(crowded).join(crowds, "seed", "anti")), crowded
+
+
+def _seed_filter(seeds: DataFrame) -> Broadcast:
+    """A Bloom filter of each `seed`. Once it has its greatest size it only lets more seeds pass."""
+    n_bits = min(MAX_FILTER_BITS, 64 << seeds.count().bit_length())
     probes = [F.shiftrightunsigned("seed", shift).bitwiseAND(n_bits - 1) for shift in _PROBE_SHIFTS]
-    bits = index.select(F.explode(F.array(*probes)).alias("bit"))
+    bits = seeds.select(F.explode(F.array(*probes)).alias("bit"))
     words = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit)))"))
     places, values = (column.to_numpy() for column in words.toArrow().columns)
     bitmap = np.zeros(n_bits // 64, np.uint64)
     bitmap[places] = values.view(np.uint64)
-    return bitmap
+    return seeds.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def _passing(bitmap: np.ndarray, seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -153,36 +196,80 @@ def _passing(bitmap: np.ndarray, seeds: np.ndarray, places: np.ndarray) -> np.nd
     return places
 
 
+class _Words:
+    """The word hashes of a batch's texts, laid end to end, and the seeds over them."""
+
+    def __init__(self, batch: pa.RecordBatch, rule: OverlapRule):
+        words, self._firsts = batches.lower_words(batch["text"], with_digits=True)
+        self._keys, self._rule, self._count = batch.drop_columns("text"), rule, len(words)
+        owners = np.repeat(np.arange(len(batch)), np.diff(self._firsts))
+        self._owners = np.pad(owners, (0, rule.window), constant_values=-1)
+        self._hashes = np.pad(_word_hashes(words), (0, rule.window))
+
+    def seeds(
+        self, number: int, mask: str, places: np.ndarray | slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A numbered mask's hash at some places or at all, and which of those end in their text."""
+
+        def ahead(values: np.ndarray, offset: int) -> np.ndarray:
+            return values[offset : offset + self._count][places]
+
+        fits = ahead(self._owners, 0) == ahead(self._owners, len(mask) - 1)
+        seeds = np.full(len(fits), number, np.uint64)
+        for offset in (offset for offset, kept in enumerate(mask) if kept == "1"):
+            seeds *= _MULTIPLIER
+            seeds += ahead(self._hashes, offset)
+        return seeds, np.flatnonzero(fits)
+
+    def rows(self, seeds: np.ndarray, places: np.ndarray, proven: int | None) -> Iterator[list]:
+        """The keys of their texts and the `_SEED_COLUMNS` of some seeds, in bounded batches."""
+        for start in range(0, len(places), _SEEDS_AT_ONCE):
+            some = slice(start, start + _SEEDS_AT_ONCE)
+            at, owners = places[some], self._owners[places[some]]
+            first, end = self._firsts[owners], self._firsts[owners + 1]
+            yield [
+                *self._keys.take(owners).columns,
+                seeds[some].view(np.int64),
+                at - first,
+                end - first,
+                pa.nulls(len(at), pa.list_(pa.int64())) if proven else self._around(at, first, end),
+                pa.repeat(pa.scalar(proven, pa.int64()), len(at)),
+            ]
+
+    def _around(self, places: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.ListArray:
+        near = places[:, None] + np.arange(-self._rule.reach, self._rule.window)
+        is_inside = (near >= first[:, None]) & (near < end[:, None])
+        around = np.where(is_inside, self._hashes.take(near, mode="clip"), 0).view(np.int64)
+        offsets = np.arange(0, around.size + 1, self._rule.width, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, around.ravel())
+
+
 def _seeds(
-    rule: OverlapRule, wanted: Broadcast | None, rows: Iterable[pa.RecordBatch]
+    rule: OverlapRule,
+    crowded: Broadcast | None,
+    wanted: Broadcast | None,
+    rows: Iterable[pa.RecordBatch],
 ) -> Iterator[list]:
-    """The seeds of texts, all or those that pass a filter, each with the word hashes around it."""
+    """The short seeds of texts, and the long ones around `crowded` seeds; all or those `wanted`."""
+
+    def chosen(seeds: np.ndarray, fitting: np.ndarray) -> np.ndarray:
+        return _passing(wanted.value, seeds, fitting) if wanted else fitting
+
     for batch in batches.text_slices(rows):
-        words, firsts = batches.lower_words(batch["text"], with_digits=True)
-        hashes = _word_hashes(words)
-        owners = np.repeat(np.arange(len(batch)), np.diff(firsts))
+        words, in_crowds = _Words(batch, rule), np.empty(0, np.int64)
         for number, mask in enumerate(rule.masks):
-            n_seeds = max(0, len(hashes) - len(mask) + 1)
-            seeds = np.full(n_seeds, number, np.uint64)
-            for offset in (offset for offset, kept in enumerate(mask) if kept == "1"):
-                seeds *= _MULTIPLIER
-                seeds += hashes[offset : offset + n_seeds]
-            places = np.flatnonzero(owners[:n_seeds] == owners[len(mask) - 1 :])
-            if wanted is not None:
-                places = _passing(wanted.value, seeds, places)
-            for start in range(0, len(places), 1 << 14):
-                some = places[start : start + (1 << 14)]
-                first, end = firsts[owners[some]], firsts[owners[some] + 1]
-                near = some[:, None] + np.arange(-rule.reach, rule.window)
-                is_inside = (near >= first[:, None]) & (near < end[:, None])
-                around = np.where(is_inside, hashes.take(near, mode="clip"), 0).view(np.int64)
-                offsets = np.arange(0, around.size + 1, rule.width, dtype=np.int32)
-                yield [
-                    *batch.drop_columns("text").take(owners[some]).columns,
-                    seeds[some].view(np.int64),
-                    end - first,
-                    pa.ListArray.from_arrays(offsets, around.ravel()),
-                ]
+            seeds, fitting = words.seeds(number, mask)
+            found = chosen(seeds, fitting)
+            yield from words.rows(seeds[found], found, None)
+            if crowded:
+                in_crowds = np.union1d(in_crowds, _passing(crowded.value, seeds, fitting))
+        if not len(in_crowds):
+            continue
+        places = np.unique(np.maximum(in_crowds[:, None] - np.arange(rule.reach + 1), 0))
+        for number, mask in enumerate(rule.long_masks, len(rule.masks)):
+            seeds, fitting = words.seeds(number, mask, places)
+            found = chosen(seeds, fitting)
+            yield from words.rows(seeds[found], places[found], int(mask[::-1], 2) << rule.reach)
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
