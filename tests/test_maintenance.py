@@ -227,11 +227,14 @@ def test_recovery_inserts_each_missing_listen_once_and_sets_damaged_lines_aside(
         assert rows(damaged.read()) == [(1, 6, dumps[1, 6])]
 
 
-def test_merging_keeps_the_last_message_and_rewrites_only_its_days(spark, lake, monkeypatch):
+@pytest.mark.parametrize(("max_writes", "kept_days"), [(2, [27]), (30, [27, 28])])
+def test_merging_keeps_the_last_message_and_rewrites_only_often_changed_days(
+    spark, lake, monkeypatch, max_writes, kept_days
+):
     def sent(arrival: int, *args) -> dict:
         return message(LISTENS.topic, listen_payload(*args), arrival)
 
-    listens = MergedListens(lake)
+    listens = MergedListens(lake, max_writes)
     history = [past_listen(NOON - DAY_MS), past_listen(NOON), past_listen(NOON - DAY_MS, None)]
     listens.load(frame(spark, LISTENS.topic, history))
     loaded, files = rows(listens.read()), set(listens.table.read().inputFiles())
@@ -251,7 +254,7 @@ def test_merging_keeps_the_last_message_and_rewrites_only_its_days(spark, lake,
             (NOON, None, "replaced"),
         ]
     untouched = files & set(listens.table.read().inputFiles())
-    assert ["event_date=2025-10-27" in path for path in untouched] == [True]
+    assert sorted(int(path.split("event_date=2025-10-")[1][:2]) for path in untouched) == kept_days
 
 
 def test_a_refresh_counts_no_play_twice_even_after_stopping_halfway(spark, lake, monkeypatch):

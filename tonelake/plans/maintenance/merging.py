@@ -8,10 +8,11 @@ from tonelake.feeds import LISTENS
 from tonelake.functions.events import EVENT_KEY, has
 from tonelake.functions.payload import decode_fields
 from tonelake.functions.times import utc_date
-from tonelake.operators.rows import first_per_group, union_all
+from tonelake.operators.rows import first_per_group
 from tonelake.sources.tables import read_feed, read_messages
+from tonelake.storage.keyed import KeyedTable
 from tonelake.storage.lake import Lake
-from tonelake.storage.scratch import cached
+from tonelake.storage.versioned import MAX_WRITES
 
 # Among rival rows of the history, the least in these columns wins.
 _DECIDING = ["userid", "artist", "song", "duration", "level"]
@@ -22,16 +23,25 @@ _BOOKKEEPING = (
 )
 
 
+def _last_arrivals(rivals: DataFrame) -> DataFrame:
+    """Each listen's last message, or else its row of the history, and whether there was one."""
+    last_first = [F.desc_nulls_last(name) for name in _ARRIVAL]
+    was_known = F.bool_or("in_history").over(Window.partitionBy(*EVENT_KEY))
+    return first_per_group(rivals.withColumn("in_history", was_known), EVENT_KEY, last_first)
+
+
 class MergedListens:
     """Listens by day. Each row remembers the message it came from.
 
     A message replaces a row only if it arrived later, so merging the same messages again, or
-    older ones, changes nothing.
+    older ones, changes nothing. A merge writes only its own rows, which win on reading. A day is
+    rewritten once it lies in more than `max_writes` folders.
     """
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, max_writes: int = MAX_WRITES):
         schema = StructType([*LISTENS.history_schema, *StructType.fromDDL(_BOOKKEEPING)])
         self.table = lake.table("merged_listens", schema, ["event_date"])
+        self._keyed = KeyedTable(self.table, _last_arrivals, max_writes)
 
     def load(self, history: DataFrame) -> None:
         """Start the table from past listens, keeping one row of each."""
@@ -42,16 +52,12 @@ class MergedListens:
         self.table.replace(listens.withColumns(marks | dict.fromkeys(_ARRIVAL, F.lit(None))))
 
     def merge(self, messages: DataFrame) -> None:
-        """Upsert listen messages, rewriting only the days on which they fall."""
+        """Upsert listen messages."""
         last_first = [F.desc_nulls_last(name) for name in _ARRIVAL]
         decoded = decode_fields(messages, LISTENS, keep=_ARRIVAL).where(has(*EVENT_KEY))
         marks = {"in_history": F.lit(False), "event_date": utc_date()}
-        with cached(first_per_group(decoded, EVENT_KEY, last_first).withColumns(marks)) as updates:
-            days = self.table.partitions_of(updates)
-            rivals = union_all([self.table.read(days), updates])
-            was_known = F.bool_or("in_history").over(Window.partitionBy(*EVENT_KEY))
-            rivals = rivals.withColumn("in_history", was_known)
-            self.table.replace_partitions(first_per_group(rivals, EVENT_KEY, last_first), days)
+        self.table.append(first_per_group(decoded, EVENT_KEY, last_first).withColumns(marks))
+        self._keyed.consolidate()
 
     def read(self) -> DataFrame:
         """The listens with their `origin`: `kept`, `inserted` or `replaced`."""
@@ -60,7 +66,7 @@ class MergedListens:
             .when(F.col("in_history"), "replaced")
             .otherwise("inserted")
         )
-        return self.table.read().select(*LISTENS.history_schema.names, origin.alias("origin"))
+        return self._keyed.read().select(*LISTENS.history_schema.names, origin.alias("origin"))
 
 
 def merge_new_listens(
