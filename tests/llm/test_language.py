@@ -4,7 +4,6 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
 
 from tests.llm.samples import SYLLABLES, documents, odd_rows, prose, stored_rows, tuples
@@ -22,6 +21,11 @@ def model(spark) -> LanguageModel:
     return LanguageModel.train(documents(spark, LABELLED))
 
 
+def identified(spark, model: LanguageModel, texts: list[str]) -> list[tuple[str, float]]:
+    found = model.identify(documents(spark, list(enumerate(texts))))
+    return [row[1:] for row in sorted(found.select("doc_id", "lang", "score").collect())]
+
+
 def features(word: str, size: int) -> list[str]:
     padded = f" {word} "
     grams = [padded[at : at + size] for at in range(len(padded) - size + 1)]
@@ -60,31 +64,36 @@ def test_held_out_documents_are_identified(spark, test_data):
     assert sum(hits) / len(hits) > 0.98
 
 
-@pytest.mark.parametrize(
-    "text", ["ka", "kakikutatomi", "xberx", "qöq", "ka ber xyz", "нетоx ka zu"]
-)
-def test_scores_back_off_as_a_plain_implementation_does(model, text):
-    scores = plain_scores(text)
-    best = max(scores, key=scores.get)
-    chance = 1 / sum(math.exp(score - scores[best]) for score in scores.values())
-    found = model.identify(pa.array([text])).to_pylist()
-    assert found == [{"lang": best, "score": pytest.approx(chance, abs=1e-5)}]
+@pytest.mark.parametrize("held_words", [0, 60, 300_000])
+def test_scores_back_off_as_a_plain_implementation_does(spark, held_words):
+    texts = ["ka", "kakikutatomi", "xberx", "qöq", "ka ber xyz", "нетоx ka zu", "ka" * 99]
+    texts += ["ka " * 40 + "xungx " * count for count in (5, 20, 40, 60, 200)]
+    texts += [f"{prose(n, n, 'aa')} {prose(n, n, 'bb')}" for n in range(1, 12)]
+    expected = []
+    for scores in map(plain_scores, texts):
+        best = max(scores, key=scores.get)
+        chance = 1 / sum(math.exp(score - scores[best]) for score in scores.values())
+        expected.append((best, pytest.approx(chance, abs=1e-5)))
+    model = LanguageModel.train(documents(spark, LABELLED), held_words=held_words)
+    assert identified(spark, model, texts) == expected
+
+
+def test_letterless_texts_are_undetermined_and_ties_go_to_the_first_language(spark, model):
+    found = identified(spark, model, ["", "12 + 3 😀 \u0301", "漢字"])
+    assert found == [("und", 0), ("und", 0), ("aa", pytest.approx(1 / 3))]
 
 
-def test_letterless_texts_are_undetermined_and_ties_go_to_the_first_language(model):
-    found = model.identify(pa.array(["", "12 + 3 😀 \u0301", "漢字"])).to_pylist()
-    assert [(row["lang"], round(row["score"], 2)) for row in found] == [
-        ("und", 0),
-        ("und", 0),
-        ("aa", 0.33),
-    ]
+def test_repeated_rows_get_the_score_of_one(spark, model):
+    rows = [(None, "qöq"), (None, "qöq"), (1, "qöq")]
+    found = tuples(model.identify(documents(spark, rows)), "lang", "score")
+    assert found == 3 * found[:1] and found[0][1] < 1
 
 
 def test_a_small_model_keeps_its_size_and_falls_back_on_grams(spark):
-    small = LanguageModel.train(documents(spark, LABELLED), max_features=60)
-    assert all(0 < len(table.features) <= 60 for table in small.tables.values())
-    found = small.identify(pa.array([prose(99, 20, lang) for lang in SYLLABLES]))
-    assert found.field("lang").to_pylist() == [*SYLLABLES]
+    small = LanguageModel.train(documents(spark, LABELLED), max_grams=60, held_words=60)
+    assert all(0 < len(table.features) <= 60 for table in small.scorer.tables.values())
+    found = identified(spark, small, [prose(99, 20, lang) for lang in SYLLABLES])
+    assert [lang for lang, _ in found] == [*SYLLABLES]
 
 
 def test_the_filter_keeps_known_languages_with_all_columns(spark, model):
@@ -97,6 +106,6 @@ def test_the_filter_keeps_known_languages_with_all_columns(spark, model):
 
 def test_without_labels_only_letterless_texts_go(spark):
     untrained = LanguageModel.train(documents(spark, []))
-    assert untrained.identify(pa.array(["text"])).to_pylist() == [{"lang": "und", "score": 0}]
+    assert identified(spark, untrained, ["text"]) == [("und", 0)]
     docs = documents(spark, [(1, "text"), (2, "123"), (3, None)])
     assert tuples(keep_identified(docs, untrained), "doc_id") == [(1,)]

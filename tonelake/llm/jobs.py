@@ -43,10 +43,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language; the model has not seen those that are `held_out`."""
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    found = LanguageModel.train(docs.where(~held_out)).column(spark, F.col("text"))
-    judged = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    judged = LanguageModel.train(docs.where(~held_out)).identify(docs)
     return judged.select(
-        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score"
     )
 
 

@@ -3,20 +3,26 @@
 See Jauhiainen et al., "HeLI, a Word-Based Backoff Method for Language Identification" (2016). A
 known word scores its log frequency in each language. An unknown one scores the mean log frequency
 of its longest known n-grams. A text's scores add up over all of its words.
+
+Every task holds the frequent words, and they settle most texts: the lead is then more than all the
+other words could take back. The other words of the remaining texts are joined with the whole
+vocabulary, so it can be of any size.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonelake.llm import batches
-from tonelake.llm.corpus import whole_text
+from tonelake.llm.corpus import IDENTITY, identity, whole_text, without
+from tonelake.operators.joins import lookup
 from tonelake.session import task_count
 from tonelake.storage.scratch import stage
 
@@ -24,8 +30,12 @@ UNDETERMINED = "und"
 WORD = 0
 # A feature that a language lacks is scored as if the largest language had it this many times.
 UNSEEN_COUNT = 0.1
-# Longer words are known by their n-grams alone, which bounds the bytes of a model.
-LONGEST_WORD = 64
+# Longer words are only found by the join, which bounds the bytes that are broadcast.
+LONGEST_HELD_WORD = 64
+# Scores are whole millionths of a nat, so that their sums do not depend on the order.
+NAT = 1_000_000
+# With this lead over all other languages, the probability rounds to 1.
+CERTAIN_LEAD = 32 * NAT
 
 
 @dataclass(frozen=True)
@@ -56,23 +66,70 @@ class FeatureTable:
         scores += np.bincount(cells, gains, scores.size).reshape(scores.shape)
 
 
+@dataclass(frozen=True)
+class Scorer:
+    """What every task holds: a table of frequent words, and one for each length of n-gram.
+
+    No word, held or not, adds less than 0 or more than `greatest_gain` to a language's score.
+    """
+
+    n_languages: int
+    tables: dict[int, FeatureTable]
+    greatest_gain: int
+
+    def by_frequent_words(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's `scores` so far, null without a letter, and `open_words` that can matter."""
+        words, firsts = batches.lower_words(texts, with_digits=False)
+        owners = np.repeat(np.arange(len(texts)), np.diff(firsts))
+        rows = self.tables[WORD].find(words)
+        scores, is_held = np.zeros((len(texts), self.n_languages)), rows >= 0
+        self.tables[WORD].add(scores, owners[is_held], rows[is_held], np.ones(is_held.sum()))
+
+        n_others = np.bincount(owners[~is_held], minlength=len(texts))
+        within_reach = scores.max(axis=1) - n_others * self.greatest_gain - CERTAIN_LEAD
+        has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
+        is_open = has_letter & ((scores > within_reach[:, None]).sum(axis=1) > 1)
+        open_words = pa.ListArray.from_arrays(
+            batches.bounds_of(n_others * is_open), words.filter(~is_held & is_open[owners])
+        )
+        fields = [_as_lists(scores, missing=pa.array(~has_letter)), open_words]
+        return pa.StructArray.from_arrays(fields, ["scores", "open_words"])
+
+    def by_grams(self, words: pa.Array) -> pa.ListArray:
+        """Each unknown word's scores: the mean over the longest n-grams of it that are known."""
+        scores, owners = np.zeros((len(words), self.n_languages)), np.arange(len(words))
+        for size in sorted(self.tables.keys() - {WORD}, reverse=True):
+            grams, sources = _grams(words, size)
+            rows = self.tables[size].find(grams)
+            rows, sources = rows[rows >= 0], sources[rows >= 0]
+            n_known = np.bincount(sources, minlength=len(words))
+            self.tables[size].add(scores, owners[sources], rows, 1 / n_known[sources])
+            words, owners = words.filter(n_known == 0), owners[n_known == 0]
+        return _as_lists(scores)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, in sorted order, and a table of words and of each length of n-gram."""
+    """The languages, in sorted order, the tasks' `Scorer` and the stored table of all words."""
 
     languages: list[str]
-    tables: dict[int, FeatureTable]
+    scorer: Scorer | None = None
+    vocabulary: DataFrame | None = None
 
     @classmethod
     def train(
-        cls, labelled: DataFrame, longest_gram: int = 4, max_features: int = 300_000
+        cls,
+        labelled: DataFrame,
+        longest_gram: int = 4,
+        max_grams: int = 300_000,
+        held_words: int = 300_000,
     ) -> "LanguageModel":
         """Count all words and n-grams in the whole `text` of all rows that have a `lang`.
 
-        `max_features` is the size of the model: each table keeps up to that many of the features
-        that are most frequent in some language. Any other word is scored by its n-grams. Null
-        texts add nothing, repeated rows count each time, other columns are ignored, and no rows
-        give a model without languages.
+        Every word is learned; `held_words` only says how many are broadcast, and changes no result.
+        Unknown words back off to the `max_grams` n-grams of each length that are most frequent in
+        some language. Null texts add nothing, repeated rows count each time, other columns are
+        ignored, and no rows give a model without languages.
         """
         texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
         schema = "lang string, feature string, count bigint"
@@ -86,50 +143,72 @@ class LanguageModel:
         totals = {(size, lang): total for size, lang, total in sums}
         languages = sorted({lang for _, lang in totals})
         if not languages:
-            return cls([], {})
-        features = _with_gains(counts.where(F.length("feature") <= LONGEST_WORD), totals, languages)
-        kept = _most_frequent(stage(features), max_features).toArrow()
-        tables = {}
-        for size in pc.unique(kept["size"]).to_pylist():
-            rows = kept.filter(pc.field("size") == size)
+            return cls([])
+        features = stage(_with_gains(counts, totals, languages))
+        room = dict.fromkeys(range(1, longest_gram + 1), max_grams) | {WORD: held_words}
+        short = features.where(F.length("feature") <= LONGEST_HELD_WORD)
+        held, tables = _most_frequent(short, room).toArrow(), {}
+        for size in room:
+            rows = held.filter(pc.field("size") == size)
             parts = (rows[name].combine_chunks() for name in ("feature", "languages", "gains"))
             tables[size] = FeatureTable(*parts)
-        return cls(languages, tables)
+        greatest_gain = math.ceil(NAT * math.log(max(totals.values()) / UNSEEN_COUNT))
+        gains = F.map_from_arrays("languages", "gains").alias("gains")
+        vocabulary = features.where(F.col("size") == WORD).select("feature", gains)
+        return cls(languages, Scorer(len(languages), tables, greatest_gain), vocabulary)
 
-    def column(self, spark: SparkSession, text: Column) -> Column:
-        """`identify` as a struct column of `lang` and `score`; the model's size is bounded."""
-        shared = spark.sparkContext.broadcast(self)
-        kind = "struct<lang: string, score: double>"
-        return batches.text_column(spark, lambda texts: shared.value.identify(texts), text, kind)
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """For each row, its identity, its most likely `lang` and the probability as its `score`.
 
-    def identify(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's most likely `lang`, the first in order if several tie, and its probability.
-
-        A text without a letter is `und` with a `score` of 0, as is any if no language was learned.
+        Of languages that tie, the first in order wins. A null text or one without a letter is `und`
+        with a score of 0, as is any if no language was learned. Texts of any length count whole,
+        repeated rows stay repeated, other columns are ignored, and no rows give no rows.
         """
-        scores = self._scores(texts)
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        is_judged = np.asarray(pc.match_substring_regex(texts, r"\pL")) & bool(self.languages)
-        best = np.where(is_judged, scores.argmax(axis=1), len(self.languages))
-        score = np.where(is_judged, np.round(1 / odds.sum(axis=1), 9), 0.0)
-        return pa.StructArray.from_arrays([self._labels.take(best), score], ["lang", "score"])
-
-    @cached_property
-    def _labels(self) -> pa.Array:
-        return pa.array([*self.languages, UNDETERMINED])
-
-    def _scores(self, texts: pa.Array) -> np.ndarray:
-        scores = np.zeros((len(texts), max(1, len(self.languages))))
-        words, firsts = batches.lower_words(texts, with_digits=False)
-        owners = np.repeat(np.arange(len(texts)), np.diff(firsts))
-        for size in sorted(self.tables, key=lambda size: (size != WORD, -size)):
-            features, sources = _features(words, size)
-            rows = self.tables[size].find(features)
-            rows, sources = rows[rows >= 0], sources[rows >= 0]
-            n_known = np.bincount(sources, minlength=len(words))
-            self.tables[size].add(scores, owners[sources], rows, 1 / n_known[sources])
-            words, owners = words.filter(n_known == 0), owners[n_known == 0]
-        return scores
+        if not self.languages:
+            nothing = F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score")
+            return docs.select(*identity(), *nothing)
+        scorer = docs.sparkSession.sparkContext.broadcast(self.scorer)
+        begun = batches.text_column(
+            docs.sparkSession,
+            lambda texts: scorer.value.by_frequent_words(texts),
+            F.col("text"),
+            "struct<scores: array<bigint>, open_words: array<string>>",
+        )
+        unsettled = F.when(F.size("begun.open_words") > 0, F.col("begun")).alias("begun")
+        scored = docs.select(*identity(), begun.alias("begun"))
+        judged = stage(scored.select(*IDENTITY, *self._verdict("begun.scores"), unsettled))
+
+        pending = judged.where("begun is not null").select(*IDENTITY, "begun.*")
+        totals = self._completed(pending.dropDuplicates(IDENTITY), scorer)
+        completed = lookup(pending.select(*IDENTITY), totals, IDENTITY)
+        settled = judged.where("begun is null").drop("begun")
+        return settled.union(completed.select(*IDENTITY, *self._verdict("scores")))
+
+    def _completed(self, pending: DataFrame, scorer: Broadcast) -> DataFrame:
+        """Each identity's `scores` with those of its `open_words` added."""
+        words = pending.select(*IDENTITY, F.explode("open_words").alias("feature"))
+        backed_off = batches.text_column(
+            pending.sparkSession,
+            lambda unknown: scorer.value.by_grams(unknown),
+            F.when(F.isnull("gains"), F.col("feature")),
+            "array<bigint>",
+        )
+        numbers = F.sequence(F.lit(0), F.lit(len(self.languages) - 1))
+        gains = F.coalesce("gains", F.map_from_arrays(numbers, "scores"))
+        found = lookup(words, self.vocabulary, ["feature"], "left").withColumn("scores", backed_off)
+        shares = found.select(*IDENTITY, F.explode(gains).alias("number", "gain"))
+        earlier = pending.select(*IDENTITY, F.posexplode("scores"))
+        sums = shares.union(earlier).groupBy(*IDENTITY, "number").agg(F.sum("gain").alias("sum"))
+        in_order = F.sort_array(F.collect_list(F.struct("number", "sum")))
+        return sums.groupBy(*IDENTITY).agg(in_order["sum"].alias("scores"))
+
+    def _verdict(self, scores: str) -> tuple[Column, Column]:
+        """`lang` and `score` from an array with a score for each language, or from null."""
+        best = F.array_max(scores)
+        lang = F.get(F.lit(self.languages), (F.array_position(scores, best) - 1).cast("int"))
+        odds = F.aggregate(scores, F.lit(0.0), lambda total, n: total + F.exp((n - best) / NAT))
+        chance = F.zeroifnull(F.round(1 / odds, 9))
+        return F.coalesce(lang, F.lit(UNDETERMINED)).alias("lang"), chance.alias("score")
 
 
 def keep_identified(
@@ -143,10 +222,13 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    found = model.column(docs.sparkSession, F.col("text"))
-    judged = docs.select(F.struct("*").alias("row"), found.alias("found"))
-    is_wanted = F.col("found.lang").isin(list(wanted) or model.languages)
-    return judged.where(is_wanted & (F.col("found.score") > min_score)).select("row.*")
+    stays = F.col("lang").isin(list(wanted) or model.languages) & (F.col("score") > min_score)
+    return without(docs, stage(model.identify(docs).where(~stays).select(*IDENTITY)))
+
+
+def _as_lists(scores: np.ndarray, missing: pa.Array | None = None) -> pa.ListArray:
+    offsets = np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.rint(scores).astype(np.int64).ravel(), mask=missing)
 
 
 def _count_words(labelled: Iterable[pa.RecordBatch]) -> Iterator[list]:
@@ -191,7 +273,7 @@ def _with_gains(counts: DataFrame, totals: dict, languages: list[str]) -> DataFr
     ]
     table = pa.table(list(zip(*scales)), names=["size", "lang", "number", "scale"])
     scaled = counts.join(F.broadcast(counts.sparkSession.createDataFrame(table)), ["size", "lang"])
-    gain = F.log(F.col("count") * F.col("scale")).cast("float")
+    gain = F.rint(NAT * F.log(F.col("count") * F.col("scale"))).cast("int")
     entry = F.struct(F.col("number").cast("int").alias("number"), gain.alias("gain"))
     features = scaled.groupBy("size", "feature").agg(F.collect_list(entry).alias("entries"))
     return features.select(
@@ -199,17 +281,17 @@ def _with_gains(counts: DataFrame, totals: dict, languages: list[str]) -> DataFr
         "feature",
         F.col("entries.number").alias("languages"),
         F.col("entries.gain").alias("gains"),
-        F.floor(F.array_max("entries.gain") * 100).alias("best"),
+        F.floor(F.array_max("entries.gain") / NAT * 100).alias("best"),
     )
 
 
-def _most_frequent(features: DataFrame, max_features: int) -> DataFrame:
+def _most_frequent(features: DataFrame, room: dict[int, int]) -> DataFrame:
     """The best features of each size that fit; the cut comes from a histogram, not from a sort."""
     histogram = features.groupBy("size", "best").count().collect()
-    room, floors = {}, {}
+    left, floors = dict(room), {}
     for size, best, count in sorted(histogram, reverse=True):
-        room[size] = room.get(size, max_features) - count
-        if room[size] >= 0:
+        left[size] -= count
+        if left[size] >= 0:
             floors[size] = best
     fits = F.lit(False)
     for size, floor in floors.items():
@@ -217,10 +299,8 @@ def _most_frequent(features: DataFrame, max_features: int) -> DataFrame:
     return features.where(fits)
 
 
-def _features(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The words or all n-grams of the padded words, and the number of each one's word."""
-    if size == WORD:
-        return words, np.arange(len(words))
+def _grams(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """All n-grams of the padded words, and the number of each one's word."""
     data, bounds = batches.contents(pc.binary_join_element_wise(" ", words, " ", ""))
     characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     sources = np.repeat(np.arange(len(words)), np.diff(np.searchsorted(characters, bounds)))
