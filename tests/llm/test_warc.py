@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import shutil
+import tracemalloc
 from datetime import UTC, datetime
 
 import pytest
@@ -81,6 +82,19 @@ def test_a_scan_covers_every_byte_and_keeps_untouched_records(archive, at, cut,
     assert {r.digest for r in spared if r.is_intact} <= {r.digest for r in found if r.is_intact}
 
 
+def test_a_file_compressed_as_a_whole_is_one_unreadable_stretch_and_is_not_held():
+    record = b"WARC/1.1\r\nContent-Length: 400\r\n\r\n%0400d\r\n\r\n"
+    stored = gzip.compress(b"".join(record % number for number in range(100_000)), 1)
+    tracemalloc.start()
+    try:
+        found = list(scan_records(io.BytesIO(stored)))
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [(each.length, each.is_intact) for each in found] == [(len(stored), False)]
+    assert peak_bytes < 8 << 20
+
+
 def test_equal_replicas_are_compared_at_the_root_alone(spark, tmp_path, archive, tree, monkeypatch):
     shutil.copytree(archive, tmp_path / "copy")
     other = MerkleTree.build(spark, str(tmp_path / "copy"), str(tmp_path / "tree"))

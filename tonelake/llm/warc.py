@@ -37,6 +37,7 @@ _GZIP = 31
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 8 << 10
 _BUFFER_BYTES = 4 << 20
+_BLANK_LINE = b"\r\n\r\n"
 
 
 class Record(NamedTuple):
@@ -127,23 +128,35 @@ def scan_records(stream: BinaryIO) -> Iterator[Record]:
 
 
 def _record_at(stream: BinaryIO, offset: int) -> Record | None:
+    """The record whose member starts at an offset.
+
+    A member is given up as soon as it outgrows the length in its header, so a file that was
+    compressed as a whole is not inflated into memory.
+    """
     stream.seek(offset)
-    inflater, digest, pieces = zlib.decompressobj(_GZIP), hashlib.sha256(), []
+    inflater, digest, content = zlib.decompressobj(_GZIP), hashlib.sha256(), bytearray()
+    start = end = None
     try:
         while not inflater.eof and (stored := stream.read(_READ_BYTES)):
-            pieces.append(inflater.decompress(stored))
+            content += inflater.decompress(stored)
             digest.update(stored[: len(stored) - len(inflater.unused_data)])
-    except zlib.error:
+            if end is None and (start := content.find(_BLANK_LINE)) >= 0:
+                fields, start = _header_fields(content[:start]), start + len(_BLANK_LINE)
+                end = start + int(fields.get("content-length", "")) + len(_BLANK_LINE)
+            if not b"WARC/".startswith(content[:5]) or end is not None and len(content) > end:
+                return None
+    except (zlib.error, ValueError):
         return None
-    header, _, rest = b"".join(pieces).partition(b"\r\n\r\n")
-    version, *lines = header.decode(errors="replace").split("\r\n")
-    pairs = (line.partition(":") for line in lines)
-    fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
-    is_whole = inflater.eof and fields.get("content-length") == str(len(rest) - 4)
-    if not (is_whole and version.startswith("WARC/")):
+    if not inflater.eof or len(content) != end:
         return None
     length = stream.tell() - len(inflater.unused_data) - offset
-    return Record(offset, length, digest.digest(), True, fields, rest[:-4])
+    block = bytes(content[start : -len(_BLANK_LINE)])
+    return Record(offset, length, digest.digest(), True, fields, block)
+
+
+def _header_fields(header: bytes) -> dict[str, str]:
+    pairs = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in pairs}
 
 
 def _damage_at(stream: BinaryIO, offset: int) -> Record:
@@ -204,4 +217,4 @@ def _resource(place: str, date: str, page_id: int | None, url: str | None, html:
         "Content-Type: text/html; charset=utf-8",
         f"Content-Length: {len(html)}",
     ]
-    return b"\r\n\r\n".join(["\r\n".join(lines).encode(), html, b""])
+    return _BLANK_LINE.join(["\r\n".join(lines).encode(), html, b""])
