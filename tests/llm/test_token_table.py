@@ -36,6 +36,20 @@ def test_word_by_word_equals_whole_texts(encoder, library, texts):
     ]
 
 
+def test_plain_words_skip_the_normaliser_and_get_the_same_ids(encoder, library):
+    signs = [chr(code) for code in range(33, 256)]
+    words = [f"{a}{b}{end}" for a in signs for b in signs for end in ("", "s.")]
+    assert encoder._spelling
+    assert encoder.encode(pa.array(words)).to_pylist() == [library.encode(w).ids for w in words]
+
+
+def test_an_added_token_is_found_within_a_plain_word(encoder):
+    extended = Tokenizer.from_str(encoder.definition)
+    extended.add_tokens(["kika"])
+    found = TextEncoder(extended.to_str(), by_word=True).encode(pa.array(["Tokikami."]))
+    assert found.to_pylist() == [extended.encode("Tokikami.").ids]
+
+
 def test_a_tokenizer_that_keeps_spaces_works_only_on_whole_texts(spark):
     definition = read_tokenizer(spark, BYTE_TOKENIZER)
     assert TextEncoder(definition).encode(pa.array(["a  b"])).to_pylist() == [[64, 220, 275]]

@@ -6,6 +6,7 @@ reader fetch some documents, some ids or only the metadata columns. `parts/` has
 with the number of ids before it, and is written last: without it the table is not complete.
 """
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ from tonelake.shipping import ship_library
 
 _NOT_WHITESPACE = bytes(not is_space for is_space in batches.WHITESPACE)
 _PROBE = " It's  two\twords,\r\n\nor 12\x0bof\x0cthem. "
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+_STOPS = ".,:;!?"
+_PLAIN_WORD = re.compile(f"([{_LATIN}]+)([{_STOPS}]?)")
 
 
 @dataclass(frozen=True)
@@ -69,9 +73,42 @@ class TextEncoder:
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        ids = [encode(text).ids for text in texts.to_numpy(zero_copy_only=False)]
+        tokenize, spelling, ids = self._tokenizer.model.tokenize, self._spelling, []
+        stop_ids = {stop: encode(stop).ids for stop in ("", *_STOPS)}
+        for text in texts.to_numpy(zero_copy_only=False):
+            if spelling and (plain := _PLAIN_WORD.fullmatch(text)):
+                tokens = tokenize(plain[1].translate(spelling))
+                ids.append([token.id for token in tokens] + stop_ids[plain[2]])
+            else:
+                ids.append(encode(text).ids)
         return pa.array(ids, pa.list_(pa.int32()))
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How each Latin letter reaches the model, so that a plain word can go straight to it.
+
+        Normalising and splitting cost far more than the model. The table is empty if they do more
+        to such a word than respell its letters and cut off its stop, or if an added token fits it.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        fits_word = re.compile(f"[{_LATIN}{_STOPS}]+").fullmatch
+        if not self.by_word or splitter is None or any(map(fits_word, added)):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        letters = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+        table = {ord(letter): "".join(pieces(letter)) for letter in letters}
+        is_regular = all(
+            pieces(word + stop) == [word.translate(table), *pieces(stop)]
+            for word in (letters, letters[::-1])
+            for stop in ("", *_STOPS)
+        )
+        return table if is_regular else {}
+
 
 @dataclass(frozen=True)
 class Layout:
