@@ -67,6 +67,7 @@ def test_held_out_documents_are_identified(spark, test_data):
 @pytest.mark.parametrize("held_words", [0, 60, 300_000])
 def test_scores_back_off_as_a_plain_implementation_does(spark, held_words):
     texts = ["ka", "kakikutatomi", "xberx", "qöq", "ka ber xyz", "нетоx ka zu", "ka" * 99]
+    texts += ["ber" * 10_000 + "ka" * 15_000, "xberx xberx kakikutatomi"]
     texts += ["ka " * 40 + "xungx " * count for count in (5, 20, 40, 60, 200)]
     texts += [f"{prose(n, n, 'aa')} {prose(n, n, 'bb')}" for n in range(1, 12)]
     expected = []
@@ -89,9 +90,12 @@ def test_repeated_rows_get_the_score_of_one(spark, model):
     assert found == 3 * found[:1] and found[0][1] < 1
 
 
-def test_a_small_model_keeps_its_size_and_falls_back_on_grams(spark):
-    small = LanguageModel.train(documents(spark, LABELLED), max_grams=60, held_words=60)
-    assert all(0 < len(table.features) <= 60 for table in small.scorer.tables.values())
+def test_tasks_hold_few_words_of_a_model_that_keeps_every_word_and_gram(spark):
+    small = LanguageModel.train(documents(spark, LABELLED), held_words=60)
+    assert 0 < len(small.frequent.words) <= 60
+    words = {word for _, text, _ in LABELLED[:-2] for word in text.split()}
+    learned = {(size, f) for word in words for size in range(5) for f in features(word, size)}
+    assert set(tuples(small.features, "size", "feature")) == learned
     found = identified(spark, small, [prose(99, 20, lang) for lang in SYLLABLES])
     assert [lang for lang, _ in found] == [*SYLLABLES]
 

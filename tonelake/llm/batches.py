@@ -70,6 +70,13 @@ def joined_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(list_bounds(lists)[bounds], lists.flatten())
 
 
+def rows_in(table: pa.Array, wanted: pa.Array) -> np.ndarray:
+    """The row of each of some distinct values in a larger table of distinct values, or -1."""
+    places, rows = pc.index_in(table, value_set=wanted), np.full(len(wanted), -1)
+    rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+    return rows
+
+
 def runs(is_member: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the texts' maximal runs of member bytes, and each text's first run."""
     continues = np.zeros(len(is_member) + 1, bool)
@@ -170,9 +177,7 @@ class PieceCache:
         """The function's value for each piece."""
         encoded = pieces.dictionary_encode()
         distinct = encoded.dictionary
-        places = pc.index_in(self._keys, value_set=distinct)
-        slots = np.full(len(distinct), -1)
-        slots[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        slots = rows_in(self._keys, distinct)
         missing = np.flatnonzero(slots < 0)
         slots[missing] = len(self._keys) + np.arange(len(missing))
         new = distinct.take(missing)

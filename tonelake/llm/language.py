@@ -6,7 +6,7 @@ of its longest known n-grams. A text's scores add up over all of its words.
 
 Every task holds the frequent words, and they settle most texts: the lead is then more than all the
 other words could take back. The other words of the remaining texts are joined with the whole
-vocabulary, so it can be of any size.
+vocabulary, and those that it lacks with all n-grams, so the model can be of any size.
 """
 
 import math
@@ -16,7 +16,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,51 +38,26 @@ CERTAIN_LEAD = 32 * NAT
 
 
 @dataclass(frozen=True)
-class FeatureTable:
-    """Words or n-grams, and for each the languages that have it with their gain in log frequency.
+class FrequentWords:
+    """What every task holds: words, and for each the languages that have it with their gains.
 
-    The gain is measured from the score of an unseen feature, which is the same in all languages.
+    A gain is a log frequency, measured from that of an unseen feature, which is the same in all
+    languages. No word, held or not, adds less than 0 or more than `greatest_gain` to a score.
     """
 
-    features: pa.Array
+    words: pa.Array
     languages: pa.ListArray
     gains: pa.ListArray
-
-    def find(self, features: pa.Array) -> np.ndarray:
-        """The row of each feature, or -1."""
-        encoded = features.dictionary_encode()
-        places = pc.index_in(self.features, value_set=encoded.dictionary)
-        rows = np.full(len(encoded.dictionary), -1)
-        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        return rows[encoded.indices.to_numpy()]
-
-    def add(self, scores: np.ndarray, owners: np.ndarray, rows: np.ndarray, weights: np.ndarray):
-        """Add the weighted gains of some rows to their owners' scores, a column per language."""
-        languages = self.languages.take(rows)
-        each = pc.list_parent_indices(languages).to_numpy()
-        cells = owners[each] * scores.shape[1] + languages.flatten().to_numpy()
-        gains = self.gains.take(rows).flatten().to_numpy() * weights[each]
-        scores += np.bincount(cells, gains, scores.size).reshape(scores.shape)
-
-
-@dataclass(frozen=True)
-class Scorer:
-    """What every task holds: a table of frequent words, and one for each length of n-gram.
-
-    No word, held or not, adds less than 0 or more than `greatest_gain` to a language's score.
-    """
-
     n_languages: int
-    tables: dict[int, FeatureTable]
     greatest_gain: int
 
-    def by_frequent_words(self, texts: pa.Array) -> pa.StructArray:
+    def score(self, texts: pa.Array) -> pa.StructArray:
         """Each text's `scores` so far, null without a letter, and `open_words` that can matter."""
         words, firsts = batches.lower_words(texts, with_digits=False)
         owners = np.repeat(np.arange(len(texts)), np.diff(firsts))
-        rows = self.tables[WORD].find(words)
-        scores, is_held = np.zeros((len(texts), self.n_languages)), rows >= 0
-        self.tables[WORD].add(scores, owners[is_held], rows[is_held], np.ones(is_held.sum()))
+        rows = self._find(words)
+        is_held = rows >= 0
+        scores = self._sums(rows[is_held], owners[is_held], len(texts))
 
         n_others = np.bincount(owners[~is_held], minlength=len(texts))
         within_reach = scores.max(axis=1) - n_others * self.greatest_gain - CERTAIN_LEAD
@@ -92,52 +66,52 @@ class Scorer:
         open_words = pa.ListArray.from_arrays(
             batches.bounds_of(n_others * is_open), words.filter(~is_held & is_open[owners])
         )
-        fields = [_as_lists(scores, missing=pa.array(~has_letter)), open_words]
-        return pa.StructArray.from_arrays(fields, ["scores", "open_words"])
-
-    def by_grams(self, words: pa.Array) -> pa.ListArray:
-        """Each unknown word's scores: the mean over the longest n-grams of it that are known."""
-        scores, owners = np.zeros((len(words), self.n_languages)), np.arange(len(words))
-        for size in sorted(self.tables.keys() - {WORD}, reverse=True):
-            grams, sources = _grams(words, size)
-            rows = self.tables[size].find(grams)
-            rows, sources = rows[rows >= 0], sources[rows >= 0]
-            n_known = np.bincount(sources, minlength=len(words))
-            self.tables[size].add(scores, owners[sources], rows, 1 / n_known[sources])
-            words, owners = words.filter(n_known == 0), owners[n_known == 0]
-        return _as_lists(scores)
+        offsets = np.arange(0, scores.size + 1, self.n_languages, dtype=np.int32)
+        so_far = pa.ListArray.from_arrays(offsets, scores.ravel(), mask=pa.array(~has_letter))
+        return pa.StructArray.from_arrays([so_far, open_words], ["scores", "open_words"])
+
+    def _find(self, words: pa.Array) -> np.ndarray:
+        """The row of each word, or -1."""
+        encoded = words.dictionary_encode()
+        return batches.rows_in(self.words, encoded.dictionary)[encoded.indices.to_numpy()]
+
+    def _sums(self, rows: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
+        """The gains of some rows added up for the texts that own them, a column per language."""
+        languages = self.languages.take(rows)
+        each = pc.list_parent_indices(languages).to_numpy()
+        cells = owners[each] * self.n_languages + languages.flatten().to_numpy()
+        gains = self.gains.take(rows).flatten().to_numpy()
+        sums = np.bincount(cells, gains, n_texts * self.n_languages)
+        return sums.astype(np.int64).reshape(n_texts, self.n_languages)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, in sorted order, the tasks' `Scorer` and the stored table of all words."""
+    """The languages, in sorted order, and a stored table of the `gains` of all words and n-grams."""
 
     languages: list[str]
-    scorer: Scorer | None = None
-    vocabulary: DataFrame | None = None
+    longest_gram: int = 0
+    features: DataFrame | None = None
+    frequent: FrequentWords | None = None
 
     @classmethod
     def train(
-        cls,
-        labelled: DataFrame,
-        longest_gram: int = 4,
-        max_grams: int = 300_000,
-        held_words: int = 300_000,
+        cls, labelled: DataFrame, longest_gram: int = 4, held_words: int = 300_000
     ) -> "LanguageModel":
         """Count all words and n-grams in the whole `text` of all rows that have a `lang`.
 
-        Every word is learned; `held_words` only says how many are broadcast, and changes no result.
-        Unknown words back off to the `max_grams` n-grams of each length that are most frequent in
-        some language. Null texts add nothing, repeated rows count each time, other columns are
+        Every one of them is learned; `held_words` only says how many words are broadcast, and
+        changes no result. Null texts add nothing, repeated rows count each time, other columns are
         ignored, and no rows give a model without languages.
         """
         texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-        schema = "lang string, feature string, count bigint"
+        schema = "lang string, word string, count bigint"
         partial_counts = batches.map_batches(texts.dropna(), _count_words, schema)
-        spread = partial_counts.repartition(task_count(labelled.sparkSession), "feature")
-        words = stage(spread.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
-        grams = _count_grams(words, longest_gram)
-        counts = words.withColumn("size", F.lit(WORD)).unionByName(grams)
+        spread = partial_counts.repartition(task_count(labelled.sparkSession), "word")
+        seen = F.sum("count").alias("count")
+        words = stage(spread.groupBy("lang", "word").agg(seen))
+        grams = stage(_grams(words, longest_gram).groupBy("lang", "feature", "size").agg(seen))
+        counts = grams.union(words.select("lang", "word", F.lit(WORD), "count"))
 
         sums = counts.groupBy("size", "lang").sum("count").collect()
         totals = {(size, lang): total for size, lang, total in sums}
@@ -145,17 +119,13 @@ class LanguageModel:
         if not languages:
             return cls([])
         features = stage(_with_gains(counts, totals, languages))
-        room = dict.fromkeys(range(1, longest_gram + 1), max_grams) | {WORD: held_words}
-        short = features.where(F.length("feature") <= LONGEST_HELD_WORD)
-        held, tables = _most_frequent(short, room).toArrow(), {}
-        for size in room:
-            rows = held.filter(pc.field("size") == size)
-            parts = (rows[name].combine_chunks() for name in ("feature", "languages", "gains"))
-            tables[size] = FeatureTable(*parts)
+        short = features.where((F.col("size") == WORD) & (F.length("feature") <= LONGEST_HELD_WORD))
+        held = _most_frequent(short, held_words).select("feature", "languages", "gains").toArrow()
         greatest_gain = math.ceil(NAT * math.log(max(totals.values()) / UNSEEN_COUNT))
+        columns = (column.combine_chunks() for column in held.columns)
+        frequent = FrequentWords(*columns, len(languages), greatest_gain)
         gains = F.map_from_arrays("languages", "gains").alias("gains")
-        vocabulary = features.where(F.col("size") == WORD).select("feature", gains)
-        return cls(languages, Scorer(len(languages), tables, greatest_gain), vocabulary)
+        return cls(languages, longest_gram, features.select("size", "feature", gains), frequent)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """For each row, its identity, its most likely `lang` and the probability as its `score`.
@@ -167,10 +137,10 @@ class LanguageModel:
         if not self.languages:
             nothing = F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score")
             return docs.select(*identity(), *nothing)
-        scorer = docs.sparkSession.sparkContext.broadcast(self.scorer)
+        frequent = docs.sparkSession.sparkContext.broadcast(self.frequent)
         begun = batches.text_column(
             docs.sparkSession,
-            lambda texts: scorer.value.by_frequent_words(texts),
+            lambda texts: frequent.value.score(texts),
             F.col("text"),
             "struct<scores: array<bigint>, open_words: array<string>>",
         )
@@ -179,29 +149,39 @@ class LanguageModel:
         judged = stage(scored.select(*IDENTITY, *self._verdict("begun.scores"), unsettled))
 
         pending = judged.where("begun is not null").select(*IDENTITY, "begun.*")
-        totals = self._completed(pending.dropDuplicates(IDENTITY), scorer)
+        totals = self._completed(pending.dropDuplicates(IDENTITY))
         completed = lookup(pending.select(*IDENTITY), totals, IDENTITY)
         settled = judged.where("begun is null").drop("begun")
         return settled.union(completed.select(*IDENTITY, *self._verdict("scores")))
 
-    def _completed(self, pending: DataFrame, scorer: Broadcast) -> DataFrame:
+    def _completed(self, pending: DataFrame) -> DataFrame:
         """Each identity's `scores` with those of its `open_words` added."""
-        words = pending.select(*IDENTITY, F.explode("open_words").alias("feature"))
-        backed_off = batches.text_column(
-            pending.sparkSession,
-            lambda unknown: scorer.value.by_grams(unknown),
-            F.when(F.isnull("gains"), F.col("feature")),
-            "array<bigint>",
-        )
-        numbers = F.sequence(F.lit(0), F.lit(len(self.languages) - 1))
-        gains = F.coalesce("gains", F.map_from_arrays(numbers, "scores"))
-        found = lookup(words, self.vocabulary, ["feature"], "left").withColumn("scores", backed_off)
-        shares = found.select(*IDENTITY, F.explode(gains).alias("number", "gain"))
-        earlier = pending.select(*IDENTITY, F.posexplode("scores"))
-        sums = shares.union(earlier).groupBy(*IDENTITY, "number").agg(F.sum("gain").alias("sum"))
+        words = pending.select(*IDENTITY, F.explode("open_words").alias("word"))
+        vocabulary = self.features.where(F.col("size") == WORD).drop("size").toDF("word", "gains")
+        found = stage(lookup(words, vocabulary, ["word"], "left"))
+        known = found.select(*IDENTITY, F.explode("gains").alias("number", "gain"))
+        others = pending.drop("open_words").union(self._backed_off(found.where("gains is null")))
+        shares = known.union(others.select(*IDENTITY, F.posexplode("scores")))
+        sums = shares.groupBy(*IDENTITY, "number").agg(F.sum("gain").alias("sum"))
         in_order = F.sort_array(F.collect_list(F.struct("number", "sum")))
         return sums.groupBy(*IDENTITY).agg(in_order["sum"].alias("scores"))
 
+    def _backed_off(self, unknown: DataFrame) -> DataFrame:
+        """Each unknown `word`'s identity and `scores`: the mean gains of its longest known n-grams.
+
+        A word is taken apart once however often it occurs. It can be of any length, so its n-grams
+        travel with its digest in its place.
+        """
+        digest = F.unhex(F.md5("word")).alias("digest")
+        grams = _grams(unknown.select("word").distinct().select("word", digest), self.longest_gram)
+        learned = self.features.where(F.col("size") != WORD)
+        known = lookup(grams.drop("word"), learned, ["size", "feature"])
+        gains = (F.try_element_at("gains", F.lit(n)) for n in range(len(self.languages)))
+        means = F.array(*(F.rint(F.avg(F.zeroifnull(gain))).cast("bigint") for gain in gains))
+        by_size = known.groupBy("digest", "size").agg(means.alias("scores"))
+        longest = by_size.groupBy("digest").agg(F.max_by("scores", "size").alias("scores"))
+        return lookup(unknown.select(*IDENTITY, digest), longest, ["digest"]).drop("digest")
+
     def _verdict(self, scores: str) -> tuple[Column, Column]:
         """`lang` and `score` from an array with a score for each language, or from null."""
         best = F.array_max(scores)
@@ -226,11 +206,6 @@ def keep_identified(
     return without(docs, stage(model.identify(docs).where(~stays).select(*IDENTITY)))
 
 
-def _as_lists(scores: np.ndarray, missing: pa.Array | None = None) -> pa.ListArray:
-    offsets = np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.rint(scores).astype(np.int64).ravel(), mask=missing)
-
-
 def _count_words(labelled: Iterable[pa.RecordBatch]) -> Iterator[list]:
     for batch in labelled:
         for lang in pc.unique(batch["lang"]):
@@ -245,23 +220,23 @@ def _count_words(labelled: Iterable[pa.RecordBatch]) -> Iterator[list]:
                 yield [pa.repeat(lang, len(part)), part["values"], part["counts_sum"]]
 
 
-def _count_grams(words: DataFrame, longest_gram: int) -> DataFrame:
-    """The counts of the n-grams of counted words, each word padded with a space at both ends."""
+def _grams(words: DataFrame, longest_gram: int) -> DataFrame:
+    """Each row with every n-gram of its `word` between two spaces, as `size` and `feature`."""
     # Finding a character in UTF-8 means a scan, so a long word is first cut into short stretches.
     stretch = 64
     pattern = F.lit(f"(?=(.{{1,{stretch + longest_gram - 1}}})).{{1,{stretch}}}")
-    stretches = F.regexp_extract_all(F.concat(F.lit(" "), "feature", F.lit(" ")), pattern)
+    stretches = F.regexp_extract_all(F.concat(F.lit(" "), "word", F.lit(" ")), pattern)
     sizes = F.explode(F.lit(list(range(1, longest_gram + 1))))
     last_start = F.least(F.col("length") - F.col("size") + 1, F.lit(stretch))
-    grams = (
-        words.select("lang", "count", F.explode(stretches).alias("part"))
+    return (
+        words.withColumn("part", F.explode(stretches))
         .select("*", F.length("part").alias("length"), sizes.alias("size"))
         .where("size <= length")
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .withColumn("feature", F.substring("part", F.col("start"), F.col("size")))
         .where(F.col("feature") != " ")
+        .drop("part", "length", "start")
     )
-    return stage(grams.groupBy("lang", "feature", "size").agg(F.sum("count").alias("count")))
 
 
 def _with_gains(counts: DataFrame, totals: dict, languages: list[str]) -> DataFrame:
@@ -285,28 +260,9 @@ def _with_gains(counts: DataFrame, totals: dict, languages: list[str]) -> DataFr
     )
 
 
-def _most_frequent(features: DataFrame, room: dict[int, int]) -> DataFrame:
-    """The best features of each size that fit; the cut comes from a histogram, not from a sort."""
-    histogram = features.groupBy("size", "best").count().collect()
-    left, floors = dict(room), {}
-    for size, best, count in sorted(histogram, reverse=True):
-        left[size] -= count
-        if left[size] >= 0:
-            floors[size] = best
-    fits = F.lit(False)
-    for size, floor in floors.items():
-        fits |= (F.col("size") == size) & (F.col("best") >= floor)
-    return features.where(fits)
-
-
-def _grams(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
-    """All n-grams of the padded words, and the number of each one's word."""
-    data, bounds = batches.contents(pc.binary_join_element_wise(" ", words, " ", ""))
-    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    sources = np.repeat(np.arange(len(words)), np.diff(np.searchsorted(characters, bounds)))
-    last_sources = sources[size - 1 :]
-    firsts = np.flatnonzero(sources[: len(last_sources)] == last_sources)
-    starts, lengths = characters[firsts], characters[firsts + size] - characters[firsts]
-    gram_bounds = batches.bounds_of(lengths)
-    picked = np.arange(gram_bounds[-1]) + np.repeat(starts - gram_bounds[:-1], lengths)
-    return batches.strings(data[picked], gram_bounds), sources[firsts]
+def _most_frequent(words: DataFrame, room: int) -> DataFrame:
+    """At most `room` of the best words; the cut comes from a histogram, not from a sort."""
+    for best, count in sorted(words.groupBy("best").count().collect(), reverse=True):
+        if (room := room - count) < 0:
+            return words.where(F.col("best") > best)
+    return words
