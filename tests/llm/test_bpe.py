@@ -3,6 +3,7 @@
 import hashlib
 import struct
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,9 +11,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.samples import documents, in_order, odd_rows, stored_rows, tuples
-from tonelake.llm.bpe import BytePairCodec, Merges, decode_documents, encode_documents
+from tonelake.llm.batches import bounds_of
+from tonelake.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from tonelake.llm.corpus import read_tokenizer
 from tonelake.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
+from tonelake.llm.merges import LEAVES_AT_ONCE, TREE_SIZES, Merges
 
 PIECES = [
     *" \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000éß'1.!*a",
@@ -50,6 +53,18 @@ def test_the_tree_picks_the_leftmost_lowest_rank(ids, pairs):
     assert found == ids
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_words_of_every_length_merge_together_as_each_does_alone(seed):
+    random = np.random.default_rng(seed)
+    pairs = random.permutation([(a, b) for a in range(5) for b in range(5)]).tolist()
+    merges = Merges([(*pair, rank % 6) for rank, pair in enumerate(pairs[:14])])
+    lengths = [*range(TREE_SIZES[-1] + 3)] * 5 + [20] * (LEAVES_AT_ONCE // 20)
+    bounds = bounds_of(random.permutation(lengths))
+    ids = random.integers(0, 3, bounds[-1])
+    alone = [merges.apply(word.tolist()) for word in np.split(ids, bounds[1:-1])]
+    assert merges.apply_all(ids, bounds).to_pylist() == alone
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_any_text_encodes_as_in_the_library(codec, library, texts):

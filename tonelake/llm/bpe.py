@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding, with the merges chosen by a segment tree.
 
-The leaves of the tree are the ranks of a word's adjacent pairs, and its root is the leftmost pair
-of the lowest rank. A merge changes three leaves, so a word of `n` bytes takes `n log n` steps
-however long it is. The tokenizer file supplies the vocabulary, the merges and the word pattern.
+Texts are cut into words, and each distinct word's bytes are merged once (see `merges`). The
+tokenizer file supplies the vocabulary, the merges and the word pattern.
 """
 
 import hashlib
@@ -20,11 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tonelake.llm import batches
+from tonelake.llm.merges import GAP, Merges
 from tonelake.shipping import ship_library
 
-_NO_MERGE = 1 << 62
-_PLACE_BITS = 32
-_PLACE_MASK = (1 << _PLACE_BITS) - 1
 # In a byte-level vocabulary these bytes stand for themselves, and the others follow from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
@@ -33,52 +30,7 @@ _ASCII_LETTERS = batches.byte_set(string.ascii_letters.encode())
 # A line break and the signs, except those that added tokens are usually spelled with.
 _STOPS = batches.byte_set(set(f"\n{string.punctuation}".encode()) - set(b"<>[]|_"))
 # Latin letters behind a space are one word in any version of Unicode.
-_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-
-
-class Merges:
-    """Ranked rules that each turn two adjacent ids into one."""
-
-    def __init__(self, rules: list[tuple[int, int, int]]):
-        self._ranks = {(a, b): rank << _PLACE_BITS for rank, (a, b, _) in enumerate(rules)}
-        self._merged = [merged for _, _, merged in rules]
-
-    def apply(self, ids: list[int]) -> list[int]:
-        """Merge a word's ids, always the leftmost pair of the lowest rank, until no rule fits."""
-        size, rank = len(ids), self._ranks.get
-        if size < 2:
-            return ids
-        # Leaf `size + place` holds the rank and the place of the pair that starts there.
-        ids = [*ids, -1]
-        tree = [0] * size
-        tree += [rank(pair, _NO_MERGE) | place for place, pair in enumerate(zip(ids, ids[1:]))]
-        for node in range(size - 1, 0, -1):
-            left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left < right else right
-        before, after = list(range(-1, size)), list(range(1, size + 2))
-
-        while (best := tree[1]) < _NO_MERGE:
-            place, merged = best & _PLACE_MASK, self._merged[best >> _PLACE_BITS]
-            previous, absorbed = before[place], after[place]
-            following = after[absorbed]
-            ids[place], ids[absorbed] = merged, -1
-            after[place], before[following] = following, place
-            _update(tree, size + absorbed, _NO_MERGE)
-            _update(tree, size + place, rank((merged, ids[following]), _NO_MERGE) | place)
-            if previous >= 0:
-                _update(tree, size + previous, rank((ids[previous], merged), _NO_MERGE) | previous)
-        return [token for token in ids if token >= 0]
-
-
-def _update(tree: list[int], node: int, value: int) -> None:
-    """Set a leaf and the minima above it, as far up as they change."""
-    while tree[node] != value:
-        tree[node] = value
-        if node == 1:
-            return
-        if (sibling := tree[node ^ 1]) < value:
-            value = sibling
-        node >>= 1
+_ONE_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 
 
 class BytePairCodec:
@@ -94,8 +46,8 @@ class BytePairCodec:
         vocabulary, rules = spec["model"]["vocab"], spec["model"]["merges"]
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in rules)
         self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
-        self._symbol_ids = {symbol: vocabulary[symbol] for symbol in _BYTE_OF}
-        self._byte_ids = [vocabulary[symbol] for symbol in sorted(_BYTE_OF, key=_BYTE_OF.get)]
+        symbols = sorted(_BYTE_OF, key=_BYTE_OF.get)
+        self._byte_ids = np.array([vocabulary[symbol] for symbol in symbols], np.int32)
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -157,20 +109,24 @@ class BytePairCodec:
         return batches.PieceCache(self._encode_pieces)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece. Only those that may hold several words go through the splitter."""
+        data, bounds = batches.contents(pieces)
+        ids, word_starts = self._byte_ids[data], []
+        mixed = np.flatnonzero(pc.invert(pc.match_substring_regex(pieces, _ONE_WORD)))
         split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        symbol_id, byte_id, encoded = self._symbol_ids.__getitem__, self._byte_ids.__getitem__, []
-        for piece in pieces.to_numpy(zero_copy_only=False):
-            ids = []
+        for start, piece in zip(bounds[mixed].tolist(), pieces.take(mixed).to_pylist()):
             for part in self._added_pattern.split(piece):
                 if part in self._added:
-                    ids.append(self._added[part])
-                elif _ONE_WORD.fullmatch(part):
-                    ids += self._merges.apply(list(map(byte_id, part.encode())))
+                    lengths = [len(part.encode())]
+                    ids[start], ids[start + 1 : start + lengths[0]] = self._added[part], GAP
                 else:
-                    for word, _ in split(part):
-                        ids += self._merges.apply(list(map(symbol_id, word)))
-            encoded.append(ids)
-        return pa.array(encoded, pa.list_(pa.int32()))
+                    lengths = [len(word) for word, _ in split(part)]
+                for length in lengths:
+                    word_starts.append(start)
+                    start += length
+        cuts = np.union1d(bounds, np.array(word_starts, np.int64))
+        merged = self._merges.apply_all(ids, cuts)
+        return batches.joined_lists(merged, np.searchsorted(cuts, bounds))
 
     def _encode_checked(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode(texts)
