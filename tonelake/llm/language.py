@@ -87,7 +87,7 @@ class FrequentWords:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, in sorted order, and a stored table of the `gains` of all words and n-grams."""
+    """The languages, in sorted order, and the stored `gains` of all words and n-grams."""
 
     languages: list[str]
     longest_gram: int = 0
