@@ -42,8 +42,8 @@ def overlaps(text: list[str], item: list[str]) -> bool:
 
 
 def credited(text: list[str], benchmark: list[tuple[int, list[str]]]) -> dict[int, int]:
-    """Each item that is the closest to some window, with its most equal words in those."""
-    rivals = defaultdict(list)
+    """Each item that some window overlaps, with its most equal words in those."""
+    counts = defaultdict(list)
     for item_id, item in benchmark:
         for shift in range(-len(item), len(text)):
             aligned = enumerate(item, shift)
@@ -51,8 +51,8 @@ def credited(text: list[str], benchmark: list[tuple[int, list[str]]]) -> dict[in
             for start in range(-12, len(text)) if len(equal) >= 7 else ():
                 count = sum(start <= at < start + 13 for at in equal)
                 if count >= min(11, len(item)):
-                    rivals[start].append((-count, item_id))
-    return {item_id: -count for count, item_id in sorted(map(min, rivals.values()), reverse=True)}
+                    counts[item_id].append(count)
+    return {item_id: max(found) for item_id, found in counts.items()}
 
 
 def test_the_job_equals_brute_force(spark, test_data):
@@ -102,7 +102,7 @@ def test_odd_rows_short_items_and_shared_passages(spark):
     found = tuples(
         report.where("contaminated"), "doc_id", "n_items", "first_item_id", "equal_words"
     )
-    assert found == [(1, 1, 4, 13), (907, 1, 4, 13), (None, 1, None, 7), (None, 1, None, 7)]
+    assert found == [(1, 2, 4, 13), (907, 2, 4, 13), (None, 1, None, 7), (None, 1, None, 7)]
     assert tuples(drop_contaminated(docs, benchmark)) == tuples(
         documents(spark, [*odd_rows(), *halves])
     )
@@ -128,12 +128,26 @@ def test_items_from_one_template_are_credited_alike_however_seeds_are_split(spar
     with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
         found = find_overlaps(documents(spark, docs), items(spark, tests), crowd=crowd)
         assert tuples(found, "doc_id", "item_id", "equal_words") == in_order(expected)
+        report = contamination_report(documents(spark, docs), items(spark, tests), crowd=crowd)
+        named = {n: [item_id for doc, item_id, _ in expected if doc == n] for n, _ in texts}
+        assert tuples(report, "doc_id", "n_items", "first_item_id") == in_order(
+            (n, len(ids), min(ids, default=None)) for n, ids in named.items()
+        )
+
+
+def test_a_shared_context_counts_for_every_item_that_holds_it(spark):
+    context, other = " ".join(ITEM), prose(1, 20)
+    questions = [(n, f"{context} question{n} about{n} it{n}") for n in range(500)]
+    benchmark = items(spark, [*questions, (500, context), (None, other)])
+    docs = documents(spark, [(1, context), (2, f"{questions[7][1]} {other}")])
+    report = contamination_report(docs, benchmark)
+    assert tuples(report, "doc_id", "n_items", "first_item_id") == [(1, 501, 0), (2, 502, 0)]
 
 
 def test_a_hit_meets_few_passages_however_many_items_share_its_phrase(spark):
     phrase = " ".join(ITEM[:9])
     benchmark = [(n, f"{prose(n, 5)} {phrase} {prose(-n, 5)}") for n in range(1, 300)]
-    index, _ = decontamination._seed_index(items(spark, benchmark), OverlapRule(), crowd=8)
+    index, *_ = decontamination._seed_index(items(spark, benchmark), OverlapRule(), crowd=8)
     assert index.groupBy("seed").count().where("count > 8").isEmpty()
 
 

@@ -6,8 +6,11 @@ See Kucherov, Noe and Roytberg, "Multiseed Lossless Filtration" (2005). A bit fi
 greatest size keeps hopeless seeds out of the shuffle, so neither side has to fit in memory.
 
 A seed within a template that many items share would pair all of them with every document that has
-the phrase. Such a crowded seed gives way to long ones, each of which proves an overlap by itself
-and so needs only one item. A hit thus meets a bounded number of passages, and none is missed.
+the phrase. Such a crowded seed gives way to long ones, each of which proves an overlap by itself.
+A hit thus meets a bounded number of passages, and none is missed.
+
+Passages that the same items hold form a class. Documents are linked to classes, and a table of
+members leads on to every item, so a passage is compared once however many items share it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,15 +28,15 @@ from xxhash import xxh3_64_intdigest
 from tonelake.llm import batches
 from tonelake.llm.corpus import IDENTITY, identity, whole_text, without
 from tonelake.operators.joins import lookup
-from tonelake.operators.rows import first_per_group
 from tonelake.storage.scratch import stage
 
+CROWD = 64
 MAX_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (36, 24, 12, 0)
 _SEEDS_AT_ONCE = 1 << 14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A short seed comes with the word hashes `around` it; a long one marks the places it has `proven`.
-_SEED_COLUMNS = "seed bigint, place int, n_words int, around array<bigint>, proven bigint"
+_SEED_COLUMNS = "seed bigint, n_words int, around array<bigint>, proven bigint"
 
 
 @dataclass(frozen=True)
@@ -97,47 +100,40 @@ class OverlapRule:
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), crowd: int = 64
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), crowd: int = CROWD
 ) -> DataFrame:
     """A row for each document's identity and each `item_id` that it overlaps, with `equal_words`.
 
-    `benchmark` has `item_id` and `text`. A window that overlaps several items is credited to the
-    one with the most equal words, and then to the least id. Null and empty texts on either side
-    match nothing, repeated rows count once, and other columns are ignored. A null id comes after
-    all others, texts of any length count whole, and an empty table gives no rows.
+    `benchmark` has `item_id` and `text`. `equal_words` is that of the pair's best window, and a
+    window counts for every item that it overlaps. Null and empty texts on either side match
+    nothing, repeated rows count once, and other columns are ignored. Null ids are one item, texts
+    of any length count whole, and an empty table gives no rows.
 
     A seed is crowded if it has over `crowd` different passages. That does not change the result.
     """
-    index, crowded = _seed_index(benchmark, rule, crowd)
-    hits = batches.map_batches(
-        docs.select(*identity(), whole_text().alias("text")),
-        partial(_seeds, rule, crowded, _seed_filter(index)),
-        f"doc_id bigint, text_hash bigint, {_SEED_COLUMNS}",
-    )
-    agreeing = F.coalesce("proven", rule.equal_places("around", "passage")).alias("agreeing")
-    compared = hits.join(index, "seed").select(*IDENTITY, "place", "item_id", "needed", agreeing)
-
-    windows = compared.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.reach))))
-    equal = F.expr(f"bit_count(shiftright(agreeing, shift) & {(1 << rule.window) - 1}L)")
-    counted = windows.withColumns({"place": F.col("place") + F.col("shift"), "equal": equal})
-    verified = counted.where("equal >= needed").select(*IDENTITY, "place", "item_id", "equal")
-    closest = [F.desc("equal"), F.asc_nulls_last("item_id")]
-    credited = first_per_group(verified, [*IDENTITY, "place"], closest)
-    return credited.groupBy(*IDENTITY, "item_id").agg(F.max("equal").alias("equal_words"))
+    links, members = _class_links(docs, benchmark, rule, crowd)
+    pairs = links.join(members, "passage_class").groupBy(*IDENTITY, "item_id")
+    return pairs.agg(F.max("equal_words").alias("equal_words"))
 
 
 def contamination_report(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), crowd: int = CROWD
 ) -> DataFrame:
-    """For each row: `doc_id`, `contaminated`, `n_items`, `first_item_id` and `equal_words`."""
-    summary = (
-        find_overlaps(docs, benchmark, rule)
-        .groupBy(*IDENTITY)
-        .agg(
-            F.count("*").alias("n_items"),
-            F.min("item_id").alias("first_item_id"),
-            F.max("equal_words").alias("equal_words"),
-        )
+    """For each row: `doc_id`, `contaminated`, `n_items`, `first_item_id` and `equal_words`.
+
+    This sums up `find_overlaps` without listing its pairs. A null item id comes after all others.
+    """
+    links, members = _class_links(docs, benchmark, rule, crowd)
+    linked = links.groupBy(*IDENTITY).agg(
+        F.sort_array(F.collect_set("passage_class"), asc=False).alias("classes"),
+        F.min("passage_class.first_item_id").alias("first_item_id"),
+        F.max("equal_words").alias("equal_words"),
+    )
+    linked = stage(linked.withColumn("class_set", F.sha2(F.to_json("classes"), 256)))
+    further = _further_items(linked.select("class_set", "classes").distinct(), stage(members))
+    n_items = F.col("classes")[0]["size"] + F.zeroifnull("n_further")
+    summary = lookup(linked, further, ["class_set"], "left").select(
+        *IDENTITY, n_items.alias("n_items"), "first_item_id", "equal_words"
     )
     return lookup(docs.select(*identity()), summary, IDENTITY, "left").select(
         "doc_id",
@@ -152,29 +148,71 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows, with all their columns, for which `find_overlaps` finds nothing."""
-    return without(docs, stage(find_overlaps(docs, benchmark, rule).select(*IDENTITY)))
+    links, _ = _class_links(docs, benchmark, rule, CROWD)
+    return without(docs, stage(links.select(*IDENTITY).distinct()))
+
+
+def _class_links(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, crowd: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each verified window's document, `passage_class` and `equal_words`; each class's items."""
+    index, members, crowded = _seed_index(benchmark, rule, crowd)
+    hits = batches.map_batches(
+        docs.select(*identity(), whole_text().alias("text")),
+        partial(_seeds, rule, crowded, _seed_filter(index)),
+        f"doc_id bigint, text_hash bigint, {_SEED_COLUMNS}",
+    )
+    agreeing = F.coalesce("proven", rule.equal_places("around", "passage")).alias("agreeing")
+    compared = hits.join(index, "seed").select(*IDENTITY, "passage_class", "needed", agreeing)
+
+    windows = compared.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.reach))))
+    equal = F.expr(f"bit_count(shiftright(agreeing, shift) & {(1 << rule.window) - 1}L)")
+    verified = windows.withColumn("equal_words", equal).where("equal_words >= needed")
+    return verified.select(*IDENTITY, "passage_class", "equal_words"), members
+
+
+def _further_items(class_sets: DataFrame, members: DataFrame) -> DataFrame:
+    """How many items each set of classes has beyond those of its first and largest class.
+
+    That class, such as a template's, may hold the whole benchmark, so it is never unfolded.
+    """
+    largest = F.col("classes")[0].alias("largest")
+    classes = class_sets.select("class_set", largest, F.explode("classes").alias("passage_class"))
+    others = classes.where("passage_class != largest").join(members, "passage_class")
+    counted = members.withColumnRenamed("passage_class", "largest")
+    further = lookup(others, counted, ["largest", "item_id"], "anti").select("class_set", "item_id")
+    return further.distinct().groupBy("class_set").agg(F.count("*").alias("n_further"))
 
 
 def _seed_index(
     benchmark: DataFrame, rule: OverlapRule, crowd: int
-) -> tuple[DataFrame, Broadcast | None]:
-    """The benchmark's seeds, none with over `crowd` passages, and a filter of any that had more."""
+) -> tuple[DataFrame, DataFrame, Broadcast | None]:
+    """The seeds, none with over `crowd` passages; their classes' items; a filter of the crowded."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
     needed = F.least("n_words", F.lit(rule.needed))
+    keys = ["seed", "passage", "needed"]
 
     def passages(crowded: Broadcast | None) -> DataFrame:
         columns = f"item_id bigint, {_SEED_COLUMNS}"
         seeds = batches.map_batches(items, partial(_seeds, rule, crowded, None), columns)
         useful = seeds.where(F.isnull("proven") | (F.bit_count("proven") >= needed))
-        alike = useful.groupBy("seed", F.col("around").alias("passage"), needed.alias("needed"))
-        return alike.agg(F.min("item_id").alias("item_id"))
+        return useful.select("seed", "around", needed, "item_id").toDF(*keys, "item_id").distinct()
+
+    held, crowded = stage(passages(None)), None
+    sizes = held.select(*keys).distinct().groupBy("seed").count()
+    crowds = sizes.where(F.col("count") > crowd).select("seed")
+    if not crowds.isEmpty():
+        crowded = _seed_filter(crowds)
+        held = stage(passages(crowded).join(crowds, "seed", "anti"))
+    index = stage(held.groupBy(*keys).agg(_passage_class().alias("passage_class")))
+    members = lookup(held, index, keys).select("passage_class", "item_id").distinct()
+    return index, members, crowded
+
 
-    index = stage(passages(None))
-    crowds = index.groupBy("seed").count().where(F.col("count") > crowd).select("seed")
-    if crowds.isEmpty():
-        return index, None
-    crowded = _seed_filter(crowds)
-    return stage(passages(crowded).join(crowds, "seed", "anti")), crowded
+def _passage_class() -> Column:
+    """What names a group's distinct items: their number, their least id and a 128-bit hash."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low"))
+    return F.struct(F.count("*").alias("size"), F.min("item_id").alias("first_item_id"), *hashes)
 
 
 def _seed_filter(seeds: DataFrame) -> Broadcast:
@@ -230,7 +268,6 @@ class _Words:
             yield [
                 *self._keys.take(owners).columns,
                 seeds[some].view(np.int64),
-                at - first,
                 end - first,
                 pa.nulls(len(at), pa.list_(pa.int64())) if proven else self._around(at, first, end),
                 pa.repeat(pa.scalar(proven, pa.int64()), len(at)),
