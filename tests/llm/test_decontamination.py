@@ -1,5 +1,6 @@
 """Benchmark overlaps against a comparison of all alignments."""
 
+import math
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -45,12 +46,13 @@ def credited(text: list[str], benchmark: list[tuple[int, list[str]]]) -> dict[in
     """Each item that some window overlaps, with its most equal words in those."""
     counts = defaultdict(list)
     for item_id, item in benchmark:
+        needed = math.ceil(min(13, len(item)) * 11 / 13)
         for shift in range(-len(item), len(text)):
             aligned = enumerate(item, shift)
             equal = [at for at, word in aligned if 0 <= at < len(text) and text[at] == word]
-            for start in range(-12, len(text)) if len(equal) >= 7 else ():
+            for start in range(-12, len(text)) if len(equal) >= needed else ():
                 count = sum(start <= at < start + 13 for at in equal)
-                if count >= min(11, len(item)):
+                if count >= needed:
                     counts[item_id].append(count)
     return {item_id: max(found) for item_id, found in counts.items()}
 
@@ -94,18 +96,44 @@ def test_odd_rows_short_items_and_shared_passages(spark):
         (None, f"x {short} y"),
         (None, f"x {short} y"),
         (907, passage),
+        (5, short.replace("12", "13")),
     ]
-    halves = [(2, " ".join(ITEM[:7])), (3, " ".join(ITEM[7:])), (4, short.replace("12", "13"))]
+    halves = [(2, " ".join(ITEM[:7])), (3, " ".join(ITEM[7:])), (4, short.replace("e 12", " 3"))]
     docs = documents(spark, [*odd_rows(), *leaks, *halves], partitions=1)
     report = contamination_report(docs, benchmark)
     assert report.count() == docs.count()
     found = tuples(
         report.where("contaminated"), "doc_id", "n_items", "first_item_id", "equal_words"
     )
-    assert found == [(1, 2, 4, 13), (907, 2, 4, 13), (None, 1, None, 7), (None, 1, None, 7)]
-    assert tuples(drop_contaminated(docs, benchmark)) == tuples(
-        documents(spark, [*odd_rows(), *halves])
-    )
+    of_short_items = [(5, 1, None, 6), (903, 1, 6, 1), (None, 1, None, 7), (None, 1, None, 7)]
+    assert found == in_order([(1, 2, 4, 13), (907, 2, 4, 13), *of_short_items])
+    clean = [row for row in odd_rows() if row != (903, "One")]
+    assert tuples(drop_contaminated(docs, benchmark)) == tuples(documents(spark, [*clean, *halves]))
+
+
+def test_short_items_tolerate_substitutions_in_proportion_to_their_length(spark):
+    benchmark = [(n, [f"item{n}word{at}" for at in range(n)]) for n in range(1, 14)]
+    edited = [
+        ["other" if at in places else word for at, word in enumerate(item)]
+        for n, item in benchmark
+        for count in range(3)
+        for places in combinations(range(n), count)
+    ]
+    clipped = [part for _, item in benchmark for part in (item[1:], item[:-1])]
+    texts = list(enumerate(edited + clipped))
+    expected = [(n, *found) for n, text in texts for found in credited(text, benchmark).items()]
+    assert {(1, 1), (6, 6), (7, 6), (11, 10)} <= {found[1:] for found in expected}
+
+    docs, tests = ([(n, " ".join(text)) for n, text in rows] for rows in (texts, benchmark))
+    found = find_overlaps(documents(spark, docs), items(spark, tests))
+    assert tuples(found, "doc_id", "item_id", "equal_words") == in_order(expected)
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    item = "下列哪一种动物在冬天会进入长时间的休眠状态"
+    texts = [f"请问{item}呢", f"请问{item.replace('冬', '夏')}呢", item[:10]]
+    found = find_overlaps(documents(spark, list(enumerate(texts))), items(spark, [(1, item)]))
+    assert tuples(found, "doc_id", "equal_words") == [(0, 13), (1, 12)]
 
 
 @pytest.mark.parametrize("crowd", [0, 3, 1_000])

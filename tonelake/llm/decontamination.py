@@ -7,7 +7,8 @@ greatest size keeps hopeless seeds out of the shuffle, so neither side has to fi
 
 A seed within a template that many items share would pair all of them with every document that has
 the phrase. Such a crowded seed gives way to long ones, each of which proves an overlap by itself.
-A hit thus meets a bounded number of passages, and none is missed.
+A hit thus meets a bounded number of passages, and none is missed. An item shorter than the window
+has only seeds that prove, which are tried wherever a piece of such an item occurs unchanged.
 
 Passages that the same items hold form a class. Documents are linked to classes, and a table of
 members leads on to every item, so a passage is compared once however many items share it.
@@ -20,6 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +37,19 @@ MAX_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (36, 24, 12, 0)
 _SEEDS_AT_ONCE = 1 << 14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PIECE = xxh3_64_intdigest(b"piece")
 # A short seed comes with the word hashes `around` it; a long one marks the places it has `proven`.
 _SEED_COLUMNS = "seed bigint, n_words int, around array<bigint>, proven bigint"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """Two texts overlap if, aligned, `window` consecutive places differ in `substitutions` at most.
 
-    Words are lower-cased runs of letters and digits. A place beyond either text differs. An item
-    too short for that overlaps where it occurs whole, if it is as long as the shortest mask;
-    shorter ones are common phrases and match nothing. The masks must miss no overlap.
+    Words are lower-cased runs of letters and digits, or single characters in scripts without
+    spaces. A place beyond either text differs. A shorter item is its own window, in which at most
+    the same share of places may differ. The masks must miss no overlap.
     """
 
     window: int = 13
@@ -79,16 +83,27 @@ class OverlapRule:
         """How many words of a window must be equal."""
         return self.window - self.substitutions
 
+    def tolerated(self, length: int) -> int:
+        """How many of a window's or a shorter item's `length` words may differ."""
+        return length * self.substitutions // self.window
+
+    def agreements(self, length: int) -> list[str]:
+        """Every way in which the equal words of a window or of a shorter item can lie."""
+        return [
+            "".join("0" if place in changed else "1" for place in range(length))
+            for count in range(self.tolerated(length) + 1)
+            for changed in combinations(range(length), count)
+        ]
+
+    def pieces(self, length: int) -> tuple[str, np.ndarray]:
+        """The mask and starts of a short item's pieces, of which an overlap leaves one whole."""
+        count = self.tolerated(length) + 1
+        return "1" * (length // count), np.arange(count) * (length // count)
+
     @cached_property
     def long_masks(self) -> list[str]:
-        """Every way in which the equal words of an overlap can lie, also those of a short item."""
-        in_windows = {
-            "".join("0" if place in changed else "1" for place in range(self.window)).strip("0")
-            for count in range(self.substitutions + 1)
-            for changed in combinations(range(self.window), count)
-        }
-        whole = {"1" * length for length in range(self.window - self.reach, self.needed)}
-        return sorted(in_windows | whole)
+        """The `agreements` of a window, each from its first to its last equal word."""
+        return sorted({mask.strip("0") for mask in self.agreements(self.window)})
 
     def equal_places(self, left: str, right: str) -> Column:
         """A bit for each place at which two arrays of word hashes agree; 0 is no word."""
@@ -157,17 +172,20 @@ def _class_links(
 ) -> tuple[DataFrame, DataFrame]:
     """Each verified window's document, `passage_class` and `equal_words`; each class's items."""
     index, members, crowded = _seed_index(benchmark, rule, crowd)
+    short = index.where(F.col("length") < rule.window).select("length").distinct()
+    short_lengths = sorted(row.length for row in short.collect())
     hits = batches.map_batches(
         docs.select(*identity(), whole_text().alias("text")),
-        partial(_seeds, rule, crowded, _seed_filter(index)),
+        partial(_document_seeds, rule, crowded, _seed_filter(index), short_lengths),
         f"doc_id bigint, text_hash bigint, {_SEED_COLUMNS}",
     )
     agreeing = F.coalesce("proven", rule.equal_places("around", "passage")).alias("agreeing")
-    compared = hits.join(index, "seed").select(*IDENTITY, "passage_class", "needed", agreeing)
+    compared = hits.join(index, "seed").select(*IDENTITY, "passage_class", "proven", agreeing)
 
     windows = compared.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.reach))))
     equal = F.expr(f"bit_count(shiftright(agreeing, shift) & {(1 << rule.window) - 1}L)")
-    verified = windows.withColumn("equal_words", equal).where("equal_words >= needed")
+    is_overlap = F.isnotnull("proven") | (F.col("equal_words") >= rule.needed)
+    verified = windows.withColumn("equal_words", equal).where(is_overlap)
     return verified.select(*IDENTITY, "passage_class", "equal_words"), members
 
 
@@ -189,17 +207,18 @@ def _seed_index(
 ) -> tuple[DataFrame, DataFrame, Broadcast | None]:
     """The seeds, none with over `crowd` passages; their classes' items; a filter of the crowded."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
-    needed = F.least("n_words", F.lit(rule.needed))
-    keys = ["seed", "passage", "needed"]
+    length = F.least("n_words", F.lit(rule.window))
+    keys = ["seed", "passage", "length"]
 
     def passages(crowded: Broadcast | None) -> DataFrame:
         columns = f"item_id bigint, {_SEED_COLUMNS}"
-        seeds = batches.map_batches(items, partial(_seeds, rule, crowded, None), columns)
-        useful = seeds.where(F.isnull("proven") | (F.bit_count("proven") >= needed))
-        return useful.select("seed", "around", needed, "item_id").toDF(*keys, "item_id").distinct()
+        seeds = batches.map_batches(items, partial(_item_seeds, rule, crowded), columns)
+        return seeds.select("seed", "around", length, "item_id").toDF(*keys, "item_id").distinct()
 
     held, crowded = stage(passages(None)), None
-    sizes = held.select(*keys).distinct().groupBy("seed").count()
+    # The seeds of short items have no longer ones to give way to, and need none.
+    of_windows = held.where(F.col("length") == rule.window)
+    sizes = of_windows.select(*keys).distinct().groupBy("seed").count()
     crowds = sizes.where(F.col("count") > crowd).select("seed")
     if not crowds.isEmpty():
         crowded = _seed_filter(crowds)
@@ -238,12 +257,24 @@ class _Words:
     """The word hashes of a batch's texts, laid end to end, and the seeds over them."""
 
     def __init__(self, batch: pa.RecordBatch, rule: OverlapRule):
-        words, self._firsts = batches.lower_words(batch["text"], with_digits=True)
+        spaced = pc.replace_substring_regex(batch["text"], _UNSPACED, r" \0 ")
+        words, self._firsts = batches.lower_words(spaced, with_digits=True)
         self._keys, self._rule, self._count = batch.drop_columns("text"), rule, len(words)
         owners = np.repeat(np.arange(len(batch)), np.diff(self._firsts))
         self._owners = np.pad(owners, (0, rule.window), constant_values=-1)
         self._hashes = np.pad(_word_hashes(words), (0, rule.window))
 
+    def __len__(self) -> int:
+        return self._count
+
+    def starts(self, length: int) -> np.ndarray:
+        """The first place of each text with so many words."""
+        return self._firsts[:-1][np.diff(self._firsts) == length]
+
+    def lengths(self, places: np.ndarray) -> np.ndarray:
+        """How many words the text at each of some places has."""
+        return np.diff(self._firsts)[self._owners[places]]
+
     def seeds(
         self, number: int, mask: str, places: np.ndarray | slice = slice(None)
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -281,32 +312,78 @@ class _Words:
         return pa.ListArray.from_arrays(offsets, around.ravel())
 
 
-def _seeds(
+def _item_seeds(
+    rule: OverlapRule, crowded: Broadcast | None, rows: Iterable[pa.RecordBatch]
+) -> Iterator[list]:
+    """All seeds of items. A short item's pieces only serve the filter; no document emits them."""
+    for batch in batches.text_slices(rows):
+        words = _Words(batch, rule)
+        yield from _window_seeds(words, rule, crowded, None, min_words=rule.window)
+        for length in range(1, rule.window):
+            starts, (piece, offsets) = words.starts(length), rule.pieces(length)
+            places = (starts[:, None] + offsets).ravel()
+            yield from words.rows(words.seeds(_PIECE, piece, places)[0], places, None)
+            yield from _short_item_seeds(words, rule, None, length, starts)
+
+
+def _document_seeds(
     rule: OverlapRule,
     crowded: Broadcast | None,
-    wanted: Broadcast | None,
+    wanted: Broadcast,
+    short_lengths: list[int],
     rows: Iterable[pa.RecordBatch],
 ) -> Iterator[list]:
-    """The short seeds of texts, and the long ones around `crowded` seeds; all or those `wanted`."""
+    """The `wanted` seeds of documents, for whole windows and for items of `short_lengths`."""
+    for batch in batches.text_slices(rows):
+        words = _Words(batch, rule)
+        yield from _window_seeds(words, rule, crowded, wanted, min_words=rule.needed)
+        for length in short_lengths:
+            piece, offsets = rule.pieces(length)
+            places = _chosen(wanted, *words.seeds(_PIECE, piece))
+            starts = np.unique(places[:, None] - offsets)
+            yield from _short_item_seeds(words, rule, wanted, length, starts)
 
-    def chosen(seeds: np.ndarray, fitting: np.ndarray) -> np.ndarray:
-        return _passing(wanted.value, seeds, fitting) if wanted else fitting
 
-    for batch in batches.text_slices(rows):
-        words, in_crowds = _Words(batch, rule), np.empty(0, np.int64)
-        for number, mask in enumerate(rule.masks):
-            seeds, fitting = words.seeds(number, mask)
-            found = chosen(seeds, fitting)
-            yield from words.rows(seeds[found], found, None)
-            if crowded:
-                in_crowds = np.union1d(in_crowds, _passing(crowded.value, seeds, fitting))
-        if not len(in_crowds):
-            continue
-        places = np.unique(np.maximum(in_crowds[:, None] - np.arange(rule.reach + 1), 0))
-        for number, mask in enumerate(rule.long_masks, len(rule.masks)):
-            seeds, fitting = words.seeds(number, mask, places)
-            found = chosen(seeds, fitting)
-            yield from words.rows(seeds[found], places[found], int(mask[::-1], 2) << rule.reach)
+def _window_seeds(
+    words: _Words,
+    rule: OverlapRule,
+    crowded: Broadcast | None,
+    wanted: Broadcast | None,
+    min_words: int,
+) -> Iterator[list]:
+    """The short seeds of texts with `min_words` or more, and long ones around `crowded` seeds."""
+    in_crowds = np.empty(0, np.int64)
+    for number, mask in enumerate(rule.masks):
+        seeds, fitting = words.seeds(number, mask)
+        found = _chosen(wanted, seeds, fitting)
+        found = found[words.lengths(found) >= min_words]
+        yield from words.rows(seeds[found], found, None)
+        if crowded:
+            in_crowds = np.union1d(in_crowds, _passing(crowded.value, seeds, fitting))
+    if not len(in_crowds):
+        return
+    places = np.unique(np.maximum(in_crowds[:, None] - np.arange(rule.reach + 1), 0))
+    for number, mask in enumerate(rule.long_masks, len(rule.masks)):
+        seeds, fitting = words.seeds(number, mask, places)
+        found = _chosen(wanted, seeds, fitting)
+        found = found[words.lengths(places[found]) >= min_words]
+        yield from words.rows(seeds[found], places[found], int(mask[::-1], 2) << rule.reach)
+
+
+def _short_item_seeds(
+    words: _Words, rule: OverlapRule, wanted: Broadcast | None, length: int, starts: np.ndarray
+) -> Iterator[list]:
+    """The seeds that each prove an overlap with an item of `length` words laid at some starts."""
+    for agreement in rule.agreements(length):
+        mask, places = agreement.strip("0"), starts + agreement.index("1")
+        places = places[(places >= 0) & (places < len(words))]
+        seeds, fitting = words.seeds(xxh3_64_intdigest(agreement.encode()), mask, places)
+        found = _chosen(wanted, seeds, fitting)
+        yield from words.rows(seeds[found], places[found], int(mask[::-1], 2) << rule.reach)
+
+
+def _chosen(wanted: Broadcast | None, seeds: np.ndarray, fitting: np.ndarray) -> np.ndarray:
+    return _passing(wanted.value, seeds, fitting) if wanted else fitting
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
