@@ -90,6 +90,32 @@ def test_unseen_random_keys_are_found(scanner, alphabet):
     assert sum(("random", 4, 36, 4) in secrets for secrets in found.values()) >= 0.95 * len(texts)
 
 
+@pytest.mark.parametrize(
+    ("before", "signs", "length", "after"),
+    [
+        ("aws_secret_access_key=", "+/", 40, ""),
+        ("storage_account_access_key=", "", 24, ""),
+        ("https://example.com/api/services/account/download/", "", 32, "/default/image"),
+    ],
+)
+def test_a_name_or_a_path_does_not_hide_a_key(scanner, before, signs, length, after):
+    draw, alphabet = random.Random(2), string.ascii_letters + string.digits + signs
+    texts = [before + "".join(draw.choices(alphabet, k=length)) + after for _ in range(400)]
+    covered = sum(
+        any(start <= len(before) and len(before) + length <= end for _, start, end, _ in secrets)
+        for secrets in scanner.find(pa.array(texts)).values()
+    )
+    assert covered >= 0.95 * len(texts)
+
+
+def test_every_key_in_a_long_path_is_masked(spark, scanner):
+    path = "/api/services/account/download/default/settings/" * 2
+    # Both keys are made up for the test.
+    leaky = path.join(["", "Zk8qPw3XvT9bLm2RyH7dQs5J", "x7Qm2Vz9KpW4nJ8cYt3LfB6h", ""])
+    masked = mask_secrets(documents(spark, [(1, leaky)]), scanner)
+    assert masked.first().text == path.join(["", "[SECRET]", "[SECRET]", ""])
+
+
 def test_unseen_identifiers_are_left_alone(scanner):
     assert [IDENTIFIERS[row] for row in scanner.find(pa.array(IDENTIFIERS))] == []
 

@@ -71,8 +71,13 @@ class RandomnessModel:
 
     def score(self, token: str) -> float:
         """The log-likelihood ratio, in nats, of a string over `ALPHABET`; positive means random."""
+        return float(self.running_scores(token)[-1])
+
+    def running_scores(self, token: str) -> np.ndarray:
+        """The `score` of every prefix of a string, from the empty one to the whole."""
         codes = _encode((2 * _START + token).encode())
-        return float(self.ratios[codes[:-2], codes[1:-1], codes[2:]].sum(dtype=np.float64))
+        ratios = self.ratios[codes[:-2], codes[1:-1], codes[2:]]
+        return np.concatenate([[0.0], ratios.cumsum(dtype=np.float64)])
 
 
 def _encode(text: bytes) -> np.ndarray:

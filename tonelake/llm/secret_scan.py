@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonelake.llm.batches import text_column
+from tonelake.llm.batches import byte_set, is_in, runs, text_column
 from tonelake.llm.randomness import ALPHABET, RandomnessModel
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -28,6 +29,7 @@ _ASSIGNMENT = re.compile(
     re.ASCII,
 )
 _SHAPES = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
+_SIGNS = byte_set(b"/_=-")
 _START = attrgetter("start")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
@@ -46,7 +48,8 @@ class SecretScanner:
     """The patterns, and a model for tokens of at least `min_length` characters.
 
     A token is a secret if its log-likelihood ratio reaches both `min_ratio` and
-    `min_ratio_per_character` times its length.
+    `min_ratio_per_character` times its length. In a token that falls short, every stretch of at
+    least `min_length` characters is judged alike, so a name or a path cannot hide a key.
     """
 
     model: RandomnessModel
@@ -76,11 +79,56 @@ class SecretScanner:
             for row, match in _matches(texts, pattern):
                 found.setdefault(row, []).append(Secret(kind, *match.span(), match.start()))
         for row, match in _matches(texts, re.compile(f"[{ALPHABET}]{{{self.min_length},}}")):
-            needed = max(self.min_ratio, self.min_ratio_per_character * len(match[0]))
-            if self.model.score(match[0]) >= needed:
-                found.setdefault(row, []).append(Secret(RANDOM, *match.span(), match.start()))
+            for stretch in self._random_stretches(match[0]):
+                start, end = (match.start() + place for place in stretch)
+                found.setdefault(row, []).append(Secret(RANDOM, start, end, start))
         return {row: sorted(secrets, key=_START) for row, secrets in found.items()}
 
+    def _needed(self, length: int) -> float:
+        return max(self.min_ratio, self.min_ratio_per_character * length)
+
+    def _random_stretches(self, token: str) -> list[tuple[int, int]]:
+        """The whole token if it is a secret, or else its secret stretches.
+
+        Stretches that overlap are joined and lose the ends that lower their score. They then grow
+        to the nearest signs, since a key's first or last characters can look ordinary by chance.
+        """
+        scores = self.model.running_scores(token)
+        if scores[-1] >= self._needed(len(token)):
+            return [(0, len(token))]
+        if (scores - np.minimum.accumulate(scores)).max() < self._needed(self.min_length):
+            return []
+        starts, ends = self._passing_stretches(scores)
+        if not len(starts):
+            return []
+        breaks = np.flatnonzero(starts[1:] >= np.maximum.accumulate(ends)[:-1]) + 1
+        is_sign = is_in(np.frombuffer(token.encode(), np.uint8), _SIGNS)
+        parts = 2 * np.cumsum(is_sign) - is_sign
+        is_secret = np.zeros(parts[-1] + 1, bool)
+        for firsts, lasts in zip(np.split(starts, breaks), np.split(ends, breaks)):
+            start = firsts[0] + scores[firsts[0] : lasts[0]].argmin()
+            tail = max(start, firsts[-1]) + 1
+            is_secret[parts[start : tail + scores[tail : lasts.max() + 1].argmax()]] = True
+        starts, ends, _ = runs(is_secret[parts], np.array([0, len(token)]))
+        return list(zip(starts.tolist(), ends.tolist()))
+
+    def _passing_stretches(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of stretches that reach the threshold, the best one for each start.
+
+        Once the threshold is proportional to the length, a stretch passes only if one of its halves
+        does. Longer ones thus need no trial, and the work is linear in the token.
+        """
+        best, ends = np.full(len(scores), -np.inf), np.zeros(len(scores), np.int64)
+        for length in range(self.min_length, len(scores)):
+            half = length // 2
+            if half >= self.min_length and self.min_ratio_per_character * half >= self.min_ratio:
+                break
+            gains = scores[length:] - scores[:-length]
+            better = np.flatnonzero((gains >= self._needed(length)) & (gains > best[:-length]))
+            best[better], ends[better] = gains[better], better + length
+        starts = np.flatnonzero(ends)
+        return starts, ends[starts]
+
     def _column(self, spark: SparkSession, method: Callable, text: Column, kind: str) -> Column:
         shared = spark.sparkContext.broadcast(self)
         return text_column(spark, lambda texts: method(shared.value, texts), text, kind)
