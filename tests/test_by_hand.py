@@ -3,6 +3,8 @@
 The faulty clocks and payloads are made up for these tests.
 """
 
+import pytest
+
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -40,6 +42,25 @@ def test_paid_periods_skip_renewals_stray_levels_and_wrong_clocks(spark, tmp_pat
     assert_same_rows(JOBS["paid_period_survival"](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "daily_views",
+    [
+        [20] * 30 + [1_200] + [20] * 29,
+        [round(2 * 1.1**day) for day in range(60)],
+        [20] * 5 + [0] * 20 + [20] * 35,
+    ],
+    ids=["hot day", "growth", "outage"],
+)
+def test_paid_periods_cover_an_uneven_history(spark, tmp_path, daily_views):
+    life = [(1, 0, UP), (1, 3, DOWN), (2, 1, UP), (2, 400, DOWN)]
+    changes = [{"userid": n, "ts": NOON + day * DAY_MS, "page": page} for n, day, page in life]
+    days = [day for day, count in enumerate(daily_views) for _ in range(count)] + [60, 400]
+    views = [{"ts": NOON + day * DAY_MS} for day in days]
+    data_dir = write_data_dir(tmp_path, status_change_events=changes, page_view_events=views)
+    expected = [(3, 2, 1, 0, 0.5), (58, 1, 0, 1, 0.5)]
+    assert_same_rows(JOBS["paid_period_survival"](spark, data_dir), expected)
+
+
 def test_a_reaction_goes_to_a_song_only_while_it_plays(spark, tmp_path):
     starts = [(0, "One", 100.0), (0, "One", None), (500, "Two", -1.0)]
     reactions = [(-1, "Thumbs Up"), (0, "Thumbs Up"), (160, "Thumbs Down"), (161, "Thumbs Up")]

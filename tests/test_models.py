@@ -104,6 +104,14 @@ def test_the_forecast_learns_from_a_fourth_week_but_not_from_wrong_clocks(spark,
     assert [row[2] for row in result] == pytest.approx([(8 + 4 + 2 + 2 * 1) / 15] * 168)
 
 
+def test_a_hot_day_does_not_rule_out_the_forecasts_history(spark, tmp_path):
+    plays = [{"ts": CUTOFF + hour * HOUR_MS} for hour in [*range(-1440, 0), *[-720] * 1_000]]
+    result = rows(forecast_hourly_listens(spark, write_data_dir(tmp_path, listen_events=plays)))
+    quiet_hours = [row[2] for hour, row in enumerate(result) if hour % 24]
+    assert 0.5 < min(quiet_hours) and max(quiet_hours) < 2
+    assert max(row[2] for row in result) < 20
+
+
 def test_song_vectors_know_which_songs_will_follow_each_other(spark, large):
     listens = read_feed(spark, large, LISTENS)
     past = listens.where(F.col("ts") < CUTOFF)

@@ -13,6 +13,7 @@ from tonelake.functions.numbers import floor_div
 from tonelake.functions.times import DAY_MS, HOUR_MS, WEEK_MS, epoch_ms, utc_date
 from tonelake.operators.joins import lookup
 from tonelake.operators.rows import number_rows
+from tonelake.operators.service_days import service_days
 from tonelake.plans.models import DEFAULT_CUTOFF, SEED
 from tonelake.sources.tables import read_feed
 from tonelake.storage.scratch import materialize
@@ -47,21 +48,26 @@ def listener_segments(spark: SparkSession, data_dir: str, segments: int = SEGMEN
 def _hourly_plays(listens: DataFrame, cutoff_ms: int) -> DataFrame:
     """The `plays` of each `hour`, counted from the cutoff, on days of service and next week.
 
-    A past day with under a tenth of the plays of a typical play's day is not one of service: only
-    wrong clocks have put something there, or the feed was down. Where plays are rare anyway, empty
-    days count too, for a week at least.
+    On a past day outside the `service_days`, only wrong clocks have put something, or the feed was
+    down. Where plays are rare anyway, empty days count too, for a week at least.
     """
     in_range = F.col("ts").between(0, cutoff_ms + WEEK_MS - 1)
     hour = floor_div(F.when(in_range, F.col("ts")) - cutoff_ms, HOUR_MS).alias("hour")
     counts = materialize(listens.where(in_range).groupBy(hour).agg(F.count("*").alias("plays")))
 
     past = counts.where("hour < 0").groupBy(floor_div("hour", 24).alias("day"))
-    days, total = past.agg(F.sum("plays").alias("total")), F.col("total").cast("double")
-    first_day, typical = days.agg(F.min("day"), F.sum(total * total) / F.sum(total)).first()
+    days = past.agg(F.sum("plays").alias("total"))
+    real = service_days(days)
+    (first_day,) = real.agg(F.min("day")).first()
     calendar = listens.sparkSession.range(min(first_day or 0, -7), 0).toDF("day")
     first_hour = F.col("day") * 24
-    is_served = (F.zeroifnull(total) + 1) * 10 >= F.lit(typical)
-    served = calendar.join(days, "day", "left").where(is_served)
+    usual = F.coalesce(
+        F.last("usual", ignorenulls=True).over(Window.orderBy("day")),
+        F.last("usual", ignorenulls=True).over(Window.orderBy(F.desc("day"))),
+    )
+    is_served = (F.zeroifnull("total") + 1) * 10 >= usual
+    judged = calendar.join(days, "day", "left").join(real, "day", "left")
+    served = judged.withColumn("is_served", is_served).where("is_served")
     past_hours = served.select(F.explode(F.sequence(first_hour, first_hour + 23)).alias("hour"))
     hours = past_hours.union(listens.sparkSession.range(WEEK_HOURS))
     return hours.join(counts, "hour", "left").fillna(0)

@@ -10,6 +10,7 @@ from tonelake.functions.text import clean_label
 from tonelake.functions.times import DAY_MS, is_valid_time, utc_date, week_start
 from tonelake.operators.rows import union_all
 from tonelake.operators.sequences import Sequences
+from tonelake.operators.service_days import service_days
 from tonelake.sources.tables import read_feed
 from tonelake.storage.scratch import stage
 
@@ -68,13 +69,11 @@ def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFra
 def observed_span(page_views: DataFrame) -> tuple[int, int]:
     """The first and last millisecond of the days on which the service was observed.
 
-    Those have at least a tenth of the page views of a typical view's day. Wrong clocks scatter a
-    few views over other days.
+    Those are the `service_days` of the page views. Wrong clocks scatter a few views over others.
     """
-    days = page_views.where(is_valid_time()).groupBy(floor_div("ts", DAY_MS).alias("day")).count()
-    views = F.col("count").cast("double")
-    typical = days.agg(F.sum(views * views) / F.sum(views)).scalar()
-    first, last = days.where(views * 10 >= typical).agg(F.min("day"), F.max("day")).first()
+    days = page_views.where(is_valid_time()).groupBy(floor_div("ts", DAY_MS).alias("day"))
+    observed = service_days(days.agg(F.count("*").alias("total")))
+    first, last = observed.agg(F.min("day"), F.max("day")).first()
     return (0, -1) if first is None else (first * DAY_MS, (last + 1) * DAY_MS - 1)
 
 
