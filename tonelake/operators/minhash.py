@@ -2,20 +2,30 @@
 
 Equal sets are folded into one representative first. A crowd of identical accounts is thus hashed
 and measured once, and its pairs appear only in the result.
+
+Unlike sets also meet in a band by chance, and such pairs grow with the square of the sets. A sketch
+of a few bits per item rules them out where they meet, before any pair is shuffled. It never rules
+out a pair that reaches the threshold.
 """
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonelake.functions.numbers import ceil_div, fingerprint
 from tonelake.operators.joins import lookup
 from tonelake.operators.sequences import Running, Sequences
-from tonelake.storage.scratch import materialize
+from tonelake.session import task_count
+from tonelake.storage.scratch import materialize, stage
 
 HASHES_PER_BAND = 5
 TILE_ROWS = 1_000
+_GATHER_LIMIT = 100_000
+_BANDS_PER_ROW = 7
+_ITEMS_PER_WORD = 16
+_MAX_WORDS = 1_024
 
 
 def bands_needed(threshold: float, miss_rate: float) -> int:
@@ -32,8 +42,8 @@ def similar_sets(
     `items` has an `owner` and a 64-bit `item`. Returns `left` < `right` with their exact `shared`
     and `jaccard`. Equal sets are never missed, and the miss rate falls fast above the threshold.
     """
-    items = materialize(items.select("owner", "item").distinct())
-    owners = materialize(_with_representative(items, min_size))
+    items = stage(items.select("owner", "item").distinct())
+    owners = stage(_with_representative(items, min_size))
     kinds = owners.where(F.col("owner") == F.col("kind")).select("owner", "size")
     matches = _measure(_candidates(items, kinds, threshold, miss_rate), items, threshold)
 
@@ -50,11 +60,16 @@ def similar_sets(
     return unequal.union(equal.select("left", "right", "left_size", F.lit(1.0)))
 
 
-def bucket_mates(entries: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+def bucket_mates(
+    entries: DataFrame,
+    tile_rows: int = TILE_ROWS,
+    keep: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """Owners `left` < `right` that have a `bucket` in common, each with its `size`.
 
     A crowded bucket is cut into tiles of about `tile_rows` by `tile_rows`, and tiles are joined
-    apart from each other, so no task gets a whole bucket.
+    apart from each other, so no task gets a whole bucket. `keep` is a condition on two entries,
+    each a struct of all columns but the bucket.
     """
     crowds = entries.groupBy("bucket").count().where(F.col("count") > 1)
     grids = crowds.select("bucket", ceil_div("count", tile_rows).alias("tiles"))
@@ -64,11 +79,20 @@ def bucket_mates(entries: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     later_tiles = F.explode(F.sequence("tile", F.col("tiles") - 1))
     earlier_tiles = F.explode(F.sequence(F.lit(0), "tile"))
     tile = ["bucket", "row", "column"]
-    rows = placed.select("bucket", "tile", later_tiles, F.struct("owner", "size"))
-    columns = placed.select("bucket", earlier_tiles, "tile", F.struct("owner", "size"))
-    met = rows.toDF(*tile, "a").join(columns.toDF(*tile, "b").hint("merge"), tile)
+    entry = F.struct(*entries.drop("bucket").columns)
+    cut = placed.where(F.col("tiles") > 1)
+    rows = cut.select("bucket", "tile", later_tiles, entry)
+    columns = cut.select("bucket", earlier_tiles, "tile", entry)
+    # Most buckets are a single tile, whose two sides are the same rows and share one shuffle.
+    whole = placed.where(F.col("tiles") == 1).select("bucket", "tile", "tile", entry)
+
+    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.toDF(*tile, "a").join(b.toDF(*tile, "b").hint("merge"), tile)
 
+    met = meet(rows, columns).union(meet(whole, whole))
     once = met.where((F.col("row") < F.col("column")) | (F.col("a.owner") < F.col("b.owner")))
+    if keep:
+        once = once.where(keep(F.col("a"), F.col("b")))
     left, right = F.least("a", "b"), F.greatest("a", "b")
     pairs = once.select(left["owner"], left["size"], right["owner"], right["size"])
     return pairs.toDF("left", "left_size", "right", "right_size")
@@ -117,19 +141,90 @@ def _with_representative(items: DataFrame, min_size: int) -> DataFrame:
 def _candidates(
     items: DataFrame, kinds: DataFrame, threshold: float, miss_rate: float
 ) -> DataFrame:
-    """Pairs of representatives that agree on a whole band and are close enough in size."""
-    bands = F.explode(F.sequence(F.lit(1), F.lit(bands_needed(threshold, miss_rate))))
-    minima = [F.min(F.xxhash64("item", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
-    banded = lookup(items, kinds, ["owner"]).withColumn("band", bands)
-    buckets = banded.groupBy("owner", "size", "band").agg(F.xxhash64(*minima).alias("bucket"))
+    """Pairs of representatives that agree on a whole band and that no bound rules out."""
+    held = lookup(items, kinds, ["owner"])
+    buckets = stage(_buckets(held, bands_needed(threshold, miss_rate)))
+    shared = stage(buckets.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
+    entries = lookup(lookup(buckets, shared, ["bucket"], "semi"), _sketches(held), ["owner"])
+
+    def may_match(a: Column, b: Column) -> Column:
+        size_ratio = F.least(a["size"], b["size"]) / F.greatest(a["size"], b["size"])
+        return (size_ratio >= threshold) & (_jaccard_at_most(a, b) >= threshold)
+
+    pairs = bucket_mates(split_crowds(materialize(entries), items, threshold), keep=may_match)
+    return materialize(pairs.distinct())
+
+
+def _buckets(held: DataFrame, bands: int) -> DataFrame:
+    """The `bucket` of each `owner` in every band.
+
+    A set that is scattered over tasks has its minima shuffled once from each of them. So a set is
+    gathered first and its minima stay in place, unless it is large enough to dwarf those copies.
+    """
+    firsts = F.explode(F.sequence(F.lit(1), F.lit(bands), F.lit(_BANDS_PER_ROW)))
+
+    def bucket(band: Column) -> Column:
+        minima = [F.min(F.xxhash64("item", band, F.lit(row))) for row in range(HASHES_PER_BAND)]
+        return F.xxhash64(*minima)
+
+    def banded(sets: DataFrame) -> DataFrame:
+        run = F.array(*(bucket(F.col("first") + step) for step in range(_BANDS_PER_ROW)))
+        runs = sets.withColumn("first", firsts).groupBy("owner", "size", "first")
+        needed = F.explode(F.slice("run", 1, bands + 1 - F.col("first")))
+        return runs.agg(run.alias("run")).select("owner", "size", needed.alias("bucket"))
+
+    is_large = F.col("size") > _GATHER_LIMIT
+    gathered = held.where(~is_large).repartition(task_count(held.sparkSession), "owner")
+    return banded(gathered).union(banded(held.where(is_large)))
 
-    pairs = bucket_mates(split_crowds(materialize(buckets.drop("band")), items, threshold))
-    size_ratio = F.least("left_size", "right_size") / F.greatest("left_size", "right_size")
-    return pairs.where(size_ratio >= threshold).distinct()
+
+def _sketches(held: DataFrame) -> DataFrame:
+    """The `sketch` of each `owner`: 64-bit words in which each of its items has flipped one bit.
+
+    The number of words is a power of two that follows the size of the set.
+    """
+    doublings = F.ceil(F.log2(ceil_div("size", _ITEMS_PER_WORD)))
+    width = F.least(F.pow(2, doublings), F.lit(_MAX_WORDS)).cast("int")
+    word = F.pmod(fingerprint("item", seed=0), "width").cast("int").alias("word")
+    place = F.pmod(fingerprint("item", seed=1), F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    words = held.withColumn("width", width).groupBy("owner", "width", word)
+    sets = words.agg(F.bit_xor(bit).alias("bits")).groupBy("owner", "width")
+    sparse = sets.agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    all_words = F.sequence(F.lit(0), F.col("width") - 1)
+    sketch = F.transform(all_words, lambda number: F.zeroifnull(F.col("words")[number]))
+    return sparse.select("owner", sketch.alias("sketch"))
+
+
+def _jaccard_at_most(a: Column, b: Column) -> Column:
+    """An upper bound on the similarity of two sets, from the `size` and `sketch` of each.
+
+    Once the wider sketch is folded to the width of the other, shared items flip the same bits in
+    both. Each bit that differs thus proves another item that only one of the sets has.
+    """
+    width, total = F.least(F.size(a["sketch"]), F.size(b["sketch"])), a["size"] + b["size"]
+
+    def folded(sketch: Column, word: Column) -> Column:
+        places = F.sequence(word, F.size(sketch) - 1, width)
+        no_bits = F.lit(0).cast("long")
+        return F.aggregate(places, no_bits, lambda bits, place: bits.bitwiseXOR(sketch[place]))
+
+    def differing(word: Column) -> Column:
+        return F.bit_count(folded(a["sketch"], word).bitwiseXOR(folded(b["sketch"], word)))
+
+    return F.aggregate(
+        F.sequence(F.lit(0), width - 1),
+        F.lit(0),
+        lambda unshared, word: unshared + differing(word),
+        lambda unshared: (total - unshared) / (total + unshared),
+    )
 
 
 def _measure(candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """Count the shared items of each candidate by joins, so that no set has to fit in a row."""
+    paired = candidates.select(F.explode(F.array("left", "right")).alias("owner"))
+    items = lookup(items, stage(paired.distinct()), ["owner"], "semi")
     offered = lookup(candidates, items.toDF("left", "item"), ["left"])
     common = lookup(offered, items.toDF("right", "item"), ["right", "item"], "semi")
     counted = common.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
